@@ -4,6 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.helpers import frame
+from tests.rows import customer, store
+from tillstar.contract import RETAIL
+from tillstar.plans.models.catalog import Models
 from tillstar.session import build_session
 from tillstar.sources.tables import Lake
 
@@ -33,3 +37,36 @@ def sample_root() -> Path:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def spark_conf(spark):
+    """A function that changes session settings until the end of the test."""
+    originals = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(spark_conf):
+    """Keep small shuffles spread over several tasks, as large ones are."""
+    spark_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def models_of(spark):
+    """A function from staged rows to their models. Store 1 and customer 1 are there unless the test brings its own."""
+
+    def build(stores=(store(1),), customers=(customer(1),), transactions=(), events=()) -> Models:
+        names = [dataset.table("staging") for dataset in RETAIL]
+        staged = dict(zip(names, (stores, customers, transactions, events), strict=True))
+        return Models(spark, lambda name: frame(spark, staged[name], name))
+
+    return build

@@ -1,17 +1,20 @@
 """Building small tables, and comparing results with SQL."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.sources.inputs import SCHEMAS
+from tillstar.sources.tables import Table
 
 
 def at(text: str) -> datetime:
@@ -68,6 +71,21 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert ours == theirs or all(map(_agree, ours, theirs)), f"{ours} differs from {theirs}"
 
 
+@contextmanager
+def stop_before_writing(table_name: str):
+    """Expect the enclosed job to die just as it is about to write the named table."""
+    write = Table._write
+
+    def write_or_stop(table: Table, *args):
+        if table.path.endswith(f"/{table_name}"):
+            raise RuntimeError("stopped by the test")
+        return write(table, *args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_write", write_or_stop)
+        yield
+
+
 def _agree(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)

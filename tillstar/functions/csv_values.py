@@ -20,15 +20,9 @@ _SHAPES = {
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a record, still in their quotes. Records without quotes skip the regular expression."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_QUOTED}(?=,|\z)|[^,]*)"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field: outer quotes removed and doubled quotes made single. Backslashes are plain text."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inner).otherwise(field)
+    """The fields of a record without their quoting. A backslash is plain text."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_QUOTED}(?=,|\z)|[^,]*)"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def toggles_quoting(line: Column) -> Column:
@@ -47,5 +41,13 @@ def typed(text: Column, field: Field, zone: str) -> Column:
     """
     if field.type == "string":
         return text
-    complete = F.concat(text, F.lit(f" {zone}")) if field.type == "timestamp" else text
-    return F.when(text.rlike(rf"\A{_SHAPES[field.type]}\z"), complete.try_cast(field.sql_type))
+    if field.type == "timestamp":
+        value = F.to_utc_timestamp(F.concat(text, F.lit("Z")).try_cast("timestamp"), zone)
+    else:
+        value = text.try_cast(field.sql_type)
+    return F.when(text.rlike(rf"\A{_SHAPES[field.type]}\z"), value)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -7,7 +7,7 @@ here are bounded by the number of runs however many rows the key had in the sour
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.labels import first_match
@@ -34,27 +34,22 @@ def version_changes(
     if history is not None:
         still_open = history.where(F.col("valid_to").isNull()).withColumnRenamed("valid_from", "observed_at")
         seen = seen.unionByName(still_open.select(*observations.columns, F.lit(False).alias("_is_new")))
-
     timeline = Window.partitionBy(key).orderBy("observed_at")
-    observed_at, state = F.col("observed_at"), F.struct(*tracked)
-    next_complete_run = first_match((observed_at < instant(run), instant(run)) for run in sorted(complete_runs))
-    holds_until = F.least(F.lead(observed_at).over(timeline), next_complete_run)
-    continues = F.lag("_until").over(timeline).eqNullSafe(observed_at) & (F.lag(state).over(timeline) == state)
+    seen = _with_absences(seen, timeline, complete_runs) if complete_runs else seen.withColumn("_present", F.lit(True))
+
+    state = F.struct("_present", *tracked)
     return (
-        seen.withColumn("_until", holds_until)
-        .withColumn("_opens_at", F.when(~continues, observed_at))
-        .withColumn("valid_from", F.max("_opens_at").over(timeline))
-        .groupBy(key, "valid_from")
-        .agg(
-            F.min_by(F.struct("_is_new", *attributes), observed_at).alias("_opening"),
-            F.max_by("_until", observed_at).alias("valid_to"),
-        )
-        .where(F.col("_opening._is_new") | F.col("valid_to").isNotNull())
-        .select(key, *(f"_opening.{name}" for name in attributes), "valid_from", "valid_to")
+        seen.withColumn("_is_change", ~F.lag(state).over(timeline).eqNullSafe(state))
+        .where("_is_change")
+        .withColumn("valid_to", F.lead("observed_at").over(timeline))
+        .where("_present AND (_is_new OR valid_to IS NOT NULL)")
+        .select(key, *attributes, F.col("observed_at").alias("valid_from"), "valid_to")
     )
 
 
-def snapshot(history: DataFrame | None, current: DataFrame, key: str, tracked: Sequence[str], now: datetime) -> DataFrame:
+def snapshot(
+    history: DataFrame | None, current: DataFrame, key: str, tracked: Sequence[str], now: datetime
+) -> DataFrame:
     """``history`` after one run at ``now`` that found exactly the rows of ``current``."""
     changes = version_changes(history, current.withColumn("observed_at", instant(now)), key, tracked, [now])
     return changes if history is None else merge_upsert(history, changes, [key, "valid_from"])
@@ -63,3 +58,14 @@ def snapshot(history: DataFrame | None, current: DataFrame, key: str, tracked: S
 def last_change(history: DataFrame) -> datetime | None:
     """The time of the last run that left a trace in ``history``."""
     return from_epoch_micros(history.agg(F.unix_micros(F.max(F.greatest("valid_from", "valid_to")))).first()[0])
+
+
+def _with_absences(seen: DataFrame, timeline: WindowSpec, runs: Sequence[datetime]) -> DataFrame:
+    """Add ``_present``, and a row where it is false for the first run that misses a key after seeing it."""
+    observed_at, missed_at = F.col("observed_at"), F.col("_missed_at")
+    next_run = first_match((observed_at < instant(run), instant(run)) for run in sorted(runs))
+    return (
+        seen.withColumn("_missed_at", F.when(F.lead(observed_at).over(timeline) <= next_run, None).otherwise(next_run))
+        .withColumn("_present", F.explode(F.when(missed_at.isNull(), F.lit([True])).otherwise(F.lit([True, False]))))
+        .withColumn("observed_at", F.when(F.col("_present"), observed_at).otherwise(missed_at))
+    )

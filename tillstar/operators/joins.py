@@ -3,7 +3,8 @@
 None of them forces a broadcast: Spark broadcasts a parent while its size allows and shuffles beyond that. In a
 shuffle, two things would pile up in one task. Rows without a key, such as walk-in sales, are dealt over many
 routes. Rows of one hot key are left to adaptive execution, which can only split a partition if both sides come
-straight out of a shuffle; joining on a route as well as the key makes sure that they do.
+straight out of a shuffle; joining on a route as well as the key makes sure that they do. A route is a hash, so
+the key must have the same type on both sides.
 """
 
 from collections.abc import Iterable, Sequence
@@ -38,21 +39,16 @@ def enforce_foreign_key(
     if nullable:
         null_routes = rows.sparkSession.range(_NULL_ROUTES, numPartitions=1).toDF("_route")
         accepted = union_all([accepted, null_routes])
-    same_key = F.col(column).eqNullSafe(F.col("_key")) if nullable else F.col(column) == F.col("_key")
-    return rows.join(accepted, same_key & _same_route(column, row_id), "left_semi")
+    return rows.join(accepted, _matches(column, row_id, "<=>" if nullable else "="), "left_semi")
 
 
-def lookup(
-    rows: DataFrame, parent: DataFrame, key: str, row_id: str, condition: Column | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, parent: DataFrame, key: str, row_id: str, condition: Column | None = None) -> DataFrame:
     """Add the other columns of the ``parent`` row with the same ``key``, or nulls if there is none.
 
     No row is lost, and none is repeated as long as at most one parent row has the key and meets ``condition``.
     ``row_id`` is any column that varies among the rows without a key.
     """
-    matches = [F.col(key) == F.col("_key"), _same_route(key, row_id)]
-    if condition is not None:
-        matches.append(condition)
+    matches = _matches(key, row_id) if condition is None else _matches(key, row_id) & condition
     return rows.join(_routed(parent.withColumnRenamed(key, "_key")), matches, "left").drop("_key", "_route")
 
 
@@ -61,7 +57,7 @@ def point_in_time_lookup(rows: DataFrame, history: DataFrame, key: str, at: str,
 
     A row is compared with the versions of its own key only, of which there is at most one per snapshot run.
     """
-    in_force = (F.col("valid_from") <= F.col(at)) & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
+    in_force = F.expr(f"valid_from <= `{at}` AND (valid_to IS NULL OR `{at}` < valid_to)")
     return lookup(rows, history, key, row_id, in_force)
 
 
@@ -85,9 +81,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 
 
 def _routed(parent: DataFrame) -> DataFrame:
-    return parent.withColumn("_route", F.xxhash64("_key"))
+    return parent.where("_key IS NOT NULL").selectExpr("*", "xxhash64(_key) AS _route")
 
 
-def _same_route(key: str, row_id: str) -> Column:
-    route = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(row_id), _NULL_ROUTES)).otherwise(F.xxhash64(key))
-    return route == F.col("_route")
+def _matches(key: str, row_id: str, equals: str = "=") -> Column:
+    route = f"if(`{key}` IS NULL, pmod(xxhash64(`{row_id}`), {_NULL_ROUTES}), xxhash64(`{key}`))"
+    return F.expr(f"`{key}` {equals} _key AND {route} = _route")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order_by``. Remaining ties go by the other columns."""
-    others = [name for name in rows.columns if name not in keys and name not in order_by]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_latest"))
-    return latest.select(*(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns))
+    columns = rows.columns
+    fields = ", ".join(f"`{name}`" for name in dict.fromkeys([*order_by, *columns]) if name not in keys)
+    latest = rows.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS _latest"))
+    return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in columns))
 
 
 def top(rows: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFrame:
@@ -18,7 +19,9 @@ def top(rows: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFr
     return rows.orderBy(*order_by).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order_by)))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str], count: int) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first ``count`` rows of each key, with a ``position`` from 1.
 
     Spark cuts each key down in every input partition first, for counts up to

@@ -4,7 +4,7 @@
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ def is_missing(field: Field) -> Column:
     return F.lit(False)
 
 
+@cache
 def meets_rules(field: Field) -> Column:
     """Whether a value meets the rules that need no other table. It is never null."""
     value = F.col(field.name)

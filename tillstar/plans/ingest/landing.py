@@ -6,7 +6,6 @@ manifests are there. A landing that stops half-way therefore leaves nothing visi
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillstar.contract import RETAIL, Contract, Dataset
 from tillstar.functions.numbers import total
-from tillstar.operators.joins import union_all
+from tillstar.operators.joins import drill_across
 from tillstar.session import map_concurrently
-from tillstar.sources.extracts import DELIVERY, parse_records, read_delivery
+from tillstar.sources.extracts import DELIVERY, RecordParser
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake, Table, new_tag
@@ -46,8 +45,8 @@ class StagingArea:
 
     def __init__(self, lake: Lake, zone: str, contract: Contract = RETAIL):
         self.lake = lake
-        self.zone = zone
         self.contract = contract
+        self.parser = RecordParser(contract, zone)
         self.manifests = lake.table("landing_manifests", schema=MANIFEST_SCHEMA)
         self.reports = lake.table("landing_reports")
 
@@ -59,32 +58,19 @@ class StagingArea:
         finished = set(self.manifests.tags())
         return {dataset.table("staging"): self.table(dataset).written_rows(finished) for dataset in self.contract}
 
-    def load_folder(self, folder: str, now: datetime, batch_id: str | None = None) -> DataFrame:
-        """Land an upload: a folder with a ``<dataset>.csv`` for each dataset. Returns its report."""
-        return self._land_folder(folder, batch_id or f"csv_load_{int(now.timestamp())}", now, Once.PER_DELIVERY)
-
-    def land_feed(self, folder: str, source: str, now: datetime) -> DataFrame:
-        """Land the day's batch of a feed unless it has landed. Scheduled and manual runs both call this."""
-        return self._land_folder(folder, f"{source}_{now.astimezone(UTC):%Y%m%d}", now, Once.PER_BATCH)
-
-    def land(
-        self, records: DataFrame, once: Once | None, deliveries: DataFrame | None = None, tag: str | None = None
-    ) -> DataFrame:
+    def land(self, records: DataFrame, once: Once | None, tag: str | None = None) -> DataFrame:
         """Land every delivery in ``records`` that has no bad value, in one pass however many there are.
 
         Returns the report: one row per delivery with its ``status``, its ``bad_records``, the first ``problem``
-        and the ``<dataset>_rows`` that it left in staging. ``deliveries`` lists them, if some have no record at all.
+        and the ``<dataset>_rows`` that it left in staging.
         """
         tag = tag or new_tag()
-        parsed = materialize(parse_records(records, self.contract, self.zone))
-        deliveries = records if deliveries is None else deliveries
-        report = self.reports.append(self._judge(parsed, deliveries, once), tag).written_rows([tag])
+        parsed = materialize(self.parser.parse(records))
+        report = self.reports.append(self._judge(records, parsed, once), tag).written_rows([tag])
         landed = report.where(F.col("status") == LANDED)
 
         def append_rows(dataset: Dataset) -> None:
-            rows = parsed.where(F.col("dataset") == dataset.name).join(landed, DELIVERY, "left_semi")
-            stamps = ["batch_id", "file_row_number", F.col("received_at").alias("ingested_at")]
-            self.table(dataset).append(rows.select(f"{dataset.name}.*", *stamps), tag)
+            self.table(dataset).append(self.parser.rows_of(parsed.join(landed, DELIVERY, "left_semi"), dataset), tag)
 
         failed, *row_counts = report.agg(
             F.count_if(F.col("status") == FAILED), *(total(_rows(dataset)) for dataset in self.contract)
@@ -96,33 +82,22 @@ class StagingArea:
             self._log_failures(report, failed)
         return report
 
-    def _land_folder(self, folder: str, batch_id: str, now: datetime, once: Once) -> DataFrame:
-        delivery = literal_rows(self.lake.spark, [(batch_id, now)], "batch_id string, received_at timestamp")
-        return self.land(read_delivery(self.lake.spark, folder, batch_id, now), once, delivery)
-
-    def _judge(self, parsed: DataFrame, deliveries: DataFrame, once: Once | None) -> DataFrame:
+    def _judge(self, records: DataFrame, parsed: DataFrame, once: Once | None) -> DataFrame:
         """Decide what becomes of each delivery."""
-        bad = F.col("bad_values")[0]
-        problem = F.format_string(
-            "%s line %d: %s cannot be '%s'", "dataset", "line_number", bad["column_name"], bad["raw_value"]
-        )
-        summary = (
-            union_all([parsed.select(*DELIVERY, "dataset", "line_number", "bad_values"), deliveries.select(*DELIVERY)])
-            .groupBy(*DELIVERY)
-            .agg(
-                F.count("bad_values").alias("bad_records"),
-                *(F.count_if(F.col("dataset") == dataset.name).alias(_rows(dataset)) for dataset in self.contract),
-            )
+        counts = {_rows(dataset): F.count_if(F.col("dataset") == dataset.name) for dataset in self.contract}
+        sizes = parsed.groupBy(*DELIVERY).agg(
+            F.count("bad_texts").alias("bad_records"), *(count.alias(name) for name, count in counts.items())
         )
-        problems = (
-            parsed.where(F.col("bad_values").isNotNull())
-            .groupBy(*DELIVERY)
-            .agg(F.min_by(problem, F.struct("dataset", "line_number")).alias("problem"))
-        )
-        judged = self._with_precedent(summary.join(problems, DELIVERY, "left"), once.value if once else ())
+        place = ["dataset", "line_number", "column_name"]
+        first_problem = F.min_by(F.format_string("%s line %d: %s cannot be '%s'", *place, "raw_value"), F.struct(*place))
+        problems = self.parser.bad_values(parsed).groupBy(*DELIVERY).agg(first_problem.alias("problem"))
+        summary = drill_across([records.select(*DELIVERY).distinct(), sizes, problems], DELIVERY).fillna(0)
+
         status = F.when(F.col("_has_landed"), ALREADY_LANDED).when(F.col("bad_records") > 0, FAILED).otherwise(LANDED)
-        row_counts = [F.when(status == LANDED, F.col(name)).otherwise(0).alias(name) for name in map(_rows, self.contract)]
-        return judged.select(*DELIVERY, status.alias("status"), *row_counts, "bad_records", "problem")
+        left_in_staging = [F.when(status == LANDED, F.col(name)).otherwise(0).alias(name) for name in counts]
+        return self._with_precedent(summary, once.value if once else ()).select(
+            *DELIVERY, status.alias("status"), *left_in_staging, "bad_records", "problem"
+        )
 
     def _with_precedent(self, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_has_landed``: whether ``keys`` landed before, in an earlier run or an earlier delivery of this one."""

@@ -1,8 +1,9 @@
 """Every model of the platform by name, and what it is made from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,24 +115,28 @@ class Models:
     the stored rows.
     """
 
-    def __init__(self, staging: Mapping[str, DataFrame], settings: Settings = DEFAULTS):
-        self.spark = next(iter(staging.values())).sparkSession
+    def __init__(self, spark: SparkSession, read_staged: Callable[[str], DataFrame], settings: Settings = DEFAULTS):
+        self.spark = spark
         self.settings = settings
-        self._stored = dict(staging)
+        # A staging table is listed once, when it is first needed, so all models see the same rows of it.
+        self._read_staged = cache(read_staged)
+        self._stored: dict[str, DataFrame] = {}
         self._plans: dict[str, DataFrame] = {}
 
     @classmethod
     def from_staging(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Models":
         """Models over the staging tables in ``data_dir`` together with all that has been landed in the lake."""
-        names = [dataset.table("staging") for dataset in RETAIL]
         area = StagingArea(Lake(spark, settings.lake_dir), settings.time_zone) if settings.lake_dir else None
-        if area is None or not area.manifests.exists():
-            return cls({name: read_input(spark, data_dir, name) for name in names}, settings)
-        staging = area.read()
-        for name in names:
-            if has_input(spark, data_dir, name):
-                staging[name] = read_input(spark, data_dir, name).unionByName(staging[name])
-        return cls(staging, settings)
+        landed = area.read() if area and area.manifests.exists() else {}
+
+        def read_staged(name: str) -> DataFrame:
+            if not landed:
+                return read_input(spark, data_dir, name)
+            if not has_input(spark, data_dir, name):
+                return landed[name]
+            return read_input(spark, data_dir, name).unionByName(landed[name])
+
+        return cls(spark, read_staged, settings)
 
     @classmethod
     def for_reporting(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Models":
@@ -144,6 +149,8 @@ class Models:
         return models
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in MODELS:
+            return self._read_staged(name)
         rows = self._stored.get(name, self._plans.get(name))
         if rows is None:
             rows = self._plans[name] = MODELS[name].define(self, self.settings)
@@ -161,8 +168,7 @@ class Models:
     def landed_before(self, moment: datetime) -> "Models":
         """The models as a run at ``moment`` would have made them."""
         seen = F.col("ingested_at") < instant(moment)
-        staging = {dataset.table("staging"): rows.where(seen) for dataset, rows in self.layer("staging").items()}
-        return Models(staging, self.settings)
+        return Models(self.spark, lambda name: self[name].where(seen), self.settings)
 
     def use(self, name: str, stored_rows: DataFrame) -> DataFrame:
         self._stored[name] = stored_rows

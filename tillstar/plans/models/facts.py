@@ -69,4 +69,4 @@ def _with_keys(rows: DataFrame, dim_store: DataFrame, dim_customer: DataFrame, r
 
 def _calendar_key(day: str, calendar: tuple[date, date]) -> Column:
     """The calendar has no gaps, so a range test does what a join to the date dimension would."""
-    return F.when(F.col(day).between(*calendar), date_key(F.col(day))).otherwise(UNKNOWN_DATE)
+    return F.coalesce(F.when(F.col(day).between(*calendar), date_key(F.col(day))), F.lit(UNKNOWN_DATE))

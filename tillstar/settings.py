@@ -36,6 +36,8 @@ class Settings:
     #: The folder that tables are published to. Without one, each job publishes to a new scratch folder.
     lake_dir: str | None = None
 
+    #: The source of the scheduled feed. Its batch for a day is ``<feed_name>_<yyyyMMdd>``.
+    feed_name: str = "feed"
     #: The zone of the tills' wall clocks and of all sales and loyalty dates. Cost and security dates are UTC.
     time_zone: str = "Europe/London"
     #: The time of day, in UTC, at which the customer history is observed.

@@ -5,16 +5,20 @@ In between they are *records*: one row per CSV record, header included, with the
 already. No step needs a whole file in one task, so one huge file loads as fast as many small ones.
 """
 
+import re
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.contract import Contract, Dataset
-from tillstar.functions.csv_values import split_record, toggles_quoting, typed, unquote
+from tillstar.contract import Contract, Dataset, Field
+from tillstar.functions.csv_values import split_record, toggles_quoting, typed
 from tillstar.functions.labels import translate
 from tillstar.functions.times import STAMP_FORMAT, instant
 from tillstar.operators.running import with_running_totals
+from tillstar.sources.inputs import has_input, read_input
+from tillstar.sources.scratch import materialize
 
 DELIVERY = ["batch_id", "received_at"]
 FILE = [*DELIVERY, "dataset"]
@@ -25,8 +29,13 @@ BLOCK_BITS = 15
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv"}
 
 
-def read_delivery(spark: SparkSession, folder: str, batch_id: str, received_at: datetime) -> DataFrame:
-    """The records of one delivery: a folder with a ``<dataset>.csv`` for each dataset."""
+def read_records(spark: SparkSession, folder: str, batch_id: str, received_at: datetime) -> DataFrame:
+    """The records in ``folder``: those of its table ``extract_lines`` if it has one, else those of its CSV files.
+
+    The files are named ``<dataset>.csv``, and together they are one delivery of ``batch_id``.
+    """
+    if has_input(spark, folder, "extract_lines"):
+        return read_input(spark, folder, "extract_lines")
     lines = spark.read.options(**_TEXT_OPTIONS).text(str(folder))
     dataset = F.regexp_replace(_file_name(), r"\.csv\z", "")
     return join_lines(_identify(lines, F.lit(batch_id), instant(received_at), dataset))
@@ -54,7 +63,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
         {"_serial": F.monotonically_increasing_id(), "_toggles": toggles_quoting(F.col("line_text")).cast("int")}
     )
     amounts = {"line_number": F.lit(1), "_toggled": F.col("_toggles")}
-    numbered = with_running_totals(placed, FILE, "_serial", amounts, block=F.col("split_start"))
+    numbered = materialize(with_running_totals(placed, FILE, "_serial", amounts, block=F.col("split_start")))
 
     is_whole = (F.col("_toggles") == 0) & (F.col("_toggled") % 2 == 0)
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "line_text")))
@@ -69,70 +78,91 @@ def join_lines(lines: DataFrame) -> DataFrame:
     return numbered.where(is_whole).select(*record).unionByName(joined.select(*record))
 
 
-def parse_records(records: DataFrame, contract: Contract, zone: str) -> DataFrame:
-    """Type the records of the contract's datasets by each file's own header.
+class RecordParser:
+    """Types the records of all a contract's datasets in one pass, each file by its own header.
 
-    The result has the file's columns, ``line_number``, ``file_row_number``, ``bad_values`` and one struct per
-    dataset, which is null in the rows of the others. ``bad_values`` is null for a sound record, and otherwise lists
-    the ``column_name`` and ``raw_value`` of each field that cannot be read as its type.
+    The datasets share the parsed columns: every dataset's first integer goes to one slot, its second to another,
+    and so on. That keeps the generated code short enough for the JVM to compile it.
     """
-    slots = range(max(len(dataset.fields) for dataset in contract))
-    kept = [*FILE, "line_number", "file_row_number"]
-
-    # Each step is a projection of its own, so that no field is split, unquoted or cast twice.
-    rows = _bind_headers(records, contract).withColumn("_fields", split_record(F.col("line_text")))
-    rows = rows.select(*kept, *(F.get("_fields", F.get("_positions", slot)).alias(f"_{slot}") for slot in slots))
-    rows = rows.select(*kept, *(_text_or_null(F.col(f"_{slot}")).alias(f"_{slot}") for slot in slots))
-    rows = rows.select("*", *(_typed_struct(dataset, zone) for dataset in contract))
-    bad_values = translate(F.col("dataset"), {dataset.name: _bad_values(dataset) for dataset in contract})
-    return rows.select(*kept, bad_values.alias("bad_values"), *(dataset.name for dataset in contract))
-
-
-def _bind_headers(records: DataFrame, contract: Contract) -> DataFrame:
-    """The records below each header, with ``file_row_number`` and the ``_positions`` of their dataset's fields."""
-    lines = records.where(F.col("dataset").isin([dataset.name for dataset in contract]) & (F.col("line_text") != ""))
-    lines = lines.withColumn("_block", F.shiftright("line_number", BLOCK_BITS))
-
-    blocks_so_far = Window.partitionBy(*FILE).orderBy("_block")
-    header = F.transform(split_record(F.first("_first_line").over(blocks_so_far)), unquote)
-    positions = {dataset.name: F.array(*map(_last_position, dataset.columns)) for dataset in contract}
-    blocks = (
-        lines.groupBy(*FILE, "_block")
-        .agg(F.count("*").alias("_lines"), F.min_by("line_text", "line_number").alias("_first_line"))
-        .withColumns({"_header": header, "_before": F.sum("_lines").over(blocks_so_far) - F.col("_lines")})
-        .select(*FILE, "_block", "_before", translate(F.col("dataset"), positions).alias("_positions"))
-    )
-    within_block = F.row_number().over(Window.partitionBy(*FILE, "_block").orderBy("line_number"))
-    return (
-        lines.join(blocks, [*FILE, "_block"])
-        .withColumn("file_row_number", F.col("_before") + within_block - 1)
-        .where(F.col("file_row_number") > 0)
-    )
-
-
-def _last_position(name: str) -> Column:
-    from_end = F.array_position(F.reverse("_header"), name)
-    return F.when(from_end > 0, F.size("_header") - from_end).cast("int")
 
+    def __init__(self, contract: Contract, zone: str):
+        self.zone = zone
+        #: For each dataset, the field that each of its slots holds.
+        self._layouts = {dataset.name: _slots_of(dataset) for dataset in contract}
+        self._slots = {slot: field for layout in self._layouts.values() for slot, field in layout.items()}
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        """One row per record below a header, for ``rows_of`` and ``bad_values``. Other datasets are ignored."""
+        slots = self._slots
+        fields = [f"get(_fields, _positions[{index}]) AS {slot}_field" for index, slot in enumerate(slots)]
+        faults = ", ".join(f"if({slot} IS NULL, {slot}_text, NULL)" for slot in slots)
+        # Each step is a projection of its own, so that no field is split, picked or cast twice.
+        return (
+            self._bind_headers(records)
+            .withColumn("_fields", split_record(F.col("line_text")))
+            .selectExpr("*", *fields)
+            .selectExpr("*", *(f"nullif({slot}_field, '') AS {slot}_text" for slot in slots))
+            .withColumns({slot: typed(F.col(f"{slot}_text"), field, self.zone) for slot, field in slots.items()})
+            .withColumn("bad_texts", F.expr(f"if(coalesce({faults}) IS NULL, NULL, array({faults}))"))
+            .selectExpr(*FILE, "line_number", "file_row_number", "bad_texts", *slots)
+        )
 
-def _text_or_null(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
+    def rows_of(self, parsed: DataFrame, dataset: Dataset) -> DataFrame:
+        """A dataset's parsed records as rows of its staging table."""
+        values = [f"{slot} AS `{field.name}`" for slot, field in self._layouts[dataset.name].items()]
+        stamps = ["batch_id", "file_row_number", "received_at AS ingested_at"]
+        return parsed.where(F.col("dataset") == dataset.name).selectExpr(*values, *stamps)
+
+    def bad_values(self, parsed: DataFrame) -> DataFrame:
+        """The file, ``line_number``, ``column_name`` and ``raw_value`` of each value that is not of its type."""
+        # No filter comes first: Spark would push it below the parsing, and so repeat the parsing inside it.
+        named = F.inline(F.arrays_zip(self._slot_names(), "bad_texts")).alias("column_name", "raw_value")
+        return parsed.select(*FILE, "line_number", named).where("raw_value IS NOT NULL")
+
+    def _slot_names(self) -> Column:
+        """The field that each slot holds for a row's dataset, or null if the dataset leaves it unused."""
+        names = {
+            dataset: F.lit([layout[slot].name if slot in layout else None for slot in self._slots])
+            for dataset, layout in self._layouts.items()
+        }
+        return translate(F.col("dataset"), names)
+
+    def _bind_headers(self, records: DataFrame) -> DataFrame:
+        """The records below each header, with ``file_row_number`` and the ``_positions`` of the slots' fields."""
+        lines = records.where(F.col("dataset").isin(*self._layouts) & (F.col("line_text") != ""))
+        lines = lines.withColumn("_block", F.shiftright("line_number", BLOCK_BITS))
+        block = [*FILE, "_block"]
+
+        so_far = Window.partitionBy(*FILE).orderBy("_block")
+        blocks = (
+            lines.groupBy(*block)
+            .agg(F.count("*").alias("_lines"), F.min(F.struct("line_number", "line_text")).alias("_first"))
+            .withColumns({"_first": F.first("_first").over(so_far), "_through": F.sum("_lines").over(so_far)})
+            .withColumns({"_names": self._slot_names(), "_header": split_record(F.col("_first.line_text"))})
+            .withColumn("_positions", F.transform("_names", _last_position))
+            .selectExpr(*block, "_positions", "_first.line_number AS _header_line", "_through - _lines AS _before")
+        )
+        within_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_number"))
+        return (
+            lines.join(blocks, block)
+            .withColumn("file_row_number", F.col("_before") + within_block - 1)
+            .where("line_number > _header_line")
+        )
 
 
-def _typed_struct(dataset: Dataset, zone: str) -> Column:
-    values = [typed(F.col(f"_{slot}"), field, zone).alias(field.name) for slot, field in enumerate(dataset.fields)]
-    return F.when(F.col("dataset") == dataset.name, F.struct(*values)).alias(dataset.name)
+def _last_position(name: Column) -> Column:
+    from_end = F.array_position(F.reverse("_header"), name)
+    return F.when(from_end > 0, F.size("_header") - from_end).cast("int")
 
 
-def _bad_values(dataset: Dataset) -> Column:
-    faults = [
-        F.when(
-            F.col(f"_{slot}").isNotNull() & F.col(dataset.name)[name].isNull(),
-            F.array(F.struct(F.lit(name).alias("column_name"), F.col(f"_{slot}").alias("raw_value"))),
-        )
-        for slot, name in enumerate(dataset.columns)
-    ]
-    return F.when(F.coalesce(*faults).isNotNull(), F.concat(*(F.coalesce(fault, F.array()) for fault in faults)))
+def _slots_of(dataset: Dataset) -> dict[str, Field]:
+    taken = Counter()
+    slots = {}
+    for field in dataset.fields:
+        kind = re.sub(r"\W", "_", field.sql_type)
+        taken[kind] += 1
+        slots[f"_{kind}_{taken[kind]}"] = field
+    return slots
 
 
 def _identify(lines: DataFrame, batch_id: Column, received_at: Column, dataset: Column) -> DataFrame:

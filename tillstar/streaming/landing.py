@@ -7,7 +7,6 @@ from tillstar.contract import Dataset
 from tillstar.plans.ingest.landing import StagingArea
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.extracts import join_lines, stream_lines
-from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake
 from tillstar.streaming.sink import start_stream
 
@@ -20,13 +19,16 @@ def watch_folder(area: StagingArea, folder: str, dataset: Dataset, interval: str
     """
 
     def land(lines: DataFrame, tag: str) -> None:
-        area.land(materialize(join_lines(lines)), once=None, tag=tag)
+        area.land(join_lines(lines), once=None, tag=tag)
 
-    return start_stream(stream_lines(area.lake.spark, folder, dataset), area.lake, f"land_{dataset.name}", land, interval)
+    new_lines = stream_lines(area.lake.spark, folder, dataset)
+    return start_stream(new_lines, area.lake, f"land_{dataset.name}", land, interval)
 
 
-def land_new_files(spark: SparkSession, folder: str, dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
-    """Watch ``folder`` until every file in it is dealt with, and return the dataset's staging table."""
+def land_new_files(
+    spark: SparkSession, folder: str, dataset: Dataset, settings: Settings = DEFAULTS, interval: str | None = None
+) -> DataFrame:
+    """Watch ``folder`` until it is dealt with, or with an ``interval`` until stopped. Returns the staging table."""
     area = StagingArea(Lake(spark, settings.lake_dir), settings.time_zone)
-    watch_folder(area, folder, dataset).awaitTermination()
+    watch_folder(area, folder, dataset, interval).awaitTermination()
     return area.read()[dataset.table("staging")]
