@@ -27,8 +27,8 @@ def test_the_first_usable_prompt_names_the_conversation(spark):
         ("user", "a later one"),
         ("assistant", "done"),
     )
-    minute = timedelta(minutes=1)
-    assert rows_of(conversations.conversation_index(messages)) == [("c1", "ana", title, START + minute, START + 2 * minute)]
+    created_at, updated_at = at("2026-10-01 09:01"), at("2026-10-01 09:02")
+    assert rows_of(conversations.conversation_index(messages)) == [("c1", "ana", title, created_at, updated_at)]
     assert conversations.conversation_index(chat(spark, ("assistant", "hello"), ("User", "hello"))).isEmpty()
 
 

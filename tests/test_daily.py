@@ -94,7 +94,8 @@ def test_only_the_mart_reconciliation_can_fail_on_a_sound_build(spark, data_dir)
 
 def test_every_kind_of_assertion_notices_broken_models(spark, data_dir, built, lake):
     models = Models.for_reporting(spark, data_dir, built)
-    events, customers, rewards = (models[name] for name in ("bronze_loyalty_events", "dim_customer_scd", "reward_redemption_daily"))
+    events, customers = models["bronze_loyalty_events"], models["dim_customer_scd"]
+    rewards = models["reward_redemption_daily"]
     broken = {"event_id": F.lit(None), "event_type": F.lit("redeem"), "reward_id": F.lit(None), "store_id": F.lit(-5)}
     models.use("bronze_loyalty_events", events.union(events.limit(2).withColumns(broken)))
     models.use("bronze_stores", models["bronze_stores"].replace("Travel", "Kiosk"))

@@ -19,7 +19,7 @@ TASK_LOG = """
 
 
 def metering(spark, *rows):
-    values = [{"warehouse_name": name, "start_time": at(when), "credits_used": Decimal(used)} for name, when, used in rows]
+    values = [(name, at(when), Decimal(used), None, None) for name, when, used in rows]
     return frame(spark, values, "warehouse_metering")
 
 
@@ -61,14 +61,16 @@ def test_quota_crossings_count_equal_times_together_and_restart_each_month(spark
 def test_a_falling_trend_is_not_forecast_below_zero(spark):
     first_day = date(2026, 8, 26)
     used = metering(spark, *(("RETAIL_A", str(first_day + timedelta(day)), 58 - day) for day in range(56)))
-    ((_, slope, by_trend, by_run_rate),) = rows_of(warehouses.spend_forecast(warehouses.credits_daily(used, ""), DEFAULTS.as_of))
+    forecast = warehouses.spend_forecast(warehouses.credits_daily(used, "RETAIL_"), DEFAULTS.as_of)
+    ((_, slope, by_trend, by_run_rate),) = rows_of(forecast)
     so_far = sum(range(3, 23))
     assert (slope, by_trend, by_run_rate) == pytest.approx((-1, so_far + 2 + 1, so_far / 21 * 31))
 
 
 def test_inherited_roles_follow_standing_grants_through_loops(spark):
     def holds(kind, grantee, role, **changes):
-        return {"grantee_name": grantee, "granted_to": kind, "privilege": "USAGE", "granted_on": "ROLE", "name": role, **changes}
+        membership = {"privilege": "USAGE", "granted_on": "ROLE", "name": role}
+        return {"grantee_name": grantee, "granted_to": kind, **membership, **changes}
 
     grants = [
         holds("USER", "ANA", "A"),

@@ -121,6 +121,15 @@ def test_a_quote_inside_a_field_is_plain_text(spark, tmp_path, settings):
     assert rows_of(loaded.select("batch_id").distinct()) == [(f"csv_load_{int(MORNING.timestamp())}",)]
 
 
+@pytest.mark.parametrize("lines_per_record", [2, 100])
+def test_quotes_that_never_close_swallow_no_rows(spark, tmp_path, monkeypatch, lines_per_record):
+    monkeypatch.setattr(extracts, "MAX_LINES_PER_RECORD", lines_per_record)
+    lines = ["store_id,store_name", '1,"Open', "2,Next", '3,"Also open', '4,"To the end', "5,Last"]
+    (tmp_path / "stores.csv").write_text("\n".join(lines))
+    records = extracts.read_records(spark, tmp_path, "b_1", MORNING)
+    assert rows_of(records, "line_number", "line_text") == list(enumerate(lines, 1))
+
+
 def test_one_bad_value_aborts_and_reports_its_whole_delivery(spark, area, caplog):
     records = [
         *file("stores", "store_id", "1"),
@@ -142,9 +151,12 @@ def test_one_bad_value_aborts_and_reports_its_whole_delivery(spark, area, caplog
 
 
 def test_only_the_first_sound_delivery_of_a_batch_lands(spark, area):
-    deliveries = {MORNING: "bad", NOON: "1", EVENING: "bad"}
-    records = [line for moment, value in deliveries.items() for line in file("stores", "store_id", value, received_at=moment)]
-    records = frame(spark, records, "extract_lines")
+    deliveries = [
+        *file("stores", "store_id", "bad", received_at=MORNING),
+        *file("stores", "store_id", "1", received_at=NOON),
+        *file("stores", "store_id", "bad", received_at=EVENING),
+    ]
+    records = frame(spark, deliveries, "extract_lines")
     statuses = [status for _, status in rows_of(area.land(records, Once.PER_BATCH), "received_at", "status")]
     assert statuses == ["FAILED", "LANDED", "ALREADY_LANDED_TODAY"]
 

@@ -32,7 +32,8 @@ def test_engagement_periods_and_empty_rates(models_of):
         ],
     )
     stores, events = models["bronze_stores"], models["bronze_loyalty_events"]
-    assert rows_of(engagement.store_engagement(stores, events), "store_id", "rr", "rr_recent", "rr_prior", "rr_delta") == [
+    per_store = engagement.store_engagement(stores, events)
+    assert rows_of(per_store, "store_id", "rr", "rr_recent", "rr_prior", "rr_delta") == [
         (1, 1, 0, 1, -1),
         (2, 0, 0, 0, 0),
         (3, None, None, None, None),

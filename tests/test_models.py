@@ -17,7 +17,12 @@ from tillstar.settings import Settings
 
 def test_rules_are_exact_and_count_code_points(models_of):
     models = models_of(
-        stores=[store(1, store_name="☕" * 200), store(2, store_name="x" * 201), store(3, format="travel"), store(4, region="")],
+        stores=[
+            store(1, store_name="\N{CROISSANT}" * 200),
+            store(2, store_name="x" * 201),
+            store(3, format="travel"),
+            store(4, region=""),
+        ],
         transactions=[sale(1, basket_total=Decimal("-1.00")), sale(2, payment_type="Card "), sale(3, item_count=None)],
         events=[event(1, "earn"), event(2, "redeem", reward_id=None), event(3, "earn", reward_id=7)],
     )
@@ -111,7 +116,8 @@ def test_monthly_history_closes_and_reopens_run_by_run(models_of, lake):
     april, may, august, september = (at(f"2026-{month}-01") for month in ("04", "05", "08", "09"))
     expected = [(1, april, september), (2, april, may), (2, august, september)]
     store_keys, columns = models["bronze_stores"].select("store_id"), ("customer_id", "valid_from", "valid_to")
-    assert rows_of(customer_history.monthly_changes(None, models["staging_customers"], store_keys), *columns) == expected
+    all_at_once = customer_history.monthly_changes(None, models["staging_customers"], store_keys)
+    assert rows_of(all_at_once, *columns) == expected
 
     table, history = lake.table("history", customer_history.VERSION_KEY), None
     for run in (april, may, august, september, september):
@@ -147,14 +153,16 @@ def test_a_redemption_without_a_store_is_in_the_reward_mart_only(models_of):
     models = models_of(events=[event(1, "redeem", store_id=None), event(2, "earn")])
     day = date(2026, 3, 10)
     assert rows_of(models["reward_redemption_daily"]) == [(day, None, "Not Applicable", 7, 1)]
-    assert rows_of(models["store_daily_performance"]) == [(day, 1, "Store 1", "North", 0, 0, None, 0, None, 0, 0, 1, 0, 0)]
+    assert rows_of(models["store_daily_performance"]) == [
+        (day, 1, "Store 1", "North", 0, 0, None, 0, None, 0, 0, 1, 0, 0)
+    ]
 
 
 def test_customer_status_and_windows_at_their_edges(models_of):
-    idle_days = (30, 31, 90, 91)
+    last_visits = {days: date(2026, 10, 21) - timedelta(days) for days in (30, 31, 90, 91)}
     models = models_of(
-        customers=[customer(number) for number in (*idle_days, 0)],
-        transactions=[sale(days, f"{date(2026, 10, 21) - timedelta(days)} 12:00", customer_id=days) for days in idle_days],
+        customers=[customer(number) for number in (*last_visits, 0)],
+        transactions=[sale(number, f"{day} 12:00", customer_id=number) for number, day in last_visits.items()],
     )
     activity = models["customer_loyalty_activity"]
     assert "customer_id" not in activity.columns

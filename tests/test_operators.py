@@ -27,7 +27,8 @@ def test_foreign_key_keeps_null_only_if_it_is_optional(spark):
 
 
 def test_point_in_time_lookup_is_half_open(spark):
-    history = frame(spark, [(1, "old", 10, 20), (1, "new", 20, None)], "key int, tier string, valid_from int, valid_to int")
+    versions = [(1, "old", 10, 20), (1, "new", 20, None)]
+    history = frame(spark, versions, "key int, tier string, valid_from int, valid_to int")
     facts = frame(spark, [(1, 9), (1, 10), (1, 20), (1, 99), (None, 15)], "key int, moment int")
     found = point_in_time_lookup(facts, history, "key", "moment", "moment")
     assert rows_of(found, "moment", "tier") == [(9, None), (10, "old"), (15, None), (20, "new"), (99, "new")]
@@ -43,7 +44,8 @@ def test_running_totals(spark, blocks):
     chance = random.Random(1)
     rows = [(chance.choice(["hot", "hot", "b", None]), step, chance.choice([None, -3, 1, 7])) for step in range(500)]
     block = F.floor(F.col("step") / 7) if blocks == "declared" else None
-    result = with_running_totals(frame(spark, rows, "k string, step int, x int"), ["k"], "step", {"sum": F.col("x")}, block)
+    amounts = frame(spark, rows, "k string, step int, x int")
+    result = with_running_totals(amounts, ["k"], "step", {"sum": F.col("x")}, block)
 
     expected = {}
     for key in ("hot", "b", None):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, frame, rows_of
+from tests.helpers import frame, rows_of
 from tillstar.operators.text_search import keyword_search
 from tillstar.operators.topics import fit_topics, semantic_search
 from tillstar.operators.vectors import approximate_neighbours, exact_neighbours, is_usable
@@ -18,8 +18,9 @@ QUESTIONS = "query_id int, text string, state string"
 
 
 def index_of(lake, *texts):
+    """An index of findings numbered from 0, of which the even ones are open."""
     rows = [
-        {"finding_id": number, "risk_description": text, "state": "Resolved" if number % 2 else "Open", "created_on": at("2026-01-01")}
+        {"finding_id": number, "risk_description": text, "state": "Resolved" if number % 2 else "Open"}
         for number, text in enumerate(texts)
     ]
     return FindingsIndex(lake).rebuild(frame(lake.spark, rows, "security_findings"))
@@ -34,7 +35,8 @@ def test_terms_are_runs_of_letters_and_numbers(lake):
 
 def test_keyword_search_scores_filters_and_breaks_ties(spark, lake):
     index = index_of(lake, "old key", "key key", "old key", "new policy", None)
-    questions = frame(spark, [(1, "KEY, key!", None), (2, "key", "Open"), (3, "absent", None), (4, None, None)], QUESTIONS)
+    asked = [(1, "KEY, key!", None), (2, "key", "Open"), (3, "absent", None), (4, None, None)]
+    questions = frame(spark, asked, QUESTIONS)
     found = rows_of(keyword_search(index, questions, count=2))
     assert [row[:3] for row in found] == [(1, 1, 1), (1, 2, 0), (2, 1, 0), (2, 2, 2)]
     rarity = math.log(1 + 1.5 / 3.5)
@@ -56,13 +58,23 @@ def test_held_out_findings_retrieve_others_of_their_scanner(spark, lake, sample_
     findings = read_input(spark, sample_root / "sf0.01", "security_findings")
     is_held_out = F.pmod(F.xxhash64("finding_id"), 5) == 0
     index = FindingsIndex(lake).rebuild(findings.where(~is_held_out))
-    asked = findings.where(is_held_out).selectExpr("finding_id AS query_id", "risk_description AS text", "scanner_name AS own")
-    found = semantic_search(index, fit_topics(index), asked.drop("own")).join(asked, "query_id").join(findings, "finding_id")
-    scanners = rows_of(found.dropna(subset=["own", "scanner_name"]), "own", "scanner_name")
+    held_out = findings.where(is_held_out).select("finding_id", "risk_description", "scanner_name")
+    asked = held_out.toDF("query_id", "text", "own")
+    found = semantic_search(index, fit_topics(index), asked.drop("own"))
+    pairs = found.join(asked, "query_id").join(findings, "finding_id")
+    scanners = rows_of(pairs.select("own", "scanner_name").dropna())
     by_chance = 1 / len({own for own, _ in scanners})
     assert np.mean([own == other for own, other in scanners]) > 3 * by_chance
 
 
+def test_topics_are_learnt_again_only_when_the_index_has_changed(lake):
+    stored = FindingsIndex(lake)
+    for texts in (["old key", "new key"], ["open port"]):
+        index_of(lake, *texts)
+        assert stored.topics().documents.count() == stored.topics().documents.count() == len(texts)
+    assert len(stored.document_vectors.writes()) == 2
+
+
 def test_searching_an_empty_index_finds_nothing(spark, lake):
     index, questions = index_of(lake), frame(spark, [(1, "key", None)], QUESTIONS)
     assert keyword_search(index, questions).isEmpty()
@@ -89,13 +101,14 @@ def test_exact_neighbours_match_brute_force(spark, block_rows):
     chance = np.random.default_rng(1)
     vectors, asked = np.tile(chance.normal(size=(40, 8)), (3, 1)), chance.normal(size=(40, 8))
     wanted = [(None, 1, 2, 9)[number % 4] for number in range(len(asked))]
-    queries = frame(spark, zip(range(40), asked.tolist(), wanted, strict=True), "query_id int, vector array<double>, label int")
+    rows = zip(range(len(asked)), asked.tolist(), wanted, strict=True)
+    queries = frame(spark, rows, "query_id int, vector array<double>, label int")
 
     expected = []
     for query, scores in enumerate(cosines(asked, vectors)):
         allowed = [number for number in range(len(vectors)) if wanted[query] in (None, number % 3)]
         best = sorted(allowed, key=scores.round(6).__getitem__, reverse=True)[:5]
-        expected += [(query, position, number, pytest.approx(scores[number])) for position, number in enumerate(best, 1)]
+        expected += [(query, rank, number, pytest.approx(scores[number])) for rank, number in enumerate(best, 1)]
     assert rows_of(exact_neighbours(corpus_of(spark, vectors), queries, block_rows=block_rows)) == expected
 
 

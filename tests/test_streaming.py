@@ -1,5 +1,7 @@
 """Each stream ends in the same table as its SQL, whatever the arrival order and wherever it is stopped."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +22,7 @@ from tillstar.streaming.landing import land_new_files
     ("job", "source", "last_table"),
     [
         (jobs.stream_bronze_transactions, "staging_transactions", "bronze_transactions"),
-        (jobs.stream_store_daily_sales, "staging_transactions", "store_daily_sales_counted"),
+        (jobs.stream_store_daily_sales, "staging_transactions", "store_daily_sales"),
         (jobs.stream_quota_alerts, "warehouse_metering", "quota_alerts"),
         (jobs.stream_conversation_index, "chat_messages", "conversations"),
         (jobs.stream_search_index_refresh, "security_findings", "dictionary"),
@@ -64,19 +66,22 @@ def test_the_stream_adds_only_what_a_rebuilt_index_lacks(spark, sample_root, lak
     findings = read_input(spark, sample, "security_findings")
     whole = FindingsIndex(lake, "whole").rebuild(findings)
     FindingsIndex(lake).rebuild(findings.orderBy("finding_id").limit(20))
-    assert rows_of(jobs.stream_search_index_refresh(spark, sample, Settings(lake_dir=lake.path))) == rows_of(whole.dictionary)
+    dictionary = jobs.stream_search_index_refresh(spark, sample, Settings(lake_dir=lake.path))
+    assert rows_of(dictionary) == rows_of(whole.dictionary)
     assert rows_of(FindingsIndex(lake).read().postings) == rows_of(whole.postings)
 
 
 def test_watched_files_land_once_each_by_their_own_header(spark, tmp_path, lake):
     (inbox := tmp_path / "inbox").mkdir()
     settings = Settings(lake_dir=lake.path)
-    (inbox / "till%2Fa+b 1@20261022T060000.000001Z.csv").write_text('transaction_id,payment_type\n1,"Two\nlines"\n\n2,App\n')
+    stamped = inbox / "till%2Fa+b 1@20261022T060000.000001Z.csv"
+    stamped.write_text('transaction_id,payment_type\n1,"Two\nlines"\n\n2,App\n')
     (inbox / "notes.txt").write_text("transaction_id\n99\n")
     land_new_files(spark, inbox, TRANSACTIONS, settings)
 
     (inbox / "broken_1.csv").write_text("transaction_id\n3\nfour\n")
     (inbox / "plain_1.csv").write_text("payment_type,transaction_id\nCash,5\n")
+    os.utime(inbox / "plain_1.csv", (0, at("2020-01-01").timestamp()))
     with stop_before_writing("landing_manifests"):
         land_new_files(spark, inbox, TRANSACTIONS, settings)
     staged = land_new_files(spark, inbox, TRANSACTIONS, settings)
@@ -87,7 +92,6 @@ def test_watched_files_land_once_each_by_their_own_header(spark, tmp_path, lake)
         (5, "Cash", "plain_1", 1),
     ]
     received = dict(rows_of(staged, "transaction_id", "ingested_at"))
-    assert received[1] == at("2026-10-22 06:00:00.000001")
-    assert received[5].timestamp() == pytest.approx((inbox / "plain_1.csv").stat().st_mtime, abs=0.001)
+    assert (received[1], received[5]) == (at("2026-10-22 06:00:00.000001"), at("2020-01-01"))
     reports = StagingArea(lake, settings.time_zone).reports.read()
     assert rows_of(reports.where("status = 'FAILED'"), "batch_id") == [("broken_1",)]

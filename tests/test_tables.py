@@ -26,7 +26,7 @@ def test_many_upserts_are_folded_into_one_write(lake, rows, monkeypatch):
     table = lake.table("t", key=["id"])
     for step in range(5):
         table.upsert(rows((0, f"v{step}"), (step + 1, "new")))
-    assert [write.kind for write in table.writes()] == ["replace", "upsert", "upsert", "replace", "upsert"]
+    assert [write.kind for write in table.writes()] == ["replace", "upsert", "upsert"] * 2
     assert table.superseded_paths() == [write.path for write in table.writes()[:3]]
     assert rows_of(table.read()) == [(0, "v4"), *((key, "new") for key in range(1, 6))]
 

@@ -25,13 +25,19 @@ def split_record(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
+def is_one_record(text: Column) -> Column:
+    """Whether every line break in ``text`` lies within a properly quoted field."""
+    return F.concat(F.lit(","), text).rlike(rf"\A(?:,(?:{_QUOTED}|[^,\n]*+))++\r?\z")
+
+
 def toggles_quoting(line: Column) -> Column:
     """Whether a physical line opens a quoted field without closing it, or closes one that began earlier.
 
     A lone quote in the middle of a field, as in ``12" pizza``, can do neither and is not counted.
     """
-    structural_quotes = F.regexp_count(line, F.lit(r'(?<![^,"])"|"(?![^,"\r])'))
-    return line.contains('"') & (structural_quotes % 2 == 1)
+    all_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    quotes_at_an_edge = F.regexp_count(line, F.lit(r'(?<![^,"])"|"(?![^,"\r])'))
+    return (all_quotes % 2 == 1) & (quotes_at_an_edge % 2 == 1)
 
 
 def typed(text: Column, field: Field, zone: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WORD = r"[\p{L}\p{N}]+"
 # The code points with the Unicode property White_Space.
 _WHITE_SPACE = (
     *range(0x09, 0x0E),
@@ -24,4 +25,8 @@ def from_marker(text: Column | str, marker: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The longest runs of Unicode letters and numbers in ``text``, in order."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def has_words(text: Column | str) -> Column:
+    return F.regexp_like(text, F.lit(_WORD))

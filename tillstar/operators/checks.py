@@ -89,7 +89,7 @@ def relationships(column: str, parent_keys: DataFrame) -> TableCheck:
     """Its violations are the values missing from the one-column frame ``parent_keys``. Each of their rows fails."""
 
     def find(rows: DataFrame, by: list[str]) -> DataFrame:
-        # Counting first means that a hot key reaches the join as one row.
+        # A hot key reaches the join as one row. Naming the count keeps Spark from joining before it has counted.
         used = _counted(rows.where(F.col(column).isNotNull()), [*by, column], "n_records")
         return used.join(parent_keys.toDF("_key"), (F.col(column) == F.col("_key")) & (used.n_records > 0), "left_anti")
 

@@ -1,10 +1,17 @@
-"""Exact distinct counts that shuffle less than ``count_distinct``."""
+"""Counting rows and different values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import union_labelled
+
+
+def row_counts(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each table, with its name in the column ``label``."""
+    return union_labelled(label, {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+
 
 def distinct_integers(rows: DataFrame, column: str, by: Sequence[str] = (), *also: Column) -> DataFrame:
     """Partial counts of the different non-null values of ``column``: summing ``distinct_values`` per ``by`` is exact.

@@ -7,7 +7,7 @@ straight out of a shuffle; joining on a route as well as the key makes sure that
 the key must have the same type on both sides.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack named frames, with each one's name in a new first ``column``."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on ``keys`` in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import words
+from tillstar.operators.joins import drill_across
 from tillstar.operators.ranking import top_per_key
 
 #: BM25's saturation of repeated terms, and its weight on document length.
@@ -14,12 +15,15 @@ K1, B = 1.2, 0.75
 #: Scores that agree to this many places tie, so that the order of a floating-point sum cannot change a ranking.
 SCORE_PLACES = 6
 
+_MAX_TERMS_IN_SCAN_FILTER = 1000
+
 
 def term_counts(documents: DataFrame, key: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """The postings of ``documents``: ``key``, ``term``, ``term_count``, ``doc_length`` and the columns ``keep``.
 
     A term is a run of letters and numbers, in lower case. There is no stemming and no stop list.
     """
+    # A plain explode would make Spark add a filter for empty lists, and tokenise each text a second time in it.
     tokenised = documents.select(key, *keep, words(text).alias("_words"))
     return (
         tokenised.select(key, *keep, F.size("_words").cast("bigint").alias("doc_length"), "_words")
@@ -31,24 +35,25 @@ def term_counts(documents: DataFrame, key: str, text: str, keep: Sequence[str] =
     )
 
 
-def term_dictionary(postings: DataFrame) -> DataFrame:
-    """Each ``term`` with the documents that have it, ``doc_freq``, and its occurrences, ``total_count``."""
-    return postings.groupBy("term").agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"))
-
-
 @dataclass(frozen=True)
 class SearchIndex:
     #: The column that identifies a document.
     key: str
-    #: One row per document, with the attributes that searches filter on and its ``doc_length``.
+    #: One row per document, with the attributes that searches filter on and whether it ``has_terms``.
     corpus: DataFrame
+    #: The ``term_counts`` of the corpus.
     postings: DataFrame
+    #: Each ``term`` with the documents that have it, ``doc_freq``, and its occurrences, ``total_count``.
     dictionary: DataFrame
 
     def statistics(self) -> tuple[int, float]:
         """The number of documents that have a term, and their mean length."""
-        count, mean = self.corpus.where(F.col("doc_length") > 0).agg(F.count("*"), F.avg("doc_length")).first()
-        return count, mean or 1.0
+        totals = [
+            self.corpus.agg(F.count_if("has_terms").alias("documents")),
+            self.dictionary.agg(F.sum("total_count").alias("occurrences")),
+        ]
+        documents, occurrences = drill_across(totals).first()
+        return documents, occurrences / documents if documents else 1.0
 
 
 def filter_columns(queries: DataFrame, corpus: DataFrame, question: str) -> list[str]:
@@ -72,13 +77,12 @@ def keyword_search(index: SearchIndex, queries: DataFrame, count: int = 5) -> Da
     rarity = F.log1p((documents - doc_freq + 0.5) / (doc_freq + 0.5))
     strength = term_count * (K1 + 1) / (term_count + K1 * (1 - B + B * F.col("doc_length") / mean_length))
 
-    query_terms = (
-        term_counts(queries, "query_id", "text", filters)
-        .join(index.dictionary, "term")
-        .select("query_id", *filters, "term", rarity.alias("_rarity"))
-    )
+    query_terms = term_counts(queries, "query_id", "text", filters)
+    is_asked = _scan_filter(query_terms)
+    weighted_terms = query_terms.join(index.dictionary.where(is_asked), "term")
     scored = (
-        index.postings.join(query_terms, "term")
+        index.postings.where(is_asked)
+        .join(weighted_terms.select("query_id", *filters, "term", rarity.alias("_rarity")), "term")
         .groupBy("query_id", *filters, index.key)
         .agg(F.sum(F.col("_rarity") * strength).alias("score"))
     )
@@ -89,3 +93,9 @@ def keyword_search(index: SearchIndex, queries: DataFrame, count: int = 5) -> Da
 
     best_first = [F.round("score", SCORE_PLACES).desc(), F.col(index.key)]
     return top_per_key(scored, ["query_id"], best_first, count).select("query_id", "position", index.key, "score")
+
+
+def _scan_filter(query_terms: DataFrame) -> Column:
+    """A few terms become a filter that lets the scan skip most of the index. Many are left to the join alone."""
+    terms = [term for (term,) in query_terms.select("term").distinct().take(_MAX_TERMS_IN_SCAN_FILTER + 1)]
+    return F.col("term").isin(terms) if len(terms) <= _MAX_TERMS_IN_SCAN_FILTER else F.lit(True)

@@ -24,9 +24,8 @@ _SPARE_DIMENSIONS = 8
 
 @dataclass(frozen=True)
 class TopicModel:
-    #: ``term``, its row ``term_index`` in ``term_vectors`` and its ``rarity``; ``max_terms`` rows at most.
-    vocabulary: DataFrame
-    term_vectors: np.ndarray
+    #: The vocabulary: each ``term`` with its ``rarity`` and its ``vector``.
+    terms: DataFrame
     #: The indexed documents as ``id`` and ``vector``.
     documents: DataFrame
 
@@ -35,7 +34,7 @@ def fit_topics(index: SearchIndex, dimensions: int = 32, max_terms: int = 32_768
     """Learn the leading singular vectors of the TF-IDF matrix over the ``max_terms`` commonest terms.
 
     This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass multiplies by the matrix
-    and its transpose where the documents lie, and brings back one row per term of the vocabulary.
+    and its transpose where the documents lie, and brings back one vector per term of the vocabulary.
     """
     document_count, _ = index.statistics()
     vocabulary = materialize(
@@ -45,16 +44,23 @@ def fit_topics(index: SearchIndex, dimensions: int = 32, max_terms: int = 32_768
             F.log((document_count + 1) / F.col("doc_freq")).alias("rarity"),
         )
     )
-    weighted = materialize(_weighted_terms(index.postings, vocabulary, [index.key]))
+    # A document's list is no longer than the vocabulary.
+    matrix = materialize(
+        _weighted(index.postings, F.broadcast(vocabulary))
+        .groupBy(index.key)
+        .agg(F.collect_list(F.struct("term_index", "weight")).alias("terms"))
+    )
 
     term_count = max(1, vocabulary.count())
     image = np.random.default_rng(0).standard_normal((term_count, min(term_count, dimensions + _SPARE_DIMENSIONS)))
     for _ in range(_POWER_PASSES):
         basis = np.linalg.qr(image).Q
-        image = _gram_product(weighted, basis)
-    strongest_first = np.linalg.eigh(basis.T @ image).eigenvectors[:, ::-1]
-    term_vectors = basis @ strongest_first[:, :dimensions]
-    return TopicModel(vocabulary, term_vectors, _embed(weighted, term_vectors).withColumnRenamed(index.key, "id"))
+        image = _gram_product(matrix, basis)
+    strongest = np.linalg.eigh(basis.T @ image).eigenvectors[:, -dimensions:]
+
+    vectors = pa.table({"term_index": np.arange(term_count), "vector": as_lists(basis @ strongest)})
+    terms = materialize(vocabulary.join(matrix.sparkSession.createDataFrame(vectors), "term_index").drop("term_index"))
+    return TopicModel(terms, _embed(index.postings, terms, [index.key]).withColumnRenamed(index.key, "id"))
 
 
 def semantic_search(index: SearchIndex, model: TopicModel, questions: DataFrame, count: int = 5) -> DataFrame:
@@ -63,24 +69,20 @@ def semantic_search(index: SearchIndex, model: TopicModel, questions: DataFrame,
     ``questions`` is shaped as for ``keyword_search``. A question without any known term finds nothing.
     """
     filters = filter_columns(questions, index.corpus, "text")
-    terms = term_counts(questions, "query_id", "text", filters)
-    asked = _embed(_weighted_terms(terms, model.vocabulary, ["query_id", *filters]), model.term_vectors)
+    asked = _embed(term_counts(questions, "query_id", "text", filters), model.terms, ["query_id", *filters])
     documents = model.documents
     if filters:
         documents = documents.join(index.corpus.select(F.col(index.key).alias("id"), *filters), "id")
     return exact_neighbours(documents, asked, count).withColumnRenamed("id", index.key)
 
 
-def _weighted_terms(postings: DataFrame, vocabulary: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per document with its ``terms``, a list that is no longer than the vocabulary."""
-    weight = (1 + F.log("term_count")) * F.col("rarity")
-    entry = F.struct(F.col("term_index").alias("index"), weight.alias("weight"))
-    return postings.join(F.broadcast(vocabulary), "term").groupBy(*keys).agg(F.collect_list(entry).alias("terms"))
+def _weighted(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return postings.join(vocabulary, "term").withColumn("weight", (1 + F.log("term_count")) * F.col("rarity"))
 
 
-def _gram_product(weighted: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``, where ``A`` has the documents as rows."""
-    shared = weighted.sparkSession.sparkContext.broadcast(basis)
+def _gram_product(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``matrix.T @ matrix @ basis``, where ``matrix`` has the documents as rows."""
+    shared = matrix.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
@@ -90,21 +92,16 @@ def _gram_product(weighted: DataFrame, basis: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(product)
         yield pa.record_batch({"cell": cells, "value": product.flat[cells]})
 
-    partial_sums = weighted.select("terms").mapInArrow(multiply, "cell bigint, value double")
+    partial_sums = matrix.select("terms").mapInArrow(multiply, "cell bigint, value double")
     sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     product = np.zeros_like(basis)
     product.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return product
 
 
-def _embed(weighted: DataFrame, term_vectors: np.ndarray) -> DataFrame:
-    """Replace each row's ``terms`` by its ``vector``."""
-    shared = weighted.sparkSession.sparkContext.broadcast(term_vectors)
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = SparseRows(batch["terms"]).times(shared.value)
-            yield batch.drop_columns("terms").append_column("vector", as_lists(vectors))
-
-    embedded = weighted.mapInArrow(project, f"{weighted.drop('terms').schema.toDDL()}, vector array<double>")
-    return embedded.where(is_usable("vector", term_vectors.shape[1]))
+def _embed(postings: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
+    """Each text's ``vector``: the weighted sum of the vectors of its terms."""
+    dimensions = next((size for (size,) in terms.select(F.size("vector")).take(1)), 1)
+    sums = ", ".join(f"sum(weight * vector[{dimension}])" for dimension in range(dimensions))
+    embedded = _weighted(postings, terms).groupBy(*keys).agg(F.expr(f"array({sums}) AS vector"))
+    return embedded.where(is_usable("vector", dimensions))

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.layout import on_every_core
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.text_search import filter_columns
 from tillstar.operators.vector_blocks import as_lists, best_matches, nearest_columns, unit_rows
@@ -76,11 +77,16 @@ def approximate_neighbours(
     corpus = corpus.select("id", "vector")
     size = corpus.count()
     if size <= block_rows:
-        return exact_neighbours(corpus, corpus.withColumnRenamed("id", "query_id"), count, True, block_rows)
+        found = exact_neighbours(corpus, corpus.withColumnRenamed("id", "query_id"), count, True, block_rows)
+    else:
+        cell_count = min(math.ceil(size / cell_rows), 8 * math.isqrt(size), _MAX_CELLS)
+        found = _search_nearest_cells(on_every_core(corpus, "id"), count, quality, cell_count, block_rows)
+    return top_per_key(found, ["query_id"], [F.desc("similarity"), "id"], count)
 
+
+def _search_nearest_cells(corpus: DataFrame, count: int, quality: float, cell_count: int, block_rows: int) -> DataFrame:
     # Only so many copies of one vector can be anybody's nearest; the others search but need not be searched.
     candidates = materialize(top_per_key(corpus, [F.xxhash64("vector"), "vector"], ["id"], count + 1).drop("position"))
-    cell_count = min(math.ceil(size / cell_rows), 8 * math.isqrt(size), _MAX_CELLS)
     centres = candidates.orderBy(F.xxhash64("id")).limit(cell_count).toArrow()
     # Every cell holds at least its centre, so searching count + 1 cells always fills a query's list.
     probes = min(centres.num_rows, max(count + 1, _probes_needed(candidates, centres, count, quality)))
@@ -91,6 +97,7 @@ def approximate_neighbours(
     )
     shards = F.ceil(F.count("*") / block_rows).cast("int")
     cells = members.groupBy("_cell").agg(shards.alias("_corpus_shards"))
+    # One row per cell, so _MAX_CELLS at most.
     cells = F.broadcast(cells.join(visits.groupBy("_cell").agg(shards.alias("_query_shards")), "_cell"))
     return _search_tiles(members.join(cells, "_cell"), visits.join(cells, "_cell"), count, [], skip_self=True)
 

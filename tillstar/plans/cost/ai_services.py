@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.labels import translate
 from tillstar.functions.numbers import CREDITS, ratio_or_zero, total
 from tillstar.functions.times import month_of, utc_date
-from tillstar.operators.joins import union_all
+from tillstar.operators.joins import union_labelled
 from tillstar.plans.cost.warehouses import in_usd, run_rate
 
 #: The name under which each billed log is reported.
@@ -29,6 +29,7 @@ def ai_credits_daily(log: DataFrame) -> DataFrame:
     """The four billed logs in one shape. Each knows its principal, model, tokens and requests in its own way."""
     kind, user, model, tokens = F.col("log_name"), F.col("user_name"), F.col("model_name"), F.col("tokens")
     service = F.concat("database_name", F.lit("."), "schema_name", F.lit("."), "service_name")
+    requests = translate(kind, {"cli": 1, "functions": 1, "analyst": F.col("request_count")})
     return (
         log.where(kind.isin(*SOURCES))
         .groupBy(
@@ -40,7 +41,7 @@ def ai_credits_daily(log: DataFrame) -> DataFrame:
         .agg(
             F.sum("credits").alias("credits"),
             F.sum(translate(kind, {"cli": tokens, "functions": tokens, "search": tokens})).alias("tokens"),
-            F.sum(translate(kind, {"cli": 1, "functions": 1, "analyst": F.col("request_count")})).alias("request_count"),
+            F.sum(requests).alias("request_count"),
         )
     )
 
@@ -56,8 +57,9 @@ def usage_by_source(ai_daily: DataFrame) -> DataFrame:
 
 def all_compute_daily(warehouse_daily: DataFrame, ai_daily: DataFrame) -> DataFrame:
     """Both daily tables stacked, row for row."""
-    warehouses = warehouse_daily.select("usage_date", F.concat(F.lit(WAREHOUSE_LABEL), "warehouse_name"), "credits_used")
-    services = ai_daily.select("usage_date", F.concat(F.lit(AI_LABEL), "source"), "credits")
+    warehouse, service = F.concat(F.lit(WAREHOUSE_LABEL), "warehouse_name"), F.concat(F.lit(AI_LABEL), "source")
+    warehouses = warehouse_daily.select("usage_date", warehouse, "credits_used")
+    services = ai_daily.select("usage_date", service, "credits")
     return warehouses.union(services).toDF("usage_date", "compute_source", "credits")
 
 
@@ -79,7 +81,7 @@ def agent_usage(daily: DataFrame, rate: Decimal) -> DataFrame:
     ]
     per_user = daily.groupBy("user_name").agg(*sums)
     grains = {"user_day": daily, "user": per_user, "total": per_user.agg(F.count("*").alias("callers"), *sums)}
-    return union_all(rows.withColumn("grain", F.lit(grain)) for grain, rows in grains.items()).select(
+    return union_labelled("grain", grains).select(
         "grain",
         "user_name",
         "usage_date",
@@ -93,11 +95,10 @@ def agent_usage(daily: DataFrame, rate: Decimal) -> DataFrame:
 
 def monthly_spend(all_compute: DataFrame, chatbot_daily: DataFrame, rate: Decimal, as_of: date) -> DataFrame:
     """Credits and dollars per month for the platform and for the chatbots. Only the current month is projected."""
-    scopes = {"platform": all_compute, "chatbot": chatbot_daily}
     actual, is_current = F.col("actual_credits"), F.col("month") == as_of.replace(day=1)
     estimated = F.when(is_current, run_rate(actual, as_of)).otherwise(actual.cast("double"))
     return (
-        union_all(daily.withColumn("scope", F.lit(scope)) for scope, daily in scopes.items())
+        union_labelled("scope", {"platform": all_compute, "chatbot": chatbot_daily})
         .groupBy("scope", month_of("usage_date").alias("month"))
         .agg(total("credits", CREDITS).alias("actual_credits"), F.sum("request_count").alias("request_count"))
         .select(

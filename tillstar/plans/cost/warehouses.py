@@ -69,13 +69,14 @@ def spend_forecast(daily: DataFrame, as_of: date, training_days: int = 56) -> Da
     # Twice the distance from the middle of the training days is a whole number, which keeps the sum exact.
     doubled_offset = 2 * F.datediff(day, F.lit(first_day)) - (training_days - 1)
     sum_of_squared_offsets = training_days * (training_days**2 - 1) / 12
+    slope = total(F.when(is_training, credits * doubled_offset), "double") / 2 / sum_of_squared_offsets
 
     sums = (
         daily.groupBy("warehouse_name")
         .agg(
             F.bool_or(is_training).alias("was_metered"),
             (total(F.when(is_training, credits), "double") / training_days).alias("mean"),
-            (total(F.when(is_training, credits * doubled_offset), "double") / 2 / sum_of_squared_offsets).alias("slope"),
+            slope.alias("slope"),
             total(F.when((day >= month_start) & (day < as_of), credits), "double").alias("before_today"),
             total(F.when(day >= month_start, credits), "double").alias("month_to_date"),
         )

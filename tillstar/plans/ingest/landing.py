@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.contract import RETAIL, Contract, Dataset
@@ -16,7 +16,6 @@ from tillstar.functions.numbers import total
 from tillstar.operators.joins import drill_across
 from tillstar.session import map_concurrently
 from tillstar.sources.extracts import DELIVERY, RecordParser
-from tillstar.sources.inputs import literal_rows
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake, Table, new_tag
 
@@ -89,7 +88,8 @@ class StagingArea:
             F.count("bad_texts").alias("bad_records"), *(count.alias(name) for name, count in counts.items())
         )
         place = ["dataset", "line_number", "column_name"]
-        first_problem = F.min_by(F.format_string("%s line %d: %s cannot be '%s'", *place, "raw_value"), F.struct(*place))
+        problem = F.format_string("%s line %d: %s cannot be '%s'", *place, "raw_value")
+        first_problem = F.min_by(problem, F.struct(*place))
         problems = self.parser.bad_values(parsed).groupBy(*DELIVERY).agg(first_problem.alias("problem"))
         summary = drill_across([records.select(*DELIVERY).distinct(), sizes, problems], DELIVERY).fillna(0)
 
@@ -119,14 +119,15 @@ class StagingArea:
 def as_manifests(batches: DataFrame, contract: Contract = RETAIL) -> DataFrame:
     """Manifest rows from ``batch_id``, ``captured_at`` and ``<dataset>_rows``. A batch id is ``<source>_<serial>``."""
     batch_id = F.col("batch_id")
-    row_counts = [F.struct(F.lit(dataset.name), F.struct(F.col(_rows(dataset)).alias("row_count"))) for dataset in contract]
+    names = [dataset.name for dataset in contract]
+    row_counts = [F.struct(F.col(_rows(dataset)).alias("row_count")) for dataset in contract]
     return batches.select(
         batch_id,
         F.lit(contract.id).alias("contract_id"),
         F.lit(contract.version).cast("bigint").alias("contract_version"),
         F.when(batch_id.contains("_"), F.regexp_replace(batch_id, r"_[^_]*\z", "")).alias("source_system"),
         "captured_at",
-        F.map_from_entries(F.array(*row_counts)).alias("datasets"),
+        F.map_from_arrays(F.lit(names), F.array(*row_counts)).alias("datasets"),
     )
 
 

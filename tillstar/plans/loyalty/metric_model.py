@@ -55,7 +55,8 @@ def leader(question: str, groups: DataFrame, label: str, value: Column, lowest:
     """The ``label`` whose aggregate ``value`` is highest, or lowest. Ties go to the smallest label."""
     totals = groups.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(value.alias("value"))
     winner = top(totals, [F.asc("value") if lowest else F.desc("value"), "label"], 1)
-    return winner.select(F.lit(question).alias("question"), "label", F.col("value").cast("double").alias("metric_value"))
+    metric_value = F.col("value").cast("double").alias("metric_value")
+    return winner.select(F.lit(question).alias("question"), "label", metric_value)
 
 
 def standing_leaders(model: MetricModel, workloads: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.contract import CUSTOMERS, EVENTS, RETAIL, STORES, TRANSACTIONS, Dataset
 from tillstar.functions.times import instant
+from tillstar.operators.layout import Layout, by_day
 from tillstar.plans.ingest.landing import StagingArea
 from tillstar.plans.models import bronze, customer_history, dimensions, facts, marts, silver
 from tillstar.session import map_concurrently
@@ -30,7 +31,7 @@ class Model:
     #: Whether a build writes its rows. The marts are views with many readers, so their rows are kept too.
     is_stored: bool = True
     key: tuple[str, ...] = ()
-    layout: tuple[str, ...] = ()
+    layout: Layout | None = None
 
 
 def _bronze(dataset: Dataset, materialization: str = "table") -> Model:
@@ -38,7 +39,7 @@ def _bronze(dataset: Dataset, materialization: str = "table") -> Model:
         lambda m, _: bronze.validated(m[dataset.table("staging")], dataset, m.parent_keys(dataset)),
         materialization,
         key=(dataset.key,),
-        layout=(dataset.time_field, dataset.key) if dataset.time_field else (),
+        layout=by_day(dataset.time_field) if dataset.time_field else None,
     )
 
 
@@ -71,13 +72,13 @@ MODELS: dict[str, Model] = {
         lambda m, s: facts.sales(
             m["silver_transactions"], m["dim_store"], m["dim_customer_scd"], s.calendar, s.time_zone
         ),
-        layout=("transaction_date_key", "transaction_id"),
+        layout=by_day("transaction_date_key"),
     ),
     "fact_loyalty_event": Model(
         lambda m, s: facts.loyalty_events(
             m["silver_loyalty_events"], m["dim_store"], m["dim_customer_scd"], s.calendar
         ),
-        layout=("event_date_key", "event_id"),
+        layout=by_day("event_date_key"),
     ),
     "store_daily_performance": Model(
         lambda m, _: marts.store_daily_performance(
@@ -100,9 +101,9 @@ BRONZE = tuple(dataset.table("bronze") for dataset in RETAIL)
 
 #: Parents first. The models of one step read no stored model of that step, so they are built side by side.
 BUILD_STEPS = (
-    ("customer_snapshot", "bronze_stores", "dim_reward", "dim_date", "dim_time"),
-    ("bronze_customers", "dim_customer_scd", "silver_stores", "dim_store"),
-    ("bronze_transactions", "bronze_loyalty_events", "silver_customers"),
+    ("bronze_stores",),
+    ("customer_snapshot", "bronze_customers", "silver_stores", "dim_store", "dim_reward", "dim_date", "dim_time"),
+    ("bronze_transactions", "bronze_loyalty_events", "silver_customers", "dim_customer_scd"),
     ("fact_sales_transaction", "fact_loyalty_event", "silver_transactions", "silver_loyalty_events"),
     ("store_daily_performance", "customer_loyalty_activity", "reward_redemption_daily"),
 )

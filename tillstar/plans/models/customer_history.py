@@ -4,7 +4,7 @@ Loyalty events do not say which tier a customer moved to, so history comes from
 every row landed, which tells what each run saw without replaying the runs one by one.
 """
 
-from datetime import datetime, time, timedelta
+from datetime import time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,7 +65,8 @@ def monthly_changes(history: DataFrame | None, staged_customers: DataFrame, stor
     if history is not None and (last_run := last_change(history)):
         pending = pending.where(F.col("ingested_at") >= instant(last_run))
 
-    runs = [from_epoch_micros(micros) for (micros,) in pending.select(F.unix_micros("observed_at")).distinct().collect()]
+    month_ends = pending.select(F.unix_micros("observed_at")).distinct().collect()
+    runs = [from_epoch_micros(micros) for (micros,) in month_ends]
     members = latest_per_key(
         valid_rows(pending, CUSTOMERS, {STORES.name: store_keys}), ["customer_id", "observed_at"], LANDING_ORDER
     )

@@ -1,6 +1,7 @@
 """Jobs that make one model straight from staging. ``daily_build`` makes them all, each from its stored parents."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,7 +162,7 @@ def _publish(spark: SparkSession, data_dir: str, settings: Settings, name: str)
 
 def _publish_fact(spark: SparkSession, data_dir: str, settings: Settings, name: str, row_id: str) -> DataFrame:
     models, lake = Models.from_staging(spark, data_dir, settings), Lake(spark, settings.lake_dir)
-    stores, customers = map_concurrently(spark, lambda dim: models.publish(lake, dim), ["dim_store", "dim_customer_scd"])
+    stores, customers = map_concurrently(spark, partial(models.publish, lake), ["dim_store", "dim_customer_scd"])
     return facts.with_business_ids(models.publish(lake, name), stores, customers, row_id)
 
 

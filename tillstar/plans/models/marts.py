@@ -61,6 +61,7 @@ def customer_loyalty_activity(
 
     It reads silver rather than the facts, so that purchases made under earlier versions or none count too.
     """
+    amount = F.col("net_sales_amount")
     recent = {days: F.col("transaction_date") >= as_of - timedelta(days) for days in SPEND_WINDOWS_DAYS}
     purchases = (
         transactions.where(F.col("customer_id").isNotNull())
@@ -68,7 +69,7 @@ def customer_loyalty_activity(
         .agg(
             F.min("transaction_date").alias("first_transaction_date"),
             F.max("transaction_date").alias("latest_transaction_date"),
-            *(F.sum(F.when(within, F.col("net_sales_amount"))).alias(f"sales_{days}") for days, within in recent.items()),
+            *(F.sum(F.when(within, amount)).alias(f"sales_{days}") for days, within in recent.items()),
             *(F.count_if(within).alias(f"visits_{days}") for days, within in recent.items()),
         )
     )

@@ -10,8 +10,8 @@ from tillstar.contract import RETAIL, Dataset
 from tillstar.functions.keys import NOT_APPLICABLE, UNKNOWN
 from tillstar.functions.numbers import percent, ratio, total
 from tillstar.functions.times import clock_ticks, instant
-from tillstar.operators.counting import distinct_integers
-from tillstar.operators.joins import drill_across, union_all
+from tillstar.operators.counting import distinct_integers, row_counts
+from tillstar.operators.joins import drill_across, union_labelled
 from tillstar.plans.models.catalog import BRONZE, Models
 from tillstar.sources.tables import Lake, Table
 
@@ -65,26 +65,22 @@ def watermark_ledger(lake: Lake) -> Table:
 
 
 def volumes(models: Models) -> DataFrame:
-    return union_all(
-        models[name].agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("object_name"),
-            F.count("*").alias("row_count"),
-            instant(models.settings.now).alias("snapshot_at"),
-        )
+    sizes = {
+        layer: row_counts("object_name", {name: models[name] for name in names})
         for layer, names in COUNTED_TABLES.items()
-        for name in names
-    )
+    }
+    return union_labelled("layer", sizes).withColumn("snapshot_at", instant(models.settings.now))
 
 
 def unknown_member_rate(models: Models) -> DataFrame:
     """Per fact and day, the share of the rows with a customer that found no version of that customer."""
-    facts = union_all(
-        models[fact].select(F.lit(fact).alias("fact_name"), F.col(date_key).alias("date_key"), "customer_key")
+    facts = {
+        fact: models[fact].select(F.col(date_key).alias("date_key"), "customer_key")
         for fact, date_key in FACT_DATE_KEYS.items()
-    )
+    }
     return (
-        facts.groupBy("fact_name", "date_key")
+        union_labelled("fact_name", facts)
+        .groupBy("fact_name", "date_key")
         .agg(
             F.count("*").alias("fact_rows"),
             F.count_if(F.col("customer_key") != NOT_APPLICABLE).alias("identified_rows"),
@@ -95,4 +91,4 @@ def unknown_member_rate(models: Models) -> DataFrame:
 
 
 def _measure(layer: Layer, *measures: Column) -> DataFrame:
-    return union_all(rows.agg(F.lit(dataset.name.upper()).alias("dataset"), *measures) for dataset, rows in layer.items())
+    return union_labelled("dataset", {dataset.name.upper(): rows.agg(*measures) for dataset, rows in layer.items()})

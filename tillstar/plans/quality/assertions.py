@@ -45,15 +45,17 @@ def reconciliations(models: Models) -> dict[str, DataFrame]:
 def declared_assertions(models: Models) -> dict[str, list[Check]]:
     """The assertions of each model. Those of bronze and silver follow from the data contract."""
     totals = {name: _must_agree(compared) for name, compared in reconciliations(models).items()}
+    is_customer = is_real_member("customer_key")
     return {
-        **{dataset.table(layer): _from_contract(models, dataset, layer) for layer in ("bronze", "silver") for dataset in RETAIL},
+        **{dataset.table("bronze"): _from_contract(models, dataset, "bronze") for dataset in RETAIL},
+        **{dataset.table("silver"): _from_contract(models, dataset, "silver") for dataset in RETAIL},
         "dim_customer_scd": [
             *_identifies("customer_key"),
-            not_null("customer_id", where=is_real_member("customer_key")),
+            not_null("customer_id", where=is_customer),
             not_null("valid_from"),
             not_null("valid_to"),
-            checks.only_where(checks.no_overlap(["customer_id"], "valid_from", "valid_to"), is_real_member("customer_key")),
-            checks.only_where(checks.one_current(["customer_id"], F.col("is_current")), is_real_member("customer_key")),
+            checks.only_where(checks.no_overlap(["customer_id"], "valid_from", "valid_to"), is_customer),
+            checks.only_where(checks.one_current(["customer_id"], F.col("is_current")), is_customer),
         ],
         "dim_store": [*_identifies("store_key"), unique("store_id")],
         "dim_reward": _identifies("reward_key"),

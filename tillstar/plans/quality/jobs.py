@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import checks
-from tillstar.operators.joins import union_all
+from tillstar.operators.joins import union_labelled
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.quality import assertions, ledger, staging_checks
 from tillstar.plans.security.access import GRANT_KEY
@@ -76,8 +76,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     Sales dated outside the calendar, by a wrong till clock, are missing from the mart and show here as a gap.
     """
-    compared = assertions.reconciliations(Models.for_reporting(spark, data_dir, settings))
-    return union_all(totals.select(F.lit(name).alias("check_name"), "*") for name, totals in compared.items())
+    return union_labelled("check_name", assertions.reconciliations(Models.for_reporting(spark, data_dir, settings)))
 
 
 def build_assertions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

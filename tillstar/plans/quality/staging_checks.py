@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.contract import RETAIL, TRANSACTIONS, Dataset, Field
 from tillstar.operators import checks
-from tillstar.operators.joins import union_all
+from tillstar.operators.joins import union_all, union_labelled
 from tillstar.operators.validation import invalid_rows, is_missing
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.quality import ledger
@@ -64,7 +64,7 @@ def duplicate_transactions(staged: DataFrame) -> DataFrame:
     """Ids that were sent more than once, and sales that look the same whatever their id."""
     lookalike = ("store_id", "transaction_ts", "customer_id")
     suite = {"unique_id": checks.unique("transaction_id"), "unique_combination": checks.unique_combination(*lookalike)}
-    found = union_all(check.violations(staged).withColumn("check_name", F.lit(name)) for name, check in suite.items())
+    found = union_labelled("check_name", {name: check.violations(staged) for name, check in suite.items()})
     return found.select("check_name", "transaction_id", *lookalike, "n_records")
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import words
+from tillstar.functions.text import has_words
+from tillstar.operators.layout import by_range, on_every_core
 from tillstar.operators.text_search import SearchIndex, term_counts
+from tillstar.operators.topics import TopicModel, fit_topics
 from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake, new_tag
@@ -15,21 +17,33 @@ ATTRIBUTES = ("scanner_name", "severity", "state", "suggested_action")
 
 
 class FindingsIndex:
-    """Every change writes the three tables under one tag and the dictionary last, and readers go by that tag."""
+    """A change writes its tables under one tag and the dictionary last. Readers see it only from then on."""
 
     def __init__(self, lake: Lake, name: str = "findings_index"):
         self.spark = lake.spark
         self.corpus = lake.table(f"{name}/corpus")
         # A search reads only the files that hold its terms. The key spreads a very common term over many.
-        self.postings = lake.table(f"{name}/postings", layout=["term", KEY])
+        self.postings = lake.table(f"{name}/postings", layout=by_range("term", KEY))
         self.dictionary = lake.table(f"{name}/dictionary", key=["term"])
+        self.term_vectors = lake.table(f"{name}/term_vectors")
+        self.document_vectors = lake.table(f"{name}/document_vectors")
 
     def exists(self) -> bool:
         return self.dictionary.exists()
 
     def read(self) -> SearchIndex:
+        finished = self.dictionary.tags()
+        corpus, postings = self.corpus.written_rows(set(finished)), self.postings.written_rows(set(finished))
+        return SearchIndex(KEY, corpus, postings, self.dictionary.read(as_of=finished[-1]))
+
+    def topics(self) -> TopicModel:
+        """The stored topic model. It is learnt again only if the index has changed since."""
         tag = self.dictionary.tags()[-1]
-        return SearchIndex(KEY, self.corpus.read(tag), self.postings.read(tag), self.dictionary.read(tag))
+        if tag not in self.document_vectors.tags():
+            model = fit_topics(self.read())
+            self.term_vectors.replace(model.terms)
+            self.document_vectors.replace(model.documents, tag)
+        return TopicModel(self.term_vectors.read(), self.document_vectors.read())
 
     def rebuild(self, findings: DataFrame) -> SearchIndex:
         """Replace the index with one of ``findings``, whatever their state."""
@@ -55,12 +69,11 @@ class FindingsIndex:
 
 
 def _corpus(findings: DataFrame) -> DataFrame:
-    doc_length = F.zeroifnull(F.array_size(words(TEXT))).alias("doc_length")
-    return findings.select(KEY, *ATTRIBUTES, TEXT, "created_on", doc_length)
+    return findings.select(KEY, *ATTRIBUTES, TEXT, "created_on", has_words(TEXT).alias("has_terms"))
 
 
 def _postings(findings: DataFrame) -> DataFrame:
-    return term_counts(findings, KEY, TEXT, keep=["created_on"])
+    return term_counts(on_every_core(findings, KEY), KEY, TEXT, keep=["created_on"])
 
 
 def _entries(postings: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ what is searched. A null filter lets every value through.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.text_search import SearchIndex, keyword_search
-from tillstar.operators.topics import fit_topics, semantic_search
+from tillstar.operators.text_search import keyword_search
+from tillstar.operators.topics import semantic_search
 from tillstar.operators.vectors import exact_neighbours, is_usable
 from tillstar.plans.search.findings_index import FindingsIndex
 from tillstar.settings import DEFAULTS, Settings
@@ -21,13 +21,13 @@ EMBEDDING_DIMENSIONS = 64
 
 def findings_by_keyword(questions: DataFrame, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The security findings that best match the words of each question, by BM25."""
-    return keyword_search(_findings_index(questions.sparkSession, data_dir, settings), questions, RESULTS_SHOWN)
+    return keyword_search(_findings_index(questions.sparkSession, data_dir, settings).read(), questions, RESULTS_SHOWN)
 
 
 def findings_by_meaning(questions: DataFrame, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The security findings closest in meaning to each question, by topics learnt from the findings themselves."""
     index = _findings_index(questions.sparkSession, data_dir, settings)
-    return semantic_search(index, fit_topics(index), questions, RESULTS_SHOWN)
+    return semantic_search(index.read(), index.topics(), questions, RESULTS_SHOWN)
 
 
 def documents_by_vector(questions: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +43,9 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
 
 
-def _findings_index(spark: SparkSession, data_dir: str, settings: Settings) -> SearchIndex:
+def _findings_index(spark: SparkSession, data_dir: str, settings: Settings) -> FindingsIndex:
     """The lake's index, which is built first if there is none."""
-    stored = FindingsIndex(Lake(spark, settings.lake_dir))
-    return stored.read() if stored.exists() else stored.rebuild(read_input(spark, data_dir, "security_findings"))
+    index = FindingsIndex(Lake(spark, settings.lake_dir))
+    if not index.exists():
+        index.rebuild(read_input(spark, data_dir, "security_findings"))
+    return index

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.contract import Contract, Dataset, Field
-from tillstar.functions.csv_values import split_record, toggles_quoting, typed
+from tillstar.functions.csv_values import is_one_record, split_record, toggles_quoting, typed
 from tillstar.functions.labels import translate
 from tillstar.functions.times import STAMP_FORMAT, instant
 from tillstar.operators.running import with_running_totals
-from tillstar.sources.inputs import has_input, read_input
+from tillstar.sources.inputs import FILE_STREAM_OPTIONS, has_input, read_input
 from tillstar.sources.scratch import materialize
 
 DELIVERY = ["batch_id", "received_at"]
@@ -25,6 +25,8 @@ FILE = [*DELIVERY, "dataset"]
 
 #: A file is numbered and parsed in blocks of at most two to the power of this many records.
 BLOCK_BITS = 15
+#: A quote that stays open for more lines than this is a stray one.
+MAX_LINES_PER_RECORD = 100_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv"}
 
@@ -48,7 +50,7 @@ def stream_lines(spark: SparkSession, folder: str, dataset: Dataset) -> DataFram
     ``feed_20261022@20261022T061452.000000Z.csv``. That also lets a batch be delivered more than once. Names
     are percent-decoded.
     """
-    lines = spark.readStream.options(**_TEXT_OPTIONS).text(str(folder))
+    lines = spark.readStream.options(**_TEXT_OPTIONS, **FILE_STREAM_OPTIONS).text(str(folder))
     stem, stamp = (F.regexp_extract(_file_name(), r"(?s)\A(.*?)(?:@([\dT.]+Z))?\.csv\z", part) for part in (1, 2))
     received_at = F.coalesce(F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)), "_metadata.file_modification_time")
     return _identify(lines, _percent_decoded(stem), received_at, F.lit(dataset.name))
@@ -57,25 +59,24 @@ def stream_lines(spark: SparkSession, folder: str, dataset: Dataset) -> DataFram
 def join_lines(lines: DataFrame) -> DataFrame:
     """Turn the physical lines of files into records, by joining those that a quoted line break has parted.
 
-    A line lies inside quotes if an odd number of lines up to it toggle quoting, which is a running total.
+    A line ends inside quotes if an odd number of lines up to it toggle quoting, which is a running total. Lines
+    that do not join into a well-formed record stay apart, so a stray quote cannot swallow the rows after it.
     """
     placed = lines.withColumns(
         {"_serial": F.monotonically_increasing_id(), "_toggles": toggles_quoting(F.col("line_text")).cast("int")}
     )
     amounts = {"line_number": F.lit(1), "_toggled": F.col("_toggles")}
-    numbered = materialize(with_running_totals(placed, FILE, "_serial", amounts, block=F.col("split_start")))
-
-    is_whole = (F.col("_toggles") == 0) & (F.col("_toggled") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("line_number", "line_text")))
-    joined = (
-        numbered.where(~is_whole)
-        .groupBy(*FILE, F.ceil(F.col("_toggled") / 2))
-        .agg(F.min("line_number").alias("line_number"), F.array_join(pieces["line_text"], "\n").alias("line_text"))
+    numbered = materialize(
+        with_running_totals(placed, FILE, "_serial", amounts, block=F.col("split_start")).selectExpr(
+            *FILE, "line_number", "line_text", "if(_toggles = 1 OR _toggled % 2 = 1, ceil(_toggled / 2), NULL) AS _span"
+        )
     )
+    records, pieces = numbered.where("_span IS NULL"), numbered.where("_span IS NOT NULL")
+    if not pieces.isEmpty():
+        records = records.unionByName(materialize(_join_spans(pieces)))
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    record = [*FILE, "line_number", without_return.alias("line_text")]
-    return numbered.where(is_whole).select(*record).unionByName(joined.select(*record))
+    return records.select(*FILE, "line_number", without_return.alias("line_text"))
 
 
 class RecordParser:
@@ -150,6 +151,19 @@ class RecordParser:
         )
 
 
+def _join_spans(pieces: DataFrame) -> DataFrame:
+    span = [*FILE, "_span"]
+    plausible = pieces.groupBy(*span).count().where(F.col("count") <= MAX_LINES_PER_RECORD)
+    in_order = F.sort_array(F.collect_list(F.struct("line_number", "line_text")))["line_text"]
+    joined = (
+        pieces.join(plausible, span, "left_semi")
+        .groupBy(*span)
+        .agg(F.min("line_number").alias("line_number"), F.array_join(in_order, "\n").alias("line_text"))
+        .where(is_one_record(F.col("line_text")))
+    )
+    return joined.unionByName(pieces.join(joined, span, "left_anti"))
+
+
 def _last_position(name: Column) -> Column:
     from_end = F.array_position(F.reverse("_header"), name)
     return F.when(from_end > 0, F.size("_header") - from_end).cast("int")

@@ -39,6 +39,13 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+FILE_STREAM_OPTIONS = {
+    # By default, Spark skips a new file whose modification time is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in steps, so that a failure repeats only the last of them.
+    "maxBytesPerTrigger": str(256 * 2**30),
+}
+
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return path_exists(spark, f"{data_dir}/{name}.parquet")
@@ -51,7 +58,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: the files it has now, then each file that is added to it."""
     # A stream cannot be pointed at a single file, but it can at a pattern, which matches a file or a folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    pattern = f"{escape_glob(str(data_dir))}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(pattern)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -62,7 +70,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     row_type = StructType.fromDDL(schema)
     as_json = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=_json_text)
     parsed = F.from_json(F.lit(as_json), ArrayType(row_type), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.explode(parsed).alias("row")).select("row.*")
 
 
 def _json_text(value: object) -> str:

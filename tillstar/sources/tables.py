@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.joins import merge_upsert, union_all
+from tillstar.operators.layout import Layout
 from tillstar.operators.ranking import latest_per_key
 from tillstar.sources.filesystem import finished_folders
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.scratch import scratch_folder
 
-#: An upsert writes only its own rows. After this many, the next one writes the whole table anew.
+#: An upsert writes only its own rows, and readers lay them over the rest. This many are folded into the table.
 MAX_PENDING_UPSERTS = 8
 
 _TAG = r"[A-Za-z0-9-]+"
@@ -41,7 +42,6 @@ def new_tag() -> str:
 class Table:
     """A table that is replaced whole, appended to, or upserted into by ``key``.
 
-    Rows are range-partitioned and sorted by ``layout``, so that filters on its first column skip most files.
     A write that carries a ``tag`` happens once: repeating it with the same tag does nothing.
     """
 
@@ -50,13 +50,13 @@ class Table:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        layout: Sequence[str] = (),
+        layout: Layout | None = None,
         schema: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.layout = list(layout)
+        self.layout = layout
         self._declared_schema = schema
         self._written_schema: StructType | None = None
 
@@ -85,12 +85,11 @@ class Table:
         return merge_upsert(base, changes.drop("_write"), self.key)
 
     def written_rows(self, tags: Collection[str] | None = None) -> DataFrame:
-        """A plain scan of what was written since the last replace, or of the writes with the given tags.
+        """A plain scan of what was written since the last replace, counting only writes with ``tags`` if given.
 
         It includes rows that an upsert has superseded, and so needs no join.
         """
-        live = _since_last_replace(self.writes())
-        return self._scan([write for write in live if tags is None or write.tag in tags])
+        return self._scan(_since_last_replace([write for write in self.writes() if tags is None or write.tag in tags]))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
         return self._write(rows, "replace", tag)
@@ -103,11 +102,9 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts")
         live = _since_last_replace(self.writes())
-        if not live:
-            return self.replace(rows, tag)
         if len(_upserts(live)) >= MAX_PENDING_UPSERTS:
-            return self.replace(merge_upsert(self.read(), rows, self.key), tag)
-        return self._write(rows, "upsert", tag)
+            self.replace(self.read())
+        return self._write(rows, "upsert" if live else "replace", tag)
 
     def superseded_paths(self) -> list[str]:
         """The folders that only earlier states of the table need, for a retention policy to expire."""
@@ -121,7 +118,7 @@ class Table:
         writes = self.writes()
         if tag not in {write.tag for write in writes}:
             if self.layout:
-                rows = rows.repartitionByRange(*self.layout).sortWithinPartitions(*self.layout)
+                rows = self.layout(rows)
             number = writes[-1].number + 1 if writes else 1
             # The random ending keeps a retry clear of the unfinished folder of the attempt before it.
             folder = f"{self.path}/{number:08d}_{kind}_{tag}_{uuid4().hex[:8]}"
@@ -146,12 +143,14 @@ class Lake:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark)
 
-    def table(self, name: str, key: Sequence[str] = (), layout: Sequence[str] = (), schema: str | None = None) -> Table:
+    def table(
+        self, name: str, key: Sequence[str] = (), layout: Layout | None = None, schema: str | None = None
+    ) -> Table:
         return Table(self.spark, f"{self.path}/{name}", key, layout, schema)
 
-    def publish(self, name: str, rows: DataFrame, layout: Sequence[str] = (), tag: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole and return what its readers now find."""
-        return self.table(name, layout=layout).replace(rows, tag).read()
+        return self.table(name).replace(rows).read()
 
 
 def _since_last_replace(writes: list[Write]) -> list[Write]:

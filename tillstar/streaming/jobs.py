@@ -9,21 +9,19 @@ from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.inputs import stream_input
 from tillstar.sources.tables import Lake
 from tillstar.streaming import governance
-from tillstar.streaming.transactions import LiveStoreSales, LiveTransactions
+from tillstar.streaming.transactions import LiveStoreSales, LiveTransactions, ParentKeys
 
 
 def stream_bronze_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate staged transactions as a restartable stream and upsert them into a live bronze table."""
-    parent_keys = Models.from_staging(spark, data_dir, settings).parent_keys(TRANSACTIONS)
-    live = LiveTransactions(Lake(spark, settings.lake_dir), parent_keys)
+    live = LiveTransactions(Lake(spark, settings.lake_dir), _parent_keys(spark, data_dir, settings))
     live.follow(stream_input(spark, data_dir, "staging_transactions")).awaitTermination()
     return live.read()
 
 
 def stream_store_daily_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each store's daily sales current from staged transactions, late rows and corrections included."""
-    parent_keys = Models.from_staging(spark, data_dir, settings).parent_keys(TRANSACTIONS)
-    live = LiveStoreSales(Lake(spark, settings.lake_dir), parent_keys, settings.time_zone)
+    live = LiveStoreSales(Lake(spark, settings.lake_dir), _parent_keys(spark, data_dir, settings), settings.time_zone)
     live.follow(stream_input(spark, data_dir, "staging_transactions")).awaitTermination()
     return live.read()
 
@@ -48,3 +46,7 @@ def stream_search_index_refresh(spark: SparkSession, data_dir: str, settings: Se
     lake = Lake(spark, settings.lake_dir)
     governance.follow_findings(stream_input(spark, data_dir, "security_findings"), lake).awaitTermination()
     return FindingsIndex(lake).dictionary.read()
+
+
+def _parent_keys(spark: SparkSession, data_dir: str, settings: Settings) -> ParentKeys:
+    return lambda: Models.from_staging(spark, data_dir, settings).parent_keys(TRANSACTIONS)

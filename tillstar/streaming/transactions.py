@@ -1,11 +1,10 @@
 """Streams of staged transactions.
 
 A correction may come at any time, so every transaction has to be remembered. That memory is a stored table rather
-than Spark's state store: it is sorted by id, a micro-batch reads only the range of ids it touches, and writes only
-the rows it changes. The parents' keys are taken as they are when the stream starts.
+than Spark's state store: a micro-batch reads only the range of ids it touches, and writes only the rows it changes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +17,12 @@ from tillstar.operators.joins import union_all
 from tillstar.operators.ranking import latest_per_key
 from tillstar.operators.validation import newest_valid_rows
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import Lake, Table
+from tillstar.sources.tables import Lake
 from tillstar.streaming.sink import start_stream
 
+#: Gives the known stores and customers. It is called for each micro-batch, so a long-running stream sees new ones.
+ParentKeys = Callable[[], Mapping[str, DataFrame]]
+
 _ID = TRANSACTIONS.key
 _STORE_DAY = ["store_id", "sales_date"]
 _DAILY_SCHEMA = f"""
@@ -29,40 +31,42 @@ _DAILY_SCHEMA = f"""
 
 
 class LiveTransactions:
-    """The newest valid row of each transaction, whatever order the rows arrive in."""
+    """The newest valid row of each transaction, whatever order the rows arrive in.
+
+    Each stored row carries the row that it ``replaces``, so the rows of one write are that write's change log.
+    """
 
-    def __init__(self, lake: Lake, parent_keys: Mapping[str, DataFrame], name: str = "live/bronze_transactions"):
+    def __init__(self, lake: Lake, parent_keys: ParentKeys, name: str = "live/bronze_transactions"):
         self.lake = lake
         self.name = name
         self.parent_keys = parent_keys
-        self.table: Table = lake.table(name, key=[_ID], layout=[_ID], schema=TRANSACTIONS.staging_schema)
+        staged = TRANSACTIONS.staging_schema
+        self.table = lake.table(name, key=[_ID], schema=f"{staged}, replaces struct<{staged}>")
 
     def follow(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(staged, self.lake, self.name, lambda rows, tag: self.apply(self.changes(rows), tag), interval)
+        return start_stream(staged, self.lake, self.name, self.add, interval)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("file_row_number")
+        return self.table.read().drop("file_row_number", "replaces")
 
-    def changes(self, staged: DataFrame) -> DataFrame:
-        """The valid rows that are newer than what is stored, each with the row it ``replaces`` or null."""
-        arrived = newest_valid_rows(staged, TRANSACTIONS, self.parent_keys)
-        stored = self.table.written_rows()
+    def add(self, staged: DataFrame, tag: str) -> DataFrame:
+        """Upsert the valid rows that are newer than what is stored, and return them. A replay returns the same."""
+        arrived = newest_valid_rows(staged, TRANSACTIONS, self.parent_keys())
+        stored = self.table.written_rows().drop("replaces")
         if self.table.exists():
             arrived = materialize(arrived)
             lowest, highest = arrived.agg(F.min(_ID), F.max(_ID)).first()
             stored = stored.where(F.col(_ID).between(lowest, highest)).join(arrived, _ID, "left_semi")
-        current = latest_per_key(stored, [_ID], LANDING_ORDER).select(_ID, F.struct(*stored.columns).alias("replaces"))
+        current = latest_per_key(stored, [_ID], LANDING_ORDER).select(_ID, F.struct("*").alias("replaces"))
         is_newer = F.struct(*LANDING_ORDER) > F.struct(*(f"replaces.{name}" for name in LANDING_ORDER))
-        return arrived.join(current, _ID, "left").where(F.col("replaces").isNull() | is_newer)
-
-    def apply(self, changes: DataFrame, tag: str) -> None:
-        self.table.upsert(changes.drop("replaces"), tag)
+        changes = arrived.join(current, _ID, "left").where(F.col("replaces").isNull() | is_newer)
+        return self.table.upsert(changes, tag).written_rows([tag])
 
 
 class LiveStoreSales:
     """Each store's sales per local date. A correction takes back what the row before it had added."""
 
-    def __init__(self, lake: Lake, parent_keys: Mapping[str, DataFrame], zone: str):
+    def __init__(self, lake: Lake, parent_keys: ParentKeys, zone: str):
         self.lake = lake
         self.zone = zone
         self.table = lake.table("live/store_daily_sales", key=_STORE_DAY, schema=_DAILY_SCHEMA)
@@ -76,13 +80,11 @@ class LiveStoreSales:
         return self.table.read().where(F.col("total_transactions") > 0)
 
     def add(self, staged: DataFrame, tag: str) -> None:
-        changes = materialize(self._counted.changes(staged))
+        changes = self._counted.add(staged, tag)
         replaced = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
         differences = _per_store_day(self._contribution(changes, +1), self._contribution(replaced, -1))
         so_far = self.table.read().join(differences, _STORE_DAY, "left_semi")
-        # The totals go first. If the stream stops between the two writes, the replay finds the same changes.
         self.table.upsert(_per_store_day(differences, so_far), tag)
-        self._counted.apply(changes, tag)
 
     def _contribution(self, transactions: DataFrame, sign: int) -> DataFrame:
         return transactions.select(
