@@ -13,7 +13,7 @@ from tillstar.sources.tables import Lake
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Collected timestamps come back in the machine's zone. The session's zone is an odd one on purpose, because
     # no result may depend on it.
     os.environ["TZ"] = "UTC"
@@ -22,10 +22,13 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

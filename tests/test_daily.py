@@ -140,3 +140,12 @@ def test_two_days_from_csv_files_alone(spark, tmp_path, lake):
         ("2026-10-21", "4.50", 0),
         ("2026-10-22", "3.00", 1),
     ]
+
+
+def test_publishing_again_replaces_each_governance_report(spark, data_dir, built):
+    for day in ("2026-10-21", "2026-11-15"):
+        settings = replace(built, now=at(day), reporting_database="default")
+        published = jobs.governance_reporting_publish(spark, data_dir, settings)
+    for report, row_count, published_at in rows_of(published):
+        assert (spark.table(f"default.{report}").count(), published_at) == (row_count, settings.now)
+    assert rows_of(spark.table("default.layer_volumes"), "snapshot_at") == [(settings.now,)] * 12

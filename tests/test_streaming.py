@@ -1,6 +1,7 @@
 """Each stream ends in the same table as its SQL, whatever the arrival order and wherever it is stopped."""
 
 import os
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -82,8 +83,10 @@ def test_watched_files_land_once_each_by_their_own_header(spark, tmp_path, lake)
     (inbox / "broken_1.csv").write_text("transaction_id\n3\nfour\n")
     (inbox / "plain_1.csv").write_text("payment_type,transaction_id\nCash,5\n")
     os.utime(inbox / "plain_1.csv", (0, at("2020-01-01").timestamp()))
+    before_stop = datetime.now(UTC)
     with stop_before_writing("landing_manifests"):
         land_new_files(spark, inbox, TRANSACTIONS, settings)
+    after_stop = datetime.now(UTC)
     staged = land_new_files(spark, inbox, TRANSACTIONS, settings)
 
     assert rows_of(staged, "transaction_id", "payment_type", "batch_id", "file_row_number") == [
@@ -92,6 +95,7 @@ def test_watched_files_land_once_each_by_their_own_header(spark, tmp_path, lake)
         (5, "Cash", "plain_1", 1),
     ]
     received = dict(rows_of(staged, "transaction_id", "ingested_at"))
-    assert (received[1], received[5]) == (at("2026-10-22 06:00:00.000001"), at("2020-01-01"))
+    assert received[1] == at("2026-10-22 06:00:00.000001")
+    assert before_stop <= received[5] <= after_stop
     reports = StagingArea(lake, settings.time_zone).reports.read()
     assert rows_of(reports.where("status = 'FAILED'"), "batch_id") == [("broken_1",)]

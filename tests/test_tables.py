@@ -1,4 +1,4 @@
-from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ def test_upsert_replaces_adds_and_keeps(lake, rows):
     table = lake.table("t", key=["id"]).upsert(rows((1, "a"), (2, "b")))
     table.upsert(rows((2, "z"), (3, "c"))).upsert(rows((2, None)))
     assert rows_of(lake.table("t", key=["id"]).read()) == [(1, "a"), (2, None), (3, "c")]
+    with pytest.raises(ValueError, match="opened with its key"):
+        lake.table("t").read()
 
 
 def test_many_upserts_are_folded_into_one_write(lake, rows, monkeypatch):
@@ -67,4 +69,5 @@ def test_a_tag_cannot_name_another_folder(lake, rows):
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
     (file,) = materialize(rows((1, "a")).coalesce(1)).inputFiles()
-    assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)

@@ -9,13 +9,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.contract import RETAIL
+from tillstar.plans.cost.budgets import cost_metrics
 from tillstar.plans.loyalty.metric_model import loyalty_metrics
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.search import requests
 from tillstar.registry import JOBS
 from tillstar.session import build_session
 from tillstar.settings import Settings
-from tillstar.sources.inputs import literal_rows
+from tillstar.sources.inputs import literal_rows, read_input
 from tillstar.sources.tables import Lake
 from tillstar.streaming.landing import land_new_files
 
@@ -34,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    result = args.action(spark, args, Settings(now=args.now or datetime.now(UTC), lake_dir=args.lake))
+    settings = Settings(now=args.now or datetime.now(UTC), lake_dir=args.lake, reporting_database=args.database)
+    result = args.action(spark, args, settings)
     if args.save_as:
         result = Lake(spark, args.lake).publish(args.save_as, result)
     result.show(args.rows, truncate=60)
@@ -46,7 +48,11 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    model = loyalty_metrics(Models.for_reporting(spark, args.data, settings))
+    if args.model == "cost":
+        metering = read_input(spark, args.data, "warehouse_metering")
+        model = cost_metrics(metering, settings.budget_rules, settings.warehouse_prefix)
+    else:
+        model = loyalty_metrics(Models.for_reporting(spark, args.data, settings))
     return model.query(args.metrics, args.by, dict(args.where)).orderBy(*args.by, *args.metrics)
 
 
@@ -66,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="the folder of input tables or CSV files")
     shared.add_argument("--lake", help="the folder to publish tables to; without it, nothing is kept")
+    shared.add_argument("--database", help="a catalog database that gets a view of each governance report")
     shared.add_argument("--now", type=_moment, help="the time of the run, in UTC unless it has an offset")
     shared.add_argument("--save-as", metavar="TABLE", help="also publish the whole result in the lake")
     shared.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
@@ -82,9 +89,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--batch-id", help="the batch that a folder of CSV files belongs to")
     run.set_defaults(action=_run)
 
-    metrics = commands.add_parser("metrics", parents=[filtered], help="give named sales and loyalty metrics")
+    metrics = commands.add_parser("metrics", parents=[filtered], help="give named metrics by named dimensions")
     metrics.add_argument("metrics", nargs="+", metavar="METRIC")
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
+    metrics.add_argument("--model", choices=["loyalty", "cost"], default="loyalty")
     metrics.set_defaults(action=_metrics)
 
     search = commands.add_parser("search", parents=[filtered], help="search the security findings")

@@ -1,6 +1,6 @@
 """Named metrics by named dimensions over a declared star of tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -14,17 +14,19 @@ from tillstar.operators.joins import drill_across, lookup
 class Entity:
     """A table of the model. Its metrics can be split by its own dimensions and by those of its parents."""
 
-    rows: DataFrame
+    table: str
     key: str
     dimensions: Mapping[str, Column] = field(default_factory=dict)
     metrics: Mapping[str, Column] = field(default_factory=dict)
-    #: The entities that each row belongs to. ``rows`` has a column named like the key of each.
+    #: The entities that each row belongs to. The table has a column named like the key of each.
     parents: Sequence["Entity"] = ()
 
 
 @dataclass(frozen=True)
 class MetricModel:
     entities: Sequence[Entity]
+    #: Gives a table's rows by name. It is asked only for the tables that a query needs.
+    read: Callable[[str], DataFrame]
 
     def query(
         self, metrics: Sequence[str], by: Sequence[str] = (), where: Mapping[str, Any] | None = None
@@ -42,23 +44,28 @@ class MetricModel:
         aggregates = []
         for entity in self.entities:
             if chosen := [name for name in metrics if name in entity.metrics]:
-                rows = _with_dimensions(entity, [*by, *where], chosen)
+                rows = self._with_dimensions(entity, [*by, *where], chosen)
                 for dimension, wanted in where.items():
                     rows = rows.where(_matches(F.col(dimension), wanted))
                 aggregates.append(rows.groupBy(*by).agg(*(entity.metrics[name].alias(name) for name in chosen)))
         return drill_across(aggregates, by).select(*by, *metrics)
 
+    def _with_dimensions(self, entity: Entity, wanted: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+        reachable = {name for owner in (entity, *entity.parents) for name in owner.dimensions}
+        if unreachable := [name for name in wanted if name not in reachable]:
+            raise ValueError(f"{', '.join(metrics)} cannot be split or filtered by {', '.join(unreachable)}")
 
-def _with_dimensions(entity: Entity, dimensions: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    reachable = {name for owner in (entity, *entity.parents) for name in owner.dimensions}
-    if unreachable := [name for name in dimensions if name not in reachable]:
-        raise ValueError(f"{', '.join(metrics)} cannot be split or filtered by {', '.join(unreachable)}")
+        own = {name: value for name, value in entity.dimensions.items() if name in wanted}
+        rows = self.read(entity.table).withColumns(own)
+        for parent in entity.parents:
+            if needed := [value.alias(name) for name, value in parent.dimensions.items() if name in wanted]:
+                rows = lookup(rows, self.read(parent.table).select(parent.key, *needed), parent.key, entity.key)
+        return rows
 
-    rows = entity.rows.withColumns({name: value for name, value in entity.dimensions.items() if name in dimensions})
-    for parent in entity.parents:
-        if needed := [value.alias(name) for name, value in parent.dimensions.items() if name in dimensions]:
-            rows = lookup(rows, parent.rows.select(parent.key, *needed), parent.key, entity.key)
-    return rows
+
+def plain_columns(*names: str) -> dict[str, Column]:
+    """Dimensions that are simply the table's columns of the same names."""
+    return {name: F.col(name) for name in names}
 
 
 def _matches(value: Column, wanted: Any) -> Column:

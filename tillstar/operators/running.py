@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_null_safe
+from tillstar.operators.joins import join_null_safe, union_all
 from tillstar.sources.scratch import materialize
 
 
@@ -22,8 +22,8 @@ def with_running_totals(
 ) -> DataFrame:
     """Add a column for each of ``amounts``: its sum over the group's rows up to and including this one.
 
-    ``order_by`` is unique within a block. ``block`` is an expression that never falls as the order rises, such as
-    the date of a time. Without one, blocks of even size are found by sampling and the rows are written out once.
+    ``order_by`` is never null, and unique within a block. ``block`` never falls as the order rises, like the date
+    of a time. Without one, blocks of even size are found by sampling and the rows are written out once.
     """
     if block is None:
         blocked = materialize(rows.repartitionByRange(*group, order_by).withColumn("_block", F.spark_partition_id()))
@@ -31,20 +31,19 @@ def with_running_totals(
         blocked = rows.withColumn("_block", block)
     block_key = [*group, "_block"]
 
+    # Each block gets one more row, ahead of its own, with the total that is carried over into it.
     earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    carried_over = (
         blocked.groupBy(*block_key)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*block_key, *(F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in amounts))
-        .dropna(how="all", subset=[f"_before_{name}" for name in amounts])
+        .select(*block_key, *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(name) for name in amounts))
     )
-
     so_far = Window.partitionBy(*block_key).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        (F.zeroifnull(F.sum(amount).over(so_far)) + F.zeroifnull(f"_before_{name}")).alias(name)
-        for name, amount in amounts.items()
-    ]
-    return join_null_safe(blocked, carried, block_key, "left").select(*rows.columns, *totals)
+    return (
+        union_all([blocked.withColumns(dict(amounts)), carried_over])
+        .select(*rows.columns, *(F.sum(name).over(so_far).alias(name) for name in amounts))
+        .where(F.col(order_by).isNotNull())
+    )
 
 
 def with_position(rows: DataFrame, order_by: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
@@ -63,5 +62,8 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], group: Sequ
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
         .select(*block_key, (F.sum("_rows").over(blocks_so_far) - F.col("_last_serial")).alias("_shift"))
     )
+    if not group:
+        # One row per shuffle partition.
+        shifts = F.broadcast(shifts)
     position = (F.col("_serial") + F.col("_shift")).alias("position")
     return join_null_safe(blocked, shifts, block_key).select(*rows.columns, position)

@@ -15,7 +15,7 @@ Block = pa.Table | pa.RecordBatch
 
 #: Similarities that agree to six places tie, and the smaller id wins.
 _RANK_SCALE = 1e6
-_SCORES_IN_MEMORY = 2**20
+_SCORES_IN_MEMORY = 2**18
 
 
 class SparseRows:

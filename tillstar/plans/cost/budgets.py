@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.labels import band, first_match, translate
 from tillstar.functions.numbers import CREDITS, percent, total
 from tillstar.functions.times import instant, midnight, month_of, utc_date
-from tillstar.operators.metrics import Entity, MetricModel
+from tillstar.operators.metrics import Entity, MetricModel, plain_columns
 from tillstar.operators.running import with_running_totals
+from tillstar.plans.cost.warehouses import credits_daily
 from tillstar.settings import BudgetRule
 
 #: What is due once a month's spend reaches each percentage of the quota.
@@ -105,21 +106,18 @@ def workload_credits(
     )
 
 
-def cost_metrics(budgets: DataFrame, daily: DataFrame) -> MetricModel:
+def cost_metrics(metering: DataFrame, rules: Sequence[BudgetRule], prefix: str) -> MetricModel:
     """The declared metrics and dimensions of warehouse cost. Warehouses without a budget have a null workload."""
-    budget = Entity(budgets, "warehouse_name", dimensions={name: F.col(name) for name in ("workload", "credit_quota")})
+    tables = {"budgets": warehouse_budgets(metering, rules), "daily": credits_daily(metering, prefix)}
+    budget = Entity("budgets", "warehouse_name", dimensions=plain_columns("workload", "credit_quota"))
     usage = Entity(
-        daily,
+        "daily",
         "usage_date",
-        dimensions={
-            "warehouse_name": F.col("warehouse_name"),
-            "usage_date": F.col("usage_date"),
-            "month": month_of("usage_date"),
-        },
+        dimensions={**plain_columns("warehouse_name", "usage_date"), "month": month_of("usage_date")},
         metrics={"total_credits": F.sum("credits_used").cast(CREDITS)},
         parents=[budget],
     )
-    return MetricModel([budget, usage])
+    return MetricModel([budget, usage], tables.get)
 
 
 def _is_this_month(as_of: date) -> Column:

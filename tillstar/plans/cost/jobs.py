@@ -41,8 +41,8 @@ def workload_credit_metrics(spark: SparkSession, data_dir: str, settings: Settin
 
 def workload_credits_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the named metric ``total_credits`` by workload and day; unbudgeted spend has a null workload."""
-    quotas = budgets.warehouse_budgets(read_input(spark, data_dir, "warehouse_metering"), settings.budget_rules)
-    model = budgets.cost_metrics(quotas, warehouse_credits_daily(spark, data_dir, settings))
+    metering = read_input(spark, data_dir, "warehouse_metering")
+    model = budgets.cost_metrics(metering, settings.budget_rules, settings.warehouse_prefix)
     return model.query(["total_credits"], by=["workload", "usage_date"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.numbers import MONEY, ratio
 from tillstar.functions.times import local_date, month_of
 from tillstar.operators.joins import union_all
-from tillstar.operators.metrics import Entity, MetricModel
+from tillstar.operators.metrics import Entity, MetricModel, plain_columns
 from tillstar.operators.ranking import top
 from tillstar.plans.models.catalog import Models
 from tillstar.sources.scratch import materialize
@@ -15,24 +15,21 @@ from tillstar.sources.scratch import materialize
 def loyalty_metrics(models: Models) -> MetricModel:
     """A sale or event belongs to the store where it happened; a customer's home store is only an attribute."""
 
-    def columns(*names: str) -> dict[str, Column]:
-        return {name: F.col(name) for name in names}
-
     def periods(timestamp: str) -> dict[str, Column]:
         day = local_date(timestamp, models.settings.time_zone)
         return {timestamp: F.col(timestamp), "date": day, "week": F.trunc(day, "week"), "month": month_of(day)}
 
-    stores = Entity(models["bronze_stores"], "store_id", dimensions=columns("store_name", "region", "format"))
+    stores = Entity("bronze_stores", "store_id", dimensions=plain_columns("store_name", "region", "format"))
     customers = Entity(
-        models["bronze_customers"],
+        "bronze_customers",
         "customer_id",
-        dimensions={**columns("tier", "signup_date", "home_store_id"), "signup_month": month_of("signup_date")},
+        dimensions={**plain_columns("tier", "signup_date", "home_store_id"), "signup_month": month_of("signup_date")},
         metrics={"customer_count": F.count("*")},
     )
     transactions = Entity(
-        models["bronze_transactions"],
+        "bronze_transactions",
         "transaction_id",
-        dimensions={**columns("store_id", "payment_type"), **periods("transaction_ts")},
+        dimensions={**plain_columns("store_id", "payment_type"), **periods("transaction_ts")},
         metrics={
             "total_sales": F.sum("basket_total").cast(MONEY),
             "avg_basket": ratio(F.sum("basket_total"), F.count("*")),
@@ -42,13 +39,13 @@ def loyalty_metrics(models: Models) -> MetricModel:
         parents=[customers, stores],
     )
     events = Entity(
-        models["bronze_loyalty_events"],
+        "bronze_loyalty_events",
         "event_id",
-        dimensions={**columns("store_id", "event_type"), **periods("event_ts")},
+        dimensions={**plain_columns("store_id", "event_type"), **periods("event_ts")},
         metrics={"event_count": F.count("*")},
         parents=[stores],
     )
-    return MetricModel([stores, customers, transactions, events])
+    return MetricModel([stores, customers, transactions, events], lambda table: models[table])
 
 
 def leader(question: str, groups: DataFrame, label: str, value: Column, lowest: bool = False) -> DataFrame:

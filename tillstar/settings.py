@@ -1,4 +1,4 @@
-"""The parameters of a run. No job reads the clock, so the same settings and inputs give the same rows."""
+"""The parameters of a run. No batch job reads the clock, so the same settings and inputs give the same rows."""
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -35,6 +35,8 @@ class Settings:
     now: datetime = datetime(2026, 10, 21, 7, tzinfo=UTC)
     #: The folder that tables are published to. Without one, each job publishes to a new scratch folder.
     lake_dir: str | None = None
+    #: A database of the session's catalog in which each governance report also gets a view, for outside tools.
+    reporting_database: str | None = None
 
     #: The source of the scheduled feed. Its batch for a day is ``<feed_name>_<yyyyMMdd>``.
     feed_name: str = "feed"

@@ -46,13 +46,13 @@ def read_records(spark: SparkSession, folder: str, batch_id: str, received_at: d
 def stream_lines(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The lines of each new ``<batch_id>.csv`` in a dataset's folder, for ``join_lines`` to take batch by batch.
 
-    A file counts as received when it was last modified, unless it is named ``<batch_id>@<UTC time>.csv``, as in
-    ``feed_20261022@20261022T061452.000000Z.csv``. That also lets a batch be delivered more than once. Names
-    are percent-decoded.
+    A file counts as received when its micro-batch first started, so an incremental build cannot have passed it
+    already. To state the time instead, name it like ``feed_20261022@20261022T061452.000000Z.csv``, which also lets
+    a batch be delivered more than once. Names are percent-decoded.
     """
     lines = spark.readStream.options(**_TEXT_OPTIONS, **FILE_STREAM_OPTIONS).text(str(folder))
     stem, stamp = (F.regexp_extract(_file_name(), r"(?s)\A(.*?)(?:@([\dT.]+Z))?\.csv\z", part) for part in (1, 2))
-    received_at = F.coalesce(F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)), "_metadata.file_modification_time")
+    received_at = F.coalesce(F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)), F.current_timestamp())
     return _identify(lines, _percent_decoded(stem), received_at, F.lit(dataset.name))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillstar.operators.joins import merge_upsert, union_all
 from tillstar.operators.layout import Layout
 from tillstar.operators.ranking import latest_per_key
-from tillstar.sources.filesystem import finished_folders
+from tillstar.sources.filesystem import finished_folders, qualified
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.scratch import scratch_folder
 
@@ -81,6 +81,8 @@ class Table:
         upserts = [self._scan([write]).withColumn("_write", F.lit(write.number)) for write in _upserts(live)]
         if not upserts:
             return base
+        if not self.key:
+            raise ValueError(f"{self.path} has upserts, so it must be opened with its key")
         changes = upserts[0] if len(upserts) == 1 else latest_per_key(union_all(upserts), self.key, ["_write"])
         return merge_upsert(base, changes.drop("_write"), self.key)
 
@@ -148,9 +150,13 @@ class Lake:
     ) -> Table:
         return Table(self.spark, f"{self.path}/{name}", key, layout, schema)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table whole and return what its readers now find."""
-        return self.table(name).replace(rows).read()
+    def publish(self, name: str, rows: DataFrame, view: str | None = None) -> DataFrame:
+        """Replace a table whole and return what its readers now find. The catalog's ``view`` is pointed at it too."""
+        table = self.table(name).replace(rows)
+        if view:
+            folder = qualified(self.spark, table.writes()[-1].path).replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+        return table.read()
 
 
 def _since_last_replace(writes: list[Write]) -> list[Write]:
