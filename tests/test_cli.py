@@ -17,14 +17,22 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_loading_a_folder_and_saving_the_result(tmp_path, lake):
     (tmp_path / "stores.csv").write_text("store_id\n1\n")
     options = ["--data", str(tmp_path), "--lake", lake.path, "--batch-id", "manual_1", "--save-as", "loaded"]
-    main(["run", "load_csv_batches", *options])
+    assert main(["run", "load_csv_batches", *options]) == 0
     assert rows_of(lake.table("loaded").read(), "dataset", "batch_id", "store_id") == [("stores", "manual_1", 1)]
 
 
+def test_an_aborted_delivery_fails_the_command(tmp_path, capsys):
+    (tmp_path / "stores.csv").write_text("store_id\none\n")
+    assert main(["run", "land_daily_feed_once", "--data", str(tmp_path)]) == 1
+    assert "store_id cannot be 'one'" in capsys.readouterr().err
+
+
 def test_metrics_and_search(sample_root, lake):
     options = ["--data", str(sample_root / "sf0.001"), "--lake", lake.path, "--save-as", "answer"]
     main(["metrics", "customer_count", "--by", "tier", "--where", "tier=Gold", *options])
     assert rows_of(lake.table("answer").read(), "tier") == [("Gold",)]
+    main(["metrics", "total_credits", "--model", "cost", *options])
+    assert lake.table("answer").read().count() == 1
     main(["search", "the policy", "--where", "state=Open", *options])
     assert lake.table("answer").read().count() == 5
 

@@ -95,11 +95,12 @@ def test_only_the_mart_reconciliation_can_fail_on_a_sound_build(spark, data_dir)
 def test_every_kind_of_assertion_notices_broken_models(spark, data_dir, built, lake):
     models = Models.for_reporting(spark, data_dir, built)
     events, customers = models["bronze_loyalty_events"], models["dim_customer_scd"]
-    rewards = models["reward_redemption_daily"]
+    sales, rewards = models["fact_sales_transaction"], models["reward_redemption_daily"]
     broken = {"event_id": F.lit(None), "event_type": F.lit("redeem"), "reward_id": F.lit(None), "store_id": F.lit(-5)}
     models.use("bronze_loyalty_events", events.union(events.limit(2).withColumns(broken)))
     models.use("bronze_stores", models["bronze_stores"].replace("Travel", "Kiosk"))
     models.use("dim_customer_scd", customers.union(customers.where("is_current AND customer_id > 0").limit(1)))
+    models.use("fact_sales_transaction", sales.union(sales.limit(4)))
     models.use("reward_redemption_daily", rewards.union(rewards.limit(3)))
 
     failures = dict(rows_of(run_assertions(models, lake, "broken"), "test_name", "failures"))
@@ -109,6 +110,7 @@ def test_every_kind_of_assertion_notices_broken_models(spark, data_dir, built, l
         "relationships_silver_loyalty_events_store_id": 2,
         "accepted_values_silver_stores_store_format": 1,
         "unique_dim_customer_scd_customer_key": 1,
+        "unique_fact_sales_transaction_transaction_id": 4,
         "no_overlap_dim_customer_scd": 2,
         "one_current_dim_customer_scd": 1,
         "unique_combination_reward_redemption_daily": 3,

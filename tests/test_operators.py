@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, rows_of
+from tillstar.contract import Dataset, Field
 from tillstar.operators import graph
 from tillstar.operators.counting import distinct_integers
 from tillstar.operators.history import snapshot
 from tillstar.operators.intervals import overlapping_pairs
 from tillstar.operators.joins import drill_across, enforce_foreign_key, point_in_time_lookup
 from tillstar.operators.running import with_position, with_running_totals
+from tillstar.operators.validation import enforce_columns
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -26,6 +28,19 @@ def test_foreign_key_keeps_null_only_if_it_is_optional(spark):
     assert rows_of(enforce_foreign_key(rows, "parent", parents, "id", nullable=True)) == [(1, 0), (2, None)]
 
 
+def test_rules_of_another_contract_with_awkward_values(spark):
+    sizes = ("Baker's dozen", "back\\slash")
+    fields = (
+        Field("order", "integer"),
+        Field("box size", "string", nullable=True, allowed=sizes),
+        Field("note", "string", nullable=True, max_length=2, required_if=("box size", sizes[0])),
+    )
+    valid = [(1, None, None), (2, sizes[0], "ok"), (3, sizes[1], None)]
+    invalid = [(4, sizes[0], None), (5, "other", ""), (6, None, "long")]
+    staged = frame(spark, valid + invalid, "order bigint, `box size` string, note string")
+    assert rows_of(enforce_columns(staged, Dataset("orders", "orders", "order", fields))) == valid
+
+
 def test_point_in_time_lookup_is_half_open(spark):
     versions = [(1, "old", 10, 20), (1, "new", 20, None)]
     history = frame(spark, versions, "key int, tier string, valid_from int, valid_to int")

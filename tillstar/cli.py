@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.contract import RETAIL
@@ -21,19 +22,39 @@ from tillstar.sources.tables import Lake
 from tillstar.streaming.landing import land_new_files
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+class _Problems(logging.StreamHandler):
+    """Prints what the jobs warn of, such as an aborted delivery or a failed assertion, and counts it."""
+
+    count = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += 1
+        super().emit(record)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Returns the exit status: 1 if the job finished but found problems in the data, so that a scheduler notices."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in JOBS.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    if args.save_as and not args.lake:
-        parser.error("--save-as needs --lake")
-    if args.command == "run" and args.batch_id and "batch_id" not in inspect.signature(JOBS[args.job]).parameters:
-        parser.error(f"{args.job} takes no --batch-id")
-
-    logging.basicConfig(format="%(levelname)s %(message)s")
+        return 0
+
+    log, problems = logging.getLogger("tillstar"), _Problems()
+    log.addHandler(problems)
+    try:
+        _execute(args)
+    except (ValueError, AnalysisException) as error:
+        parser.error(str(error))
+    finally:
+        log.removeHandler(problems)
+    return 1 if problems.count else 0
+
+
+def _execute(args: argparse.Namespace) -> None:
+    if (args.save_as or args.database) and not args.lake:
+        raise ValueError("--save-as and --database need --lake")
     spark = SparkSession.getActiveSession() or build_session(args.master)
     settings = Settings(now=args.now or datetime.now(UTC), lake_dir=args.lake, reporting_database=args.database)
     result = args.action(spark, args, settings)
@@ -43,8 +64,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    options = {"batch_id": args.batch_id} if args.batch_id else {}
-    return JOBS[args.job](spark, args.data, settings, **options)
+    job = JOBS[args.job]
+    if not args.batch_id:
+        return job(spark, args.data, settings)
+    if "batch_id" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} takes no --batch-id")
+    return job(spark, args.data, settings, args.batch_id)
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:

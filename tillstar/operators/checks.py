@@ -1,7 +1,7 @@
 """Data checks. A check finds violations, and passes when there are none."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.labels import translate
 from tillstar.functions.numbers import MONEY, total
+from tillstar.operators.counting import distinct_integers
 from tillstar.operators.intervals import overlapping_pairs
 from tillstar.operators.joins import drill_across, union_all
 
@@ -67,6 +68,21 @@ def unique(column: str) -> TableCheck:
     return TableCheck("unique", column, f"repeated value(s) of {column}", find)
 
 
+def unique_id(column: str) -> TableCheck:
+    """``unique`` for a large table's integer id, which is expected to pass.
+
+    Counting the ids in bitmaps proves that without shuffling them. Only a failure leads to the full search.
+    """
+    check = unique(column)
+
+    def find(rows: DataFrame, by: list[str]) -> DataFrame:
+        counts = distinct_integers(rows, column, by, F.count(column).alias("all_values"))
+        has_repeats = counts.where("all_values > distinct_values").count() > 0
+        return check.find(rows if has_repeats else rows.limit(0), by)
+
+    return replace(check, find=find)
+
+
 def unique_combination(*columns: str) -> TableCheck:
     """Its violations are the repeated combinations, each with ``n_records``. Null equals null."""
 
@@ -120,7 +136,7 @@ def only_where(check: TableCheck, condition: Column) -> TableCheck:
     def find(rows: DataFrame, by: list[str]) -> DataFrame:
         return check.find(rows.where(condition), by)
 
-    return TableCheck(check.kind, check.column, check.problem, find, check.weight)
+    return replace(check, find=find)
 
 
 def control_totals(rows: DataFrame, amount: str | None = None, count: str | None = None) -> DataFrame:

@@ -4,10 +4,8 @@
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.contract import LANDING_ORDER, Dataset, Field
@@ -15,33 +13,31 @@ from tillstar.operators.joins import enforce_foreign_key, lookup
 from tillstar.operators.ranking import latest_per_key
 
 
-def is_missing(field: Field) -> Column:
-    """Whether a row lacks a value that the contract requires of it."""
-    absent = F.col(field.name).isNull()
+def presence_rule(field: Field) -> str:
+    """The SQL condition that a row has the value if the contract requires it."""
     if not field.nullable:
-        return absent
+        return f"`{field.name}` IS NOT NULL"
     if field.required_if:
         other, value = field.required_if
-        return absent & F.col(other).eqNullSafe(value)
-    return F.lit(False)
+        return f"(`{field.name}` IS NOT NULL OR `{other}` IS DISTINCT FROM {_quoted(value)})"
+    return "true"
 
 
-def meets_rules(field: Field) -> Column:
-    """Whether a value meets the rules that need no other table. It is never null."""
-    value = F.col(field.name)
+def field_rules(field: Field) -> str:
+    """The SQL condition that a value meets the rules that need no other table. It is never null."""
     rules = []
     if field.max_length is not None:
-        rules.append(F.length(value) <= field.max_length)
+        rules.append(f"length(`{field.name}`) <= {field.max_length}")
     if field.allowed:
-        rules.append(value.isin(*field.allowed))
+        rules.append(f"`{field.name}` IN ({', '.join(map(_quoted, field.allowed))})")
     if field.nullable:
-        rules = [value.isNull() | rule for rule in rules]
-    return reduce(and_, rules, ~is_missing(field))
+        rules = [f"(`{field.name}` IS NULL OR {rule})" for rule in rules]
+    return " AND ".join([presence_rule(field), *rules])
 
 
 def enforce_columns(staged: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that meet the contract, foreign keys aside."""
-    return staged.where(reduce(and_, map(meets_rules, dataset.fields)))
+    return staged.where(" AND ".join(map(field_rules, dataset.fields)))
 
 
 def valid_rows(staged: DataFrame, dataset: Dataset, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,7 +55,7 @@ def newest_valid_rows(staged: DataFrame, dataset: Dataset, parent_keys: Mapping[
 def invalid_rows(staged: DataFrame, dataset: Dataset, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that ``valid_rows`` drops, with ``failed_columns``: the fields at fault, sorted and comma-separated."""
     rows = staged
-    faults = {field.name: ~meets_rules(field) for field in dataset.fields}
+    faults = {field.name: ~F.expr(field_rules(field)) for field in dataset.fields}
     for field in dataset.foreign_keys:
         known = f"_known_{field.name}"
         parent = parent_keys[field.parent].toDF(field.name).withColumn(known, F.lit(True))
@@ -67,3 +63,7 @@ def invalid_rows(staged: DataFrame, dataset: Dataset, parent_keys: Mapping[str,
         faults[field.name] |= F.col(field.name).isNotNull() & F.col(known).isNull()
     failed_columns = F.concat_ws(",", *(F.when(faults[name], name) for name in sorted(faults)))
     return rows.select(*staged.columns, failed_columns.alias("failed_columns")).where(F.col("failed_columns") != "")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -44,7 +44,7 @@ def daily_changes(
         .drop("store_landed_at")
     )
 
-    runs_so_far = Window.partitionBy("customer_id").orderBy("observed_at")
+    runs_so_far = Window.partitionBy("customer_id").orderBy("observed_at").rowsBetween(Window.unboundedPreceding, 0)
     newest_so_far = F.max(F.struct(*LANDING_ORDER, "signup_date", *TRACKED)).over(runs_so_far)
     observations = (
         latest_per_key(entering, ["customer_id", "observed_at"], LANDING_ORDER)

@@ -40,9 +40,12 @@ def customer(history: DataFrame) -> DataFrame:
 
 
 def store(silver_stores: DataFrame) -> DataFrame:
-    """One row per store with its current attributes. A store keeps its key when it is renamed."""
+    """One row per store with its current attributes.
+
+    A store keeps its key when it is renamed. The key is on every fact and need hide nothing, so it is not hashed.
+    """
     stores = silver_stores.select(
-        surrogate_key(F.col("store_id")).alias("store_key"),
+        F.concat(F.lit("S"), F.col("store_id").cast("string")).alias("store_key"),
         "store_id",
         "store_name",
         "region",

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.contract import RETAIL
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.monitoring import batches, layers
-from tillstar.plans.quality.ledger import check_ledger
-from tillstar.plans.quality.staging_checks import batch_runs
+from tillstar.plans.quality.staging_checks import check_runs
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.tables import Lake
 
@@ -28,9 +27,8 @@ def recent_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def current_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say which batch landed last and when the checks last ran."""
     models = Models.from_staging(spark, data_dir, settings)
-    ledger = check_ledger(Lake(spark, settings.lake_dir))
-    check_runs = ledger.read() if ledger.exists() else batch_runs(models)
-    return batches.current_release(batches.rebuild_manifests(models.layer("staging")), check_runs)
+    runs = check_runs(models, Lake(spark, settings.lake_dir))
+    return batches.current_release(batches.rebuild_manifests(models.layer("staging")), runs)
 
 
 def contract_rejections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

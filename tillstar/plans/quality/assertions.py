@@ -10,7 +10,7 @@ from tillstar.contract import RETAIL, Dataset
 from tillstar.functions.keys import is_real_member
 from tillstar.functions.times import instant
 from tillstar.operators import checks
-from tillstar.operators.checks import Check, TableCheck, control_totals, not_null, reconcile, unique
+from tillstar.operators.checks import Check, TableCheck, control_totals, not_null, reconcile, unique, unique_id
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.quality import ledger
 from tillstar.session import map_concurrently
@@ -62,12 +62,14 @@ def declared_assertions(models: Models) -> dict[str, list[Check]]:
         "dim_date": [*_identifies("date_key"), *_identifies("full_date")],
         "dim_time": [*_identifies("time_key"), *_identifies("minute_of_day")],
         "fact_sales_transaction": [
-            *_identifies("transaction_id"),
+            not_null("transaction_id"),
+            unique_id("transaction_id"),
             *map(not_null, ("transaction_date_key", "store_key", "customer_key")),
             totals["reconcile_sales"],
         ],
         "fact_loyalty_event": [
-            *_identifies("event_id"),
+            not_null("event_id"),
+            unique_id("event_id"),
             *map(not_null, ("event_date_key", "customer_key", "reward_key")),
             totals["reconcile_loyalty_events"],
         ],
@@ -113,7 +115,7 @@ def _must_agree(compared: DataFrame) -> Check:
 
 
 def _from_contract(models: Models, dataset: Dataset, layer: str) -> list[Check]:
-    found = _identifies(dataset.key)
+    found = [not_null(dataset.key), unique_id(dataset.key) if dataset.time_field else unique(dataset.key)]
     for field in dataset.fields:
         column = _SILVER_NAMES.get(field.name, field.name) if layer == "silver" else field.name
         if field.allowed:

@@ -76,7 +76,9 @@ def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     Sales dated outside the calendar, by a wrong till clock, are missing from the mart and show here as a gap.
     """
-    return union_labelled("check_name", assertions.reconciliations(Models.for_reporting(spark, data_dir, settings)))
+    models = Models.for_reporting(spark, data_dir, settings)
+    models.pin("bronze_stores", "bronze_transactions", "bronze_loyalty_events", "dim_customer_scd")
+    return union_labelled("check_name", assertions.reconciliations(models))
 
 
 def build_assertions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillstar.contract import RETAIL, TRANSACTIONS, Dataset, Field
 from tillstar.operators import checks
 from tillstar.operators.joins import union_all, union_labelled
-from tillstar.operators.validation import invalid_rows, is_missing
+from tillstar.operators.validation import invalid_rows, presence_rule
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.quality import ledger
 from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import Lake
 
 CHECKED_PER_BATCH = ("staging_transactions", "staging_loyalty_events")
 
@@ -36,7 +37,7 @@ def missing_values(models: Models) -> DataFrame:
 
     def count_gaps(dataset: Dataset, staged: DataFrame) -> DataFrame:
         required = [field for field in dataset.fields if not field.nullable or field.required_if]
-        counts = staged.agg(*(F.count_if(is_missing(field)).alias(field.name) for field in required))
+        counts = staged.agg(*(F.count_if(~F.expr(presence_rule(field))).alias(field.name) for field in required))
         labelled = counts.withColumn("table_name", F.lit(dataset.table("staging")))
         return labelled.unpivot("table_name", counts.columns, "column_name", "n_records")
 
@@ -74,6 +75,12 @@ def batch_runs(models: Models) -> DataFrame:
     return landings.groupBy(F.col("batch_id").alias("invocation_id")).agg(F.max("ingested_at").alias("run_started_at"))
 
 
+def check_runs(models: Models, lake: Lake) -> DataFrame:
+    """The runs in the lake's check ledger or, while it has none, one run per batch."""
+    stored = ledger.check_ledger(lake)
+    return stored.read().select(*ledger.RUN) if stored.exists() else batch_runs(models)
+
+
 def check_batches(models: Models) -> DataFrame:
     """Ledger rows for every batch and check.
 
