@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import accumulate, permutations
+from itertools import accumulate, permutations, zip_longest
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from tillstar.operators import graph
 from tillstar.operators.counting import distinct_integers
 from tillstar.operators.history import snapshot
 from tillstar.operators.intervals import overlapping_pairs
-from tillstar.operators.joins import drill_across, enforce_foreign_key, point_in_time_lookup
+from tillstar.operators.joins import drill_across
+from tillstar.operators.lookups import enforce_foreign_key, hot_keys, point_in_time_lookup
 from tillstar.operators.running import with_position, with_running_totals
 from tillstar.operators.validation import enforce_columns
+from tillstar.plans.models.dimensions import END_OF_TIME
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -41,12 +43,26 @@ def test_rules_of_another_contract_with_awkward_values(spark):
     assert rows_of(enforce_columns(staged, Dataset("orders", "orders", "order", fields))) == valid
 
 
-def test_point_in_time_lookup_is_half_open(spark):
-    versions = [(1, "old", 10, 20), (1, "new", 20, None)]
-    history = frame(spark, versions, "key int, tier string, valid_from int, valid_to int")
-    facts = frame(spark, [(1, 9), (1, 10), (1, 20), (1, 99), (None, 15)], "key int, moment int")
-    found = point_in_time_lookup(facts, history, "key", "moment", "moment")
-    assert rows_of(found, "moment", "tier") == [(9, None), (10, "old"), (15, None), (20, "new"), (99, "new")]
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"], ids=["broadcast", "salted"])
+def test_point_in_time_lookup_finds_the_half_open_version(spark, spark_conf, broadcast_threshold):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    chance = random.Random(4)
+    moments = [at("1969-12-01") + timedelta(hours=hours) for hours in (*range(0, 3000, 7), 200_000, 400_000)]
+    versions = []
+    for key in (1, 2):
+        starts = sorted(chance.sample(moments[9:-2], 40))
+        versions += [(key, start, end) for start, end in zip_longest(starts, starts[1:]) if end != starts[7]]
+    facts = [(number, chance.choice([1, 1, 1, 2, 3, None]), chance.choice(moments)) for number in range(8000)]
+
+    def in_force(key, moment):
+        matches = (start for own, start, end in versions if own == key and start <= moment < (end or END_OF_TIME))
+        return next(matches, None)
+
+    rows = frame(spark, facts, "id int, key bigint, moment timestamp")
+    history = frame(spark, versions, "key bigint, valid_from timestamp, valid_to timestamp")
+    assert (1 in hot_keys(rows, "key", history)) == (broadcast_threshold == "-1")
+    found = point_in_time_lookup(rows, history, "key", "moment", "id")
+    assert rows_of(found, "id", "valid_from") == [(number, in_force(key, moment)) for number, key, moment in facts]
 
 
 def test_drill_across_matches_null_keys(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tests.rows import customer, event, sale, store
+from tillstar.operators import lookups
 from tillstar.plans.chat import conversations
 from tillstar.plans.models.catalog import MODELS, Models
 from tillstar.registry import JOBS
@@ -88,12 +89,16 @@ def models_where_a_third_belongs_to(spark, spark_conf):
 
 
 @pytest.mark.parametrize("fact", ["fact_sales_transaction", "fact_loyalty_event"])
-def test_a_hot_customer_is_split_in_every_join(models_where_a_third_belongs_to, fact):
+def test_a_hot_customer_that_the_sample_misses_is_still_split(models_where_a_third_belongs_to, monkeypatch, fact):
+    monkeypatch.setattr(lookups, "hot_keys", lambda *_: [])
     joins = joins_on("customer_id", plan_of(models_where_a_third_belongs_to(1)[fact], execute=True))
-    assert len(joins) == 2
-    assert all("skew=true" in join for join in joins)
+    assert ["skew=true" in join for join in joins] == [True, True]
 
 
-def test_walk_ins_are_spread_so_that_nothing_needs_splitting(models_where_a_third_belongs_to):
-    plan = plan_of(models_where_a_third_belongs_to(None)["fact_sales_transaction"], execute=True)
-    assert ["skew=true" in join for join in joins_on("customer_id", plan)] == [False, False]
+@pytest.mark.parametrize("customer_id", [None, 1], ids=["walk-ins", "house card"])
+def test_crowded_keys_are_spread_so_that_nothing_needs_splitting(models_where_a_third_belongs_to, customer_id):
+    sales = models_where_a_third_belongs_to(customer_id)["fact_sales_transaction"]
+    plan = plan_of(sales, execute=True)
+    assert len(joins_on("customer_id", plan)) == 2
+    assert "skew=true" not in plan
+    assert sales.where("NOT customer_lookup_unresolved").count() == 60_000

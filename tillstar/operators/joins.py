@@ -1,20 +1,11 @@
-"""Joins between facts and their parents that hold up under skew.
-
-None of them forces a broadcast: Spark broadcasts a parent while its size allows and shuffles beyond that. In a
-shuffle, two things would pile up in one task. Rows without a key, such as walk-in sales, are dealt over many
-routes. Rows of one hot key are left to adaptive execution, which can only split a partition if both sides come
-straight out of a shuffle; joining on a route as well as the key makes sure that they do. A route is a hash, so
-the key must have the same type on both sides.
-"""
+"""Putting frames together: stacking, lining up aggregates and merging by key."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NULL_ROUTES = 8192
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -26,44 +17,11 @@ def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on ``keys`` in which null equals null."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on ``keys`` in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def enforce_foreign_key(
-    rows: DataFrame, column: str, parent_keys: DataFrame, row_id: str, nullable: bool = False
-) -> DataFrame:
-    """Keep the rows whose ``column`` is in the one-column frame ``parent_keys``, or is null if ``nullable``.
-
-    ``row_id`` is any column that varies among the rows without a key.
-    """
-    accepted = _routed(parent_keys.toDF("_key"))
-    if nullable:
-        null_routes = rows.sparkSession.range(_NULL_ROUTES, numPartitions=1).toDF("_route")
-        accepted = union_all([accepted, null_routes])
-    return rows.join(accepted, _matches(column, row_id, "<=>" if nullable else "="), "left_semi")
-
-
-def lookup(rows: DataFrame, parent: DataFrame, key: str, row_id: str, condition: Column | None = None) -> DataFrame:
-    """Add the other columns of the ``parent`` row with the same ``key``, or nulls if there is none.
-
-    No row is lost, and none is repeated as long as at most one parent row has the key and meets ``condition``.
-    ``row_id`` is any column that varies among the rows without a key.
-    """
-    matches = _matches(key, row_id) if condition is None else _matches(key, row_id) & condition
-    return rows.join(_routed(parent.withColumnRenamed(key, "_key")), matches, "left").drop("_key", "_route")
-
-
-def point_in_time_lookup(rows: DataFrame, history: DataFrame, key: str, at: str, row_id: str) -> DataFrame:
-    """Add the version of ``history`` that was in force: ``valid_from <= at < valid_to``, or still open.
-
-    A row is compared with the versions of its own key only, of which there is at most one per snapshot run.
-    """
-    in_force = F.expr(f"valid_from <= `{at}` AND (valid_to IS NULL OR `{at}` < valid_to)")
-    return lookup(rows, history, key, row_id, in_force)
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())
 
 
 def drill_across(aggregates: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
@@ -75,20 +33,11 @@ def drill_across(aggregates: Sequence[DataFrame], keys: Sequence[str] = ()) -> D
     if len(aggregates) == 1:
         return aggregates[0]
     stacked = union_all(aggregates)
-    measures = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures))
+    measures = [F.expr(f"max(`{name}`) AS `{name}`") for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*measures)
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with the rows of ``source`` replacing those of the same key, or added."""
     kept = target.join(source.select(*keys), list(keys), "left_anti")
     return kept.unionByName(source).select(*target.columns)
-
-
-def _routed(parent: DataFrame) -> DataFrame:
-    return parent.where("_key IS NOT NULL").selectExpr("*", "xxhash64(_key) AS _route")
-
-
-def _matches(key: str, row_id: str, equals: str = "=") -> Column:
-    route = f"if(`{key}` IS NULL, pmod(xxhash64(`{row_id}`), {_NULL_ROUTES}), xxhash64(`{key}`))"
-    return F.expr(f"`{key}` {equals} _key AND {route} = _route")

@@ -36,3 +36,9 @@ def on_every_core(scanned: DataFrame, key: str) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() <= cores else scanned
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import drill_across, lookup
+from tillstar.operators.joins import drill_across
+from tillstar.operators.lookups import lookup
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,8 @@ class Entity:
     metrics: Mapping[str, Column] = field(default_factory=dict)
     #: The entities that each row belongs to. The table has a column named like the key of each.
     parents: Sequence["Entity"] = ()
+    #: A table with about the same keys that is cheaper to sample for hot ones.
+    sample_from: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,8 @@ class MetricModel:
         rows = self.read(entity.table).withColumns(own)
         for parent in entity.parents:
             if needed := [value.alias(name) for name, value in parent.dimensions.items() if name in wanted]:
-                rows = lookup(rows, self.read(parent.table).select(parent.key, *needed), parent.key, entity.key)
+                attributes = self.read(parent.table).select(parent.key, *needed)
+                rows = lookup(rows, attributes, parent.key, entity.key, self.read(entity.sample_from or entity.table))
         return rows
 
 

@@ -46,7 +46,7 @@ def fit_topics(index: SearchIndex, dimensions: int = 32, max_terms: int = 32_768
     )
     # A document's list is no longer than the vocabulary.
     matrix = materialize(
-        _weighted(index.postings, F.broadcast(vocabulary))
+        _weighted(index.postings, vocabulary)
         .groupBy(index.key)
         .agg(F.collect_list(F.struct("term_index", "weight")).alias("terms"))
     )
@@ -77,7 +77,9 @@ def semantic_search(index: SearchIndex, model: TopicModel, questions: DataFrame,
 
 
 def _weighted(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return postings.join(vocabulary, "term").withColumn("weight", (1 + F.log("term_count")) * F.col("rarity"))
+    """The postings of the vocabulary's terms with their TF-IDF ``weight``. It has ``max_terms`` rows at most."""
+    known = postings.join(F.broadcast(vocabulary), "term")
+    return known.withColumn("weight", (1 + F.log("term_count")) * F.col("rarity"))
 
 
 def _gram_product(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.contract import LANDING_ORDER, Dataset, Field
-from tillstar.operators.joins import enforce_foreign_key, lookup
+from tillstar.operators.lookups import enforce_foreign_key, lookup
 from tillstar.operators.ranking import latest_per_key
 
 
@@ -43,7 +43,8 @@ def enforce_columns(staged: DataFrame, dataset: Dataset) -> DataFrame:
 def valid_rows(staged: DataFrame, dataset: Dataset, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
     rows = enforce_columns(staged, dataset)
     for field in dataset.foreign_keys:
-        rows = enforce_foreign_key(rows, field.name, parent_keys[field.parent], "file_row_number", field.nullable)
+        known = parent_keys[field.parent]
+        rows = enforce_foreign_key(rows, field.name, known, "file_row_number", field.nullable, sample_from=staged)
     return rows
 
 
@@ -59,7 +60,7 @@ def invalid_rows(staged: DataFrame, dataset: Dataset, parent_keys: Mapping[str,
     for field in dataset.foreign_keys:
         known = f"_known_{field.name}"
         parent = parent_keys[field.parent].toDF(field.name).withColumn(known, F.lit(True))
-        rows = lookup(rows, parent, field.name, "file_row_number")
+        rows = lookup(rows, parent, field.name, "file_row_number", sample_from=staged)
         faults[field.name] |= F.col(field.name).isNotNull() & F.col(known).isNull()
     failed_columns = F.concat_ws(",", *(F.when(faults[name], name) for name in sorted(faults)))
     return rows.select(*staged.columns, failed_columns.alias("failed_columns")).where(F.col("failed_columns") != "")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import from_marker, strip
-from tillstar.operators.joins import lookup
+from tillstar.operators.lookups import lookup
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.running import with_position
 
@@ -84,7 +84,7 @@ def audit_prompts(
         .otherwise("accepted")
     )
     return (
-        lookup(prompts, accepted, "conversation_id", "message_id")
+        lookup(prompts, accepted, "conversation_id", "message_id", sample_from=messages)
         .select("message_id", "conversation_id", chars, F.zeroifnull(earlier).alias("accepted_before"))
         .withColumn("verdict", verdict)
     )

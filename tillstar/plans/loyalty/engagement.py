@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import ratio, ratio_or_zero
 from tillstar.functions.times import local_date
-from tillstar.operators.joins import drill_across, lookup
+from tillstar.operators.joins import drill_across
 
 WALK_IN = "Walk-in"
 
@@ -84,7 +84,7 @@ def region_engagement(stores: DataFrame, events: DataFrame) -> DataFrame:
 def segment_behaviour(transactions: DataFrame, customers: DataFrame, zone: str, by: Sequence[str] = ()) -> DataFrame:
     """Basket size and visit frequency per current tier and for walk-ins, within each group of ``by``.
 
-    Frequency is measured over the dates from the first to the last of all transactions.
+    A customer counts in every group they bought in. Frequency is over the dates that all transactions span.
     """
     per_customer = transactions.groupBy(*by, "customer_id").agg(
         F.count("*").alias("visits"),
@@ -110,12 +110,6 @@ def segment_behaviour(transactions: DataFrame, customers: DataFrame, zone: str,
     return per_segment.withColumn("visits_per_30d", frequency).drop("first_date", "last_date")
 
 
-def visit_frequency_by_format(transactions: DataFrame, customers: DataFrame, stores: DataFrame, zone: str) -> DataFrame:
-    """``segment_behaviour`` per store format. A customer counts in every format they used."""
-    with_format = lookup(transactions, stores.select("store_id", "format"), "store_id", "transaction_id")
-    return segment_behaviour(with_format, customers, zone, by=["format"])
-
-
 def _events(kind: str, when: Column | bool = True) -> Column:
     return F.count_if((F.col("event_type") == kind) & when)
 

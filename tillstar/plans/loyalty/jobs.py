@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import midnight
 from tillstar.operators.joins import union_all
+from tillstar.operators.lookups import lookup
 from tillstar.plans.cost.budgets import workload_credits
 from tillstar.plans.loyalty import engagement, sales
 from tillstar.plans.loyalty.lapse import lapse_scores
@@ -46,9 +47,9 @@ def segment_behaviour(spark: SparkSession, data_dir: str, settings: Settings = D
 def visit_frequency_by_format(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare how often each tier visits, and what it spends, across store formats."""
     models = Models.for_reporting(spark, data_dir, settings)
-    return engagement.visit_frequency_by_format(
-        models["bronze_transactions"], models["bronze_customers"], models["bronze_stores"], settings.time_zone
-    )
+    formats, staged = models["bronze_stores"].select("store_id", "format"), models["staging_transactions"]
+    transactions = lookup(models["bronze_transactions"], formats, "store_id", "transaction_id", sample_from=staged)
+    return engagement.segment_behaviour(transactions, models["bronze_customers"], settings.time_zone, by=["format"])
 
 
 def loyalty_dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,7 +108,11 @@ def sales_by_tier_at_purchase(spark: SparkSession, data_dir: str, settings: Sett
     """Report monthly sales by the tier that a customer held when buying, beside the tier they hold now."""
     models = Models.for_reporting(spark, data_dir, settings)
     return sales.sales_by_tier_at_purchase(
-        models["silver_transactions"], models["customer_snapshot"], models["bronze_customers"], settings.calendar
+        models["silver_transactions"],
+        models["customer_snapshot"],
+        models["bronze_customers"],
+        settings.calendar,
+        sample_from=models["staging_transactions"],
     )
 
 

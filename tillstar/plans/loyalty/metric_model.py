@@ -37,6 +37,7 @@ def loyalty_metrics(models: Models) -> MetricModel:
             "items_sold": F.sum("item_count"),
         },
         parents=[customers, stores],
+        sample_from="staging_transactions",
     )
     events = Entity(
         "bronze_loyalty_events",
@@ -44,6 +45,7 @@ def loyalty_metrics(models: Models) -> MetricModel:
         dimensions={**plain_columns("store_id", "event_type"), **periods("event_ts")},
         metrics={"event_count": F.count("*")},
         parents=[stores],
+        sample_from="staging_loyalty_events",
     )
     return MetricModel([stores, customers, transactions, events], lambda table: models[table])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import MONEY, ratio
 from tillstar.functions.times import local_date, month_of
-from tillstar.operators.joins import point_in_time_lookup
+from tillstar.operators.lookups import point_in_time_lookup
 from tillstar.plans.loyalty.engagement import WALK_IN
 
 #: A reach sketch has two to the power of this many registers, for a standard error of about 0.8%.
@@ -28,7 +28,11 @@ def data_coverage(transactions: DataFrame, as_of: date) -> DataFrame:
 
 
 def sales_by_tier_at_purchase(
-    transactions: DataFrame, history: DataFrame, customers: DataFrame, calendar: tuple[date, date]
+    transactions: DataFrame,
+    history: DataFrame,
+    customers: DataFrame,
+    calendar: tuple[date, date],
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly sales by the tier a customer held when buying, beside the tier they hold now.
 
@@ -37,7 +41,7 @@ def sales_by_tier_at_purchase(
     versions = history.select("customer_id", F.col("tier").alias("tier_at_purchase"), "valid_from", "valid_to")
     in_calendar = transactions.where(F.col("transaction_date").between(*calendar))
     per_customer = (
-        point_in_time_lookup(in_calendar, versions, "customer_id", "transaction_ts", "transaction_id")
+        point_in_time_lookup(in_calendar, versions, "customer_id", "transaction_ts", "transaction_id", sample_from)
         .groupBy("customer_id", month_of("transaction_date").alias("month"), "tier_at_purchase")
         .agg(F.count("*").alias("visits"), F.sum("net_sales_amount").alias("sales"), F.sum("item_count").alias("items"))
     )

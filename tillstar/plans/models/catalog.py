@@ -47,6 +47,11 @@ def _silver(define: Callable[["Models", Settings], DataFrame]) -> Model:
     return Model(define, "view", is_stored=False)
 
 
+def _keyed(models: "Models", dataset: Dataset) -> DataFrame:
+    rows, staged = models[dataset.table("silver")], models[dataset.table("staging")]
+    return facts.with_dimension_keys(rows, dataset, models["dim_store"], models["dim_customer_scd"], staged)
+
+
 MODELS: dict[str, Model] = {
     "bronze_stores": _bronze(STORES),
     "bronze_customers": _bronze(CUSTOMERS),
@@ -69,15 +74,11 @@ MODELS: dict[str, Model] = {
     "dim_date": Model(lambda m, s: dimensions.calendar(m.spark, *s.calendar)),
     "dim_time": Model(lambda m, _: dimensions.clock(m.spark)),
     "fact_sales_transaction": Model(
-        lambda m, s: facts.sales(
-            m["silver_transactions"], m["dim_store"], m["dim_customer_scd"], s.calendar, s.time_zone
-        ),
+        lambda m, s: facts.sales(_keyed(m, TRANSACTIONS), s.calendar, s.time_zone),
         layout=by_day("transaction_date_key"),
     ),
     "fact_loyalty_event": Model(
-        lambda m, s: facts.loyalty_events(
-            m["silver_loyalty_events"], m["dim_store"], m["dim_customer_scd"], s.calendar
-        ),
+        lambda m, s: facts.loyalty_events(_keyed(m, EVENTS), s.calendar),
         layout=by_day("event_date_key"),
     ),
     "store_daily_performance": Model(

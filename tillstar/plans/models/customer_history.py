@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.contract import CUSTOMERS, LANDING_ORDER, STORES
 from tillstar.functions.times import from_epoch_micros, instant, month_of, next_daily_run, utc_date, utc_midnight
 from tillstar.operators.history import last_change, version_changes
-from tillstar.operators.joins import lookup
+from tillstar.operators.lookups import lookup
 from tillstar.operators.ranking import latest_per_key
 from tillstar.operators.validation import enforce_columns, valid_rows
 
@@ -37,8 +37,9 @@ def daily_changes(
     visible_from = F.greatest("ingested_at", "store_landed_at")
     if history is not None and (last_run := last_change(history)):
         visible_from = F.greatest(visible_from, instant(last_run + timedelta(microseconds=1)))
+    candidates = enforce_columns(staged_customers, CUSTOMERS)
     entering = (
-        lookup(enforce_columns(staged_customers, CUSTOMERS), store_arrivals, "home_store_id", "customer_id")
+        lookup(candidates, store_arrivals, "home_store_id", "file_row_number", sample_from=staged_customers)
         .where(F.col("home_store_id").isNull() | F.col("store_landed_at").isNotNull())
         .withColumn("observed_at", next_daily_run(visible_from, run_time))
         .drop("store_landed_at")

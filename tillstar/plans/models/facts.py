@@ -5,19 +5,31 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.contract import Dataset
 from tillstar.functions.keys import NOT_APPLICABLE, UNKNOWN, UNKNOWN_DATE, date_key, is_real_member, time_key
 from tillstar.functions.times import local_minute_of_day
-from tillstar.operators.joins import lookup, point_in_time_lookup
+from tillstar.operators.lookups import lookup, point_in_time_lookup
 
 EVENT_TYPES = ("signup", "earn", "redeem", "tier_change")
 
 
-def sales(
-    transactions: DataFrame, dim_store: DataFrame, dim_customer: DataFrame, calendar: tuple[date, date], zone: str
+def with_dimension_keys(
+    rows: DataFrame, dataset: Dataset, dim_store: DataFrame, dim_customer: DataFrame, staged: DataFrame | None = None
 ) -> DataFrame:
+    """Add the ``store_key``, and the ``customer_key`` of the version in force, to silver rows; null on a miss.
+
+    The ``staged`` rows, if given, are only sampled for hot keys.
+    """
+    versions = dim_customer.select("customer_id", "customer_key", "valid_from", "valid_to")
+    # The store comes second, so that its key does not travel through the customer join's shuffle.
+    rows = point_in_time_lookup(rows, versions, "customer_id", dataset.time_field, dataset.key, sample_from=staged)
+    return lookup(rows, dim_store.select("store_id", "store_key"), "store_id", dataset.key, sample_from=staged)
+
+
+def sales(keyed_transactions: DataFrame, calendar: tuple[date, date], zone: str) -> DataFrame:
     """One row per silver transaction. A purchase from before its customer's first snapshot stays unresolved."""
     is_identified = F.col("customer_id").isNotNull()
-    return _with_keys(transactions, dim_store, dim_customer, "transaction_id", "transaction_ts").select(
+    return keyed_transactions.select(
         "transaction_id",
         _calendar_key("transaction_date", calendar).alias("transaction_date_key"),
         time_key(local_minute_of_day("transaction_ts", zone)).alias("transaction_time_key"),
@@ -32,11 +44,9 @@ def sales(
     )
 
 
-def loyalty_events(
-    events: DataFrame, dim_store: DataFrame, dim_customer: DataFrame, calendar: tuple[date, date]
-) -> DataFrame:
+def loyalty_events(keyed_events: DataFrame, calendar: tuple[date, date]) -> DataFrame:
     """One row per silver event. Without a catalogue every reward is Unknown, so its raw id is kept as well."""
-    return _with_keys(events, dim_store, dim_customer, "event_id", "event_ts").select(
+    return keyed_events.select(
         "event_id",
         _calendar_key("event_date", calendar).alias("event_date_key"),
         F.coalesce("customer_key", F.lit(UNKNOWN)).alias("customer_key"),
@@ -51,20 +61,12 @@ def loyalty_events(
 
 
 def with_business_ids(fact: DataFrame, dim_store: DataFrame, dim_customer: DataFrame, row_id: str) -> DataFrame:
-    """Add the ``store_id``, ``customer_id`` and ``customer_valid_from`` that a fact's keys stand for."""
+    """Add the ``store_id``, ``customer_id`` and ``customer_valid_from`` behind a fact's keys, if they are real."""
     versions = dim_customer.select("customer_key", "customer_id", F.col("valid_from").alias("customer_valid_from"))
+    rows = fact
     for key, dimension in {"store_key": dim_store.select("store_key", "store_id"), "customer_key": versions}.items():
-        # The standard members have no ids and hold many rows, so they are looked up as if they had no key.
-        fact = fact.withColumn("member", F.when(is_real_member(key), F.col(key)))
-        fact = lookup(fact, dimension.withColumnRenamed(key, "member"), "member", row_id).drop("member")
-    return fact
-
-
-def _with_keys(rows: DataFrame, dim_store: DataFrame, dim_customer: DataFrame, row_id: str, at: str) -> DataFrame:
-    versions = dim_customer.select("customer_id", "customer_key", "valid_from", "valid_to")
-    # The store comes second, so that its key does not travel through the customer join's shuffle.
-    rows = point_in_time_lookup(rows, versions, "customer_id", at, row_id)
-    return lookup(rows, dim_store.select("store_id", "store_key"), "store_id", row_id)
+        rows = lookup(rows, dimension.where(is_real_member(key)), key, row_id, sample_from=fact)
+    return rows
 
 
 def _calendar_key(day: str, calendar: tuple[date, date]) -> Column:

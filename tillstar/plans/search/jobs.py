@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.lookups import lookup
 from tillstar.operators.vectors import approximate_neighbours
 from tillstar.plans.search.findings_index import KEY, FindingsIndex
 from tillstar.plans.search.requests import RESULTS_SHOWN, document_vectors
