@@ -1,5 +1,6 @@
 import os
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.rows import customer, store
 from tillstar.contract import RETAIL
 from tillstar.plans.models.catalog import Models
 from tillstar.session import build_session
+from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.tables import Lake
 
 
@@ -42,6 +44,12 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture
+def settings(lake) -> Settings:
+    """The default settings, publishing to the test's own lake."""
+    return replace(DEFAULTS, lake_dir=lake.path)
+
+
 @pytest.fixture
 def spark_conf(spark):
     """A function that changes session settings until the end of the test."""

@@ -18,7 +18,7 @@ from tillstar.plans.monitoring.layers import watermark_ledger
 from tillstar.plans.quality.assertions import run_assertions
 from tillstar.plans.quality.jobs import build_assertions
 from tillstar.plans.quality.ledger import check_ledger
-from tillstar.settings import Settings
+from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.tables import Lake
 from tillstar.specs import SqlSpecs
 
@@ -31,7 +31,7 @@ def data_dir(sample_root):
 @pytest.fixture(scope="module")
 def built(spark, data_dir, tmp_path_factory) -> Settings:
     """The settings of a lake into which the sample's deliveries have been landed and built."""
-    settings = Settings(lake_dir=str(tmp_path_factory.mktemp("lake")))
+    settings = replace(DEFAULTS, lake_dir=str(tmp_path_factory.mktemp("lake")))
     jobs.daily_land_and_build(spark, data_dir, settings)
     return settings
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at, rows_of
 from tillstar.contract import Contract, Dataset, Field
 from tillstar.functions import keys, labels, numbers, text, times
-from tillstar.settings import Rate, Settings
+from tillstar.settings import DEFAULTS, Rate, Settings
 
 
 @pytest.fixture
@@ -84,8 +84,8 @@ def test_band_takes_the_highest_floor_reached(value_of):
 
 
 def test_the_newest_compute_rate_prices_everything():
-    assert Settings().credit_rate == Decimal("2.85")
-    assert Settings(rates=(Rate(date(2026, 1, 1), "storage", Decimal(21)),)).credit_rate == 0
+    assert DEFAULTS.credit_rate == Decimal("2.85")
+    assert Settings(DEFAULTS.now, rates=(Rate(date(2026, 1, 1), "storage", Decimal(21)),)).credit_rate == 0
 
 
 def test_an_inconsistent_contract_is_refused():

@@ -12,7 +12,6 @@ from tillstar.contract import TRANSACTIONS
 from tillstar.plans.models import bronze, customer_history, jobs
 from tillstar.plans.models.catalog import Models, table_of
 from tillstar.plans.quality.staging_checks import rejected_rows
-from tillstar.settings import Settings
 
 
 def test_rules_are_exact_and_count_code_points(models_of):
@@ -187,9 +186,9 @@ def test_generated_dimensions(models_of):
     ]
 
 
-def test_masking_blanks_only_the_tagged_column(spark, sample_root, lake):
-    jobs.masked_bronze_publish(spark, sample_root / "sf0.001", Settings(lake_dir=lake.path))
-    clear, masked = (lake.table(f"by_role/{role}/bronze_transactions").read() for role in Settings().reader_roles)
+def test_masking_blanks_only_the_tagged_column(spark, sample_root, lake, settings):
+    jobs.masked_bronze_publish(spark, sample_root / "sf0.001", settings)
+    clear, masked = (lake.table(f"by_role/{role}/bronze_transactions").read() for role in settings.reader_roles)
     assert masked.schema == clear.schema
     assert rows_of(masked.drop("customer_id")) == rows_of(clear.drop("customer_id"))
     assert rows_of(masked.select("customer_id").distinct()) == [(None,)]

@@ -122,7 +122,7 @@ def assert_near_enough(found, vectors: np.ndarray, share: float) -> None:
     assert similarity.sum() >= share * np.sort(truth)[:, -5:].sum()
 
 
-@pytest.mark.parametrize("shape", ["scattered", "clustered", "copies", "one direction"])
+@pytest.mark.parametrize("shape", ["scattered", "clustered", "copies", "near copies", "one direction"])
 def test_approximate_neighbours_are_nearly_the_best(spark, shape):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(3000, 64))
@@ -130,6 +130,8 @@ def test_approximate_neighbours_are_nearly_the_best(spark, shape):
         vectors += 2 * vectors[chance.integers(10, size=len(vectors))]
     elif shape == "copies":
         vectors[::3] = vectors[0]
+    elif shape == "near copies":
+        vectors[::3] = vectors[1] + vectors[::3] / 10_000
     elif shape == "one direction":
         vectors[::3] = np.outer(np.arange(1, 1001), vectors[0])
     found = approximate_neighbours(corpus_of(spark, vectors), cell_rows=30, block_rows=256)

@@ -12,7 +12,6 @@ from tests.rows import sale, store
 from tillstar.contract import TRANSACTIONS
 from tillstar.plans.ingest.landing import StagingArea
 from tillstar.plans.search.findings_index import FindingsIndex
-from tillstar.settings import Settings
 from tillstar.sources.inputs import read_input
 from tillstar.specs import SqlSpecs
 from tillstar.streaming import jobs
@@ -29,8 +28,8 @@ from tillstar.streaming.landing import land_new_files
         (jobs.stream_search_index_refresh, "security_findings", "dictionary"),
     ],
 )
-def test_shuffled_arrivals_with_a_stop_in_between(spark, sample_root, tmp_path, lake, job, source, last_table):
-    sample, settings = sample_root / "sf0.001", Settings(lake_dir=lake.path)
+def test_shuffled_arrivals_with_a_stop_in_between(spark, sample_root, tmp_path, settings, job, source, last_table):
+    sample = sample_root / "sf0.001"
     for parent in ("staging_stores.parquet", "staging_customers.parquet"):
         pq.write_table(pq.read_table(sample / parent), tmp_path / parent)
     (arrivals := tmp_path / f"{source}.parquet").mkdir()
@@ -46,7 +45,7 @@ def test_shuffled_arrivals_with_a_stop_in_between(spark, sample_root, tmp_path,
     assert_same_table(result.toArrow(), run_sql(SqlSpecs()[job.__name__], sample))
 
 
-def test_a_correction_moves_a_sale_and_empties_its_day(spark, tmp_path, lake):
+def test_a_correction_moves_a_sale_and_empties_its_day(spark, tmp_path, settings):
     data_dir = write_inputs(tmp_path, staging_stores=[store(1), store(2)])
     (tmp_path / "staging_transactions.parquet").unlink()
     (arrivals := tmp_path / "staging_transactions.parquet").mkdir()
@@ -58,23 +57,22 @@ def test_a_correction_moves_a_sale_and_empties_its_day(spark, tmp_path, lake):
     ]
     for number, version in enumerate(versions):
         pq.write_table(arrow_table([version], "staging_transactions"), arrivals / f"{number}.parquet")
-        sales = jobs.stream_store_daily_sales(spark, data_dir, Settings(lake_dir=lake.path))
+        sales = jobs.stream_store_daily_sales(spark, data_dir, settings)
     assert rows_of(sales) == [(2, at("2026-03-11").date(), 1, 5, 0)]
 
 
-def test_the_stream_adds_only_what_a_rebuilt_index_lacks(spark, sample_root, lake):
+def test_the_stream_adds_only_what_a_rebuilt_index_lacks(spark, sample_root, lake, settings):
     sample = sample_root / "sf0.001"
     findings = read_input(spark, sample, "security_findings")
     whole = FindingsIndex(lake, "whole").rebuild(findings)
     FindingsIndex(lake).rebuild(findings.orderBy("finding_id").limit(20))
-    dictionary = jobs.stream_search_index_refresh(spark, sample, Settings(lake_dir=lake.path))
+    dictionary = jobs.stream_search_index_refresh(spark, sample, settings)
     assert rows_of(dictionary) == rows_of(whole.dictionary)
     assert rows_of(FindingsIndex(lake).read().postings) == rows_of(whole.postings)
 
 
-def test_watched_files_land_once_each_by_their_own_header(spark, tmp_path, lake):
+def test_watched_files_land_once_each_by_their_own_header(spark, tmp_path, lake, settings):
     (inbox := tmp_path / "inbox").mkdir()
-    settings = Settings(lake_dir=lake.path)
     stamped = inbox / "till%2Fa+b 1@20261022T060000.000001Z.csv"
     stamped.write_text('transaction_id,payment_type\n1,"Two\nlines"\n\n2,App\n')
     (inbox / "notes.txt").write_text("transaction_id\n99\n")

@@ -15,6 +15,7 @@ Block = pa.Table | pa.RecordBatch
 
 #: Similarities that agree to six places tie, and the smaller id wins.
 _RANK_SCALE = 1e6
+_GRID_STEP = 0.01
 _SCORES_IN_MEMORY = 2**18
 
 
@@ -49,6 +50,12 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def fingerprints(unit_vectors: np.ndarray) -> np.ndarray:
+    """A hash of each vector on a fine grid. Vectors with the same hash point in almost the same direction."""
+    multipliers = np.random.default_rng(0).integers(2**63, size=unit_vectors.shape[1]) | 1
+    return np.rint(unit_vectors / _GRID_STEP).astype(np.int64) @ multipliers
+
+
 def nearest_columns(vectors: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """For each row of ``vectors``, the indexes of its ``count`` most similar ``targets``, most similar first."""
     nearest = []

@@ -11,13 +11,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.operators.layout import on_every_core
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.text_search import filter_columns
-from tillstar.operators.vector_blocks import as_lists, best_matches, nearest_columns, unit_rows
+from tillstar.operators.vector_blocks import as_lists, best_matches, fingerprints, nearest_columns, unit_rows
 from tillstar.sources.scratch import materialize
 
 #: The most query vectors that are broadcast, and about the most vectors that either side of a tile holds.
@@ -85,8 +85,7 @@ def approximate_neighbours(
 
 
 def _search_nearest_cells(corpus: DataFrame, count: int, quality: float, cell_count: int, block_rows: int) -> DataFrame:
-    # Only so many copies of one vector can be anybody's nearest; the others search but need not be searched.
-    candidates = materialize(top_per_key(corpus, [F.xxhash64("vector"), "vector"], ["id"], count + 1).drop("position"))
+    candidates = materialize(_representatives(corpus, count + 1))
     centres = candidates.orderBy(F.xxhash64("id")).limit(cell_count).toArrow()
     # Every cell holds at least its centre, so searching count + 1 cells always fills a query's list.
     probes = min(centres.num_rows, max(count + 1, _probes_needed(candidates, centres, count, quality)))
@@ -102,6 +101,20 @@ def _search_nearest_cells(corpus: DataFrame, count: int, quality: float, cell_co
     return _search_tiles(members.join(cells, "_cell"), visits.join(cells, "_cell"), count, [], skip_self=True)
 
 
+def _representatives(corpus: DataFrame, count: int) -> DataFrame:
+    """``count`` vectors for each direction, which fill any list of neighbours as well as all its copies would.
+
+    Every copy still searches. Without this, a large group of them would share one cell and be compared pair by pair.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("_direction", pa.array(fingerprints(unit_rows(batch))))
+
+    marked = corpus.mapInArrow(mark, f"{corpus.schema.toDDL()}, _direction bigint")
+    return top_per_key(marked, ["_direction"], ["id"], count).select("id", "vector")
+
+
 def _probes_needed(candidates: DataFrame, centres: pa.Table, count: int, quality: float) -> int:
     """The fewest nearest cells in which sampled queries find ``quality`` of their best possible similarity."""
     sample = materialize(candidates.orderBy(F.xxhash64("id").desc()).limit(_TUNING_QUERIES).toDF("query_id", "vector"))
@@ -145,7 +158,7 @@ def _search_tiles(
 ) -> DataFrame:
     """Search within each ``_cell``, which is cut into ``_query_shards`` by ``_corpus_shards`` tiles."""
 
-    def tiles(rows: DataFrame, key: str, own: str, other: str):
+    def tiles(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         return (
             rows.withColumn(f"_{own}_shard", F.pmod(F.xxhash64(key), f"_{own}_shards").cast("int"))
             .withColumn(f"_{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_shards") - 1)))

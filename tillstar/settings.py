@@ -31,8 +31,8 @@ class Baseline(NamedTuple):
 
 @dataclass(frozen=True)
 class Settings:
-    #: The time of the run. The command line passes the wall clock; the default suits the sample data.
-    now: datetime = datetime(2026, 10, 21, 7, tzinfo=UTC)
+    #: The time of the run.
+    now: datetime
     #: The folder that tables are published to. Without one, each job publishes to a new scratch folder.
     lake_dir: str | None = None
     #: A database of the session's catalog in which each governance report also gets a view, for outside tools.
@@ -47,18 +47,12 @@ class Settings:
     #: The first and last day of the date dimension.
     calendar: tuple[date, date] = (date(2020, 1, 1), date(2030, 12, 31))
     #: A backfill works through staging in steps that end at these landing times, then takes the rest.
-    backfill_steps: tuple[datetime, ...] = (
-        datetime(2026, 5, 1, tzinfo=UTC),
-        datetime(2026, 7, 1, tzinfo=UTC),
-        datetime(2026, 9, 1, tzinfo=UTC),
-    )
+    backfill_steps: tuple[datetime, ...] = ()
     #: How far behind its cursor a merge with lookback reads again.
     lookback: timedelta = timedelta(days=3)
     #: The datasets whose watermarks a run records, and the earlier states that a new ledger starts from.
-    watermark_datasets: tuple[str, ...] = ("loyalty_customers", "transactions", "loyalty_events")
-    watermark_baselines: tuple[Baseline, ...] = (
-        Baseline(datetime(2026, 7, 1, tzinfo=UTC), ("stores", "loyalty_customers", "transactions")),
-    )
+    watermark_datasets: tuple[str, ...] = ("stores", "loyalty_customers", "transactions", "loyalty_events")
+    watermark_baselines: tuple[Baseline, ...] = ()
 
     #: What the names of the platform's own compute warehouses start with.
     warehouse_prefix: str = "RETAIL_"
@@ -115,4 +109,10 @@ class Settings:
         return max(compute).usd if compute else Decimal(0)
 
 
-DEFAULTS = Settings()
+#: What a job uses when it is called without settings: a run on the last morning of the sample data.
+DEFAULTS = Settings(
+    now=datetime(2026, 10, 21, 7, tzinfo=UTC),
+    backfill_steps=tuple(datetime(2026, month, 1, tzinfo=UTC) for month in (5, 7, 9)),
+    watermark_datasets=("loyalty_customers", "transactions", "loyalty_events"),
+    watermark_baselines=(Baseline(datetime(2026, 7, 1, tzinfo=UTC), ("stores", "loyalty_customers", "transactions")),),
+)
