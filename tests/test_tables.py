@@ -1,3 +1,4 @@
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
 from tillstar.sources import tables
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 
 SCHEMA = "id int, name string"
 
@@ -71,3 +72,11 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
     (file,) = materialize(rows((1, "a")).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert urlparse(file).path.startswith(urlparse(shared).path)
+
+
+def test_a_scope_frees_only_the_scratch_folders_made_in_it(rows):
+    outside = materialize(rows((1, "a")))
+    with scratch_scope():
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
+    assert rows_of(outside) == rows_of(materialize(outside)) == [(1, "a")]

@@ -16,7 +16,7 @@ from tillstar.functions.numbers import total
 from tillstar.operators.joins import drill_across
 from tillstar.session import map_concurrently
 from tillstar.sources.extracts import DELIVERY, RecordParser
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import Lake, Table, new_tag
 
 log = logging.getLogger(__name__)
@@ -57,6 +57,7 @@ class StagingArea:
         finished = set(self.manifests.tags())
         return {dataset.table("staging"): self.table(dataset).written_rows(finished) for dataset in self.contract}
 
+    @scratch_scope()
     def land(self, records: DataFrame, once: Once | None, tag: str | None = None) -> DataFrame:
         """Land every delivery in ``records`` that has no bad value, in one pass however many there are.
 

@@ -94,7 +94,7 @@ MODELS: dict[str, Model] = {
         "view",
     ),
     "reward_redemption_daily": Model(
-        lambda m, _: marts.reward_redemption_daily(m["fact_loyalty_event"], m["dim_date"], m["dim_store"]), "view"
+        lambda m, s: marts.reward_redemption_daily(m["silver_loyalty_events"], m["dim_store"], s.calendar), "view"
     ),
 }
 

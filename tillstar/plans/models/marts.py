@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import is_real_member
+from tillstar.functions.keys import UNKNOWN, is_real_member
 from tillstar.functions.numbers import MONEY, ratio
-from tillstar.operators.joins import drill_across
+from tillstar.operators.joins import drill_across, join_null_safe
 
 SPEND_WINDOWS_DAYS = (30, 60, 90)
 #: The most days since a customer's last activity at which they count as active, and as at risk.
@@ -112,13 +112,15 @@ def customer_loyalty_activity(
     )
 
 
-def reward_redemption_daily(events: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Redemptions per calendar day, store and reward. Those without a store stay, under Not Applicable."""
-    return (
-        events.where(F.col("event_type") == "redeem")
-        .groupBy(F.col("event_date_key").alias("date_key"), "store_key", "reward_id")
+def reward_redemption_daily(events: DataFrame, dim_store: DataFrame, calendar: tuple[date, date]) -> DataFrame:
+    """Redemptions per calendar day, store and reward. Those without a store stay, under Not Applicable.
+
+    It needs no customer version, so it reads silver rather than the fact.
+    """
+    daily = (
+        events.where((F.col("event_type") == "redeem") & F.col("event_date").between(*calendar))
+        .groupBy(F.col("event_date").alias("redemption_date"), "store_id", "reward_id")
         .agg(F.count("*").alias("redemption_count"))
-        .join(dim_date.select("date_key", "full_date"), "date_key")
-        .join(dim_store, "store_key")
-        .select(F.col("full_date").alias("redemption_date"), "store_id", "store_name", "reward_id", "redemption_count")
     )
+    named = join_null_safe(daily, dim_store.where(F.col("store_key") != UNKNOWN), ["store_id"])
+    return named.select("redemption_date", "store_id", "store_name", "reward_id", "redemption_count")

@@ -1,5 +1,6 @@
 """Login attempts. ``is_success`` is ``YES`` or ``NO``; anything else counts as neither. Dates are UTC."""
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -17,7 +18,7 @@ def recent(logins: DataFrame, now: datetime, days: int) -> DataFrame:
 def newest_of(logins: DataFrame, users: Sequence[str], prefix: str, count: int) -> DataFrame:
     """The newest attempts by ``users`` and by anyone whose name starts with ``prefix`` in any letter case."""
     user, details = F.col("user_name"), ["user_name", "is_success", "reported_client_type"]
-    theirs = logins.where(user.isin(*users) | F.upper(user).startswith(prefix.upper()))
+    theirs = logins.where(user.isin(*users) | user.rlike(rf"(?iu)\A{re.escape(prefix)}"))
     newest = top(theirs, [F.desc("event_timestamp"), *map(F.asc_nulls_last, details)], count)
     return newest.select("position", "event_timestamp", *details)
 

@@ -1,6 +1,8 @@
 """The few calls to Hadoop's file system that the DataFrame API has no counterpart for."""
 
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -26,14 +28,19 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that did not exist, and have it removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Make a new folder in ``parent`` that goes when the application ends, or when the returned function is called."""
+    path = f"{parent.rstrip('/')}/tillstar-{uuid4().hex}"
     filesystem, folder = _resolve(spark, path)
-    if filesystem.exists(folder):
-        raise FileExistsError(path)
     filesystem.mkdirs(folder)
     filesystem.deleteOnExit(folder)
 
+    def remove() -> None:
+        filesystem.delete(folder, True)
+        filesystem.cancelDeleteOnExit(folder)
+
+    return path, remove
+
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,17 +1,30 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.filesystem import make_temporary_folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block as soon as it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir``, which lasts as long as the application."""
-    path = f"{_shared_folder(spark).rstrip('/')}/tillstar-{uuid4().hex}"
-    make_temporary_folder(spark, path)
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts as long as its scope, or else the application."""
+    path, remove = make_temporary_folder(spark, _shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(remove)
     return path
 
 

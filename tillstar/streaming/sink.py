@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import Lake
 
 
@@ -25,7 +26,8 @@ def start_stream(
 
     def write_batch(rows: DataFrame, batch_number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(rows, f"{stream_id}-{batch_number}")
+        with scratch_scope():
+            write(rows, f"{stream_id}-{batch_number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
