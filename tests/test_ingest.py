@@ -15,7 +15,7 @@ from tillstar.contract import RETAIL, STORES, TRANSACTIONS
 from tillstar.plans.ingest import jobs
 from tillstar.plans.ingest.landing import Once, StagingArea
 from tillstar.settings import Settings
-from tillstar.sources import extracts
+from tillstar.sources import extracts, raw_files
 from tillstar.sources.extracts import RecordParser
 
 MORNING, NOON, EVENING = at("2026-10-22 06:00"), at("2026-10-22 12:00"), at("2026-10-22 18:00")
@@ -201,3 +201,15 @@ def test_files_are_archived_even_if_they_are_not_text(spark, tmp_path, lake, set
         result = jobs.archive_raw_extracts(spark, folder, replace(settings, now=now), batch_id="b_1")
     assert rows_of(result, "dataset", "sha256") == [("stores", hashlib.sha256(content).hexdigest())]
     assert list(archived(lake).values()) == [content, content]
+
+
+def test_a_task_lost_in_mid_file_leaves_nothing_that_its_retry_trusts(tmp_path):
+    def interrupted():
+        yield b"first half, "
+        raise ConnectionError("executor lost")
+
+    location = f"file:{tmp_path}/stores.csv"
+    with pytest.raises(ConnectionError):
+        raw_files.keep(location, interrupted())
+    assert raw_files.keep(location, [b"first half, ", b"second half"])[0] == 23
+    assert (tmp_path / "stores.csv").read_bytes() == b"first half, second half"

@@ -27,7 +27,8 @@ def daily_changes(
     """The versions opened or closed by all the daily runs that come after ``history``.
 
     A run sees bronze as of its own time. A staged row enters that view at the first run by which both it and a
-    valid row of its home store have landed, and stays until a newer row has entered.
+    valid row of its home store have landed, and stays until a newer row has entered. A run that is in ``history``
+    is never redone, so a row that it should have seen and did not counts from the next.
     """
     store_arrivals = (
         enforce_columns(staged_stores, STORES)
