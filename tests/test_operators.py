@@ -28,6 +28,8 @@ def test_foreign_key_keeps_null_only_if_it_is_optional(spark):
     parents = frame(spark, [(0,), (0,), (None,)], "key bigint")
     assert rows_of(enforce_foreign_key(rows, "parent", parents, "id")) == [(1, 0)]
     assert rows_of(enforce_foreign_key(rows, "parent", parents, "id", nullable=True)) == [(1, 0), (2, None)]
+    with pytest.raises(TypeError, match="must be bigint"):
+        enforce_foreign_key(rows, "parent", frame(spark, [(0,)], "key int"), "id")
 
 
 def test_rules_of_another_contract_with_awkward_values(spark):

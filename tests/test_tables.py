@@ -24,7 +24,7 @@ def test_upsert_replaces_adds_and_keeps(lake, rows):
         lake.table("t").read()
 
 
-def test_many_upserts_are_folded_into_one_write(lake, rows, monkeypatch):
+def test_upserts_that_outgrow_the_table_rewrite_it(lake, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     table = lake.table("t", key=["id"])
     for step in range(5):
@@ -34,6 +34,17 @@ def test_many_upserts_are_folded_into_one_write(lake, rows, monkeypatch):
     assert rows_of(table.read()) == [(0, "v4"), *((key, "new") for key in range(1, 6))]
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, lake, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    table = lake.table("t", key=["id"]).upsert(spark.range(10_000).selectExpr("int(id)", "md5(string(id)) AS name"))
+    for step in range(4):
+        table.upsert(rows((0, f"v{step}"), (-1 - step, "new")))
+    needed = [(write.number, write.kind) for write in table.writes() if write.path not in table.superseded_paths()]
+    assert needed == [(1, "replace"), (6, "folded"), (7, "upsert")]
+    assert rows_of(table.read().where("id <= 0")) == [(-4, "new"), (-3, "new"), (-2, "new"), (-1, "new"), (0, "v3")]
+    assert table.read().count() == 10_004
+
+
 def test_a_tagged_write_happens_once_and_can_be_read_as_of(lake, rows):
     table = lake.table("t").append(rows((1, "a")), "first").append(rows((1, "a")), "first")
     table.append(rows((2, "b")), "second").replace(rows((3, "c")))

@@ -38,7 +38,12 @@ def on_every_core(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() <= cores else scanned
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For a plain scan it is that of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold

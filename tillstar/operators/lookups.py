@@ -1,10 +1,9 @@
 """Joins from facts to their parents that hold up under skew.
 
 None of them forces a broadcast: Spark broadcasts a parent while its size allows, and shuffles beyond that. For the
-shuffle, rows are joined on a *route* as well as their key. An ordinary key has one route, its hash, so the key must
-have the same type on both sides. Rows without a key, like walk-in sales, and rows of a hot key, like a house card,
-are dealt over many routes, and the hot key's parent row is copied to each. Adaptive execution splits whatever skew
-is left.
+shuffle, rows are joined on a *route* as well as their key. An ordinary key has one route, its hash. Rows without a
+key, like walk-in sales, and rows of a hot key, like a house card, are dealt over many routes, and the hot key's
+parent row is copied to each. Adaptive execution splits whatever skew is left.
 
 ``row_id`` is any column that varies among the rows of one key. Hot keys are found in a sample of the rows. Where
 those are costly to compute, pass ``sample_from``: a plain table with about the same keys.
@@ -12,6 +11,7 @@ those are costly to compute, pass ``sample_from``: a plain table with about the
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillstar.operators.joins import union_all
 from tillstar.operators.layout import is_broadcast_size
@@ -46,7 +46,7 @@ def enforce_foreign_key(
 ) -> DataFrame:
     """Keep the rows whose ``key`` is in the one-column frame ``parent_keys``, or is null if ``nullable``."""
     hot = hot_keys(sample_from or rows, key, parent_keys)
-    accepted = _with_routes(parent_keys.toDF("_key"), hot)
+    accepted = _with_routes(parent_keys.toDF(key), rows.schema[key], hot)
     if nullable:
         accepted = union_all([accepted, rows.sparkSession.range(_ROUTES, numPartitions=1).toDF("_route")])
     same_key = F.expr(f"`{key}` {'<=>' if nullable else '='} _key")
@@ -58,7 +58,7 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of the one ``parent`` row with the same ``key``, or nulls if there is none."""
     hot = hot_keys(sample_from or rows, key, parent)
-    routed = _with_routes(parent.withColumnRenamed(key, "_key"), hot)
+    routed = _with_routes(parent, rows.schema[key], hot)
     return rows.join(routed, F.expr(f"`{key}` = _key") & _same_route(key, row_id, hot), "left").drop("_key", "_route")
 
 
@@ -78,13 +78,17 @@ def point_in_time_lookup(
     last_salt = f"least({last_day} + {_ROUTES_PER_DAY}, {first_day} + {_ROUTES}) - 1"
     covered_salts = f"sequence({first_day}, greatest({first_day}, {last_salt}))"
 
-    versions = _with_routes(history.withColumnRenamed(key, "_key"), hot, covered_salts)
+    versions = _with_routes(history, rows.schema[key], hot, covered_salts)
     in_force = F.expr(f"`{key}` = _key AND valid_from <= `{at}` AND (valid_to IS NULL OR `{at}` < valid_to)")
     return rows.join(versions, in_force & _same_route(key, row_id, hot, salt), "left").drop("_key", "_route")
 
 
-def _with_routes(parent: DataFrame, hot: list, salts: str = _EVERY_ROUTE) -> DataFrame:
-    routed = parent.where("_key IS NOT NULL").selectExpr("*", "xxhash64(_key) AS _route")
+def _with_routes(parent: DataFrame, key: StructField, hot: list, salts: str = _EVERY_ROUTE) -> DataFrame:
+    # Equal values of different types hash differently, and would silently not match.
+    if parent.schema[key.name].dataType != key.dataType:
+        raise TypeError(f"{key.name} must be {key.dataType.simpleString()} in its parent too")
+    routed = parent.withColumnRenamed(key.name, "_key").where("_key IS NOT NULL")
+    routed = routed.selectExpr("*", "xxhash64(_key) AS _route")
     if not hot:
         return routed
     spread = F.expr(f"transform({salts}, salt -> pmod(salt, {_ROUTES}))")

@@ -21,7 +21,8 @@ totals AS (
     GROUP BY ALL
 )
 SELECT *,
-    greatest(ifnull(latest_transaction_date, signup_date), ifnull(latest_event_date, signup_date)) AS latest_activity_date,
+    greatest(ifnull(latest_transaction_date, signup_date), ifnull(latest_event_date, signup_date))
+        AS latest_activity_date,
     (DATE '2026-10-21' - latest_activity_date)::INT AS days_since_latest_activity,
     CASE WHEN ifnull(latest_transaction_date, latest_event_date) IS NULL THEN 'joined_never_active'
         WHEN days_since_latest_activity <= 30 THEN 'active'

@@ -16,7 +16,8 @@ seen AS (
 openings AS (
     SELECT * FROM seen
     WINDOW timeline AS (PARTITION BY customer_id ORDER BY run_at)
-    QUALIFY tier IS DISTINCT FROM lag(tier) OVER timeline OR home_store_id IS DISTINCT FROM lag(home_store_id) OVER timeline
+    QUALIFY tier IS DISTINCT FROM lag(tier) OVER timeline
+        OR home_store_id IS DISTINCT FROM lag(home_store_id) OVER timeline
 )
 SELECT customer_id, signup_date, tier, home_store_id, batch_id, run_at AS valid_from,
     lead(run_at) OVER (PARTITION BY customer_id ORDER BY run_at) AS valid_to

@@ -12,7 +12,8 @@ changes AS (
     JOIN months ON month >= first_month
     LEFT JOIN members USING (customer_id, month)
     WINDOW timeline AS (PARTITION BY customer_id ORDER BY month)
-    QUALIFY tier IS DISTINCT FROM lag(tier) OVER timeline OR home_store_id IS DISTINCT FROM lag(home_store_id) OVER timeline
+    QUALIFY tier IS DISTINCT FROM lag(tier) OVER timeline
+        OR home_store_id IS DISTINCT FROM lag(home_store_id) OVER timeline
 )
 SELECT * FROM (
     SELECT customer_id, signup_date, tier, home_store_id, batch_id, run_at AS valid_from,

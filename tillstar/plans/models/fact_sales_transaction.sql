@@ -1,6 +1,7 @@
 -- uses: silver_transactions, dim_store, dim_customer_scd
 SELECT transaction_id,
-    if(year(transaction_date) BETWEEN 2020 AND 2030, strftime(transaction_date, '%Y%m%d')::INT, -1) AS transaction_date_key,
+    if(year(transaction_date) BETWEEN 2020 AND 2030, strftime(transaction_date, '%Y%m%d')::INT, -1)
+        AS transaction_date_key,
     strftime(timezone('Europe/London', transaction_ts), '%H%M')::INT AS transaction_time_key,
     store_key,
     coalesce(c.customer_key, if(t.customer_id IS NULL, '-2', '-1')) AS customer_key,

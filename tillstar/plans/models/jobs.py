@@ -59,7 +59,7 @@ def silver_stores(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def silver_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give the validated customers with the time of the run."""
+    """Give the validated customers, stamped with the time of the run."""
     return Models.for_reporting(spark, data_dir, settings)["silver_customers"]
 
 

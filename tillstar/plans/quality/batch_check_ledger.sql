@@ -9,7 +9,8 @@ outcomes(batch_id, test_name, failures, problem) AS (
     SELECT batch_id, 'not_null_basket_total', count(*) - count(basket_total), 'row(s) without basket_total'
     FROM staging_transactions GROUP BY batch_id
     UNION ALL
-    SELECT batch_id, 'unique_transaction_id', count(transaction_id) FILTER (copies > 1), 'repeated value(s) of transaction_id'
+    SELECT batch_id, 'unique_transaction_id', count(transaction_id) FILTER (copies > 1),
+        'repeated value(s) of transaction_id'
     FROM (SELECT batch_id, transaction_id, count(*) AS copies FROM staging_transactions GROUP BY ALL) GROUP BY batch_id
     UNION ALL
     SELECT batch_id, 'accepted_values_payment_type',
@@ -17,7 +18,8 @@ outcomes(batch_id, test_name, failures, problem) AS (
         'value(s) of payment_type other than Card, App, Cash'
     FROM staging_transactions GROUP BY batch_id
     UNION ALL
-    SELECT t.batch_id, 'relationships_store_id', count(t.store_id) - count(s.store_id), 'row(s) with an unknown store_id'
+    SELECT t.batch_id, 'relationships_store_id', count(t.store_id) - count(s.store_id),
+        'row(s) with an unknown store_id'
     FROM staging_transactions t LEFT JOIN bronze_stores s ON s.store_id = t.store_id GROUP BY t.batch_id
     UNION ALL
     SELECT batch_id, 'not_null_customer_id', count(*) - count(customer_id), 'row(s) without customer_id'

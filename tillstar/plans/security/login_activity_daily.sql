@@ -1,4 +1,5 @@
 -- uses: recent_logins
-SELECT login_date, count(*) FILTER (is_success = 'YES') AS success_count, count(*) FILTER (is_success = 'NO') AS failed_count
+SELECT login_date, count(*) FILTER (is_success = 'YES') AS success_count,
+    count(*) FILTER (is_success = 'NO') AS failed_count
 FROM recent_logins
 GROUP BY ALL

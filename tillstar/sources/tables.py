@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.joins import merge_upsert, union_all
-from tillstar.operators.layout import Layout
+from tillstar.operators.layout import Layout, estimated_bytes
 from tillstar.operators.ranking import latest_per_key
 from tillstar.sources.filesystem import finished_folders, qualified
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.scratch import scratch_folder
 
-#: An upsert writes only its own rows, and readers lay them over the rest. This many are folded into the table.
+#: An upsert writes only its own rows, and readers lay them over the rest. This many are folded into one.
 MAX_PENDING_UPSERTS = 8
+#: The whole table is written anew only once its upserts have grown to this share of it.
+MAX_PENDING_SHARE = 0.1
 
 _TAG = r"[A-Za-z0-9-]+"
-_FOLDER = re.compile(rf"(\d+)_(replace|append|upsert)_({_TAG})_[0-9a-f]+")
+_FOLDER = re.compile(rf"(\d+)_(replace|append|upsert|folded)_({_TAG})_[0-9a-f]+")
 
 
 class Write(NamedTuple):
@@ -76,22 +78,16 @@ class Table:
         writes = self.writes()
         if as_of is not None:
             writes = writes[: [write.tag for write in writes].index(as_of) + 1]
-        live = _since_last_replace(writes)
-        base = self._scan([write for write in live if write.kind != "upsert"])
-        upserts = [self._scan([write]).withColumn("_write", F.lit(write.number)) for write in _upserts(live)]
-        if not upserts:
-            return base
-        if not self.key:
-            raise ValueError(f"{self.path} has upserts, so it must be opened with its key")
-        changes = upserts[0] if len(upserts) == 1 else latest_per_key(union_all(upserts), self.key, ["_write"])
-        return merge_upsert(base, changes.drop("_write"), self.key)
+        base, upserts = _in_force(writes)
+        return merge_upsert(self._scan(base), self._net_changes(upserts), self.key) if upserts else self._scan(base)
 
     def written_rows(self, tags: Collection[str] | None = None) -> DataFrame:
-        """A plain scan of what was written since the last replace, counting only writes with ``tags`` if given.
+        """A plain scan of the writes that make up the table, counting only those with ``tags`` if given.
 
         It includes rows that an upsert has superseded, and so needs no join.
         """
-        return self._scan(_since_last_replace([write for write in self.writes() if tags is None or write.tag in tags]))
+        base, upserts = _in_force([write for write in self.writes() if tags is None or write.tag in tags])
+        return self._scan(base + upserts)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
         return self._write(rows, "replace", tag)
@@ -103,15 +99,27 @@ class Table:
         """Replace the stored rows whose key is in ``rows`` and add the others. ``rows`` holds each key once."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts")
-        live = _since_last_replace(self.writes())
-        if len(_upserts(live)) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
-        return self._write(rows, "upsert" if live else "replace", tag)
+        base, upserts = _in_force(self.writes())
+        if len(upserts) >= MAX_PENDING_UPSERTS:
+            if estimated_bytes(self._scan(upserts)) < MAX_PENDING_SHARE * estimated_bytes(self._scan(base)):
+                self._write(self._net_changes(upserts), "folded", None)
+            else:
+                self.replace(self.read())
+        return self._write(rows, "upsert" if base else "replace", tag)
 
     def superseded_paths(self) -> list[str]:
-        """The folders that only earlier states of the table need, for a retention policy to expire."""
+        """The folders that only earlier states of the table need. Expire them once nothing reads those states."""
         writes = self.writes()
-        return [write.path for write in writes[: len(writes) - len(_since_last_replace(writes))]]
+        base, upserts = _in_force(writes)
+        return [write.path for write in sorted(set(writes) - {*base, *upserts})]
+
+    def _net_changes(self, upserts: list[Write]) -> DataFrame:
+        if not self.key:
+            raise ValueError(f"{self.path} has upserts, so it must be opened with its key")
+        if len(upserts) == 1:
+            return self._scan(upserts)
+        numbered = union_all(self._scan([write]).withColumn("_write", F.lit(write.number)) for write in upserts)
+        return latest_per_key(numbered, self.key, ["_write"]).drop("_write")
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> "Table":
         tag = tag or new_tag()
@@ -159,10 +167,17 @@ class Lake:
         return table.read()
 
 
-def _since_last_replace(writes: list[Write]) -> list[Write]:
-    starts = [index for index, write in enumerate(writes) if write.kind == "replace"]
-    return writes[starts[-1] :] if starts else writes
-
-
-def _upserts(writes: list[Write]) -> list[Write]:
-    return [write for write in writes if write.kind == "upsert"]
+def _in_force(writes: list[Write]) -> tuple[list[Write], list[Write]]:
+    """The writes that make up the table: its base, and the upserts that lie over it."""
+    base, upserts = [], []
+    for write in writes:
+        match write.kind:
+            case "replace":
+                base, upserts = [write], []
+            case "append":
+                base.append(write)
+            case "folded":
+                upserts = [write]
+            case "upsert":
+                upserts.append(write)
+    return base, upserts
