@@ -9,16 +9,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import pii
+from tillstar.llm.bpe import encode_corpus, with_decoded
+from tillstar.llm.graph_search import search_graph
 from tillstar.llm.inputs import read_table, tokenizer_file
+from tillstar.llm.merge_replay import Vocabulary
+from tillstar.llm.nn_descent import build_graph
 from tillstar.llm.packing import pack_documents, pieces_of
 from tillstar.llm.secret_scan import GENERIC_RULES, scan_for_secrets
+from tillstar.llm.simhash import near_duplicate_groups
 from tillstar.llm.token_shards import read_token_documents, write_token_shards
+from tillstar.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, with_toxicity
+from tillstar.llm.va_file import build_va_file, search_va_file
+from tillstar.llm.vectors import is_finite
 from tillstar.llm.warc import read_warc, write_warc
 from tillstar.operators.layout import on_every_core
 from tillstar.settings import DEFAULTS
 from tillstar.sources.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 
 
@@ -33,6 +42,19 @@ def pack_and_list_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    docs = _documents(spark, data_dir)
+    scored = with_toxicity(docs, train_toxicity(spark, docs, data_dir))
+    predicted = (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def train_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs`` from four fifths of the labels. The others are left for measuring it."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+
+
 def token_shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Arrow token shards, and report each one as it is read back."""
     folder = scratch_folder(spark)
@@ -40,6 +62,12 @@ def token_shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 nearest that a search of the neighbour graph finds."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    return search_graph(build_graph(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the personal data in plain sight, and all spans, disguised ones too."""
     found = pii.with_personal_data(_documents(spark, data_dir))
@@ -47,6 +75,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("personal_data"), plain, pii.KINDS))
 
 
+def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, with a digest of the ids and of the decoded bytes."""
+    vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_RANKS))
+    return with_decoded(encode_corpus(_documents(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and its group of near duplicates."""
+    groups = near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of what the generic secret rules find, and the spans of all rules."""
     found = scan_for_secrets(read_table(spark, data_dir, "documents"), ["doc_id"], f"{scratch_folder(spark)}/ledger")
@@ -71,10 +116,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five highest inner products, with components floored to 256ths."""
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = finite.withColumn("vector", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    return search_va_file(build_va_file(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_every_core(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     def joined(some: Column) -> Column:
         return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
