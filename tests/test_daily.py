@@ -1,5 +1,6 @@
 """The daily runs, end to end."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -13,7 +14,7 @@ from tests.helpers import assert_same_table, at, rows_of, run_sql, stop_before_w
 from tillstar.contract import RETAIL
 from tillstar.plans.daily import jobs
 from tillstar.plans.daily.build import RUN_LOG
-from tillstar.plans.models.catalog import MODELS, Models
+from tillstar.plans.models.catalog import FINISHED_BUILDS, MODELS, Models
 from tillstar.plans.monitoring.layers import watermark_ledger
 from tillstar.plans.quality.assertions import run_assertions
 from tillstar.plans.quality.jobs import build_assertions
@@ -54,9 +55,9 @@ def test_the_mart_covers_old_and_newly_landed_rows(spark, data_dir, built):
 
 def test_a_build_fills_the_ledgers(spark, built):
     lake = Lake(spark, built.lake_dir)
-    first_build = lake.table(RUN_LOG).tags()[:1]
-    assert rows_of(lake.table(RUN_LOG).written_rows(first_build), "model_name") == sorted((name,) for name in MODELS)
-    assert check_ledger(lake).written_rows(first_build).count() == 74
+    of_one_build = F.col("invocation_id") == lake.table(FINISHED_BUILDS).read().first().invocation_id
+    assert rows_of(lake.table(RUN_LOG).read().where(of_one_build), "model_name") == sorted((name,) for name in MODELS)
+    assert check_ledger(lake).read().where(of_one_build).count() == 74
     assert watermark_ledger(lake).read().count() == 4
 
 
@@ -64,8 +65,9 @@ def test_stopping_and_repeating_changes_no_model(spark, data_dir, built):
     before = contents(Models.for_reporting(spark, data_dir, built))
     with stop_before_writing("fact_loyalty_event"):
         jobs.daily_land_and_build(spark, data_dir, replace(built, time_zone="Asia/Tokyo"))
-    run_log = Lake(spark, built.lake_dir).table(RUN_LOG)
-    statuses = dict(rows_of(run_log.written_rows(run_log.tags()[-1:]), "model_name", "status"))
+    lake = Lake(spark, built.lake_dir)
+    unfinished = lake.table(RUN_LOG).read().join(lake.table(FINISHED_BUILDS).read(), "invocation_id", "left_anti")
+    statuses = dict(rows_of(unfinished, "model_name", "status"))
     assert (statuses["fact_loyalty_event"], statuses["store_daily_performance"]) == ("error", "skipped")
     assert contents(Models.for_reporting(spark, data_dir, built)) == before
 
@@ -102,6 +104,8 @@ def test_every_kind_of_assertion_notices_broken_models(spark, data_dir, built, l
     models.use("dim_customer_scd", customers.union(customers.where("is_current AND customer_id > 0").limit(1)))
     models.use("fact_sales_transaction", sales.union(sales.limit(4)))
     models.use("reward_redemption_daily", rewards.union(rewards.limit(3)))
+    for name in ("silver_stores", "silver_loyalty_events"):
+        models.use(name, MODELS[name].define(models, built))
 
     failures = dict(rows_of(run_assertions(models, lake, "broken"), "test_name", "failures"))
     expected = {
@@ -144,6 +148,41 @@ def test_two_days_from_csv_files_alone(spark, tmp_path, lake):
     ]
 
 
+def test_after_a_second_build_outsiders_read_every_model_by_name(spark, data_dir, settings):
+    catalog = rows_of(jobs.model_catalog_publish(spark, data_dir, replace(settings, reporting_database="default")))
+    assert [row[0] for row in catalog] == sorted(MODELS)
+    for name, schema_name, row_count, sales_total, loaded_at in catalog:
+        published = pq.read_table(f"{settings.lake_dir}/{schema_name}/{name}")
+        amounts = {"basket_total", "net_sales_amount", "net_sales"} & set(published.column_names)
+        assert row_count == published.num_rows == spark.newSession().table(f"default.{name}").count()
+        assert sales_total == next((pc.sum(published[column]).as_py() for column in amounts), None)
+        assert loaded_at == (settings.now if name.startswith("silver") else None)
+
+    months_later = Models.for_reporting(spark, data_dir, replace(settings, now=at("2026-12-25")))
+    assert rows_of(months_later["silver_transactions"].select("loaded_at").distinct()) == [(settings.now,)]
+    assert_same_table(months_later["customer_snapshot"].toArrow(), run_sql(SqlSpecs()["customer_snapshot"], data_dir))
+    merged_in_two_steps = f"""
+        WITH valid AS ({SqlSpecs()["valid_transaction_rows"]}),
+        first_build AS (FROM valid WHERE usable_from <= '2026-09-24 18:00:00+00')
+        SELECT DISTINCT ON (transaction_id) * EXCLUDE (file_row_number, usable_from)
+        FROM (FROM first_build UNION ALL FROM valid WHERE ingested_at > (SELECT max(ingested_at) FROM first_build))
+        ORDER BY ingested_at DESC, batch_id DESC, file_row_number DESC"""
+    assert_same_table(months_later["bronze_transactions"].toArrow(), run_sql(merged_in_two_steps, data_dir))
+
+    one_month = spark.table("default.bronze_transactions").where("year_month = 202610")
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*202610", plan) and not re.search("Join|Exchange", plan)
+
+
+def test_an_assertion_that_cannot_run_spoils_no_other(spark, data_dir, built, lake):
+    models = Models.for_reporting(spark, data_dir, built)
+    models.use("dim_time", models["dim_time"].drop("minute_of_day"))
+    run_assertions(models, lake, "broken")
+    statuses = dict(rows_of(check_ledger(lake).read(), "test_name", "status"))
+    in_error = {name for name, status in statuses.items() if status == "error"}
+    assert (len(statuses), in_error) == (74, {"not_null_dim_time_minute_of_day", "unique_dim_time_minute_of_day"})
+
+
 def test_publishing_again_replaces_each_governance_report(spark, data_dir, built):
     for day in ("2026-10-21", "2026-11-15"):
         settings = replace(built, now=at(day), reporting_database="default")

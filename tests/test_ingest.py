@@ -121,9 +121,14 @@ def test_a_quote_inside_a_field_is_plain_text(spark, tmp_path, settings):
     assert rows_of(loaded.select("batch_id").distinct()) == [(f"csv_load_{int(MORNING.timestamp())}",)]
 
 
-@pytest.mark.parametrize("lines_per_record", [2, 100])
-def test_quotes_that_never_close_swallow_no_rows(spark, tmp_path, monkeypatch, lines_per_record):
-    monkeypatch.setattr(extracts, "MAX_LINES_PER_RECORD", lines_per_record)
+def test_a_record_of_very_many_lines_stays_one_record(spark, tmp_path):
+    record = '1,"' + 'a ""line""\n' * 100_010 + '","and\nanother"'
+    (tmp_path / "stores.csv").write_text(f"store_id,store_name,region\n{record}\n2,Next,North\n")
+    records = rows_of(extracts.read_records(spark, tmp_path, "b_1", MORNING), "line_number", "line_text")
+    assert [text for _, text in records[1:]] == [record, "2,Next,North"]
+
+
+def test_quotes_that_never_close_swallow_no_rows(spark, tmp_path):
     lines = ["store_id,store_name", '1,"Open', "2,Next", '3,"Also open', '4,"To the end', "5,Last"]
     (tmp_path / "stores.csv").write_text("\n".join(lines))
     records = extracts.read_records(spark, tmp_path, "b_1", MORNING)
@@ -199,7 +204,7 @@ def test_files_are_archived_even_if_they_are_not_text(spark, tmp_path, lake, set
     (folder / "stores.csv").write_bytes(content := b"\xff\xfe\x00no line end")
     for now in (MORNING, NOON):
         result = jobs.archive_raw_extracts(spark, folder, replace(settings, now=now), batch_id="b_1")
-    assert rows_of(result, "dataset", "sha256") == [("stores", hashlib.sha256(content).hexdigest())]
+    assert rows_of(result, "dataset", "line_count", "sha256") == [("stores", 1, hashlib.sha256(content).hexdigest())]
     assert list(archived(lake).values()) == [content, content]
 
 
@@ -211,5 +216,5 @@ def test_a_task_lost_in_mid_file_leaves_nothing_that_its_retry_trusts(tmp_path):
     location = f"file:{tmp_path}/stores.csv"
     with pytest.raises(ConnectionError):
         raw_files.keep(location, interrupted())
-    assert raw_files.keep(location, [b"first half, ", b"second half"])[0] == 23
+    assert raw_files.keep(location, [b"first half, ", b"second half"])[:2] == (1, 23)
     assert (tmp_path / "stores.csv").read_bytes() == b"first half, second half"

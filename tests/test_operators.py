@@ -12,9 +12,9 @@ from tests.helpers import at, frame, rows_of
 from tillstar.contract import Dataset, Field
 from tillstar.operators import graph
 from tillstar.operators.counting import distinct_integers
-from tillstar.operators.history import snapshot
+from tillstar.operators.history import version_changes
 from tillstar.operators.intervals import overlapping_pairs
-from tillstar.operators.joins import drill_across
+from tillstar.operators.joins import drill_across, merge_upsert
 from tillstar.operators.lookups import enforce_foreign_key, hot_keys, point_in_time_lookup
 from tillstar.operators.running import with_position, with_running_totals
 from tillstar.operators.validation import enforce_columns
@@ -100,7 +100,9 @@ def test_distinct_integers(spark):
     assert sum(count for (count,) in rows_of(partial.dropna())) == len(set(values) - {None})
 
 
-def test_overlapping_pairs_with_open_empty_and_reversed_versions(spark):
+@pytest.mark.parametrize("max_listed", [1, 256], ids=["swept by bits", "listed"])
+def test_overlapping_pairs_with_open_empty_and_reversed_versions(spark, monkeypatch, max_listed):
+    monkeypatch.setattr("tillstar.operators.intervals._MAX_LISTED", max_listed)
     chance = random.Random(2)
     moments = [at("1970-01-01") + timedelta(microseconds=offset) for offset in (*range(-6, 7), 10**15, -(10**14))]
     keys = ["hot"] * 30 + [None] * 5 + [f"k{n}" for n in range(60)]
@@ -122,6 +124,20 @@ def test_overlaps_of_a_hot_key_are_counted_without_being_listed(spark):
     assert rows_of(overlapping_pairs(history, ["k"], "since", "until")) == [(1, copies * (copies - 1))]
 
 
+def test_one_reversed_version_does_not_multiply_its_key(spark, monkeypatch):
+    swept = []
+
+    def count_and_sweep(instants, *arguments):
+        swept.append(instants.count())
+        return with_running_totals(instants, *arguments)
+
+    monkeypatch.setattr("tillstar.operators.intervals.with_running_totals", count_and_sweep)
+    until = "timestamp_seconds(if(id = 500, 100, 5000 + id)) AS until"
+    history = spark.range(1000).selectExpr("1 AS k", "timestamp_seconds(id) AS since", until)
+    assert rows_of(overlapping_pairs(history, ["k"], "since", "until")) == [(1, 999 * 998 + 2 * 100)]
+    assert swept == [2 * 999]
+
+
 def breadth_first(edges) -> list[tuple]:
     paths = []
     for source in {source for source, _ in edges}:
@@ -136,15 +152,27 @@ def breadth_first(edges) -> list[tuple]:
 def test_shortest_paths_in_random_graphs(spark, edge_count):
     chance = random.Random(edge_count)
     edges = [(chance.randrange(40), chance.randrange(40)) for _ in range(edge_count)]
-    assert rows_of(graph.shortest_paths(frame(spark, edges, "source int, target int"))) == breadth_first(edges)
+    links = frame(spark, edges, "source int, target int")
+    found = graph.shortest_paths(links, links.select("source").where("source < 20"))
+    assert rows_of(found) == [path for path in breadth_first(edges) if path[0] < 20]
+
+
+def test_a_long_loop_takes_few_passes_and_writes_few_rows(spark, monkeypatch):
+    written, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: written.append(stored := materialize(rows)) or stored)
+    links = frame(spark, [(node, (node + 1) % 1000) for node in range(1000)], "source int, target int")
+    found = graph.shortest_paths(links, frame(spark, [(0,)], "role int"))
+    assert rows_of(found) == [(0, node, node) for node in range(1, 1000)]
+    assert len(written) <= 25 and sum(rows.count() for rows in written) <= 13_000
 
 
-def test_a_long_loop_takes_few_passes(spark, monkeypatch):
-    passes, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(1) or materialize(rows))
-    edges = [(node, (node + 1) % 100) for node in range(100)]
-    assert rows_of(graph.shortest_paths(frame(spark, edges, "source int, target int"))) == breadth_first(edges)
-    assert len(passes) <= 8
+def test_the_paths_through_a_hub_are_spread_over_tasks(spark, spark_conf):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    into_hub = spark.range(30_000).selectExpr("id AS source", "-1L AS target", "1 AS hops")
+    out_of_hub = spark.range(10).selectExpr("-1L AS source", "id AS target", "1 AS hops")
+    paths = graph.follow(graph.materialize(into_hub), graph.materialize(out_of_hub))
+    per_task = [count for _, count in rows_of(paths.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 300_000 and max(per_task) < 100_000
 
 
 def test_snapshot_opens_closes_and_reopens_versions(spark):
@@ -156,7 +184,9 @@ def test_snapshot_opens_closes_and_reopens_versions(spark):
     ]
     history = None
     for now, rows in zip(days, runs, strict=True):
-        history = snapshot(history, frame(spark, rows, "id int, tier string, note string"), "id", ["tier"], now)
+        observed = frame(spark, [(*row, now) for row in rows], "id int, tier string, note string, observed_at timestamp")
+        changes = version_changes(history, observed, "id", ["tier"], complete_runs=[now])
+        history = changes if history is None else merge_upsert(history, changes, ["id", "valid_from"])
     assert rows_of(history, "id", "valid_from", "valid_to", "tier", "note") == [
         (1, days[0], days[1], "a", "first"),
         (1, days[1], None, "b", "second"),

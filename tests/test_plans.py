@@ -57,6 +57,23 @@ def test_filters_and_columns_reach_the_scan(spark, spark_conf, sample_root, job,
     assert unread not in plan
 
 
+def test_picking_the_newest_row_shuffles_no_unused_column(spark, spark_conf, sample_root):
+    spark_conf({"spark.sql.debug.maxToStringFields": "100"})
+    times = Models.from_staging(spark, sample_root / "sf0.001")["bronze_transactions"].select("transaction_ts")
+    (shuffled,) = re.findall(r"WindowGroupLimit \[transaction_id.*Partial\n.*\n.*Project (.*)", plan_of(times))
+    assert "transaction_ts" in shuffled and not re.search("basket_total|payment_type|item_count", shuffled)
+
+
+def test_the_store_mart_derives_none_of_its_shared_parents_again(spark, sample_root, monkeypatch):
+    monkeypatch.setattr(Models, "publish", lambda models, _, name: models[name])
+    read = " ".join(JOBS["store_daily_performance"](spark, sample_root / "sf0.001").inputFiles())
+    assert set(re.findall(r"staging_\w+", read)) == {"staging_transactions", "staging_loyalty_events"}
+
+
+def test_store_engagement_validates_the_events_once(spark, sample_root):
+    assert "staging_loyalty_events" not in " ".join(JOBS["store_engagement"](spark, sample_root / "sf0.001").inputFiles())
+
+
 def test_conversations_are_cut_down_before_they_are_shuffled(spark, sample_root):
     audit = conversations.audit_prompts(read_input(spark, sample_root / "sf0.001", "chat_messages"))
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(audit))

@@ -11,7 +11,7 @@ from tillstar.operators.text_search import keyword_search
 from tillstar.operators.topics import fit_topics, semantic_search
 from tillstar.operators.vectors import approximate_neighbours, exact_neighbours, is_usable
 from tillstar.plans.search import jobs, requests
-from tillstar.plans.search.findings_index import FindingsIndex
+from tillstar.plans.search.findings_index import ATTRIBUTES, FindingsIndex
 from tillstar.sources.inputs import read_input
 
 QUESTIONS = "query_id int, text string, state string"
@@ -67,12 +67,47 @@ def test_held_out_findings_retrieve_others_of_their_scanner(spark, lake, sample_
     assert np.mean([own == other for own, other in scanners]) > 3 * by_chance
 
 
+def test_a_finding_of_rare_words_is_found_in_a_large_vocabulary(spark, lake):
+    common = [" ".join(f"w{number}" for number in range(part, 40_000, 20)) for part in range(20)]
+    index = index_of(lake, *common, *common, "zebra exploit")
+    found = semantic_search(index, fit_topics(index), frame(spark, [(1, "zebra exploit", None)], QUESTIONS), count=1)
+    assert rows_of(found, "finding_id") == [(40,)]
+
+
+def test_the_sample_questions_are_answered_within_their_filters(spark, sample_root):
+    sample = sample_root / "sf0.01"
+    found = jobs.findings_semantic_search(spark, sample).join(read_input(spark, sample, "security_findings"), "finding_id")
+    questions = {row.query_id: row for row in read_input(spark, sample, "search_questions").collect()}
+    answers = found.collect()
+    assert all(questions[row.query_id][name] in (None, row[name]) for row in answers for name in ATTRIBUTES)
+    assert len({row.query_id for row in answers}) > len(questions) / 2
+    pasted = [row.similarity for row in answers if row.risk_description == questions[row.query_id].question]
+    assert pasted and pasted == pytest.approx([1] * len(pasted))
+
+
+def test_semantic_search_answers_on_topic(spark, sample_root):
+    topics = {
+        "Which users can sign in without MFA?": "MFA",
+        "Where is network policy coverage missing?": "network policy",
+        "Who holds admin privileges that they do not need?": "admin privileges",
+        "Which password or secret has not been rotated?": "rotated",
+        "What exposes customer identifiers?": "customer identifiers",
+        "Has any alert or monitor been switched off?": "switched off",
+    }
+    states, severities = [None, "Open", "Open", None, "Open", None], [None, None, "CRITICAL", None, None, "HIGH"]
+    questions = frame(spark, zip(range(6), topics, states, severities, strict=True), f"{QUESTIONS}, severity string")
+    findings = read_input(spark, sample_root / "sf0.1", "security_findings")
+    found = requests.findings_by_meaning(questions, sample_root / "sf0.1").join(findings, "finding_id")
+    answers = rows_of(found, "query_id", "risk_description")
+    assert len(answers) == 30 and all(list(topics.values())[query] in text for query, text in answers)
+
+
 def test_topics_are_learnt_again_only_when_the_index_has_changed(lake):
     stored = FindingsIndex(lake)
     for texts in (["old key", "new key"], ["open port"]):
         index_of(lake, *texts)
-        assert stored.topics().documents.count() == stored.topics().documents.count() == len(texts)
-    assert len(stored.document_vectors.writes()) == 2
+        first, second = stored.topics().documents, stored.topics().documents
+        assert (first.count(), first.inputFiles()) == (len(texts), second.inputFiles())
 
 
 def test_searching_an_empty_index_finds_nothing(spark, lake):
@@ -134,11 +169,27 @@ def test_approximate_neighbours_are_nearly_the_best(spark, shape):
         vectors[::3] = vectors[1] + vectors[::3] / 10_000
     elif shape == "one direction":
         vectors[::3] = np.outer(np.arange(1, 1001), vectors[0])
-    found = approximate_neighbours(corpus_of(spark, vectors), cell_rows=30, block_rows=256)
+    found = approximate_neighbours(corpus_of(spark, vectors), block_rows=256)
     assert_near_enough(rows_of(found), vectors, share=0.92)
 
 
-def test_a_small_corpus_is_searched_exactly(spark, sample_root):
+def test_centres_too_many_to_broadcast_give_the_same_neighbours(spark):
+    corpus = corpus_of(spark, np.random.default_rng(3).normal(size=(120, 4)))
+    broadcast, tiled = (rows_of(approximate_neighbours(corpus, block_rows=rows).drop("similarity")) for rows in (500, 2))
+    assert broadcast == tiled
+
+
+def test_every_one_of_many_near_copies_can_be_a_neighbour(spark):
+    vectors = 1 + np.random.default_rng(4).normal(size=(600, 64)) / 300
+    assert approximate_neighbours(corpus_of(spark, vectors)).select("id").distinct().count() > 300
+
+
+@pytest.mark.parametrize("size", [0, 1, 4])
+def test_a_tiny_corpus_gives_all_other_vectors(spark, size):
+    assert approximate_neighbours(corpus_of(spark, np.ones((size, 3)))).count() == size * (size - 1)
+
+
+def test_the_sample_is_searched_by_cells_within_the_bound(spark, sample_root):
     corpus = rows_of(requests.document_vectors(spark, sample_root / "sf0.001"))
     found = rows_of(jobs.vector_search_approx(spark, sample_root / "sf0.001"))
-    assert_near_enough(found, np.array([vector for _, vector, _ in corpus]), share=0.999999)
+    assert_near_enough(found, np.array([vector for _, vector, _ in corpus]), share=0.92)

@@ -2,20 +2,23 @@
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_table, at, rows_of, run_sql, stop_before_writing, write_inputs
+from tests.helpers import arrow_table, assert_same_table, at, frame, rows_of, run_sql, stop_before_writing, write_inputs
 from tests.rows import sale, store
 from tillstar.contract import TRANSACTIONS
 from tillstar.plans.ingest.landing import StagingArea
 from tillstar.plans.search.findings_index import FindingsIndex
 from tillstar.sources.inputs import read_input
+from tillstar.sources.publishing import Publication
 from tillstar.specs import SqlSpecs
 from tillstar.streaming import jobs
 from tillstar.streaming.landing import land_new_files
+from tillstar.streaming.transactions import keep_newest, transactions_table
 
 
 @pytest.mark.parametrize(
@@ -61,6 +64,44 @@ def test_a_correction_moves_a_sale_and_empties_its_day(spark, tmp_path, settings
     assert rows_of(sales) == [(2, at("2026-03-11").date(), 1, 5, 0)]
 
 
+def test_a_micro_batch_touches_only_the_id_ranges_it_brings(spark, lake):
+    def staged(*ranges: int, landed: str):
+        return frame(spark, [sale(number << 24, landed=landed) for number in ranges], "staging_transactions")
+
+    table = transactions_table(lake)
+    keep_newest(table, staged(0, 1, 2, landed="2026-03-11"))
+    # Deliberately corrupted: reading a range that lies between the old id and the new one would now fail.
+    for file in Path(table.path).glob("id_range=[12]/*.parquet"):
+        file.write_bytes(b"unreadable")
+    added, replaced = keep_newest(table, staged(0, 3, landed="2026-03-12"))
+    assert (added.count(), rows_of(replaced, "transaction_id")) == (2, [(0,)])
+    assert rows_of(table.read([0, 3]), "ingested_at") == [(at("2026-03-12"),)] * 2
+
+
+def test_a_micro_batch_that_is_replayed_after_it_was_published_lands_once(spark, tmp_path, settings):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "feed_1.csv").write_text("transaction_id\n1\n")
+    publish = Publication.publish
+
+    def publish_and_stop(publication: Publication) -> None:
+        publish(publication)
+        raise ConnectionError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Publication, "publish", publish_and_stop)
+        land_new_files(spark, inbox, TRANSACTIONS, settings)
+    assert rows_of(land_new_files(spark, inbox, TRANSACTIONS, settings), "transaction_id") == [(1,)]
+
+
+def test_an_index_built_in_steps_needs_nothing_that_may_be_expired(spark, lake):
+    index = FindingsIndex(lake)
+    for number in (0, 1, 1, 2):
+        index.add(frame(spark, [{"finding_id": number, "risk_description": "old key"}], "security_findings"))
+    stored = index.read()
+    assert not any("/_work/" in file for rows in (stored.corpus, stored.postings) for file in rows.inputFiles())
+    assert rows_of(stored.dictionary, "term", "doc_freq") == [("key", 3), ("old", 3)]
+
+
 def test_the_stream_adds_only_what_a_rebuilt_index_lacks(spark, sample_root, lake, settings):
     sample = sample_root / "sf0.001"
     findings = read_input(spark, sample, "security_findings")

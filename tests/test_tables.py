@@ -1,12 +1,15 @@
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of
-from tillstar.sources import tables
+from tests.helpers import at, frame, rows_of
+from tillstar.operators.layout import by_month
+from tillstar.sources import publishing
 from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.sources.tables import Lake
 
 SCHEMA = "id int, name string"
 
@@ -16,56 +19,89 @@ def rows(spark):
     return lambda *values: frame(spark, values, SCHEMA)
 
 
-def test_upsert_replaces_adds_and_keeps(lake, rows):
-    table = lake.table("t", key=["id"]).upsert(rows((1, "a"), (2, "b")))
-    table.upsert(rows((2, "z"), (3, "c"))).upsert(rows((2, None)))
-    assert rows_of(lake.table("t", key=["id"]).read()) == [(1, "a"), (2, None), (3, "c")]
-    with pytest.raises(ValueError, match="opened with its key"):
-        lake.table("t").read()
+@pytest.fixture
+def dated(spark):
+    """A function from months by id to rows with a day in that month."""
+    return lambda months: frame(spark, [(key, date(2026, month, 5)) for key, month in months.items()], "id int, day date")
 
 
-def test_upserts_that_outgrow_the_table_rewrite_it(lake, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    table = lake.table("t", key=["id"])
-    for step in range(5):
-        table.upsert(rows((0, f"v{step}"), (step + 1, "new")))
-    assert [write.kind for write in table.writes()] == ["replace", "upsert", "upsert"] * 2
-    assert table.superseded_paths() == [write.path for write in table.writes()[:3]]
-    assert rows_of(table.read()) == [(0, "v4"), *((key, "new") for key in range(1, 6))]
+def files_of(table) -> dict[str, set[str]]:
+    folders = Path(table.path).glob("year_month=*")
+    return {folder.name[-2:]: {file.name for file in folder.glob("*.parquet")} for folder in folders}
 
 
-def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, lake, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    table = lake.table("t", key=["id"]).upsert(spark.range(10_000).selectExpr("int(id)", "md5(string(id)) AS name"))
-    for step in range(4):
-        table.upsert(rows((0, f"v{step}"), (-1 - step, "new")))
-    needed = [(write.number, write.kind) for write in table.writes() if write.path not in table.superseded_paths()]
-    assert needed == [(1, "replace"), (6, "folded"), (7, "upsert")]
-    assert rows_of(table.read().where("id <= 0")) == [(-4, "new"), (-3, "new"), (-2, "new"), (-1, "new"), (0, "v3")]
-    assert table.read().count() == 10_004
+def test_upserts_and_appends_leave_a_plain_parquet_folder(spark, lake, rows):
+    table = lake.table("t", key=["id"]).upsert(rows((1, "a"), (2, "b")))
+    table.upsert(rows((2, "z"), (3, "c"))).upsert(rows((2, None))).append(rows((4, "d")))
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read()) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
 
 
-def test_a_tagged_write_happens_once_and_can_be_read_as_of(lake, rows):
-    table = lake.table("t").append(rows((1, "a")), "first").append(rows((1, "a")), "first")
-    table.append(rows((2, "b")), "second").replace(rows((3, "c")))
-    assert rows_of(table.read("first")) == [(1, "a")]
-    assert rows_of(table.read("second")) == [(1, "a"), (2, "b")]
-    assert rows_of(table.read()) == [(3, "c")]
+def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_a_row(lake, dated):
+    table = lake.table("t", ["id"], by_month("day")).upsert(dated({}))
+    assert Lake(lake.spark, lake.path).table("t", layout=by_month("day")).read().columns == ["id", "day"]
+    before = files_of(table.upsert(dated({1: 1, 2: 2, 3: 3})))
+    after = files_of(table.upsert(dated({2: 3, 4: 4})).upsert(dated({})))
+    assert set(after) == {"01", "03", "04"} and after["01"] == before["01"] and after["03"] != before["03"]
+    assert rows_of(table.read()) == rows_of(dated({1: 1, 2: 3, 3: 3, 4: 4}))
+    assert rows_of(table.read([202603]), "id") == [(2,), (3,)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(lake, rows):
     table = lake.table("t").replace(rows((1, "a")))
     with pytest.raises(Exception, match="lost executor"):
-        table.replace(table.read().withColumn("name", F.raise_error("lost executor").cast("string")), "retry")
+        table.replace(table.read().withColumn("name", F.raise_error("lost executor").cast("string")))
     assert rows_of(table.read()) == [(1, "a")]
-    assert rows_of(table.replace(rows((2, "b")), "retry").read()) == [(2, "b")]
+    assert rows_of(table.replace(rows((2, "b"))).read()) == [(2, "b")]
 
 
-def test_a_table_can_be_replaced_from_itself_and_deletes_nothing(lake, rows):
+def test_a_table_can_be_replaced_from_itself_and_deletes_nothing(spark, lake, rows):
     table = lake.table("t").replace(rows((1, "a")))
-    earlier = table.read()
-    table.replace(earlier.withColumn("name", F.upper("name")))
-    assert (rows_of(earlier), rows_of(table.read())) == ([(1, "a")], [(1, "A")])
+    table.replace(table.read().withColumn("name", F.upper("name")))
+    (earlier,) = Path(lake.path).glob("_work/*/old/t")
+    assert (rows_of(spark.read.parquet(str(earlier))), rows_of(table.read())) == ([(1, "a")], [(1, "A")])
+
+
+def test_tables_written_together_are_seen_only_by_their_writer_until_all_are_done(lake, rows, dated):
+    def contents(view: Lake) -> list:
+        return [rows_of(view.table("log").read(), "id"), rows_of(view.table("t", layout=by_month("day")).read(), "id")]
+
+    def write(view: Lake, number: int) -> None:
+        view.table("log").append(rows((number, "a")))
+        view.table("t", ["id"], by_month("day")).upsert(dated({number: number}))
+
+    write(lake, 1)
+    with pytest.raises(ConnectionError), lake.all_or_nothing() as abandoned:
+        write(abandoned, 2)
+        raise ConnectionError
+    with lake.all_or_nothing() as draft:
+        write(draft, 3)
+        assert (contents(lake), contents(draft)) == ([[(1,)]] * 2, [[(1,), (3,)]] * 2)
+    assert contents(lake) == [[(1,), (3,)]] * 2
+
+
+@pytest.mark.parametrize("moves_made", range(6))
+def test_a_stop_between_any_two_moves_leaves_all_or_nothing(lake, rows, moves_made):
+    lake.publish_together("pair", {"a": rows((1, "old")), "b": rows((1, "old"))})
+    allowed, move_once = iter(range(moves_made)), publishing.move_once
+
+    def move_or_stop(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise ConnectionError
+        move_once(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(publishing, "move_once", move_or_stop)
+        lake.publish_together("pair", {"a": rows((1, "new")), "b": rows((1, "new"))})
+    reopened = Lake(lake.spark, lake.path)
+    assert [rows_of(reopened.table(f"pair/{name}").read()) for name in "ab"] == [[(1, "new" if moves_made else "old")]] * 2
+
+
+def test_a_bookmark_lasts_until_the_table_is_replaced(lake, rows):
+    table = lake.table("t").replace(rows((1, "a")))
+    for day in ("2026-03-01", "2026-03-02"):
+        table.set_bookmark(at(day))
+    assert table.append(rows((2, "b"))).bookmark() == at("2026-03-02")
+    assert table.replace(rows((3, "c"))).bookmark() is None
 
 
 def test_an_unwritten_table_is_empty_if_its_schema_is_declared(lake):
@@ -74,11 +110,6 @@ def test_an_unwritten_table_is_empty_if_its_schema_is_declared(lake):
         lake.table("t").read()
 
 
-def test_a_tag_cannot_name_another_folder(lake, rows):
-    with pytest.raises(ValueError, match="tag"):
-        lake.table("t").append(rows((1, "a")), "../elsewhere")
-
-
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
     (file,) = materialize(rows((1, "a")).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -3,40 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import union_all
+from tillstar.operators.lookups import join_many_to_many
+from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
 
-#: A graph counts as chain-like while each extra hop adds at most this many paths per edge.
-_CHAIN_LIKE_GROWTH = 2
 
+def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every ``target`` that each of the one-column ``sources`` reaches by ``edges``, with the fewest ``hops``.
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every ``(source, target)`` joined by a path of ``edges``, with the ``hops`` of the shortest one.
-
-    Each pass extends the longest paths known so far. While the graph is chain-like they are extended by all known
-    paths, which doubles the reach, so a chain of a thousand takes ten passes. In a dense graph that join would
-    grow cubically, and they are extended by one edge. Loops add no rows, and no node is listed as reaching itself.
+    Each pass extends the frontier, the paths that the last one found or shortened, and writes only the new frontier.
+    Beside its edges every node has one *jump*, which doubles in length with each pass, so a chain of a thousand takes
+    a dozen passes. Loops add no rows, and no node is listed as reaching itself.
     """
-    direct = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
-    paths = materialize(direct.withColumn("hops", F.lit(1)))
-    reach = 1
-    while True:
-        hops = F.col("hops")
-        path_count, edge_count, longest = paths.agg(F.count("*"), F.count_if(hops == 1), F.max(hops)).first()
-        if longest != reach:
-            return paths
-        stride = reach if path_count <= _CHAIN_LIKE_GROWTH * reach * edge_count else 1
-        longer = follow(paths.where(hops == reach), paths.where(hops <= stride))
-        paths = materialize(keep_shortest(paths.unionByName(longer.where(F.col("source") != F.col("target")))))
-        reach += stride
+    spark = edges.sparkSession
+    distinct = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+    steps = materialize(distinct.withColumn("hops", F.lit(1)))
+    leading_on = steps.join(steps.select(F.col("source").alias("target")), "target", "left_semi")
+    first_jumps = leading_on.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("hops"))
+    first_paths = steps.join(sources.toDF("source"), "source", "left_semi")
+    frontier, jumps = map_concurrently(spark, materialize, [first_paths, first_jumps])
+
+    known, doublings = frontier, jumps.count().bit_length()
+    while not frontier.isEmpty():
+        candidates, longer_jumps = follow(frontier, steps), []
+        if doublings:
+            candidates, longer_jumps = candidates.unionByName(follow(known, jumps)), [follow(jumps, jumps)]
+            steps, doublings = steps.unionByName(jumps), doublings - 1
+        frontier, *longer_jumps = map_concurrently(spark, materialize, [_better(candidates, known), *longer_jumps])
+        known, jumps = known.unionByName(frontier), next(iter(longer_jumps), jumps)
+    return keep_shortest(known)
 
 
 def follow(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The paths that are one of ``first`` followed by one of ``second``."""
-    onward = second.select(F.col("source").alias("_via"), F.col("target").alias("_end"), F.col("hops").alias("_more"))
-    return first.join(onward, F.col("target") == F.col("_via")).select(
-        "source", F.col("_end").alias("target"), (F.col("hops") + F.col("_more")).alias("hops")
-    )
+    """The paths that are one of ``first`` followed by one of ``second``. Those through a hub spread over many tasks."""
+    arriving, onward = first.toDF("source", "_via", "hops"), second.toDF("_via", "target", "_more")
+    joined = join_many_to_many(arriving, onward, "_via", "source", "target")
+    return joined.selectExpr("source", "target", "hops + _more AS hops")
 
 
 def keep_shortest(paths: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+
+
+def _better(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    both = union_all([candidates.where("source != target"), known.withColumnRenamed("hops", "known_hops")])
+    shortest = both.groupBy("source", "target").agg(F.min("hops").alias("hops"), F.min("known_hops").alias("known_hops"))
+    return shortest.where("known_hops IS NULL OR hops < known_hops").drop("known_hops")

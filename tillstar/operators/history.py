@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.labels import first_match
 from tillstar.functions.times import from_epoch_micros, instant
-from tillstar.operators.joins import merge_upsert
 
 
 def version_changes(
@@ -47,12 +46,10 @@ def version_changes(
     )
 
 
-def snapshot(
-    history: DataFrame | None, current: DataFrame, key: str, tracked: Sequence[str], now: datetime
-) -> DataFrame:
-    """``history`` after one run at ``now`` that found exactly the rows of ``current``."""
-    changes = version_changes(history, current.withColumn("observed_at", instant(now)), key, tracked, [now])
-    return changes if history is None else merge_upsert(history, changes, [key, "valid_from"])
+def before_run(history: DataFrame, moment: datetime) -> DataFrame:
+    """``history`` without the traces of the runs at or after ``moment``."""
+    stays_closed = F.when(F.col("valid_to") < instant(moment), F.col("valid_to"))
+    return history.where(F.col("valid_from") < instant(moment)).withColumn("valid_to", stays_closed)
 
 
 def last_change(history: DataFrame) -> datetime | None:

@@ -1,32 +1,74 @@
 """How rows are spread over tasks and files."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.times import utc_date
 
-#: Arranges rows for writing, so that a filter on the leading column can skip most of them by Parquet's statistics.
-Layout = Callable[[DataFrame], DataFrame]
+_ID_RANGE_BITS, _MAX_ID_RANGES = 24, 4096
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are written, so that a filter can skip most of them by their folder or Parquet's statistics."""
+
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    #: The integer column that names the table's folders, the ``column`` it follows from, and how.
+    partition: str | None = None
+    column: str | None = None
+    number: Callable[[DataFrame], Column] | None = None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition] if self.partition else []
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        if not self.partition or self.partition in rows.columns:
+            return rows
+        return rows.withColumn(self.partition, F.zeroifnull(self.number(rows).cast("int")))
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in self.with_partition(rows).select(self.partition).distinct().collect()}
+
+
+AS_IT_COMES = Layout()
 
 
 def by_range(*columns: str) -> Layout:
     """Evenly sized files in the order of ``columns``. Finding the ranges costs one more pass over the rows."""
-    return lambda rows: rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return Layout(lambda rows: rows.repartitionByRange(*columns).sortWithinPartitions(*columns))
 
 
-def by_day(column: str) -> Layout:
-    """Each day's rows together and in order of ``column``, which is a timestamp or stands for a day itself.
+def by_month(column: str, regroup: bool = True) -> Layout:
+    """A folder like ``year_month=202610`` per month of ``column``: a date, a date key, or a timestamp taken in UTC.
 
-    Adaptive execution cuts a large day into several files and packs small days into one, with no extra pass.
+    Adaptive execution cuts a large month into several files, each in order of ``column``. Rows that come from a table
+    with this layout need no ``regroup``.
     """
 
+    def year_month(rows: DataFrame) -> Column:
+        kind = dict(rows.dtypes)[column]
+        if kind not in ("date", "timestamp"):
+            return F.expr(f"`{column}` div 100")
+        day = utc_date(column) if kind == "timestamp" else F.col(column)
+        return F.year(day) * 100 + F.month(day)
+
+    return _partitioned("year_month", column, year_month, regroup)
+
+
+def by_id_range(column: str) -> Layout:
+    """A folder per range of 17 million ids, so that new ids meet in few. Scattered ids share 4,096 folders."""
+    return _partitioned("id_range", column, lambda _: F.pmod(F.shiftright(column, _ID_RANGE_BITS), _MAX_ID_RANGES))
+
+
+def _partitioned(partition: str, column: str, number: Callable[[DataFrame], Column], regroup: bool = True) -> Layout:
     def arrange(rows: DataFrame) -> DataFrame:
-        day = utc_date(column) if dict(rows.dtypes)[column] == "timestamp" else F.col(column)
-        return rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day").sortWithinPartitions(column)
+        return (rows.hint("rebalance", partition) if regroup else rows).sortWithinPartitions(partition, column)
 
-    return arrange
+    return Layout(arrange, partition, column, number)
 
 
 def on_every_core(scanned: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,8 @@ parent row is copied to each. Adaptive execution splits whatever skew is left.
 those are costly to compute, pass ``sample_from``: a plain table with about the same keys.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -23,17 +25,41 @@ _EVERY_ROUTE = f"sequence(0L, {_ROUTES - 1})"
 _SAMPLE_FRACTION = 0.01
 #: A key is hot if it has a hundredth of the sample, and enough rows of it to rule out chance.
 _MAX_HOT_KEYS, _MIN_SAMPLED_ROWS = 100, 20
+#: A hot key's pairs are formed in this many times this many tasks.
+_GRID = 16
+
+_sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 
 
 def hot_keys(rows: DataFrame, key: str, parent: DataFrame) -> list:
     """The keys that would crowd a task if ``rows`` were shuffled to meet ``parent``. Small joins are not sampled."""
     if is_broadcast_size(rows) or is_broadcast_size(parent):
         return []
-    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key).count()
-    largest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
-    sampled = max((count for _, count in largest), default=0)
-    enough = max(sampled / _MAX_HOT_KEYS, _MIN_SAMPLED_ROWS)
-    return sorted(value for value, count in largest if value is not None and count >= enough)
+    known = _sampled.setdefault(rows, {})
+    if key not in known:
+        counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key).count()
+        largest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
+        enough = max(max((count for _, count in largest), default=0) / _MAX_HOT_KEYS, _MIN_SAMPLED_ROWS)
+        known[key] = sorted(value for value, count in largest if value is not None and count >= enough)
+    return known[key]
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a ``key`` may be hot on either side.
+
+    Such a key gets a grid: its left rows are dealt over the grid's rows, and its right rows over the columns.
+    """
+    hot = [*hot_keys(left, key, right), *hot_keys(right, key, left)]
+    if not hot:
+        return left.join(right, key)
+    size = F.when(F.col(key).isin(hot), _GRID).otherwise(1).cast("bigint")
+
+    def on_grid(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), size - 1))
+        return rows.select("*", F.pmod(F.xxhash64(row_id), size).alias(own), every.alias(other))
+
+    left, right = on_grid(left, left_id, "_row", "_column"), on_grid(right, right_id, "_column", "_row")
+    return left.join(right, [key, "_row", "_column"]).drop("_row", "_column")
 
 
 def enforce_foreign_key(

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest by ``order_by``. Remaining ties go by the other columns."""
-    columns = rows.columns
-    fields = ", ".join(f"`{name}`" for name in dict.fromkeys([*order_by, *columns]) if name not in keys)
-    latest = rows.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS _latest"))
-    return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in columns))
+    """The row of each key that is greatest by ``order_by``, which tells its rows apart."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order_by)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def top(rows: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFrame:

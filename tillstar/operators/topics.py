@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.ranking import top
+from tillstar.operators.lookups import lookup
 from tillstar.operators.text_search import SearchIndex, filter_columns, term_counts
 from tillstar.operators.vector_blocks import SparseRows, as_lists
 from tillstar.operators.vectors import exact_neighbours, is_usable
@@ -24,42 +24,47 @@ _SPARE_DIMENSIONS = 8
 
 @dataclass(frozen=True)
 class TopicModel:
-    #: The vocabulary: each ``term`` with its ``rarity`` and its ``vector``.
+    #: Every indexed ``term`` with its signed ``rarity`` and its ``vector``.
     terms: DataFrame
     #: The indexed documents as ``id`` and ``vector``.
     documents: DataFrame
 
 
-def fit_topics(index: SearchIndex, dimensions: int = 32, max_terms: int = 32_768) -> TopicModel:
-    """Learn the leading singular vectors of the TF-IDF matrix over the ``max_terms`` commonest terms.
+def fit_topics(index: SearchIndex, dimensions: int = 32, features: int = 2**17) -> TopicModel:
+    """Learn the leading singular vectors of the TF-IDF matrix.
 
-    This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass multiplies by the matrix
-    and its transpose where the documents lie, and brings back one vector per term of the vocabulary.
+    Every term counts. It is hashed, with a sign, to one of a fixed number of ``features`` (Weinberger and others, 2009),
+    which bounds the model whatever the vocabulary. The rest is randomised subspace iteration (Halko, Martinsson and
+    Tropp, 2011): each pass multiplies by the matrix and its transpose where the documents lie, and brings back one
+    vector per feature.
     """
     document_count, _ = index.statistics()
     vocabulary = materialize(
-        top(index.dictionary, [F.desc("doc_freq"), "term"], max_terms).select(
+        index.dictionary.select(
             "term",
-            (F.col("position") - 1).alias("term_index"),
-            F.log((document_count + 1) / F.col("doc_freq")).alias("rarity"),
+            F.pmod(F.xxhash64("term"), features).alias("feature"),
+            (F.log((document_count + 1) / F.col("doc_freq")) * (F.pmod(F.hash("term"), 2) * 2 - 1)).alias("rarity"),
         )
     )
-    # A document's list is no longer than the vocabulary.
+    # A document's list is no longer than the number of features.
     matrix = materialize(
-        _weighted(index.postings, vocabulary)
+        _weighted(index.postings, vocabulary, index.key)
+        .groupBy(index.key, "feature")
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight != 0")
         .groupBy(index.key)
-        .agg(F.collect_list(F.struct("term_index", "weight")).alias("terms"))
+        .agg(F.collect_list(F.struct("feature", "weight")).alias("terms"))
     )
 
-    term_count = max(1, vocabulary.count())
-    image = np.random.default_rng(0).standard_normal((term_count, min(term_count, dimensions + _SPARE_DIMENSIONS)))
+    used = np.union1d(vocabulary.select("feature").distinct().toArrow()["feature"].to_numpy(), [0])
+    image = np.random.default_rng(0).standard_normal((len(used), min(len(used), dimensions + _SPARE_DIMENSIONS)))
     for _ in range(_POWER_PASSES):
         basis = np.linalg.qr(image).Q
-        image = _gram_product(matrix, basis)
-    strongest = np.linalg.eigh(basis.T @ image).eigenvectors[:, -dimensions:]
+        image = _gram_product(matrix, used, basis)
+    directions = basis @ np.linalg.eigh(basis.T @ image).eigenvectors[:, -dimensions:]
 
-    vectors = pa.table({"term_index": np.arange(term_count), "vector": as_lists(basis @ strongest)})
-    terms = materialize(vocabulary.join(matrix.sparkSession.createDataFrame(vectors), "term_index").drop("term_index"))
+    vectors = pa.table({"feature": used, "vector": as_lists(directions.ravel(), directions.shape[1])})
+    terms = materialize(vocabulary.join(matrix.sparkSession.createDataFrame(vectors), "feature").drop("feature"))
     return TopicModel(terms, _embed(index.postings, terms, [index.key]).withColumnRenamed(index.key, "id"))
 
 
@@ -76,21 +81,22 @@ def semantic_search(index: SearchIndex, model: TopicModel, questions: DataFrame,
     return exact_neighbours(documents, asked, count).withColumnRenamed("id", index.key)
 
 
-def _weighted(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The postings of the vocabulary's terms with their TF-IDF ``weight``. It has ``max_terms`` rows at most."""
-    known = postings.join(F.broadcast(vocabulary), "term")
+def _weighted(postings: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+    """The postings of known terms with their TF-IDF ``weight``."""
+    known = lookup(postings, vocabulary, "term", row_id=key).where("rarity IS NOT NULL")
     return known.withColumn("weight", (1 + F.log("term_count")) * F.col("rarity"))
 
 
-def _gram_product(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """``matrix.T @ matrix @ basis``, where ``matrix`` has the documents as rows."""
-    shared = matrix.sparkSession.sparkContext.broadcast(basis)
+def _gram_product(matrix: DataFrame, features: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``matrix.T @ matrix @ basis``, where ``matrix`` has the documents as rows and ``basis`` the ``features``."""
+    shared = matrix.sparkSession.sparkContext.broadcast((features, basis))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
+        columns, factor = shared.value
+        product = np.zeros_like(factor)
         for batch in batches:
-            documents = SparseRows(batch["terms"])
-            product += documents.transposed_times(documents.times(shared.value), len(product))
+            documents = SparseRows(batch["terms"], columns)
+            product += documents.transposed_times(documents.times(factor), len(product))
         cells = np.flatnonzero(product)
         yield pa.record_batch({"cell": cells, "value": product.flat[cells]})
 
@@ -105,5 +111,5 @@ def _embed(postings: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
     """Each text's ``vector``: the weighted sum of the vectors of its terms."""
     dimensions = next((size for (size,) in terms.select(F.size("vector")).take(1)), 1)
     sums = ", ".join(f"sum(weight * vector[{dimension}])" for dimension in range(dimensions))
-    embedded = _weighted(postings, terms).groupBy(*keys).agg(F.expr(f"array({sums}) AS vector"))
+    embedded = _weighted(postings, terms, keys[0]).groupBy(*keys).agg(F.expr(f"array({sums}) AS vector"))
     return embedded.where(is_usable("vector", dimensions))

@@ -1,7 +1,7 @@
 """The matrix arithmetic that vector search runs inside tasks, one bounded block of rows at a time."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +15,18 @@ Block = pa.Table | pa.RecordBatch
 
 #: Similarities that agree to six places tie, and the smaller id wins.
 _RANK_SCALE = 1e6
-_GRID_STEP = 0.01
 _SCORES_IN_MEMORY = 2**18
 
 
 class SparseRows:
-    """Non-empty lists of ``(index, weight)`` as the rows of a sparse matrix, each scaled to length 1."""
+    """Non-empty lists of ``(feature, weight)`` as the rows of a matrix over the sorted ``features``, of length 1."""
 
-    def __init__(self, lists: pa.ListArray):
+    def __init__(self, lists: pa.ListArray, features: np.ndarray):
         lengths = pc.list_value_length(lists).to_numpy()
         self.starts = np.cumsum(lengths) - lengths
         self.rows = np.repeat(np.arange(len(lists)), lengths)
-        self.columns, weights = (part.to_numpy() for part in lists.flatten().flatten())
+        own_features, weights = (part.to_numpy() for part in lists.flatten().flatten())
+        self.columns = np.searchsorted(features, own_features)
         self.weights = weights / np.sqrt(np.add.reduceat(weights**2, self.starts))[self.rows]
 
     def times(self, dense: np.ndarray) -> np.ndarray:
@@ -45,22 +45,15 @@ def unit_rows(block: Block) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def fingerprints(unit_vectors: np.ndarray) -> np.ndarray:
-    """A hash of each vector on a fine grid. Vectors with the same hash point in almost the same direction."""
-    multipliers = np.random.default_rng(0).integers(2**63, size=unit_vectors.shape[1]) | 1
-    return np.rint(unit_vectors / _GRID_STEP).astype(np.int64) @ multipliers
+def as_lists(values: np.ndarray | pa.Array, width: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
 
 
 def nearest_columns(vectors: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """For each row of ``vectors``, the indexes of its ``count`` most similar ``targets``, most similar first."""
     nearest = []
     for rows in _slices(len(vectors), len(targets)):
-        distance = -(vectors[rows].astype(targets.dtype) @ targets.T)
+        distance = -(vectors[rows] @ targets.T)
         chosen = np.argpartition(distance, count - 1, axis=1)[:, :count]
         nearest.append(np.take_along_axis(chosen, np.take_along_axis(distance, chosen, 1).argsort(axis=1), 1))
     return np.concatenate(nearest).astype(np.int32)
@@ -74,18 +67,16 @@ def best_matches(
     if queries.num_rows and candidates.num_rows:
         candidates = candidates.take(pc.sort_indices(candidates["id"]))
         left, right = unit_rows(queries), unit_rows(candidates)
-        wanted = [_codes(queries[name], candidates[name]) for name in filters]
         own_row = _rows_in(queries["query_id"], candidates["id"]) if skip_self else np.full(len(left), -1)
-        for rows in _slices(len(left), len(right)):
-            scores = left[rows] @ right.T
-            for is_open, query_code, candidate_code in wanted:
-                scores[~is_open[rows, None] & (query_code[rows, None] != candidate_code)] = -np.inf
-            meets_itself = np.flatnonzero(own_row[rows] >= 0)
-            scores[meets_itself, own_row[rows][meets_itself]] = -np.inf
-            row, column = _top_cells(scores, count)
-            query_rows.append(row + rows.start)
-            candidate_rows.append(column)
-            similarities.append(scores[row, column])
+        for asking, allowed in _filter_groups(queries, candidates, filters):
+            targets = right[allowed].T
+            for rows in (asking[some] for some in _slices(len(asking), len(allowed))):
+                scores = left[rows] @ targets
+                scores[own_row[rows, None] == allowed] = -np.inf
+                row, column = _top_cells(scores, count)
+                query_rows.append(rows[row])
+                candidate_rows.append(allowed[column])
+                similarities.append(scores[row, column])
     similarity = np.concatenate(similarities)
     return pa.table(
         {
@@ -111,10 +102,16 @@ def _top_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def _codes(wanted: pa.Array, actual: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which queries leave an attribute open, and both sides' values as comparable integers."""
-    values = pc.unique(wanted)
-    return wanted.is_null().to_numpy(zero_copy_only=False), _rows_in(wanted, values), _rows_in(actual, values)
+def _filter_groups(queries: Block, candidates: Block, filters: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the queries that share their filter values, with the rows of the candidates that qualify, if any."""
+    wanted, actual = np.full((len(queries), len(filters) + 1), -1), np.full((len(candidates), len(filters) + 1), -1)
+    for column, name in enumerate(filters):
+        values = pc.unique(queries[name]).drop_null()
+        wanted[:, column], actual[:, column] = _rows_in(queries[name], values), _rows_in(candidates[name], values)
+    combinations, group = np.unique(wanted, axis=0, return_inverse=True)
+    for number, values in enumerate(combinations):
+        if (allowed := np.flatnonzero(((values < 0) | (values == actual)).all(axis=1))).size:
+            yield np.flatnonzero(group == number), allowed
 
 
 def _rows_in(values: pa.Array, among: pa.Array) -> np.ndarray:

@@ -10,22 +10,23 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstar.operators.layout import on_every_core
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.text_search import filter_columns
-from tillstar.operators.vector_blocks import as_lists, best_matches, fingerprints, nearest_columns, unit_rows
+from tillstar.operators.vector_blocks import as_lists, best_matches, nearest_columns, unit_rows
+from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
 
 #: The most query vectors that are broadcast, and about the most vectors that either side of a tile holds.
 BLOCK_ROWS = 8192
 
-_MAX_CELLS = 65_536
+#: The centres of the cells are broadcast while they fill no more blocks than this.
+_BROADCAST_CENTRE_BLOCKS = 8
 _TUNING_QUERIES = 256
 _TUNING_NEIGHBOURS = 40
+_JITTER_DIMENSIONS, _JITTER = 8, 1e-4
 
 
 def is_usable(vector: Column | str, dimensions: int) -> Column:
@@ -42,19 +43,14 @@ def exact_neighbours(
     """The ``count`` most similar vectors for each query.
 
     Further columns of ``queries`` are filters: where one is not null, only corpus rows with that value qualify.
-    Up to ``block_rows`` queries are broadcast and the corpus is scanned in place. With more, both sides are cut
-    into blocks and every tile of a query block and a corpus block is a group of its own.
+    Up to ``block_rows`` queries are broadcast and the corpus is scanned in place. With more, both sides are shuffled
+    by their filter values, so that a query meets only the rows that qualify. The result is the same.
     """
     filters = filter_columns(queries, corpus, "vector")
     corpus = corpus.select("id", "vector", *filters)
     first_block = queries.limit(block_rows + 1).toArrow()
     if first_block.num_rows > block_rows:
-        shards = {
-            "_cell": F.lit(0),
-            "_query_shards": F.lit(math.ceil(queries.count() / block_rows)),
-            "_corpus_shards": F.lit(max(1, math.ceil(corpus.count() / block_rows))),
-        }
-        return _search_tiles(corpus.withColumns(shards), queries.withColumns(shards), count, filters, skip_self)
+        return _search_cells(*_by_filter_values(corpus, queries, filters), count, filters, skip_self, block_rows)
 
     shared = corpus.sparkSession.sparkContext.broadcast(first_block)
 
@@ -66,69 +62,80 @@ def exact_neighbours(
 
 
 def approximate_neighbours(
-    corpus: DataFrame, count: int = 5, quality: float = 0.94, cell_rows: int = 512, block_rows: int = BLOCK_ROWS
+    corpus: DataFrame, count: int = 5, quality: float = 0.94, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """About the ``count`` most similar other vectors for every vector of ``corpus``.
 
-    The space is divided into cells around sampled vectors, and each vector searches its nearest few cells (an
-    inverted file: Jégou, Douze and Schmid, 2011). How many is measured on a sample, as the fewest that find
-    ``quality`` of the similarity that an exact search finds. Crowded cells are cut into tiles, never thinned.
+    The space is divided into cells around sampled vectors, twice the square root of their number, and each vector
+    searches its nearest few cells (an inverted file: Jégou, Douze and Schmid, 2011). How many is measured on a sample,
+    as the fewest that find ``quality`` of the similarity that an exact search finds.
+
+    Every vector is a candidate in one cell. A crowd of copies gets centres in proportion to its size, and a tiny
+    jitter deals it evenly among them.
     """
     corpus = corpus.select("id", "vector")
-    size = corpus.count()
-    if size <= block_rows:
-        found = exact_neighbours(corpus, corpus.withColumnRenamed("id", "query_id"), count, True, block_rows)
-    else:
-        cell_count = min(math.ceil(size / cell_rows), 8 * math.isqrt(size), _MAX_CELLS)
-        found = _search_nearest_cells(on_every_core(corpus, "id"), count, quality, cell_count, block_rows)
-    return top_per_key(found, ["query_id"], [F.desc("similarity"), "id"], count)
+    cell_count = max(count + 1, 2 * math.isqrt(corpus.count()))
+    centres = materialize(_jittered(corpus.orderBy(F.xxhash64("id")).limit(cell_count)))
+    cells = _Cells(centres, cell_count, block_rows)
 
-
-def _search_nearest_cells(corpus: DataFrame, count: int, quality: float, cell_count: int, block_rows: int) -> DataFrame:
-    candidates = materialize(_representatives(corpus, count + 1))
-    centres = candidates.orderBy(F.xxhash64("id")).limit(cell_count).toArrow()
+    sample = corpus.orderBy(F.xxhash64("id").desc()).limit(_TUNING_QUERIES)
+    members, sample = map_concurrently(corpus.sparkSession, materialize, [cells.nearest(corpus, 1), sample])
     # Every cell holds at least its centre, so searching count + 1 cells always fills a query's list.
-    probes = min(centres.num_rows, max(count + 1, _probes_needed(candidates, centres, count, quality)))
-
-    members = materialize(_with_cells(candidates, centres, 1)).select("id", "vector", F.col("_cells")[0].alias("_cell"))
-    visits = materialize(_with_cells(corpus, centres, probes)).select(
-        F.col("id").alias("query_id"), "vector", F.explode("_cells").alias("_cell")
-    )
-    shards = F.ceil(F.count("*") / block_rows).cast("int")
-    cells = members.groupBy("_cell").agg(shards.alias("_corpus_shards"))
-    # One row per cell, so _MAX_CELLS at most.
-    cells = F.broadcast(cells.join(visits.groupBy("_cell").agg(shards.alias("_query_shards")), "_cell"))
-    return _search_tiles(members.join(cells, "_cell"), visits.join(cells, "_cell"), count, [], skip_self=True)
-
-
-def _representatives(corpus: DataFrame, count: int) -> DataFrame:
-    """``count`` vectors for each direction, which fill any list of neighbours as well as all its copies would.
-
-    Every copy still searches. Without this, a large group of them would share one cell and be compared pair by pair.
-    """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("_direction", pa.array(fingerprints(unit_rows(batch))))
-
-    marked = corpus.mapInArrow(mark, f"{corpus.schema.toDDL()}, _direction bigint")
-    return top_per_key(marked, ["_direction"], ["id"], count).select("id", "vector")
+    probes = max(count + 1, _probes_needed(members, sample, cells, count, quality))
+    visits = cells.nearest(corpus, probes, is_read_twice=True).withColumnRenamed("id", "query_id")
+    found = _search_cells(members, visits, count, [], True, block_rows)
+    return top_per_key(found, ["query_id"], [F.desc("similarity"), "id"], count)
 
 
-def _probes_needed(candidates: DataFrame, centres: pa.Table, count: int, quality: float) -> int:
-    """The fewest nearest cells in which sampled queries find ``quality`` of their best possible similarity."""
-    sample = materialize(candidates.orderBy(F.xxhash64("id").desc()).limit(_TUNING_QUERIES).toDF("query_id", "vector"))
-    truth = exact_neighbours(candidates, sample, max(_TUNING_NEIGHBOURS, count), skip_self=True)
-    neighbours = truth.join(candidates, "id").toArrow().sort_by([("query_id", "ascending"), ("position", "ascending")])
-    if neighbours.num_rows == 0:
+class _Cells:
+    """The cells around jittered ``centres``, of which there are ``size`` at most. A cell has its centre's id."""
+
+    def __init__(self, centres: DataFrame, size: int, block_rows: int):
+        self._centres, self.size, self._block_rows = centres, size, block_rows
+        fits = size <= _BROADCAST_CENTRE_BLOCKS * block_rows
+        self._shared = centres.sparkSession.sparkContext.broadcast(centres.toArrow()) if fits else None
+
+    def nearest(self, vectors: DataFrame, count: int, is_read_twice: bool = False) -> DataFrame:
+        """Each vector once for each of its ``count`` nearest cells, with the ``_cell`` and its ``_place`` from 1."""
+        shared = self._shared
+        if shared is None:
+            asking = _jittered(vectors).toDF("query_id", "vector")
+            found = exact_neighbours(self._centres, asking, count, block_rows=self._block_rows)
+            return vectors.join(materialize(found.drop("similarity").toDF("id", "_place", "_cell")), "id")
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                centres = shared.value
+                nearest = nearest_columns(unit_rows(batch), unit_rows(centres), min(count, len(centres)))
+                ids = centres["id"].take(nearest.ravel()).combine_chunks()
+                yield batch.drop_columns("vector").append_column("_cells", as_lists(ids, nearest.shape[1]))
+
+        kept = vectors.select("id", F.col("vector").alias("_original"))
+        schema = f"{kept.schema.toDDL()}, _cells array<{dict(vectors.dtypes)['id']}>"
+        assigned = _jittered(kept.withColumn("vector", F.col("_original"))).mapInArrow(assign, schema)
+        assigned = materialize(assigned) if is_read_twice else assigned
+        exploded = assigned.select("id", "_original", F.posexplode("_cells")).toDF("id", "vector", "_place", "_cell")
+        return exploded.withColumn("_place", F.col("_place") + 1)
+
+
+def _jittered(vectors: DataFrame) -> DataFrame:
+    """Vectors with a few more components, made from their ids and so small that they decide only ties."""
+    scale = f"{_JITTER}D * greatest(array_max(vector), -array_min(vector)) / {2**31}"
+    jitter = ", ".join(f"hash(id, {number}) * _scale" for number in range(_JITTER_DIMENSIONS))
+    return vectors.withColumn("vector", F.expr(f"concat(vector, transform(array({scale}), _scale -> array({jitter}))[0])"))
+
+
+def _probes_needed(members: DataFrame, sample: DataFrame, cells: _Cells, count: int, quality: float) -> int:
+    """The fewest nearest cells in which the ``sample`` finds ``quality`` of its best possible similarity."""
+    asked = sample.toDF("query_id", "vector")
+    truth = exact_neighbours(members, asked, max(_TUNING_NEIGHBOURS, count), skip_self=True)
+    visits = cells.nearest(sample, cells.size).select(F.col("id").alias("query_id"), "_cell", "_place")
+    placed = truth.join(members.select("id", "_cell"), "id").join(visits, ["query_id", "_cell"]).toArrow()
+    if placed.num_rows == 0:
         return 1
-    queries = sample.toArrow().sort_by("query_id")
-
-    directions = unit_rows(centres)
-    visit_order = nearest_columns(unit_rows(queries), directions, len(directions)).argsort(axis=1)
-    home_cell = nearest_columns(unit_rows(neighbours), directions, 1).reshape(queries.num_rows, -1)
-    found_at = np.take_along_axis(visit_order, home_cell, axis=1) + 1
-    similarity = neighbours["similarity"].to_numpy().reshape(queries.num_rows, -1)
+    placed = placed.sort_by([("query_id", "ascending"), ("position", "ascending")])
+    per_query = placed["position"].to_numpy().max()
+    found_at, similarity = (placed[name].to_numpy().reshape(-1, per_query) for name in ("_place", "similarity"))
 
     best = similarity[:, :count].sum()
     for probes in np.unique(found_at):
@@ -138,29 +145,33 @@ def _probes_needed(candidates: DataFrame, centres: pa.Table, count: int, quality
     return int(probes)
 
 
-def _with_cells(vectors: DataFrame, centres: pa.Table, count: int) -> DataFrame:
-    """Add ``_cells``: the ``count`` nearest centres. A centre's nearest is itself, even if another ties with it."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres["id"], unit_rows(centres).astype(np.float32)))
+def _by_filter_values(corpus: DataFrame, queries: DataFrame, filters: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_cell`` per combination of values. A corpus row is in one for each set of filters in use."""
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre_ids, directions = shared.value
-        for batch in batches:
-            cells = nearest_columns(unit_rows(batch), directions, count)
-            if count == 1:
-                cells[:, 0] = pc.coalesce(pc.index_in(batch["id"], value_set=centre_ids), pa.array(cells[:, 0]))
-            yield batch.append_column("_cells", as_lists(cells))
+    def cell(is_set: Sequence[Column | bool]) -> Column:
+        parts = (F.xxhash64(F.lit(on), F.when(F.lit(on), F.col(name))) for name, on in zip(filters, is_set, strict=True))
+        return F.xxhash64(F.lit(0), *parts)
 
-    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, _cells array<int>")
+    queries = queries.withColumns({name: F.col(name).cast(corpus.schema[name].dataType) for name in filters})
+    own_filters = [F.isnotnull(name) for name in filters]
+    in_use = queries.select(*own_filters).distinct().collect()
+    return corpus.withColumn("_cell", F.explode(F.array(*map(cell, in_use)))), queries.withColumn("_cell", cell(own_filters))
 
 
-def _search_tiles(
-    corpus: DataFrame, queries: DataFrame, count: int, filters: Sequence[str], skip_self: bool
+def _search_cells(
+    corpus: DataFrame, queries: DataFrame, count: int, filters: Sequence[str], skip_self: bool, block_rows: int
 ) -> DataFrame:
-    """Search within each ``_cell``, which is cut into ``_query_shards`` by ``_corpus_shards`` tiles."""
+    """Search within each ``_cell``. A crowded one is cut into tiles of about ``block_rows`` a side."""
+
+    def shards(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(f"_{side}_shards"))
+
+    grids = materialize(shards(corpus, "corpus").join(shards(queries, "query"), "_cell"))
 
     def tiles(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         return (
-            rows.withColumn(f"_{own}_shard", F.pmod(F.xxhash64(key), f"_{own}_shards").cast("int"))
+            rows.join(grids, "_cell")
+            .withColumn(f"_{own}_shard", F.pmod(F.xxhash64(key), f"_{own}_shards").cast("int"))
             .withColumn(f"_{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_shards") - 1)))
             .select("_cell", "_query_shard", "_corpus_shard", key, "vector", *filters)
             .groupBy("_cell", "_query_shard", "_corpus_shard")

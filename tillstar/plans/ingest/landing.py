@@ -1,11 +1,12 @@
 """Landing deliveries in the append-only staging tables, all or nothing.
 
-One landing writes every table under one tag and the manifests last. Readers see the rows of a tag only once its
-manifests are there. A landing that stops half-way therefore leaves nothing visible, and can simply be run again.
+The rows of a landing are published together with their manifests. A landing that stops half-way therefore leaves
+nothing visible, and can simply be run again.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, Window
@@ -16,8 +17,8 @@ from tillstar.functions.numbers import total
 from tillstar.operators.joins import drill_across
 from tillstar.session import map_concurrently
 from tillstar.sources.extracts import DELIVERY, RecordParser
-from tillstar.sources.scratch import materialize, scratch_scope
-from tillstar.sources.tables import Lake, Table, new_tag
+from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillstar.sources.tables import Lake, Table
 
 log = logging.getLogger(__name__)
 
@@ -53,31 +54,36 @@ class StagingArea:
         return self.lake.table(dataset.table("staging"), schema=dataset.staging_schema)
 
     def read(self) -> dict[str, DataFrame]:
-        """The staging tables by name, all showing the same finished landings."""
-        finished = set(self.manifests.tags())
-        return {dataset.table("staging"): self.table(dataset).written_rows(finished) for dataset in self.contract}
+        """The staging tables by name."""
+        return {dataset.table("staging"): self.table(dataset).read() for dataset in self.contract}
 
-    @scratch_scope()
-    def land(self, records: DataFrame, once: Once | None, tag: str | None = None) -> DataFrame:
+    def land(self, records: DataFrame, once: Once | None) -> DataFrame:
         """Land every delivery in ``records`` that has no bad value, in one pass however many there are.
 
         Returns the report: one row per delivery with its ``status``, its ``bad_records``, the first ``problem``
         and the ``<dataset>_rows`` that it left in staging.
         """
-        tag = tag or new_tag()
-        parsed = materialize(self.parser.parse(records))
-        report = self.reports.append(self._judge(records, parsed, once), tag).written_rows([tag])
-        landed = report.where(F.col("status") == LANDED)
-
-        def append_rows(dataset: Dataset) -> None:
-            self.table(dataset).append(self.parser.rows_of(parsed.join(landed, DELIVERY, "left_semi"), dataset), tag)
-
-        failed, *row_counts = report.agg(
-            F.count_if(F.col("status") == FAILED), *(total(_rows(dataset)) for dataset in self.contract)
-        ).first()
-        with_rows = [dataset for dataset, count in zip(self.contract, row_counts, strict=True) if count]
-        map_concurrently(self.lake.spark, append_rows, with_rows)
-        self.manifests.append(as_manifests(landed.withColumnRenamed("received_at", "captured_at"), self.contract), tag)
+        spark = self.lake.spark
+        report_path = f"{scratch_folder(spark)}/report"
+        with scratch_scope(), self.lake.all_or_nothing() as draft:
+            parsed = materialize(self.parser.parse(records))
+            judged = self._judge(records, parsed, once)
+            judged.write.parquet(report_path)
+            report = spark.read.schema(judged.schema).parquet(report_path)
+            failed, *row_counts = report.agg(
+                F.count_if(F.col("status") == FAILED), *(total(_rows(dataset)) for dataset in self.contract)
+            ).first()
+
+            landed = report.where(F.col("status") == LANDED)
+            manifests = as_manifests(landed.withColumnRenamed("received_at", "captured_at"), self.contract)
+            appends = [
+                (self.table(dataset), self.parser.rows_of(parsed.join(landed, DELIVERY, "left_semi"), dataset))
+                for dataset, count in zip(self.contract, row_counts, strict=True)
+                if count
+            ]
+            appends.append((self.reports, report))
+            map_concurrently(spark, lambda append: replace(append[0], lake=draft).append(append[1]), appends)
+            replace(self.manifests, lake=draft).append(manifests)
         if failed:
             self._log_failures(report, failed)
         return report

@@ -29,7 +29,8 @@ def programme_summary(spark: SparkSession, data_dir: str, settings: Settings = D
 def store_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare stores on signups and redemption rate, and show how the rate moved in the last four weeks."""
     models = Models.for_reporting(spark, data_dir, settings)
-    return engagement.store_engagement(models["bronze_stores"], models["bronze_loyalty_events"])
+    events = models.pinned_columns("bronze_loyalty_events", "store_id", "event_type", "event_ts")
+    return engagement.store_engagement(models["bronze_stores"], events)
 
 
 def region_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

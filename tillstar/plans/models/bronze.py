@@ -1,6 +1,7 @@
 """Bronze: the newest row of each key that meets the data contract."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.contract import Dataset
 from tillstar.functions.times import from_epoch_micros, instant
 from tillstar.operators.validation import newest_valid_rows
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Table
 
 _CURSOR_OF_EMPTY_TABLE = datetime(1900, 1, 1, tzinfo=UTC)
@@ -24,20 +26,25 @@ def merge_new_rows(
     dataset: Dataset,
     parent_keys: Mapping[str, DataFrame],
     lookback: timedelta = timedelta(0),
-    tag: str | None = None,
 ) -> Table:
     """Validate what has landed since the target's newest row, and upsert it.
 
     The cursor is landing time, so a late event is never missed. A row whose parent had not landed yet is not
-    tried again once the cursor has passed it, unless it lies within ``lookback``.
+    tried again once the cursor has passed it, unless it lies within ``lookback``. The cursor is stored with the table,
+    which is searched for it only after a full rebuild.
     """
-    new_rows = staged.where(F.col("ingested_at") > instant(_cursor(target) - lookback))
-    return target.upsert(validated(new_rows, dataset, parent_keys), tag)
-
-
-def _cursor(target: Table) -> datetime:
-    if not target.exists():
-        return _CURSOR_OF_EMPTY_TABLE
-    # A superseded row is never newer than its successor, so it need not be filtered out first.
-    newest = target.written_rows().agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-    return from_epoch_micros(newest) or _CURSOR_OF_EMPTY_TABLE
+    is_first = not target.exists()
+    cursor = _CURSOR_OF_EMPTY_TABLE if is_first else target.bookmark() or _newest_landing(target.read())
+    new_rows = validated(staged.where(F.col("ingested_at") > instant(cursor - lookback)), dataset, parent_keys)
+    with target.lake.all_or_nothing() as lake:
+        draft = replace(target, lake=lake)
+        if is_first:
+            new_rows = draft.replace(new_rows).read()
+        else:
+            draft.upsert(new_rows := materialize(new_rows))
+        draft.set_bookmark(max(cursor, _newest_landing(new_rows)))
+    return target
+
+
+def _newest_landing(rows: DataFrame) -> datetime:
+    return from_epoch_micros(rows.agg(F.unix_micros(F.max("ingested_at"))).first()[0]) or _CURSOR_OF_EMPTY_TABLE

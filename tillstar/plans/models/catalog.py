@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.contract import CUSTOMERS, EVENTS, RETAIL, STORES, TRANSACTIONS, Dataset
 from tillstar.functions.times import instant
-from tillstar.operators.layout import Layout, by_day
+from tillstar.operators.layout import AS_IT_COMES, Layout, by_month
 from tillstar.plans.ingest.landing import StagingArea
 from tillstar.plans.models import bronze, customer_history, dimensions, facts, marts, silver
 from tillstar.session import map_concurrently
@@ -19,32 +19,38 @@ from tillstar.sources.inputs import has_input, read_input
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake, Table
 
-#: The table that gets a row, under the build's own tag, once a build has stored all its models.
+#: The table that gets a row from each build, together with the build's models.
 FINISHED_BUILDS = "finished_builds"
 
+#: The schemas that models are published in. Each is a folder of the lake.
+_BRONZE, _SILVER, _SNAPSHOTS, _GOLD = "01_BRONZE", "00_SILVER", "01_SNAPSHOTS", "02_GOLD"
+_MARKETING, _OPERATIONS = "03_MART_MARKETING", "04_MART_OPERATIONS"
+
 
 @dataclass(frozen=True)
 class Model:
+    schema_name: str
     define: Callable[["Models", Settings], DataFrame]
     #: ``table`` is rebuilt, ``incremental`` and ``snapshot`` are merged into, and ``view`` is derived from others.
+    #: A view's rows are written too, so that it can be read without this library or a metastore.
     materialization: str = "table"
-    #: Whether a build writes its rows. The marts are views with many readers, so their rows are kept too.
-    is_stored: bool = True
     key: tuple[str, ...] = ()
-    layout: Layout | None = None
+    layout: Layout = AS_IT_COMES
 
 
 def _bronze(dataset: Dataset, materialization: str = "table") -> Model:
     return Model(
+        _BRONZE,
         lambda m, _: bronze.validated(m[dataset.table("staging")], dataset, m.parent_keys(dataset)),
         materialization,
         key=(dataset.key,),
-        layout=by_day(dataset.time_field) if dataset.time_field else None,
+        layout=by_month(dataset.time_field) if dataset.time_field else AS_IT_COMES,
     )
 
 
-def _silver(define: Callable[["Models", Settings], DataFrame]) -> Model:
-    return Model(define, "view", is_stored=False)
+def _silver(dataset: Dataset, define: Callable[[DataFrame, Settings], DataFrame]) -> Model:
+    layout = by_month(dataset.time_field, regroup=False) if dataset.time_field else AS_IT_COMES
+    return Model(_SILVER, lambda m, s: define(m[dataset.table("bronze")], s), "view", layout=layout)
 
 
 def _keyed(models: "Models", dataset: Dataset) -> DataFrame:
@@ -57,50 +63,49 @@ MODELS: dict[str, Model] = {
     "bronze_customers": _bronze(CUSTOMERS),
     "bronze_transactions": _bronze(TRANSACTIONS, "incremental"),
     "bronze_loyalty_events": _bronze(EVENTS),
-    "silver_stores": _silver(lambda m, s: silver.stores(m["bronze_stores"], s.now)),
-    "silver_customers": _silver(lambda m, s: silver.customers(m["bronze_customers"], s.now)),
-    "silver_transactions": _silver(lambda m, s: silver.transactions(m["bronze_transactions"], s.time_zone, s.now)),
-    "silver_loyalty_events": _silver(
-        lambda m, s: silver.loyalty_events(m["bronze_loyalty_events"], s.time_zone, s.now)
-    ),
-    "customer_snapshot": Model(
-        lambda m, s: customer_history.daily_changes(None, m["staging_stores"], m["staging_customers"], s.snapshot_time),
-        "snapshot",
-        key=customer_history.VERSION_KEY,
-    ),
-    "dim_customer_scd": Model(lambda m, _: dimensions.customer(m["customer_snapshot"])),
-    "dim_store": Model(lambda m, _: dimensions.store(m["silver_stores"])),
-    "dim_reward": Model(lambda m, _: dimensions.reward(m.spark)),
-    "dim_date": Model(lambda m, s: dimensions.calendar(m.spark, *s.calendar)),
-    "dim_time": Model(lambda m, _: dimensions.clock(m.spark)),
+    "silver_stores": _silver(STORES, lambda rows, s: silver.stores(rows, s.now)),
+    "silver_customers": _silver(CUSTOMERS, lambda rows, s: silver.customers(rows, s.now)),
+    "silver_transactions": _silver(TRANSACTIONS, lambda rows, s: silver.transactions(rows, s.time_zone, s.now)),
+    "silver_loyalty_events": _silver(EVENTS, lambda rows, s: silver.loyalty_events(rows, s.time_zone, s.now)),
+    "customer_snapshot": Model(_SNAPSHOTS, lambda m, _: m.history_changes(None), "snapshot"),
+    "dim_customer_scd": Model(_GOLD, lambda m, _: dimensions.customer(m["customer_snapshot"])),
+    "dim_store": Model(_GOLD, lambda m, _: dimensions.store(m["silver_stores"])),
+    "dim_reward": Model(_GOLD, lambda m, _: dimensions.reward(m.spark)),
+    "dim_date": Model(_GOLD, lambda m, s: dimensions.calendar(m.spark, *s.calendar)),
+    "dim_time": Model(_GOLD, lambda m, _: dimensions.clock(m.spark)),
     "fact_sales_transaction": Model(
+        _GOLD,
         lambda m, s: facts.sales(_keyed(m, TRANSACTIONS), s.calendar, s.time_zone),
-        layout=by_day("transaction_date_key"),
+        layout=by_month("transaction_date_key"),
     ),
     "fact_loyalty_event": Model(
-        lambda m, s: facts.loyalty_events(_keyed(m, EVENTS), s.calendar),
-        layout=by_day("event_date_key"),
+        _GOLD, lambda m, s: facts.loyalty_events(_keyed(m, EVENTS), s.calendar), layout=by_month("event_date_key")
     ),
     "store_daily_performance": Model(
+        _OPERATIONS,
         lambda m, _: marts.store_daily_performance(
             m["fact_sales_transaction"], m["fact_loyalty_event"], m["dim_date"], m["dim_store"]
         ),
         "view",
     ),
     "customer_loyalty_activity": Model(
+        _MARKETING,
         lambda m, s: marts.customer_loyalty_activity(
             m["dim_customer_scd"], m["silver_transactions"], m["silver_loyalty_events"], s.as_of
         ),
         "view",
     ),
     "reward_redemption_daily": Model(
-        lambda m, s: marts.reward_redemption_daily(m["silver_loyalty_events"], m["dim_store"], s.calendar), "view"
+        _MARKETING,
+        lambda m, s: marts.reward_redemption_daily(m["silver_loyalty_events"], m["dim_store"], s.calendar),
+        "view",
     ),
 }
 
 BRONZE = tuple(dataset.table("bronze") for dataset in RETAIL)
+SILVER = tuple(dataset.table("silver") for dataset in RETAIL)
 
-#: Parents first. The models of one step read no stored model of that step, so they are built side by side.
+#: Parents first. The models of one step are built side by side. Silver only renames, so nothing waits for it.
 BUILD_STEPS = (
     ("bronze_stores",),
     ("customer_snapshot", "bronze_customers", "silver_stores", "dim_store", "dim_reward", "dim_date", "dim_time"),
@@ -122,7 +127,7 @@ class Models:
         self.settings = settings
         # A staging table is listed once, when it is first needed, so all models see the same rows of it.
         self._read_staged = cache(read_staged)
-        self._stored: dict[str, DataFrame] = {}
+        self._stored: dict[str, Callable[[], DataFrame]] = {}
         self._plans: dict[str, DataFrame] = {}
 
     @classmethod
@@ -142,21 +147,20 @@ class Models:
 
     @classmethod
     def for_reporting(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Models":
-        """The models as the lake's last finished build left them, or straight from staging if there is none."""
+        """The models as they are published in the lake, or straight from staging if it has had no build."""
         models = cls.from_staging(spark, data_dir, settings)
         lake = Lake(spark, settings.lake_dir) if settings.lake_dir else None
-        if lake and (builds := lake.table(FINISHED_BUILDS).tags()):
-            stored = [name for name, model in MODELS.items() if model.is_stored]
-            map_concurrently(spark, lambda name: models.use(name, table_of(lake, name).read(builds[-1])), stored)
-        return models
+        return models.use_published(lake) if lake and lake.table(FINISHED_BUILDS).exists() else models
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in MODELS:
             return self._read_staged(name)
-        rows = self._stored.get(name, self._plans.get(name))
-        if rows is None:
-            rows = self._plans[name] = MODELS[name].define(self, self.settings)
-        return rows
+        if name in self._stored:
+            return self._stored[name]()
+        plans = self._plans
+        if name not in plans:
+            plans[name] = MODELS[name].define(self, self.settings)
+        return plans[name]
 
     def layer(self, layer: str) -> dict[Dataset, DataFrame]:
         """The ``staging``, ``bronze`` or ``silver`` table of each dataset."""
@@ -173,21 +177,32 @@ class Models:
         return Models(self.spark, lambda name: self[name].where(seen), self.settings)
 
     def use(self, name: str, stored_rows: DataFrame) -> DataFrame:
-        self._stored[name] = stored_rows
+        self._stored[name] = lambda: stored_rows
         self._plans = {}
         return stored_rows
 
-    def publish(self, lake: Lake, name: str, tag: str | None = None) -> DataFrame:
+    def use_published(self, lake: Lake) -> "Models":
+        """Read every model from the lake. A table is opened only if it is needed."""
+        self._stored = {name: cache(table_of(lake, name).read) for name in MODELS}
+        return self
+
+    def publish(self, lake: Lake, name: str) -> DataFrame:
         """Replace a model's table whole."""
-        return self.use(name, table_of(lake, name).replace(self[name], tag).read())
+        return self.use(name, table_of(lake, name).replace(self[name]).read())
+
+    def history_changes(self, history: DataFrame | None) -> DataFrame:
+        staged = self["staging_stores"], self["staging_customers"]
+        return customer_history.daily_changes(history, *staged, self.settings.snapshot_time)
 
-    def update_history(self, lake: Lake, tag: str | None = None) -> DataFrame:
+    def update_history(self, lake: Lake) -> DataFrame:
         """Merge the daily snapshots that the stored customer history lacks into it."""
         table = table_of(lake, "customer_snapshot")
-        history = table.read() if table.exists() else None
-        staged = self["staging_stores"], self["staging_customers"]
-        changes = customer_history.daily_changes(history, *staged, self.settings.snapshot_time)
-        return self.use("customer_snapshot", table.upsert(changes, tag).read())
+        return self.use("customer_snapshot", customer_history.update_stored(table, self.history_changes, self.settings.now))
+
+    def pinned_columns(self, name: str, *columns: str) -> DataFrame:
+        """Some columns of a model, computed once, for a report that passes over them twice."""
+        rows = self[name].select(*columns)
+        return rows if name in self._stored else materialize(rows)
 
     def pin(self, *names: str) -> "Models":
         """Compute these models once, for a job that reads them many times or needs them to stay the same."""
@@ -196,11 +211,12 @@ class Models:
         return self
 
     def pin_all(self) -> "Models":
-        """Compute every stored model once, as a build would, but publish nothing."""
+        """Compute every model once, as a build would, but publish nothing. Silver costs nothing to derive."""
         for step in BUILD_STEPS:
-            self.pin(*(name for name in step if MODELS[name].is_stored))
+            self.pin(*(name for name in step if name not in SILVER))
         return self
 
 
 def table_of(lake: Lake, name: str) -> Table:
-    return lake.table(name, MODELS[name].key, MODELS[name].layout)
+    model = MODELS[name]
+    return lake.table(f"{model.schema_name}/{name}", model.key, model.layout)

@@ -4,31 +4,53 @@ Loyalty events do not say which tier a customer moved to, so history comes from
 every row landed, which tells what each run saw without replaying the runs one by one.
 """
 
-from datetime import time, timedelta
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.contract import CUSTOMERS, LANDING_ORDER, STORES
 from tillstar.functions.times import from_epoch_micros, instant, month_of, next_daily_run, utc_date, utc_midnight
-from tillstar.operators.history import last_change, version_changes
+from tillstar.operators.history import before_run, last_change, version_changes
+from tillstar.operators.joins import merge_upsert
 from tillstar.operators.lookups import lookup
 from tillstar.operators.ranking import latest_per_key
 from tillstar.operators.validation import enforce_columns, valid_rows
+from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import Table
 
 VERSION_KEY = ("customer_id", "valid_from")
 TRACKED = ("tier", "home_store_id")
 _ATTRIBUTES = ("signup_date", "tier", "home_store_id", "batch_id")
 
 
+def update_stored(table: Table, changes_after: Callable[[DataFrame | None], DataFrame], now: datetime) -> DataFrame:
+    """Merge the runs that the stored history lacks into it, and return it.
+
+    A run that had not happened yet when it was stored may since have got more rows to see, and so may the last one.
+    Those are provisional: they are taken back and made again, so the result does not depend on when the job runs.
+    """
+    settled = None
+    if table.exists() and (last_run := last_change(table.read())):
+        settled = before_run(table.read(), min(last_run, table.bookmark() or last_run))
+    history = changes_after(settled)
+    if settled is not None:
+        history = merge_upsert(settled, materialize(history), VERSION_KEY)
+    with table.lake.all_or_nothing() as lake:
+        replace(table, lake=lake).replace(history).set_bookmark(now)
+    return table.read()
+
+
 def daily_changes(
     history: DataFrame | None, staged_stores: DataFrame, staged_customers: DataFrame, run_time: time
 ) -> DataFrame:
     """The versions opened or closed by all the daily runs that come after ``history``.
 
     A run sees bronze as of its own time. A staged row enters that view at the first run by which both it and a
-    valid row of its home store have landed, and stays until a newer row has entered. A run that is in ``history``
-    is never redone, so a row that it should have seen and did not counts from the next.
+    valid row of its home store have landed, and stays until a newer row has entered. A row that a run in ``history``
+    should have seen and did not counts from the next.
     """
     store_arrivals = (
         enforce_columns(staged_stores, STORES)

@@ -14,8 +14,11 @@ from tillstar.plans.models import bronze, customer_history, facts
 from tillstar.plans.models.catalog import Models, table_of
 from tillstar.session import map_concurrently
 from tillstar.settings import DEFAULTS, Settings
+from tillstar.sources.filesystem import visible_names
 from tillstar.sources.tables import Lake
 
+_PARENTS = ("bronze_stores", "bronze_customers")
+
 
 def bronze_stores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the newest row of each store that meets the data contract."""
@@ -74,8 +77,14 @@ def silver_loyalty_events(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def masked_bronze_publish(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish a copy of the personal tables per role, masked unless the role may see them, and audit each copy."""
+    """Publish a copy of the personal tables per role, masked unless the role may see them, and audit each copy.
+
+    A role's folder holds only its current copies, and that of a role which is no longer a reader is withdrawn.
+    """
     lake = Lake(spark, settings.lake_dir)
+    with lake.all_or_nothing() as draft:
+        for former_reader in set(visible_names(spark, f"{lake.path}/by_role")) - set(settings.reader_roles):
+            draft.publication.withdraw(f"by_role/{former_reader}")
     personal = [dataset for dataset in RETAIL if dataset.personal_fields]
     models = Models.for_reporting(spark, data_dir, settings).pin(*(dataset.table("bronze") for dataset in personal))
 
@@ -115,10 +124,10 @@ def customer_snapshot(spark: SparkSession, data_dir: str, settings: Settings = D
 def customer_snapshot_with_deletes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge monthly full extracts into a history that closes customers who vanish and reopens those who return."""
     models = Models.from_staging(spark, data_dir, settings)
-    table = Lake(spark, settings.lake_dir).table("customer_snapshot_with_deletes", customer_history.VERSION_KEY)
-    history = table.read() if table.exists() else None
-    store_keys = models["bronze_stores"].select("store_id")
-    return table.upsert(customer_history.monthly_changes(history, models["staging_customers"], store_keys)).read()
+    table = Lake(spark, settings.lake_dir).table("customer_snapshot_with_deletes")
+    staged, store_keys = models["staging_customers"], models["bronze_stores"].select("store_id")
+    changes_after = partial(customer_history.monthly_changes, staged_customers=staged, store_keys=store_keys)
+    return customer_history.update_stored(table, changes_after, settings.now)
 
 
 def dim_customer_scd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -143,12 +152,12 @@ def fact_loyalty_event(spark: SparkSession, data_dir: str, settings: Settings =
 
 def store_daily_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish how each store did each day, with sales and loyalty activity side by side."""
-    return _publish(spark, data_dir, settings, "store_daily_performance")
+    return _publish(spark, data_dir, settings, "store_daily_performance", *_PARENTS, "dim_customer_scd")
 
 
 def customer_loyalty_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each customer's recent spend, visits and activity status under a pseudonymous key."""
-    return _publish(spark, data_dir, settings, "customer_loyalty_activity")
+    return _publish(spark, data_dir, settings, "customer_loyalty_activity", *_PARENTS)
 
 
 def reward_redemption_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -156,8 +165,9 @@ def reward_redemption_daily(spark: SparkSession, data_dir: str, settings: Settin
     return _publish(spark, data_dir, settings, "reward_redemption_daily")
 
 
-def _publish(spark: SparkSession, data_dir: str, settings: Settings, name: str) -> DataFrame:
-    return Models.from_staging(spark, data_dir, settings).publish(Lake(spark, settings.lake_dir), name)
+def _publish(spark: SparkSession, data_dir: str, settings: Settings, name: str, *shared: str) -> DataFrame:
+    """Publish a model. The ``shared`` ones, which its plan would derive more than once, are computed first."""
+    return Models.from_staging(spark, data_dir, settings).pin(*shared).publish(Lake(spark, settings.lake_dir), name)
 
 
 def _publish_fact(spark: SparkSession, data_dir: str, settings: Settings, name: str, row_id: str) -> DataFrame:

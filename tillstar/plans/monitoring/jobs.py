@@ -1,16 +1,15 @@
-"""Jobs that watch the pipeline. For reports on the scheduler's own log, see ``tasks``."""
+"""Jobs that watch the pipeline: its batches, its layers, and the scheduler's ``task_log``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.contract import RETAIL
 from tillstar.plans.models.catalog import Models
-from tillstar.plans.monitoring import batches, layers
-from tillstar.plans.quality.staging_checks import check_runs
+from tillstar.plans.monitoring import batches, dashboard, layers, tasks
+from tillstar.plans.quality.staging_checks import batch_runs
 from tillstar.settings import DEFAULTS, Settings
+from tillstar.sources.inputs import read_input
 from tillstar.sources.tables import Lake
 
-BATCHES_SHOWN = 20
-
 
 def batch_manifests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild and publish the audit row of every landed batch from the staging tables."""
@@ -21,14 +20,13 @@ def batch_manifests(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def recent_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the newest batches with their row counts per dataset."""
     manifests = batches.rebuild_manifests(Models.from_staging(spark, data_dir, settings).layer("staging"))
-    return batches.newest_batches(manifests, BATCHES_SHOWN)
+    return batches.newest_batches(manifests, dashboard.BATCHES_SHOWN)
 
 
 def current_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say which batch landed last and when the checks last ran."""
     models = Models.from_staging(spark, data_dir, settings)
-    runs = check_runs(models, Lake(spark, settings.lake_dir))
-    return batches.current_release(batches.rebuild_manifests(models.layer("staging")), runs)
+    return batches.current_release(batches.rebuild_manifests(models.layer("staging")), batch_runs(models))
 
 
 def contract_rejections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,3 +64,22 @@ def layer_volumes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def unknown_member_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track per day how many facts could not be tied to a customer version."""
     return layers.unknown_member_rate(Models.for_reporting(spark, data_dir, settings))
+
+
+def task_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the scheduled landing and build runs of the last 90 days, with duration and health."""
+    names = settings.ingest_task, settings.build_task
+    return tasks.task_runs(read_input(spark, data_dir, "task_log"), names, settings.now)
+
+
+def stage_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the health of the landing, build and serving stages, and of the whole."""
+    manifests = batches.rebuild_manifests(Models.from_staging(spark, data_dir, settings).layer("staging"))
+    task_log = read_input(spark, data_dir, "task_log")
+    return tasks.stage_health(task_log, manifests, settings.ingest_task, settings.build_task)
+
+
+def pipeline_health_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the health dashboard: stages, the newest runs with their errors, the newest batches, and volumes."""
+    models = Models.for_reporting(spark, data_dir, settings)
+    return dashboard.refresh(read_input(spark, data_dir, "task_log"), models, Lake(spark, settings.lake_dir))

@@ -1,8 +1,4 @@
-"""The scheduler's task log.
-
-It has one row per run, with ``run_id``, ``task_name``, ``state``, ``scheduled_time``, ``query_start_time`` and
-``completed_time``. Health is ``good``, ``warn``, ``crit`` or ``unknown``.
-"""
+"""The scheduler's ``task_log``, which has one row per run. Health is ``good``, ``warn``, ``crit`` or ``unknown``."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -13,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.labels import translate
 from tillstar.functions.times import clock_ticks, instant, utc_date
 from tillstar.operators.joins import drill_across
+from tillstar.operators.ranking import top
 
 #: The health of a run in each state. Any other state is a warning.
 STATE_KINDS = {"SUCCEEDED": "good", "FAILED": "crit", "CANCELLED": "crit"}
@@ -33,6 +30,12 @@ def task_runs(task_log: DataFrame, names: Sequence[str], now: datetime, days: in
     )
 
 
+def newest_runs(task_log: DataFrame, names: Sequence[str], count: int) -> DataFrame:
+    """The newest runs of the named tasks, however old, with their health and error."""
+    order = [F.desc("scheduled_time"), F.desc("run_id"), *map(F.asc_nulls_last, ("state", "error_message"))]
+    return top(task_log.where(F.col("task_name").isin(*names)), order, count).withColumn("state_kind", _state_kind())
+
+
 def stage_health(task_log: DataFrame, manifests: DataFrame, ingest_task: str, build_task: str) -> DataFrame:
     """The health of the stages ``ingest``, ``transform`` and ``serve`` by their newest runs, and the worst of them.
 

@@ -1,8 +1,5 @@
 """What must be true of the models after every build."""
 
-import logging
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +9,14 @@ from tillstar.functions.times import instant
 from tillstar.operators import checks
 from tillstar.operators.checks import Check, TableCheck, control_totals, not_null, reconcile, unique, unique_id
 from tillstar.plans.models.catalog import Models
-from tillstar.plans.quality import ledger
+from tillstar.plans.quality import ledger, suites
+from tillstar.plans.quality.suites import Declared
 from tillstar.session import map_concurrently
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.tables import Lake
 
-log = logging.getLogger(__name__)
-
 _SILVER_NAMES = {"format": "store_format"}
-_OUTCOME_SCHEMA = """
-    model_name string, kind string, column_name string, test_name string, status string, failures bigint,
-    message string, execution_time double"""
+_OUTCOME_SCHEMA = f"model_name string, kind string, column_name string, {suites.OUTCOME_SCHEMA}"
 
 
 def reconciliations(models: Models) -> dict[str, DataFrame]:
@@ -85,24 +79,20 @@ def declared_assertions(models: Models) -> dict[str, list[Check]]:
 def run_assertions(models: Models, lake: Lake, invocation_id: str) -> DataFrame:
     """Evaluate every assertion, append the outcomes to the check ledger, log those that fail, and return them all.
 
-    A model's assertions are one query, and share its ``execution_time``. A failure stops nothing and removes no rows.
+    A model's assertions are one query, and share its ``execution_time``. A failure stops nothing and removes no rows,
+    and an assertion that cannot run has the status ``error``.
     """
-    suites = declared_assertions(models)
+    declared = declared_assertions(models)
 
     def evaluate(model: str) -> list[tuple]:
-        named = {"_".join(filter(None, (check.kind, model, check.column))): check for check in suites[model]}
-        started = time.perf_counter()
-        results = checks.run_checks(models[model], named).collect()
-        seconds = round(time.perf_counter() - started, 3)
-        for result in results:
-            if result.failures:
-                log.warning("Assertion %s failed: %s", result.test_name, result.message)
-        return [(model, named[row.test_name].kind, named[row.test_name].column, *row, seconds) for row in results]
-
-    rows = [row for results in map_concurrently(models.spark, evaluate, suites) for row in results]
+        named = {"_".join(filter(None, (check.kind, model, check.column))): check for check in declared[model]}
+        results = suites.evaluate({test: Declared(model, check) for test, check in named.items()}, models.__getitem__)
+        return [(model, named[result.test_name].kind, named[result.test_name].column, *result) for result in results]
+
+    rows = [row for results in map_concurrently(models.spark, evaluate, declared) for row in results]
     run = {"invocation_id": F.lit(invocation_id), "run_started_at": instant(models.settings.now)}
     outcomes = literal_rows(models.spark, rows, _OUTCOME_SCHEMA).withColumns(run)
-    ledger.check_ledger(lake).append(outcomes.select(*ledger.COLUMNS), invocation_id)
+    ledger.record(lake, ledger.BUILD_SUITE, outcomes)
     return outcomes
 
 

@@ -1,5 +1,7 @@
 """Jobs that check the staged data, the history of grants and the built models."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,7 @@ from tillstar.plans.quality import assertions, ledger, staging_checks
 from tillstar.plans.security.access import GRANT_KEY
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import Lake, new_tag
+from tillstar.sources.tables import Lake
 
 CHECK_RUNS_SHOWN = 20
 
@@ -55,20 +56,18 @@ def check_one_current(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def batch_check_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run a suite of checks on every landed batch, and append the runs that the check ledger lacks to it."""
-    outcomes = materialize(staging_checks.check_batches(Models.from_staging(spark, data_dir, settings)))
-    stored = ledger.check_ledger(Lake(spark, settings.lake_dir))
-    stored.append(outcomes.join(stored.read(), ledger.RUN, "left_anti"))
-    return outcomes
+    models, lake = Models.from_staging(spark, data_dir, settings), Lake(spark, settings.lake_dir)
+    return staging_checks.update_batch_ledger(models, lake)
 
 
 def latest_check_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the last known outcome of every data check, failing ones first."""
-    return ledger.latest_status(_ledger_rows(spark, data_dir, settings))
+    return ledger.latest_status(batch_check_ledger(spark, data_dir, settings))
 
 
 def check_run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise passes and failures for the newest check runs."""
-    return ledger.run_summary(_ledger_rows(spark, data_dir, settings), CHECK_RUNS_SHOWN)
+    return ledger.run_summary(batch_check_ledger(spark, data_dir, settings), CHECK_RUNS_SHOWN)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,13 +83,5 @@ def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DE
 def build_assertions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all declared assertions over the built models, and record each outcome in the check ledger."""
     models = Models.for_reporting(spark, data_dir, settings).pin_all()
-    outcomes = assertions.run_assertions(models, Lake(spark, settings.lake_dir), new_tag())
+    outcomes = assertions.run_assertions(models, Lake(spark, settings.lake_dir), uuid4().hex)
     return outcomes.select("model_name", "kind", "column_name", "status", "failures")
-
-
-def _ledger_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The lake's check ledger. If it has none yet, the batches are checked to start one."""
-    stored = ledger.check_ledger(Lake(spark, settings.lake_dir))
-    if not stored.exists():
-        stored.append(staging_checks.check_batches(Models.from_staging(spark, data_dir, settings)))
-    return stored.read()

@@ -72,17 +72,32 @@ def duplicate_transactions(staged: DataFrame) -> DataFrame:
 def batch_runs(models: Models) -> DataFrame:
     """Each checked batch as a run, which starts when the last of its rows has landed."""
     landings = union_all(models[table].select("batch_id", "ingested_at") for table in CHECKED_PER_BATCH)
-    return landings.groupBy(F.col("batch_id").alias("invocation_id")).agg(F.max("ingested_at").alias("run_started_at"))
-
+    return landings.groupBy(F.col("batch_id").alias("invocation_id")).agg(
+        F.max("ingested_at").alias("run_started_at"), F.count("*").alias("rows_checked")
+    )
 
-def check_runs(models: Models, lake: Lake) -> DataFrame:
-    """The runs in the lake's check ledger or, while it has none, one run per batch."""
-    stored = ledger.check_ledger(lake)
-    return stored.read().select(*ledger.RUN) if stored.exists() else batch_runs(models)
 
+def update_batch_ledger(models: Models, lake: Lake) -> DataFrame:
+    """Check the batches whose outcomes the ledger lacks, and return the outcomes of all batches.
 
-def check_batches(models: Models) -> DataFrame:
-    """Ledger rows for every batch and check.
+    Staging only grows, so a recorded outcome stands until the batch is retried or another store becomes known. Either
+    raises the number of rows that the checks read.
+    """
+    store_keys = models.pinned_columns("bronze_stores", "store_id")
+    due = batch_runs(models).withColumn("rows_checked", F.col("rows_checked") + store_keys.count())
+    staging = {table: models[table] for table in CHECKED_PER_BATCH}
+    is_first = not ledger.check_ledger(lake).exists()
+    if not is_first:
+        due = materialize(due.join(ledger.outcomes_of(lake, ledger.BATCH_SUITE), due.columns, "left_anti"))
+        staging = {name: rows.join(due, rows.batch_id == due.invocation_id, "left_semi") for name, rows in staging.items()}
+    if is_first or not due.isEmpty():
+        outcomes = _check_batches(staging, store_keys).withColumnRenamed("batch_id", "invocation_id")
+        ledger.record(lake, ledger.BATCH_SUITE, outcomes.join(due, "invocation_id"))
+    return ledger.outcomes_of(lake, ledger.BATCH_SUITE).select(*ledger.COLUMNS)
+
+
+def _check_batches(staging: dict[str, DataFrame], store_keys: DataFrame) -> DataFrame:
+    """The outcome of every check on every batch.
 
     Each check runs once, grouped by batch, rather than once per batch. ``execution_time`` is therefore that of all
     the checks on the same table.
@@ -93,7 +108,7 @@ def check_batches(models: Models) -> DataFrame:
             "not_null_basket_total": checks.not_null("basket_total"),
             "unique_transaction_id": checks.unique("transaction_id"),
             "accepted_values_payment_type": checks.accepted_values("payment_type", payment_types),
-            "relationships_store_id": checks.relationships("store_id", models["bronze_stores"].select("store_id")),
+            "relationships_store_id": checks.relationships("store_id", store_keys),
         },
         "staging_loyalty_events": {
             "not_null_customer_id": checks.not_null("customer_id"),
@@ -103,12 +118,10 @@ def check_batches(models: Models) -> DataFrame:
 
     def run_suite(table: str) -> DataFrame:
         started = time.perf_counter()
-        outcomes = materialize(checks.run_checks(models[table], suites[table], by=["batch_id"]))
+        outcomes = materialize(checks.run_checks(staging[table], suites[table], by=["batch_id"]))
         return outcomes.withColumn("execution_time", F.lit(round(time.perf_counter() - started, 3)))
 
-    outcomes = union_all(map_concurrently(models.spark, run_suite, CHECKED_PER_BATCH))
-    runs = batch_runs(models)
-    return outcomes.join(runs, outcomes.batch_id == runs.invocation_id).select(*ledger.COLUMNS)
+    return union_all(map_concurrently(store_keys.sparkSession, run_suite, CHECKED_PER_BATCH))
 
 
 def _offending_values(models: Models, dataset: Dataset, field: Field, check: checks.Check, name: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """The stored search index of the security findings: a corpus, its postings and its dictionary."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import has_words
-from tillstar.operators.layout import by_range, on_every_core
+from tillstar.operators.layout import by_id_range, by_range, on_every_core
 from tillstar.operators.text_search import SearchIndex, term_counts
 from tillstar.operators.topics import TopicModel, fit_topics
 from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import Lake, new_tag
+from tillstar.sources.tables import Lake, Table
 
 KEY, TEXT = "finding_id", "risk_description"
 #: What a search can filter on.
@@ -17,55 +20,61 @@ ATTRIBUTES = ("scanner_name", "severity", "state", "suggested_action")
 
 
 class FindingsIndex:
-    """A change writes its tables under one tag and the dictionary last. Readers see it only from then on."""
+    """Every change publishes all its tables together."""
 
     def __init__(self, lake: Lake, name: str = "findings_index"):
-        self.spark = lake.spark
-        self.corpus = lake.table(f"{name}/corpus")
+        self.lake, self.name = lake, name
+        self.corpus = lake.table(f"{name}/corpus", [KEY], by_id_range(KEY))
         # A search reads only the files that hold its terms. The key spreads a very common term over many.
         self.postings = lake.table(f"{name}/postings", layout=by_range("term", KEY))
-        self.dictionary = lake.table(f"{name}/dictionary", key=["term"])
-        self.term_vectors = lake.table(f"{name}/term_vectors")
-        self.document_vectors = lake.table(f"{name}/document_vectors")
+        #: What each addition contributed to each term. The dictionary is their sum.
+        self.term_totals = lake.table(f"{name}/dictionary")
+        self.term_vectors = lake.table(f"{name}/topics/terms")
+        self.document_vectors = lake.table(f"{name}/topics/documents")
 
     def exists(self) -> bool:
-        return self.dictionary.exists()
+        return self.term_totals.exists()
 
     def read(self) -> SearchIndex:
-        finished = self.dictionary.tags()
-        corpus, postings = self.corpus.written_rows(set(finished)), self.postings.written_rows(set(finished))
-        return SearchIndex(KEY, corpus, postings, self.dictionary.read(as_of=finished[-1]))
+        return SearchIndex(KEY, self.corpus.read(), self.postings.read(), _merge_entries(self.term_totals.read()))
 
     def topics(self) -> TopicModel:
         """The stored topic model. It is learnt again only if the index has changed since."""
-        tag = self.dictionary.tags()[-1]
-        if tag not in self.document_vectors.tags():
+        if not self.document_vectors.exists():
             model = fit_topics(self.read())
-            self.term_vectors.replace(model.terms)
-            self.document_vectors.replace(model.documents, tag)
+            with self._changing() as draft:
+                draft.term_vectors.replace(model.terms)
+                draft.document_vectors.replace(model.documents)
         return TopicModel(self.term_vectors.read(), self.document_vectors.read())
 
     def rebuild(self, findings: DataFrame) -> SearchIndex:
         """Replace the index with one of ``findings``, whatever their state."""
-        tag = new_tag()
-        contents = {self.corpus: _corpus(findings), self.postings: _postings(findings)}
-        map_concurrently(self.spark, lambda table: table.replace(contents[table], tag), contents)
-        self.dictionary.replace(_merge_entries(_entries(self.postings.read())), tag)
+        with self._changing() as draft:
+            contents = [(draft.corpus, _corpus(findings)), (draft.postings, _postings(findings))]
+            map_concurrently(self.lake.spark, lambda content: Table.replace(*content), contents)
+            draft.term_totals.replace(_merge_entries(_entries(draft.postings.read())))
         return self.read()
 
-    def add(self, findings: DataFrame, tag: str | None = None) -> None:
-        """Index the findings that the corpus lacks. Only the dictionary entries of their terms are rewritten."""
-        tag = tag or new_tag()
-        before = self.read() if self.exists() else None
-        if before:
-            findings = materialize(findings.join(before.corpus, KEY, "left_anti"))
-        contents = {self.corpus: _corpus(findings), self.postings: _postings(findings)}
-        map_concurrently(self.spark, lambda table: table.append(contents[table], tag), contents)
-
-        entries = _merge_entries(_entries(self.postings.written_rows([tag])))
-        if before:
-            entries = _merge_entries(entries.unionByName(before.dictionary.join(entries, "term", "left_semi")))
-        self.dictionary.upsert(entries, tag)
+    def add(self, findings: DataFrame) -> None:
+        """Index the findings that the corpus lacks. Of all that is stored, only their ranges of ids are read."""
+        findings = materialize(findings)
+        if not self.exists():
+            self.rebuild(findings)
+            return
+        known = self.corpus.read(self.corpus.layout.partitions_of(findings))
+        new = materialize(findings.join(known, KEY, "left_anti"))
+        if not new.isEmpty():
+            postings = materialize(_postings(new))
+            with self._changing() as draft:
+                draft.corpus.upsert(_corpus(new))
+                draft.postings.append(postings)
+                draft.term_totals.append(_merge_entries(_entries(postings)))
+
+    @contextmanager
+    def _changing(self) -> Iterator["FindingsIndex"]:
+        with self.lake.all_or_nothing() as lake:
+            lake.publication.withdraw(f"{self.name}/topics")
+            yield FindingsIndex(lake, self.name)
 
 
 def _corpus(findings: DataFrame) -> DataFrame:

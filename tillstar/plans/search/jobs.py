@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.lookups import lookup
 from tillstar.operators.vectors import approximate_neighbours
 from tillstar.plans.search.findings_index import KEY, FindingsIndex
-from tillstar.plans.search.requests import RESULTS_SHOWN, document_vectors
+from tillstar.plans.search.requests import RESULTS_SHOWN, document_vectors, findings_by_meaning
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.inputs import read_input
 from tillstar.sources.tables import Lake
@@ -18,6 +18,12 @@ def findings_search_index(spark: SparkSession, data_dir: str, settings: Settings
     return lookup(postings, index.dictionary.select("term", "doc_freq"), "term", KEY)
 
 
+def findings_semantic_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Answer every question in ``search_questions`` with the findings closest in meaning that pass its filters."""
+    questions = read_input(spark, data_dir, "search_questions").withColumnRenamed("question", "text")
+    return findings_by_meaning(questions, data_dir, settings)
+
+
 def vector_search_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find about the nearest documents of every document, without comparing each with all the others."""
     return approximate_neighbours(document_vectors(spark, data_dir), RESULTS_SHOWN).withColumnRenamed("id", "vec_id")

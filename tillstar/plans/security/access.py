@@ -60,7 +60,7 @@ def direct_holders(grants: DataFrame, role: str) -> DataFrame:
 def effective_roles(grants: DataFrame, admin_role: str) -> DataFrame:
     """Every role that each user holds through any chain of roles, with the ``hops`` of the shortest chain.
 
-    Chains are followed among the roles alone. The users, of whom there are many more, are joined on once at the end.
+    Chains are followed from the roles that users hold. The users, who are many more, are joined on once at the end.
     """
 
     def edges(grantee_kind: str) -> DataFrame:
@@ -68,7 +68,7 @@ def effective_roles(grants: DataFrame, admin_role: str) -> DataFrame:
         return pairs.toDF("source", "target").withColumn("hops", F.lit(1))
 
     direct = edges("USER")
-    held = keep_shortest(direct.unionByName(follow(direct, shortest_paths(edges("ROLE")))))
+    held = keep_shortest(direct.unionByName(follow(direct, shortest_paths(edges("ROLE"), direct.select("target")))))
     return held.toDF("user_name", "role_name", "hops").withColumn("is_admin", F.col("role_name") == admin_role)
 
 

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.joins import drill_across
-from tillstar.plans.security import access, findings, logins, tools
+from tillstar.plans.security import access, dashboard, findings, logins, tools
+from tillstar.plans.security.dashboard import SERVICE_LOGINS_SHOWN, TOOL_CALLS_SHOWN
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.inputs import read_input
 from tillstar.sources.tables import Lake
 
-SERVICE_LOGINS_SHOWN = 200
-TOOL_CALLS_SHOWN = 100
-
 
 def recent_service_logins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish all recent login attempts, and list the newest of the chatbot's service identities."""
@@ -76,5 +74,15 @@ def tool_call_audit(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return tools.newest_calls(read_input(spark, data_dir, "ai_service_log"), TOOL_CALLS_SHOWN)
 
 
+def enabled_tool_servers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the servers of the registry ``tool_servers`` that are not disabled."""
+    return tools.enabled_servers(read_input(spark, data_dir, "tool_servers"))
+
+
+def chatbot_security_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the chatbot's security dashboard: its tool server, its grants, and the newest calls and logins."""
+    return dashboard.refresh(read_input(spark, data_dir, "tool_servers"), settings.tool_server, data_dir, settings)
+
+
 def _recent_logins(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return logins.recent(read_input(spark, data_dir, "login_history"), settings.now, settings.recent_days)

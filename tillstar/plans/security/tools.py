@@ -17,3 +17,9 @@ def newest_calls(log: DataFrame, count: int) -> DataFrame:
 def enabled_servers(registry: DataFrame) -> DataFrame:
     """The registered tool servers whose ``is_disabled`` is false. An unknown flag does not count as enabled."""
     return registry.where(~F.col("is_disabled")).drop("is_disabled")
+
+
+def server_status(registry: DataFrame, name: str) -> DataFrame:
+    """One row: the server is ``Live`` if an enabled one has exactly this name, and ``Missing`` otherwise."""
+    status = F.when(F.count_if(F.col("server_name") == name) > 0, "Live").otherwise("Missing")
+    return enabled_servers(registry).agg(F.lit(name).alias("server_name"), status.alias("status"))

@@ -35,7 +35,7 @@ class Settings:
     now: datetime
     #: The folder that tables are published to. Without one, each job publishes to a new scratch folder.
     lake_dir: str | None = None
-    #: A database of the session's catalog in which each governance report also gets a view, for outside tools.
+    #: A database of the session's catalog in which each model and governance report also gets a view.
     reporting_database: str | None = None
 
     #: The source of the scheduled feed. Its batch for a day is ``<feed_name>_<yyyyMMdd>``.
@@ -48,12 +48,18 @@ class Settings:
     calendar: tuple[date, date] = (date(2020, 1, 1), date(2030, 12, 31))
     #: A backfill works through staging in steps that end at these landing times, then takes the rest.
     backfill_steps: tuple[datetime, ...] = ()
+    #: The times of the builds that a new model catalog starts with, each on the rows that had landed by then.
+    backfill_builds: tuple[datetime, ...] = ()
     #: How far behind its cursor a merge with lookback reads again.
     lookback: timedelta = timedelta(days=3)
     #: The datasets whose watermarks a run records, and the earlier states that a new ledger starts from.
     watermark_datasets: tuple[str, ...] = ("stores", "loyalty_customers", "transactions", "loyalty_events")
     watermark_baselines: tuple[Baseline, ...] = ()
 
+    #: The scheduler's names for the tasks that land and that build.
+    ingest_task: str = "INGEST_TASK"
+    build_task: str = "REFRESH_TASK"
+
     #: What the names of the platform's own compute warehouses start with.
     warehouse_prefix: str = "RETAIL_"
     main_warehouses: tuple[str, ...] = ("RETAIL_LOAD_WH", "RETAIL_TRANSFORM_WH", "RETAIL_BI_WH", "RETAIL_CI_WH")
@@ -78,6 +84,8 @@ class Settings:
     #: The chatbot's identities: these users, and any whose name starts with the prefix in any letter case.
     service_users: tuple[str, ...] = ("RETAIL_ASSISTANT_USER", "RETAIL_BI_USER")
     service_user_prefix: str = "APPSVC"
+    #: The server through which the chatbot offers its tools.
+    tool_server: str = "PLATFORM_TOOL_SERVER"
     #: The chatbot's objects, and the roles that are expected to hold grants on them.
     watched_objects: tuple[str, ...] = (
         "PLATFORM_AGENT",
@@ -113,6 +121,7 @@ class Settings:
 DEFAULTS = Settings(
     now=datetime(2026, 10, 21, 7, tzinfo=UTC),
     backfill_steps=tuple(datetime(2026, month, 1, tzinfo=UTC) for month in (5, 7, 9)),
+    backfill_builds=(datetime(2026, 9, 24, 18, tzinfo=UTC),),
     watermark_datasets=("loyalty_customers", "transactions", "loyalty_events"),
     watermark_baselines=(Baseline(datetime(2026, 7, 1, tzinfo=UTC), ("stores", "loyalty_customers", "transactions")),),
 )

@@ -13,6 +13,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.times import instant, time_stamp
 from tillstar.sources.extracts import FILE
@@ -21,7 +22,7 @@ from tillstar.sources.raw_files import keep, read_chunks
 from tillstar.sources.scratch import materialize
 
 _CHUNK_BITS = 10
-_STORED = "location string, size_bytes bigint, sha256 string"
+_STORED = StructType().add("location", "string").add("lines", "long").add("size_bytes", "long").add("sha256", "string")
 
 
 def archive_records(records: DataFrame, root: str) -> DataFrame:
@@ -30,7 +31,10 @@ def archive_records(records: DataFrame, root: str) -> DataFrame:
 
 
 def archive_delivery(spark: SparkSession, folder: str, batch_id: str, received_at: datetime, root: str) -> DataFrame:
-    """Archive the CSV files of a delivery's folder. Returns each with ``size_bytes`` and ``sha256``."""
+    """Archive the CSV files of a delivery's folder, and return each as ``archive_records`` does.
+
+    The files are not parsed, so ``line_count`` counts a quoted line break like any other.
+    """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
     files = listed.select(
         "path",
@@ -42,11 +46,11 @@ def archive_delivery(spark: SparkSession, folder: str, batch_id: str, received_a
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                size, digest = keep(file["location"], read_chunks(file["path"]))
-                yield pa.record_batch({"location": [file["location"]], "size_bytes": [size], "sha256": [digest]})
+                row = file["location"], *keep(file["location"], read_chunks(file["path"]))
+                yield pa.record_batch([[value] for value in row], _STORED.names)
 
     stored = materialize(files.select("path", "location").mapInArrow(copy, _STORED))
-    return files.join(stored, "location").select(*FILE, "size_bytes", "sha256")
+    return files.join(stored, "location").select(*FILE, F.col("lines").alias("line_count"), "size_bytes", "sha256")
 
 
 def write_files(records: DataFrame, root: str, relative_path: Column) -> DataFrame:
@@ -64,8 +68,8 @@ def write_files(records: DataFrame, root: str, relative_path: Column) -> DataFra
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["location"].to_pylist(), batch["content"], strict=True))
         for path, pieces in groupby(rows, key=itemgetter(0)):
-            size, digest = keep(path, (content.as_buffer() for _, content in pieces))
-            yield pa.record_batch({"location": [path], "size_bytes": [size], "sha256": [digest]})
+            row = path, *keep(path, (content.as_py() for _, content in pieces))
+            yield pa.record_batch([[value] for value in row], _STORED.names)
 
     stored = materialize(chunks.mapInArrow(store, _STORED))
     files = records.groupBy(*FILE).agg(F.count("*").alias("line_count")).select("*", location)

@@ -16,6 +16,7 @@ from tillstar.contract import Contract, Dataset, Field
 from tillstar.functions.csv_values import is_one_record, split_record, toggles_quoting, typed
 from tillstar.functions.labels import translate
 from tillstar.functions.times import STAMP_FORMAT, instant
+from tillstar.operators.joins import union_all
 from tillstar.operators.running import with_running_totals
 from tillstar.sources.inputs import FILE_STREAM_OPTIONS, has_input, read_input
 from tillstar.sources.scratch import materialize
@@ -25,8 +26,6 @@ FILE = [*DELIVERY, "dataset"]
 
 #: A file is numbered and parsed in blocks of at most two to the power of this many records.
 BLOCK_BITS = 15
-#: A quote that stays open for more lines than this is a stray one.
-MAX_LINES_PER_RECORD = 100_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv"}
 
@@ -68,12 +67,17 @@ def join_lines(lines: DataFrame) -> DataFrame:
     amounts = {"line_number": F.lit(1), "_toggled": F.col("_toggles")}
     numbered = materialize(
         with_running_totals(placed, FILE, "_serial", amounts, block=F.col("split_start")).selectExpr(
-            *FILE, "line_number", "line_text", "if(_toggles = 1 OR _toggled % 2 = 1, ceil(_toggled / 2), NULL) AS _span"
+            *FILE,
+            "line_number",
+            "line_text",
+            "(_toggled - _toggles) % 2 = 1 AS _starts_quoted",
+            "_toggled % 2 = 1 AS _ends_quoted",
+            "if(_toggles = 1 OR _toggled % 2 = 1, ceil(_toggled / 2), NULL) AS _span",
         )
     )
     records, pieces = numbered.where("_span IS NULL"), numbered.where("_span IS NOT NULL")
     if not pieces.isEmpty():
-        records = records.unionByName(materialize(_join_spans(pieces)))
+        records = union_all([records, materialize(_join_spans(pieces))])
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.select(*FILE, "line_number", without_return.alias("line_text"))
@@ -152,16 +156,19 @@ class RecordParser:
 
 
 def _join_spans(pieces: DataFrame) -> DataFrame:
+    """Join the lines of each span that is a record. That is judged line by line, so no other span is ever gathered."""
     span = [*FILE, "_span"]
-    plausible = pieces.groupBy(*span).count().where(F.col("count") <= MAX_LINES_PER_RECORD)
+    opening, closing = F.when(F.col("_starts_quoted"), '"\n'), F.when(F.col("_ends_quoted"), '\n"')
+    fits_its_place = is_one_record(F.concat_ws("", opening, "line_text", closing))
+    is_record = F.bool_and(fits_its_place) & ~F.bool_and("_ends_quoted")
+    records = pieces.groupBy(*span).agg(is_record.alias("_is_record")).where("_is_record")
     in_order = F.sort_array(F.collect_list(F.struct("line_number", "line_text")))["line_text"]
     joined = (
-        pieces.join(plausible, span, "left_semi")
+        pieces.join(records, span, "left_semi")
         .groupBy(*span)
         .agg(F.min("line_number").alias("line_number"), F.array_join(in_order, "\n").alias("line_text"))
-        .where(is_one_record(F.col("line_text")))
     )
-    return joined.unionByName(pieces.join(joined, span, "left_anti"))
+    return union_all([joined, pieces.join(records, span, "left_anti")])
 
 
 def _last_position(name: Column) -> Column:

@@ -2,8 +2,11 @@
 
 import re
 from collections.abc import Callable
+from contextlib import closing
+from functools import lru_cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +25,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(resolved).toString()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark job has finished writing."""
-    filesystem, pattern = _resolve(spark, f"{escape_glob(parent)}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder``, if there is one, without those that Spark's readers take for hidden."""
+    filesystem, pattern = _resolve(spark, f"{escape_glob(folder)}/[^_.]*")
+    return [status.getPath().getName() for status in filesystem.globStatus(pattern) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, resolved = _resolve(spark, path)
+    with closing(filesystem.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    filesystem, resolved = _resolve(spark, path)
+    with closing(filesystem.create(resolved, False)) as stream:
+        stream.write(text.encode())
+
+
+def move_once(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` unless ``target`` is there already, so that repeating a move does nothing."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not filesystem.exists(new):
+        filesystem.mkdirs(new.getParent())
+        if not filesystem.rename(old, new) and not filesystem.exists(new):
+            raise OSError(f"Could not move {source} to {target}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
@@ -43,5 +68,11 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callab
 
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+    path_class, configuration = _hadoop(spark.sparkContext)
+    resolved = path_class(path)
+    return resolved.getFileSystem(configuration), resolved
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

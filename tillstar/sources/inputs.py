@@ -36,6 +36,13 @@ SCHEMAS = {
     "chat_messages": """
         message_id string, conversation_id string, user_name string, role string, content string,
         created_at timestamp""",
+    "search_questions": """
+        query_id bigint, question string, scanner_name string, severity string, state string,
+        suggested_action string""",
+    "task_log": """
+        run_id bigint, task_name string, state string, scheduled_time timestamp, query_start_time timestamp,
+        completed_time timestamp, error_message string""",
+    "tool_servers": "server_id bigint, server_name string, is_disabled boolean",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
@@ -52,6 +59,8 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name not in SCHEMAS:
+        raise LookupError(f"There is no input table {name}")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -4,7 +4,7 @@ import hashlib
 import posixpath
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 from pyarrow import fs
@@ -23,8 +23,8 @@ def read_chunks(location: str) -> Iterator[bytes]:
             yield chunk
 
 
-def keep(location: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-    """Store a file unless it exists, and return the size and SHA-256 of the stored copy.
+def keep(location: str, chunks: Iterable[bytes]) -> tuple[int, int, str]:
+    """Store a file unless it exists, and return the lines, size and SHA-256 of the stored copy.
 
     The file gets its name only once it is complete, so a lost task leaves nothing that a retry would trust.
     """
@@ -34,18 +34,21 @@ def keep(location: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         draft = f"{folder}/.{uuid4().hex}.partial"
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(draft, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        if filesystem.get_file_info(path).is_file:
-            filesystem.delete_file(draft)
-        else:
+            measures = _measure(chunks, stream.write)
+        if not filesystem.get_file_info(path).is_file:
             filesystem.move(draft, path)
+            return measures
+        filesystem.delete_file(draft)
+    return _measure(read_chunks(location), len)
 
-    size, digest = 0, hashlib.sha256()
-    for chunk in read_chunks(location):
-        size += len(chunk)
+
+def _measure(chunks: Iterable[bytes], consume: Callable[[bytes], int]) -> tuple[int, int, str]:
+    line_ends, size, digest, is_unfinished = 0, 0, hashlib.sha256(), False
+    for chunk in filter(None, chunks):
+        size += consume(chunk)
         digest.update(chunk)
-    return size, digest.hexdigest()
+        line_ends, is_unfinished = line_ends + chunk.count(b"\n"), not chunk.endswith(b"\n")
+    return line_ends + is_unfinished, size, digest.hexdigest()
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:

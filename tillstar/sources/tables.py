@@ -1,183 +1,184 @@
-"""Stored Parquet tables that survive a stopped job.
+"""Stored tables: plain Parquet folders that any reader can open, with a replace, append and upsert that survive a stop.
 
-Plain Parquet has no ``MERGE``, and an overwrite destroys the old rows before the new ones are safe. So every write
-goes to a new numbered folder, which counts once Spark has put its ``_SUCCESS`` marker there. Nothing is changed or
-deleted in place. A table has one writer at a time.
+A table has one writer at a time.
 """
 
-import re
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
-from uuid import uuid4
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
+from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.joins import merge_upsert, union_all
-from tillstar.operators.layout import Layout, estimated_bytes
-from tillstar.operators.ranking import latest_per_key
-from tillstar.sources.filesystem import finished_folders, qualified
+from tillstar.operators.joins import merge_upsert
+from tillstar.operators.layout import AS_IT_COMES, Layout
+from tillstar.session import map_concurrently
+from tillstar.sources.filesystem import path_exists, qualified, read_text, visible_names
 from tillstar.sources.inputs import literal_rows
-from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.publishing import Publication, finish_interrupted
+from tillstar.sources.scratch import materialize, scratch_folder
 
-#: An upsert writes only its own rows, and readers lay them over the rest. This many are folded into one.
-MAX_PENDING_UPSERTS = 8
-#: The whole table is written anew only once its upserts have grown to this share of it.
-MAX_PENDING_SHARE = 0.1
+_BOOKMARK = "_bookmark"
 
-_TAG = r"[A-Za-z0-9-]+"
-_FOLDER = re.compile(rf"(\d+)_(replace|append|upsert|folded)_({_TAG})_[0-9a-f]+")
 
+class Lake:
+    """A folder of stored tables. Without a ``path`` it is a new scratch folder."""
 
-class Write(NamedTuple):
-    number: int
-    kind: str
-    tag: str
-    path: str
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark = spark
+        self.path = str(path).rstrip("/") if path else scratch_folder(spark)
+        self.publication: Publication | None = None
+        #: The tables that are written but not yet published, as they will be.
+        self.drafted: dict[str, DataFrame] = {}
+        #: The schemas of the tables written through this object, which saves reading them from the files.
+        self.schemas: dict[str, StructType] = {}
+        if path:
+            finish_interrupted(spark, self.path)
 
+    def table(
+        self, name: str, key: Sequence[str] = (), layout: Layout = AS_IT_COMES, schema: str | None = None
+    ) -> "Table":
+        return Table(self, name, list(key), layout, schema)
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["Lake"]:
+        """A lake whose writes, one per table, are published together when the block ends. Until then only it sees them."""
+        if self.publication:
+            yield self
+            return
+        draft = copy(self)
+        draft.publication, draft.drafted = Publication(self.spark, self.path), {}
+        yield draft
+        draft.publication.publish()
 
-def new_tag() -> str:
-    return uuid4().hex
+    def publish(self, name: str, rows: DataFrame, view: str | None = None) -> DataFrame:
+        """Replace a table whole and return what its readers now find. The catalog's ``view`` is pointed at it too."""
+        table = self.table(name).replace(rows)
+        if view:
+            table.create_view(view)
+        return table.read()
+
+    def publish_together(self, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables of a ``folder``, all or none, and return what their readers now find."""
+        with self.all_or_nothing() as draft:
+            map_concurrently(self.spark, lambda name: draft.table(f"{folder}/{name}").replace(tables[name]), tables)
+        return {name: self.table(f"{folder}/{name}").read() for name in tables}
 
 
+@dataclass(frozen=True)
 class Table:
     """A table that is replaced whole, appended to, or upserted into by ``key``.
 
-    A write that carries a ``tag`` happens once: repeating it with the same tag does nothing.
+    One with a declared ``schema`` reads as empty until it is written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        layout: Layout | None = None,
-        schema: str | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.layout = layout
-        self._declared_schema = schema
-        self._written_schema: StructType | None = None
+    lake: Lake
+    name: str
+    key: list[str] = field(default_factory=list)
+    layout: Layout = AS_IT_COMES
+    schema: str | None = None
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        names = filter(None, map(_FOLDER.fullmatch, finished_folders(self.spark, self.path)))
-        return sorted(Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
-
-    def tags(self) -> list[str]:
-        return [write.tag for write in self.writes()]
+    @property
+    def path(self) -> str:
+        return f"{self.lake.path}/{self.name}"
 
     def exists(self) -> bool:
-        return bool(self.writes())
+        return self.name in self.lake.drafted or path_exists(self.lake.spark, self.path)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """A plain scan of the table, or of some of its ``partitions``. It is good until the table is next written."""
+        rows = self._scan()
+        if partitions is not None:
+            rows = rows.where(F.col(self.layout.partition).isin(*partitions))
+        return rows.drop(*self.layout.partition_columns)
+
+    def replace(self, rows: DataFrame) -> "Table":
+        with self.lake.all_or_nothing() as lake:
+            lake.drafted[self.name] = self._write(lake, rows)
+            lake.publication.withdraw(self.name)
+            lake.publication.add(self.name)
+        return self
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The table's rows now, or just after the write tagged ``as_of``. Later writes do not affect the result."""
-        writes = self.writes()
-        if as_of is not None:
-            writes = writes[: [write.tag for write in writes].index(as_of) + 1]
-        base, upserts = _in_force(writes)
-        return merge_upsert(self._scan(base), self._net_changes(upserts), self.key) if upserts else self._scan(base)
+    def append(self, rows: DataFrame) -> "Table":
+        if self.layout.partition:
+            raise ValueError(f"{self.path} is partitioned, so rows are upserted into it")
+        if not self.exists():
+            return self.replace(rows)
+        with self.lake.all_or_nothing() as lake:
+            lake.drafted[self.name] = self._scan().unionByName(self._write(lake, rows))
+            self._add_drafts(lake.publication)
+        return self
 
-    def written_rows(self, tags: Collection[str] | None = None) -> DataFrame:
-        """A plain scan of the writes that make up the table, counting only those with ``tags`` if given.
+    def upsert(self, rows: DataFrame) -> "Table":
+        """Replace the stored rows whose key is in ``rows`` and add the others. ``rows`` holds each key once.
 
-        It includes rows that an upsert has superseded, and so needs no join.
+        The merge happens now, and rewrites only the partitions that gain or lose a row. To find those it reads
+        ``rows`` several times, so they should be cheap to read.
         """
-        base, upserts = _in_force([write for write in self.writes() if tags is None or write.tag in tags])
-        return self._scan(base + upserts)
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
-        return self._write(rows, "replace", tag)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> "Table":
-        return self._write(rows, "append", tag)
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> "Table":
-        """Replace the stored rows whose key is in ``rows`` and add the others. ``rows`` holds each key once."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts")
-        base, upserts = _in_force(self.writes())
-        if len(upserts) >= MAX_PENDING_UPSERTS:
-            if estimated_bytes(self._scan(upserts)) < MAX_PENDING_SHARE * estimated_bytes(self._scan(base)):
-                self._write(self._net_changes(upserts), "folded", None)
-            else:
-                self.replace(self.read())
-        return self._write(rows, "upsert" if base else "replace", tag)
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that only earlier states of the table need. Expire them once nothing reads those states."""
-        writes = self.writes()
-        base, upserts = _in_force(writes)
-        return [write.path for write in sorted(set(writes) - {*base, *upserts})]
-
-    def _net_changes(self, upserts: list[Write]) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"{self.path} has upserts, so it must be opened with its key")
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        numbered = union_all(self._scan([write]).withColumn("_write", F.lit(write.number)) for write in upserts)
-        return latest_per_key(numbered, self.key, ["_write"]).drop("_write")
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> "Table":
-        tag = tag or new_tag()
-        if not re.fullmatch(_TAG, tag):
-            raise ValueError(f"A tag consists of letters, digits and hyphens, unlike {tag!r}")
-        writes = self.writes()
-        if tag not in {write.tag for write in writes}:
-            if self.layout:
-                rows = self.layout(rows)
-            number = writes[-1].number + 1 if writes else 1
-            # The random ending keeps a retry clear of the unfinished folder of the attempt before it.
-            folder = f"{self.path}/{number:08d}_{kind}_{tag}_{uuid4().hex[:8]}"
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-            self._written_schema = rows.schema
+        partition = self.layout.partition
+        if not self.exists() or partition and not self._has_partitions(self.path):
+            return self.replace(rows)
+        if not partition:
+            return self.replace(merge_upsert(self.read(), materialize(rows), self.key))
+
+        touched = self.layout.partitions_of(rows)
+        if touched and self.layout.column not in self.key:
+            # A new version may belong to another partition than the old one. Finding those reads only the keys.
+            holding = self._scan().join(rows, self.key, "left_semi").select(partition).distinct()
+            touched |= {number for (number,) in holding.collect()}
+        if touched:
+            with self.lake.all_or_nothing() as lake:
+                merged = self._write(lake, merge_upsert(self.read(touched), rows, self.key))
+                lake.drafted[self.name] = self._scan().where(~F.col(partition).isin(*touched)).unionByName(merged)
+                for number in touched:
+                    lake.publication.withdraw(f"{self.name}/{partition}={number}")
+                self._add_drafts(lake.publication)
         return self
 
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        if writes:
-            schema = self._declared_schema or self._written_schema
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*(write.path for write in writes))
-        if self._declared_schema:
-            return literal_rows(self.spark, [], self._declared_schema).limit(0)
-        raise FileNotFoundError(f"Nothing has been written to {self.path}")
-
-
-class Lake:
-    """A folder of stored tables. Without a ``path`` it is a new scratch folder."""
-
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
-        self.path = str(path).rstrip("/") if path else scratch_folder(spark)
-
-    def table(
-        self, name: str, key: Sequence[str] = (), layout: Layout | None = None, schema: str | None = None
-    ) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", key, layout, schema)
-
-    def publish(self, name: str, rows: DataFrame, view: str | None = None) -> DataFrame:
-        """Replace a table whole and return what its readers now find. The catalog's ``view`` is pointed at it too."""
-        table = self.table(name).replace(rows)
-        if view:
-            folder = qualified(self.spark, table.writes()[-1].path).replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
-        return table.read()
-
-
-def _in_force(writes: list[Write]) -> tuple[list[Write], list[Write]]:
-    """The writes that make up the table: its base, and the upserts that lie over it."""
-    base, upserts = [], []
-    for write in writes:
-        match write.kind:
-            case "replace":
-                base, upserts = [write], []
-            case "append":
-                base.append(write)
-            case "folded":
-                upserts = [write]
-            case "upsert":
-                upserts.append(write)
-    return base, upserts
+    def bookmark(self) -> datetime | None:
+        """The time that the table's writer last noted, to carry on from. Replacing the table clears it."""
+        path = f"{self.path}/{_BOOKMARK}"
+        return datetime.fromisoformat(read_text(self.lake.spark, path)) if path_exists(self.lake.spark, path) else None
+
+    def set_bookmark(self, moment: datetime) -> None:
+        with self.lake.all_or_nothing() as lake:
+            lake.publication.put_text(f"{self.name}/{_BOOKMARK}", moment.isoformat())
+
+    def create_view(self, view: str) -> None:
+        folder = qualified(self.lake.spark, self.path).replace("`", "``")
+        self.lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+
+    def _scan(self) -> DataFrame:
+        """The rows, with the column that they are partitioned by."""
+        spark, schema = self.lake.spark, self.schema or self.lake.schemas.get(self.name)
+        if self.name in self.lake.drafted:
+            return self.lake.drafted[self.name]
+        if self.exists():
+            rows = (spark.read.schema(schema) if schema else spark.read).parquet(self.path)
+        elif self.schema:
+            rows = literal_rows(spark, [], self.schema).limit(0)
+        else:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return self.layout.with_partition(rows)
+
+    def _write(self, lake: Lake, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the table's draft, and return a scan of it."""
+        folder, layout = lake.publication.draft(self.name), self.layout
+        layout.arrange(layout.with_partition(rows)).write.partitionBy(*layout.partition_columns).parquet(folder)
+        if layout.partition and not self._has_partitions(folder):
+            # Without a file, a reader could not tell the columns.
+            rows.limit(0).write.mode("append").parquet(folder)
+        lake.schemas[self.name] = rows.schema
+        return layout.with_partition(lake.spark.read.schema(rows.schema).parquet(folder))
+
+    def _add_drafts(self, publication: Publication) -> None:
+        for name in visible_names(self.lake.spark, publication.draft(self.name)):
+            publication.add(f"{self.name}/{name}")
+
+    def _has_partitions(self, folder: str) -> bool:
+        return any("=" in name for name in visible_names(self.lake.spark, folder))

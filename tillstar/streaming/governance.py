@@ -1,6 +1,6 @@
 """Streams of metering, chat messages and security findings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.labels import first_match
 from tillstar.functions.numbers import CREDITS, total
 from tillstar.functions.times import month_of, utc_date
+from tillstar.operators.layout import by_month
 from tillstar.plans.chat.conversations import conversation_index
 from tillstar.plans.cost.budgets import QUOTA_ACTIONS, has_reached, with_budget
 from tillstar.plans.search.findings_index import FindingsIndex
 from tillstar.settings import BudgetRule
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake, Table
 from tillstar.streaming.sink import start_stream
 
@@ -24,7 +26,7 @@ def quota_alerts_table(lake: Lake) -> Table:
 
 def conversations_table(lake: Lake) -> Table:
     schema = "conversation_id string, user_name string, title string, created_at timestamp, updated_at timestamp"
-    return lake.table("live/conversations", key=["conversation_id"], schema=schema)
+    return lake.table("live/conversations", ["conversation_id"], by_month("created_at"), schema)
 
 
 def follow_quotas(
@@ -40,15 +42,23 @@ def follow_quotas(
         .withColumn("action", action)
         .drop("credit_quota")
     )
-    return start_stream(alerts, lake, "live/quota_alerts", quota_alerts_table(lake).upsert, interval, "update")
+    return _upsert_changes(alerts, lake, quota_alerts_table, interval)
 
 
 def follow_conversations(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the list of conversations current. A late but earlier prompt takes over the title."""
-    changed = conversation_index(messages)
-    return start_stream(changed, lake, "live/conversations", conversations_table(lake).upsert, interval, "update")
+    return _upsert_changes(conversation_index(messages), lake, conversations_table, interval)
 
 
 def follow_findings(findings: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Add each new security finding to the lake's search index."""
-    return start_stream(findings, lake, "findings_index", FindingsIndex(lake).add, interval)
+    return start_stream(findings, lake, "findings_index", lambda rows, draft: FindingsIndex(draft).add(rows), interval)
+
+
+def _upsert_changes(
+    aggregate: DataFrame, lake: Lake, table_in: Callable[[Lake], Table], interval: str | None
+) -> StreamingQuery:
+    def write(changed: DataFrame, draft: Lake) -> None:
+        table_in(draft).upsert(materialize(changed))
+
+    return start_stream(aggregate, lake, table_in(lake).name, write, interval, "update")

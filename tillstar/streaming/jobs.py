@@ -8,22 +8,23 @@ from tillstar.plans.search.findings_index import FindingsIndex
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.inputs import stream_input
 from tillstar.sources.tables import Lake
-from tillstar.streaming import governance
-from tillstar.streaming.transactions import LiveStoreSales, LiveTransactions, ParentKeys
+from tillstar.streaming import governance, transactions
+from tillstar.streaming.transactions import ParentKeys
 
 
 def stream_bronze_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Validate staged transactions as a restartable stream and upsert them into a live bronze table."""
-    live = LiveTransactions(Lake(spark, settings.lake_dir), _parent_keys(spark, data_dir, settings))
-    live.follow(stream_input(spark, data_dir, "staging_transactions")).awaitTermination()
-    return live.read()
+    lake, staged = Lake(spark, settings.lake_dir), stream_input(spark, data_dir, "staging_transactions")
+    transactions.follow_transactions(staged, lake, _parent_keys(spark, data_dir, settings)).awaitTermination()
+    return transactions.transactions_table(lake).read().drop("file_row_number")
 
 
 def stream_store_daily_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each store's daily sales current from staged transactions, late rows and corrections included."""
-    live = LiveStoreSales(Lake(spark, settings.lake_dir), _parent_keys(spark, data_dir, settings), settings.time_zone)
-    live.follow(stream_input(spark, data_dir, "staging_transactions")).awaitTermination()
-    return live.read()
+    lake, staged = Lake(spark, settings.lake_dir), stream_input(spark, data_dir, "staging_transactions")
+    parent_keys = _parent_keys(spark, data_dir, settings)
+    transactions.follow_store_sales(staged, lake, parent_keys, settings.time_zone).awaitTermination()
+    return transactions.store_sales_table(lake).read().where("total_transactions > 0")
 
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_search_index_refresh(spark: SparkSession, data_dir: str, settings: Se
     """Add new security findings to the search index without indexing the old again, and return its dictionary."""
     lake = Lake(spark, settings.lake_dir)
     governance.follow_findings(stream_input(spark, data_dir, "security_findings"), lake).awaitTermination()
-    return FindingsIndex(lake).dictionary.read()
+    return FindingsIndex(lake).read().dictionary
 
 
 def _parent_keys(spark: SparkSession, data_dir: str, settings: Settings) -> ParentKeys:

@@ -18,8 +18,8 @@ def watch_folder(area: StagingArea, folder: str, dataset: Dataset, interval: str
     is recorded in the area's reports, and the other files still land.
     """
 
-    def land(lines: DataFrame, tag: str) -> None:
-        area.land(join_lines(lines), once=None, tag=tag)
+    def land(lines: DataFrame, draft: Lake) -> None:
+        StagingArea(draft, area.parser.zone, area.contract).land(join_lines(lines), once=None)
 
     new_lines = stream_lines(area.lake.spark, folder, dataset)
     return start_stream(new_lines, area.lake, f"land_{dataset.name}", land, interval)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.sources.filesystem import path_exists, read_text
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import Lake
 
@@ -13,22 +14,29 @@ def start_stream(
     stream: DataFrame,
     lake: Lake,
     name: str,
-    write: Callable[[DataFrame, str], object],
+    write: Callable[[DataFrame, Lake], object],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write(rows, tag)`` for each micro-batch, resuming from the checkpoint ``name`` in the lake.
+    """Call ``write(rows, lake)`` for each micro-batch, resuming from the checkpoint ``name`` in the lake.
 
-    After a stop, Spark replays the unfinished micro-batch with the same rows. It then has the same tag too, so the
-    tables that it had already written ignore it. With an ``interval`` such as ``"1 minute"`` the stream keeps
+    All that a micro-batch writes is published together with its number, so one that Spark replays after a stop is
+    written either for the first time or not at all. With an ``interval`` such as ``"1 minute"`` the stream keeps
     running; without one it ends when it has caught up.
     """
-
-    def write_batch(rows: DataFrame, batch_number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            write(rows, f"{stream_id}-{batch_number}")
+    checkpoint = f"stream_checkpoints/{name}"
+    last_published = f"{checkpoint}/last_published"
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        noted = f"{lake.path}/{last_published}"
+        if path_exists(lake.spark, noted) and read_text(lake.spark, noted) == str(number):
+            # The stream's own state must still take in the rows.
+            rows.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(), lake.all_or_nothing() as draft:
+            write(rows, draft)
+            draft.publication.put_text(last_published, str(number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{lake.path}/stream_checkpoints/{name}").start()
+    return writer.option("checkpointLocation", f"{lake.path}/{checkpoint}").start()

@@ -1,7 +1,7 @@
 """Streams of staged transactions.
 
 A correction may come at any time, so every transaction has to be remembered. That memory is a stored table rather
-than Spark's state store: a micro-batch reads only the range of ids it touches, and writes only the rows it changes.
+than Spark's state store. It is partitioned by ranges of ids, and a micro-batch reads and rewrites only those it touches.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,10 +14,10 @@ from tillstar.contract import LANDING_ORDER, TRANSACTIONS
 from tillstar.functions.numbers import MONEY
 from tillstar.functions.times import local_date
 from tillstar.operators.joins import union_all
-from tillstar.operators.ranking import latest_per_key
+from tillstar.operators.layout import by_id_range, by_month
 from tillstar.operators.validation import newest_valid_rows
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import Lake
+from tillstar.sources.tables import Lake, Table
 from tillstar.streaming.sink import start_stream
 
 #: Gives the known stores and customers. It is called for each micro-batch, so a long-running stream sees new ones.
@@ -30,70 +30,66 @@ _DAILY_SCHEMA = f"""
     identified_loyalty_transactions bigint"""
 
 
-class LiveTransactions:
-    """The newest valid row of each transaction, whatever order the rows arrive in.
-
-    Each stored row carries the row that it ``replaces``, so the rows of one write are that write's change log.
-    """
-
-    def __init__(self, lake: Lake, parent_keys: ParentKeys, name: str = "live/bronze_transactions"):
-        self.lake = lake
-        self.name = name
-        self.parent_keys = parent_keys
-        staged = TRANSACTIONS.staging_schema
-        self.table = lake.table(name, key=[_ID], schema=f"{staged}, replaces struct<{staged}>")
-
-    def follow(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(staged, self.lake, self.name, self.add, interval)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("file_row_number", "replaces")
-
-    def add(self, staged: DataFrame, tag: str) -> DataFrame:
-        """Upsert the valid rows that are newer than what is stored, and return them. A replay returns the same."""
-        arrived = newest_valid_rows(staged, TRANSACTIONS, self.parent_keys())
-        stored = self.table.written_rows().drop("replaces")
-        if self.table.exists():
-            arrived = materialize(arrived)
-            lowest, highest = arrived.agg(F.min(_ID), F.max(_ID)).first()
-            stored = stored.where(F.col(_ID).between(lowest, highest)).join(arrived, _ID, "left_semi")
-        current = latest_per_key(stored, [_ID], LANDING_ORDER).select(_ID, F.struct("*").alias("replaces"))
-        is_newer = F.struct(*LANDING_ORDER) > F.struct(*(f"replaces.{name}" for name in LANDING_ORDER))
-        changes = arrived.join(current, _ID, "left").where(F.col("replaces").isNull() | is_newer)
-        return self.table.upsert(changes, tag).written_rows([tag])
-
-
-class LiveStoreSales:
-    """Each store's sales per local date. A correction takes back what the row before it had added."""
-
-    def __init__(self, lake: Lake, parent_keys: ParentKeys, zone: str):
-        self.lake = lake
-        self.zone = zone
-        self.table = lake.table("live/store_daily_sales", key=_STORE_DAY, schema=_DAILY_SCHEMA)
-        self._counted = LiveTransactions(lake, parent_keys, "live/store_daily_sales_counted")
-
-    def follow(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(staged, self.lake, "live/store_daily_sales", self.add, interval)
-
-    def read(self) -> DataFrame:
-        """The days that still have a transaction. One that corrections have emptied stays stored, with zeros."""
-        return self.table.read().where(F.col("total_transactions") > 0)
-
-    def add(self, staged: DataFrame, tag: str) -> None:
-        changes = self._counted.add(staged, tag)
-        replaced = changes.where(F.col("replaces").isNotNull()).select("replaces.*")
-        differences = _per_store_day(self._contribution(changes, +1), self._contribution(replaced, -1))
-        so_far = self.table.read().join(differences, _STORE_DAY, "left_semi")
-        self.table.upsert(_per_store_day(differences, so_far), tag)
-
-    def _contribution(self, transactions: DataFrame, sign: int) -> DataFrame:
-        return transactions.select(
-            "store_id",
-            local_date("transaction_ts", self.zone).alias("sales_date"),
-            F.lit(sign).alias("total_transactions"),
-            (F.col("basket_total") * sign).alias("net_sales"),
-            F.when(F.col("customer_id").isNotNull(), sign).otherwise(0).alias("identified_loyalty_transactions"),
-        )
+def transactions_table(lake: Lake, name: str = "live/bronze_transactions") -> Table:
+    return lake.table(name, [_ID], by_id_range(_ID), TRANSACTIONS.staging_schema)
+
+
+def store_sales_table(lake: Lake) -> Table:
+    """A day that corrections have emptied stays stored, with zeros."""
+    return lake.table("live/store_daily_sales", _STORE_DAY, by_month("sales_date"), _DAILY_SCHEMA)
+
+
+def follow_transactions(
+    staged: DataFrame, lake: Lake, parent_keys: ParentKeys, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the newest valid row of each transaction, whatever order the rows arrive in."""
+
+    def write(rows: DataFrame, draft: Lake) -> None:
+        keep_newest(transactions_table(draft), newest_valid_rows(rows, TRANSACTIONS, parent_keys()))
+
+    return start_stream(staged, lake, "live/bronze_transactions", write, interval)
+
+
+def follow_store_sales(
+    staged: DataFrame, lake: Lake, parent_keys: ParentKeys, zone: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each store's sales per local date. A correction takes back what the row before it had added."""
+
+    def write(rows: DataFrame, draft: Lake) -> None:
+        counted, sales = transactions_table(draft, "live/store_daily_sales_counted"), store_sales_table(draft)
+        added, replaced = keep_newest(counted, newest_valid_rows(rows, TRANSACTIONS, parent_keys()))
+        changed = _per_store_day(_contribution(added, zone, +1), _contribution(replaced, zone, -1))
+        if sales.exists():
+            changed = materialize(changed)
+            so_far = sales.read(sales.layout.partitions_of(changed)).join(changed, _STORE_DAY, "left_semi")
+            changed = _per_store_day(changed, so_far)
+        sales.upsert(changed)
+
+    return start_stream(staged, lake, "live/store_daily_sales", write, interval)
+
+
+def keep_newest(table: Table, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert the arrived rows that are newer than the stored ones. Returns them, and the rows that they replace."""
+    if not table.exists():
+        added = table.replace(arrived).read()
+        return added, added.limit(0)
+    arrived = materialize(arrived)
+    stored = table.read(table.layout.partitions_of(arrived)).join(arrived, _ID, "left_semi")
+    paired = arrived.join(stored.select(_ID, F.struct("*").alias("replaces")), _ID, "left")
+    is_newer = F.struct(*LANDING_ORDER) > F.struct(*(f"replaces.{name}" for name in LANDING_ORDER))
+    changes = materialize(paired.where(F.col("replaces").isNull() | is_newer))
+    table.upsert(added := changes.drop("replaces"))
+    return added, changes.where(F.col("replaces").isNotNull()).select("replaces.*")
+
+
+def _contribution(transactions: DataFrame, zone: str, sign: int) -> DataFrame:
+    return transactions.select(
+        "store_id",
+        local_date("transaction_ts", zone).alias("sales_date"),
+        F.lit(sign).alias("total_transactions"),
+        (F.col("basket_total") * sign).alias("net_sales"),
+        F.when(F.col("customer_id").isNotNull(), sign).otherwise(0).alias("identified_loyalty_transactions"),
+    )
 
 
 def _per_store_day(*parts: DataFrame) -> DataFrame:
