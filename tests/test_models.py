@@ -13,7 +13,7 @@ from tests.helpers import at, rows_of, write_inputs
 from tests.rows import customer, event, sale, store
 from tillstar.contract import TRANSACTIONS
 from tillstar.plans.models import bronze, customer_history, jobs
-from tillstar.plans.models.catalog import Models, table_of
+from tillstar.plans.models.catalog import table_of
 from tillstar.plans.quality.staging_checks import rejected_rows
 
 
@@ -101,8 +101,12 @@ def test_daily_history_shows_what_each_run_saw(models_of):
 @pytest.mark.parametrize("job", [jobs.customer_snapshot, jobs.customer_snapshot_with_deletes])
 def test_history_merged_at_any_moments_equals_history_made_at_once(spark, sample_root, tmp_path, settings, job):
     sample = sample_root / "sf0.001"
-    staged = {name: pq.read_table(sample / f"{name}.parquet").to_pylist() for name in ("staging_stores", "staging_customers")}
-    for now in map(at, ["2026-05-10 07:00", "2026-06-01 06:10", "2026-08-17 13:00", "2026-10-21 07:00", "2026-10-21 07:00"]):
+    staged = {
+        name: pq.read_table(sample / f"{name}.parquet").to_pylist() for name in ("staging_stores", "staging_customers")
+    }
+    for now in map(
+        at, ["2026-05-10 07:00", "2026-06-01 06:10", "2026-08-17 13:00", "2026-10-21 07:00", "2026-10-21 07:00"]
+    ):
         seen = {name: [row for row in rows if row["ingested_at"] <= now] for name, rows in staged.items()}
         history = rows_of(job(spark, write_inputs(tmp_path, **seen), replace(settings, now=now)))
     assert history == rows_of(job(spark, sample))
@@ -113,7 +117,9 @@ def test_a_change_undone_before_the_next_snapshot_leaves_no_trace(spark, tmp_pat
     early = [customer(1, "2026-10-01 06:00"), customer(1, "2026-10-02 09:00", tier="Gold")]
     late = [customer(1, "2026-10-03 06:00"), customer(2, "2026-10-03 06:00")]
     for rows, now in ((early, first_now), (early + late, "2026-10-03 08:00")):
-        history = jobs.customer_snapshot(spark, write_inputs(tmp_path, staging_customers=rows), replace(settings, now=at(now)))
+        history = jobs.customer_snapshot(
+            spark, write_inputs(tmp_path, staging_customers=rows), replace(settings, now=at(now))
+        )
     assert rows_of(history, "customer_id", "tier", "valid_from", "valid_to") == [
         (1, "Bronze", at("2026-10-01 07:00"), None),
         (2, "Bronze", at("2026-10-03 07:00"), None),
@@ -122,7 +128,9 @@ def test_a_change_undone_before_the_next_snapshot_leaves_no_trace(spark, tmp_pat
 
 def test_customers_who_land_later_in_the_month_are_not_lost(spark, tmp_path, settings):
     early = [customer(1, "2026-09-05"), customer(2, "2026-09-05"), customer(1, "2026-10-05")]
-    for rows, now in ((early, "2026-10-21"), ([*early, customer(2, "2026-10-25"), customer(3, "2026-10-25")], "2026-10-26")):
+    for rows, now in (
+        (early, "2026-10-21"), ([*early, customer(2, "2026-10-25"), customer(3, "2026-10-25")], "2026-10-26")
+    ):
         data_dir = write_inputs(tmp_path, staging_customers=rows)
         history = jobs.customer_snapshot_with_deletes(spark, data_dir, replace(settings, now=at(now)))
     october, november = at("2026-10-01"), at("2026-11-01")
@@ -134,7 +142,9 @@ def test_a_role_that_loses_access_has_no_clear_id_left_in_its_folder(spark, tmp_
     data_dir = write_inputs(tmp_path, staging_stores=[store(1)], staging_customers=[customer(77)])
     roles = ("ADMIN", "DEMOTED", "REMOVED")
     for readers, trusted in ((roles, roles), (roles[:2], roles[:1])):
-        jobs.masked_bronze_publish(spark, data_dir, replace(settings, reader_roles=readers, personal_data_roles=trusted))
+        jobs.masked_bronze_publish(
+            spark, data_dir, replace(settings, reader_roles=readers, personal_data_roles=trusted)
+        )
     files = {role: Path(settings.lake_dir, "by_role", role).rglob("*.parquet") for role in roles}
     ids = {role: [i for file in files[role] for i in pq.read_table(file)["customer_id"].to_pylist()] for role in roles}
     assert ids == {"ADMIN": [77], "DEMOTED": [None], "REMOVED": []}

@@ -184,7 +184,9 @@ def test_snapshot_opens_closes_and_reopens_versions(spark):
     ]
     history = None
     for now, rows in zip(days, runs, strict=True):
-        observed = frame(spark, [(*row, now) for row in rows], "id int, tier string, note string, observed_at timestamp")
+        observed = frame(
+            spark, [(*row, now) for row in rows], "id int, tier string, note string, observed_at timestamp"
+        )
         changes = version_changes(history, observed, "id", ["tier"], complete_runs=[now])
         history = changes if history is None else merge_upsert(history, changes, ["id", "valid_from"])
     assert rows_of(history, "id", "valid_from", "valid_to", "tier", "note") == [

@@ -71,7 +71,9 @@ def test_the_store_mart_derives_none_of_its_shared_parents_again(spark, sample_r
 
 
 def test_store_engagement_validates_the_events_once(spark, sample_root):
-    assert "staging_loyalty_events" not in " ".join(JOBS["store_engagement"](spark, sample_root / "sf0.001").inputFiles())
+    assert "staging_loyalty_events" not in " ".join(
+        JOBS["store_engagement"](spark, sample_root / "sf0.001").inputFiles()
+    )
 
 
 def test_conversations_are_cut_down_before_they_are_shuffled(spark, sample_root):

@@ -76,7 +76,9 @@ def test_a_finding_of_rare_words_is_found_in_a_large_vocabulary(spark, lake):
 
 def test_the_sample_questions_are_answered_within_their_filters(spark, sample_root):
     sample = sample_root / "sf0.01"
-    found = jobs.findings_semantic_search(spark, sample).join(read_input(spark, sample, "security_findings"), "finding_id")
+    found = jobs.findings_semantic_search(spark, sample).join(
+        read_input(spark, sample, "security_findings"), "finding_id"
+    )
     questions = {row.query_id: row for row in read_input(spark, sample, "search_questions").collect()}
     answers = found.collect()
     assert all(questions[row.query_id][name] in (None, row[name]) for row in answers for name in ATTRIBUTES)
@@ -175,7 +177,9 @@ def test_approximate_neighbours_are_nearly_the_best(spark, shape):
 
 def test_centres_too_many_to_broadcast_give_the_same_neighbours(spark):
     corpus = corpus_of(spark, np.random.default_rng(3).normal(size=(120, 4)))
-    broadcast, tiled = (rows_of(approximate_neighbours(corpus, block_rows=rows).drop("similarity")) for rows in (500, 2))
+    broadcast, tiled = (
+        rows_of(approximate_neighbours(corpus, block_rows=rows).drop("similarity")) for rows in (500, 2)
+    )
     assert broadcast == tiled
 
 

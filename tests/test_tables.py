@@ -22,7 +22,9 @@ def rows(spark):
 @pytest.fixture
 def dated(spark):
     """A function from months by id to rows with a day in that month."""
-    return lambda months: frame(spark, [(key, date(2026, month, 5)) for key, month in months.items()], "id int, day date")
+    return lambda months: frame(
+        spark, [(key, date(2026, month, 5)) for key, month in months.items()], "id int, day date"
+    )
 
 
 def files_of(table) -> dict[str, set[str]]:
@@ -93,7 +95,9 @@ def test_a_stop_between_any_two_moves_leaves_all_or_nothing(lake, rows, moves_ma
         patch.setattr(publishing, "move_once", move_or_stop)
         lake.publish_together("pair", {"a": rows((1, "new")), "b": rows((1, "new"))})
     reopened = Lake(lake.spark, lake.path)
-    assert [rows_of(reopened.table(f"pair/{name}").read()) for name in "ab"] == [[(1, "new" if moves_made else "old")]] * 2
+    assert [
+        rows_of(reopened.table(f"pair/{name}").read()) for name in "ab"
+    ] == [[(1, "new" if moves_made else "old")]] * 2
 
 
 def test_a_bookmark_lasts_until_the_table_is_replaced(lake, rows):

@@ -48,5 +48,5 @@ def keep_shortest(paths: DataFrame) -> DataFrame:
 
 def _better(candidates: DataFrame, known: DataFrame) -> DataFrame:
     both = union_all([candidates.where("source != target"), known.withColumnRenamed("hops", "known_hops")])
-    shortest = both.groupBy("source", "target").agg(F.min("hops").alias("hops"), F.min("known_hops").alias("known_hops"))
+    shortest = both.groupBy("source", "target").agg(*(F.min(name).alias(name) for name in ("hops", "known_hops")))
     return shortest.where("known_hops IS NULL OR hops < known_hops").drop("known_hops")

@@ -13,7 +13,7 @@ _ID_RANGE_BITS, _MAX_ID_RANGES = 24, 4096
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are written, so that a filter can skip most of them by their folder or Parquet's statistics."""
+    """How a table's rows are written, so that a filter can skip most by their folder or by Parquet's statistics."""
 
     arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
     #: The integer column that names the table's folders, the ``column`` it follows from, and how.

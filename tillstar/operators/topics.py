@@ -33,9 +33,9 @@ class TopicModel:
 def fit_topics(index: SearchIndex, dimensions: int = 32, features: int = 2**17) -> TopicModel:
     """Learn the leading singular vectors of the TF-IDF matrix.
 
-    Every term counts. It is hashed, with a sign, to one of a fixed number of ``features`` (Weinberger and others, 2009),
-    which bounds the model whatever the vocabulary. The rest is randomised subspace iteration (Halko, Martinsson and
-    Tropp, 2011): each pass multiplies by the matrix and its transpose where the documents lie, and brings back one
+    Every term counts. It is hashed, with a sign, to one of a fixed number of ``features`` (Weinberger and others,
+    2009), which bounds the model whatever the vocabulary. The rest is randomised subspace iteration (Halko, Martinsson
+    and Tropp, 2011): each pass multiplies by the matrix and its transpose where the documents lie, and brings back one
     vector per feature.
     """
     document_count, _ = index.statistics()

@@ -102,7 +102,9 @@ def _top_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def _filter_groups(queries: Block, candidates: Block, filters: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _filter_groups(
+    queries: Block, candidates: Block, filters: Sequence[str]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of the queries that share their filter values, with the rows of the candidates that qualify, if any."""
     wanted, actual = np.full((len(queries), len(filters) + 1), -1), np.full((len(candidates), len(filters) + 1), -1)
     for column, name in enumerate(filters):

@@ -122,7 +122,8 @@ def _jittered(vectors: DataFrame) -> DataFrame:
     """Vectors with a few more components, made from their ids and so small that they decide only ties."""
     scale = f"{_JITTER}D * greatest(array_max(vector), -array_min(vector)) / {2**31}"
     jitter = ", ".join(f"hash(id, {number}) * _scale" for number in range(_JITTER_DIMENSIONS))
-    return vectors.withColumn("vector", F.expr(f"concat(vector, transform(array({scale}), _scale -> array({jitter}))[0])"))
+    extended = f"concat(vector, transform(array({scale}), _scale -> array({jitter}))[0])"
+    return vectors.withColumn("vector", F.expr(extended))
 
 
 def _probes_needed(members: DataFrame, sample: DataFrame, cells: _Cells, count: int, quality: float) -> int:
@@ -149,13 +150,13 @@ def _by_filter_values(corpus: DataFrame, queries: DataFrame, filters: Sequence[s
     """Both sides with a ``_cell`` per combination of values. A corpus row is in one for each set of filters in use."""
 
     def cell(is_set: Sequence[Column | bool]) -> Column:
-        parts = (F.xxhash64(F.lit(on), F.when(F.lit(on), F.col(name))) for name, on in zip(filters, is_set, strict=True))
-        return F.xxhash64(F.lit(0), *parts)
+        flagged = zip(filters, map(F.lit, is_set), strict=True)
+        return F.xxhash64(F.lit(0), *(F.xxhash64(flag, F.when(flag, F.col(name))) for name, flag in flagged))
 
     queries = queries.withColumns({name: F.col(name).cast(corpus.schema[name].dataType) for name in filters})
     own_filters = [F.isnotnull(name) for name in filters]
-    in_use = queries.select(*own_filters).distinct().collect()
-    return corpus.withColumn("_cell", F.explode(F.array(*map(cell, in_use)))), queries.withColumn("_cell", cell(own_filters))
+    in_use = F.array(*map(cell, queries.select(*own_filters).distinct().collect()))
+    return corpus.withColumn("_cell", F.explode(in_use)), queries.withColumn("_cell", cell(own_filters))
 
 
 def _search_cells(

@@ -197,7 +197,8 @@ class Models:
     def update_history(self, lake: Lake) -> DataFrame:
         """Merge the daily snapshots that the stored customer history lacks into it."""
         table = table_of(lake, "customer_snapshot")
-        return self.use("customer_snapshot", customer_history.update_stored(table, self.history_changes, self.settings.now))
+        history = customer_history.update_stored(table, self.history_changes, self.settings.now)
+        return self.use("customer_snapshot", history)
 
     def pinned_columns(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a model, computed once, for a report that passes over them twice."""

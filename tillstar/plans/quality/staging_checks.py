@@ -89,7 +89,8 @@ def update_batch_ledger(models: Models, lake: Lake) -> DataFrame:
     is_first = not ledger.check_ledger(lake).exists()
     if not is_first:
         due = materialize(due.join(ledger.outcomes_of(lake, ledger.BATCH_SUITE), due.columns, "left_anti"))
-        staging = {name: rows.join(due, rows.batch_id == due.invocation_id, "left_semi") for name, rows in staging.items()}
+        is_due = F.col("batch_id") == F.col("invocation_id")
+        staging = {name: rows.join(due, is_due, "left_semi") for name, rows in staging.items()}
     if is_first or not due.isEmpty():
         outcomes = _check_batches(staging, store_keys).withColumnRenamed("batch_id", "invocation_id")
         ledger.record(lake, ledger.BATCH_SUITE, outcomes.join(due, "invocation_id"))

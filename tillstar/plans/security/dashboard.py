@@ -1,7 +1,6 @@
 """The chatbot security dashboard: whether its tool server is live, who can reach it, and who just did."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.operators.joins import union_labelled
 from tillstar.plans.security import access, logins, tools
@@ -30,7 +29,9 @@ def refresh(registry: DataFrame, server_name: str, data_dir: str, settings: Sett
         "server": tools.server_status(registry, server_name),
         "grants": access.review(inventory, settings.watched_objects, settings.expected_roles),
         "tool_calls": tools.newest_calls(read_input(spark, data_dir, "ai_service_log"), TOOL_CALLS_SHOWN),
-        "logins": logins.newest_of(attempts, settings.service_users, settings.service_user_prefix, SERVICE_LOGINS_SHOWN),
+        "logins": logins.newest_of(
+            attempts, settings.service_users, settings.service_user_prefix, SERVICE_LOGINS_SHOWN
+        ),
     }
     published = Lake(spark, settings.lake_dir).publish_together("chatbot_security", sections)
     lines = {name: rows.selectExpr(*_SHOWN[name]).toDF(*_LINE) for name, rows in published.items()}

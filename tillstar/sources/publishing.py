@@ -40,7 +40,7 @@ class Publication:
         self.add(path)
 
     def publish(self) -> None:
-        """Make the moves. Several are listed first, so that ``finish_interrupted`` can make those that a stop leaves."""
+        """Make the moves. Several are listed first, so that ``finish_interrupted`` can make any that a stop left."""
         moves = self._moves
         if len(moves) > 1:
             written, announced = f"{_WORK}/{self._id}/to_move", f"{_MOVING}/{self._id}"

@@ -17,7 +17,7 @@ _CHUNK_BYTES = 8 * 2**20
 
 
 def read_chunks(location: str) -> Iterator[bytes]:
-    filesystem, path = _open(location)
+    filesystem, path = locate(location)
     with filesystem.open_input_stream(path, compression=None) as stream:
         while chunk := stream.read(_CHUNK_BYTES):
             yield chunk
@@ -28,7 +28,7 @@ def keep(location: str, chunks: Iterable[bytes]) -> tuple[int, int, str]:
 
     The file gets its name only once it is complete, so a lost task leaves nothing that a retry would trust.
     """
-    filesystem, path = _open(location)
+    filesystem, path = locate(location)
     if not filesystem.get_file_info(path).is_file:
         folder = posixpath.dirname(path)
         draft = f"{folder}/.{uuid4().hex}.partial"
@@ -51,8 +51,10 @@ def _measure(chunks: Iterable[bytes], consume: Callable[[bytes], int]) -> tuple[
     return line_ends + is_unfinished, size, digest.hexdigest()
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a Hadoop path. Hadoop does not percent-decode paths, so Arrow must not see them."""
-    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(/.*)", location).groups("")
+    if not (parts := re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(/.*)", location)):
+        return fs.LocalFileSystem(), location
+    scheme, authority, path = parts.groups("")
     filesystem, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return filesystem, root.rstrip("/") + path

@@ -45,7 +45,7 @@ class Lake:
 
     @contextmanager
     def all_or_nothing(self) -> Iterator["Lake"]:
-        """A lake whose writes, one per table, are published together when the block ends. Until then only it sees them."""
+        """A lake whose writes, one per table, are its own until the block ends, and are then published together."""
         if self.publication:
             yield self
             return

@@ -1,7 +1,7 @@
 """Streams of staged transactions.
 
 A correction may come at any time, so every transaction has to be remembered. That memory is a stored table rather
-than Spark's state store. It is partitioned by ranges of ids, and a micro-batch reads and rewrites only those it touches.
+than Spark's state store. It is partitioned by ranges of ids, and a micro-batch reads and rewrites only its own.
 """
 
 from collections.abc import Callable, Mapping
