@@ -56,7 +56,9 @@ def write_tables(folder, **tables) -> str:
 
 
 def sample_rows(folder, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    return list(
+        zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True)
+    )
 
 
 @cache

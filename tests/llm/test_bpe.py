@@ -41,7 +41,9 @@ def test_ranks_that_are_no_merge_order_are_refused():
 
 
 def test_every_token_of_the_vocabulary_encodes_as_itself(vocabulary):
-    assert replay_merges(vocabulary.tokens, vocabulary).to_pylist() == [[rank] for rank in range(len(vocabulary.tokens))]
+    assert replay_merges(vocabulary.tokens, vocabulary).to_pylist() == [
+        [rank] for rank in range(len(vocabulary.tokens))
+    ]
 
 
 @settings(deadline=None, max_examples=150, database=None)

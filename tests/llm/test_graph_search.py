@@ -57,7 +57,9 @@ def test_a_few_awkward_rows_give_all_candidates_with_ties_to_the_smaller_id(spar
 @pytest.mark.parametrize(("indexed", "asked"), [(0, 0), (0, 1), (1, 1), (3, 0)])
 def test_nothing_to_find(spark, indexed, asked):
     rows = [(number, [1.0, number]) for number in range(3)]
-    assert search_graph(build_graph(frame(spark, rows[:indexed], VECTORS)), frame(spark, rows[:asked], VECTORS), 5).isEmpty()
+    assert search_graph(
+        build_graph(frame(spark, rows[:indexed], VECTORS)), frame(spark, rows[:asked], VECTORS), 5
+    ).isEmpty()
 
 
 def test_the_sample_embeddings_reach_the_recall_with_exact_scores(spark, sample_root):
@@ -65,5 +67,7 @@ def test_the_sample_embeddings_reach_the_recall_with_exact_scores(spark, sample_
     expected = top_inner_products(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
     found = rows_of(queries.graph_neighbours(spark, sample_root / "sf0.1"), *RESULT)
     assert [row[:2] for row in found] == [row[:2] for row in expected] and recall(found, expected) >= 0.95
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12)
+    assert [row[3] for row in found] == pytest.approx(
+        [np.dot(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12
+    )
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))

@@ -66,9 +66,13 @@ def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
 
 
 def test_the_sample_corpus_packs_with_little_padding(spark, sample_root):
-    ids = {doc_id: token_ids(text) for doc_id, text in sample_rows(sample_root / "sf0.001", "documents", "doc_id", "text")}
+    ids = {
+        doc_id: token_ids(text) for doc_id, text in sample_rows(sample_root / "sf0.001", "documents", "doc_id", "text")
+    }
     covered, used = defaultdict(int), Counter()
-    for doc_id, start, length, checksum, total, sequence_id, _ in rows_of(queries.packed_pieces(spark, sample_root / "sf0.001")):
+    for doc_id, start, length, checksum, total, sequence_id, _ in rows_of(
+        queries.packed_pieces(spark, sample_root / "sf0.001")
+    ):
         assert (start, total) == (covered[doc_id], len(ids[doc_id]))
         assert checksum == crc32(as_bytes(ids[doc_id][start : start + length]))
         covered[doc_id] += length

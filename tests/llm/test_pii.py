@@ -42,7 +42,9 @@ def plain_spans(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, test) in rules.items() for m in re.finditer(pattern, text) if test(m[0])]
+    return [
+        (kind, *m.span()) for kind, (pattern, test) in rules.items() for m in re.finditer(pattern, text) if test(m[0])
+    ]
 
 
 def spans_by_id(docs) -> dict:
@@ -51,7 +53,11 @@ def spans_by_id(docs) -> dict:
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@.-+ (é01", "@b.c", "1.2.", "256", "0007", "4111 1111 ", "1111-1111", "+1 5"]), max_size=25))
+@given(
+    st.lists(
+        st.sampled_from([*"a_@.-+ (é01", "@b.c", "1.2.", "256", "0007", "4111 1111 ", "1111-1111", "+1 5"]), max_size=25
+    )
+)
 def test_the_linear_detectors_agree_with_the_plain_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in pii._detect(text)] == plain_spans(text)
@@ -84,7 +90,9 @@ def test_harmless_and_awkward_texts_are_left_alone(spark):
 
 
 def test_long_runs_are_read_to_their_end_in_linear_time(spark):
-    rows = [(number, run * 300_000 + "; ann (at) example.org") for number, run in enumerate(["a", "0", " ", "a.", "@a"])]
+    rows = [
+        (number, run * 300_000 + "; ann (at) example.org") for number, run in enumerate(["a", "0", " ", "a.", "@a"])
+    ]
     assert spans_by_id(documents(spark, rows)) == {n: [("email", len(text) - 20, len(text), True)] for n, text in rows}
 
 

@@ -54,7 +54,9 @@ def test_hamming_balls_connect_exactly_what_all_pairs_do(spark, simhash):
     for _ in range(60):
         value = chance.getrandbits(64)
         for _ in range(6):
-            value ^= sum(1 << bit for bit in chance.sample(range(64), simhash.max_distance + chance.choice([-1, 0, 0, 1])))
+            value ^= sum(
+                1 << bit for bit in chance.sample(range(64), simhash.max_distance + chance.choice([-1, 0, 0, 1]))
+            )
             prints.add(signed(value))
     prints |= {7 << 32 | chance.getrandbits(18) for _ in range(200)}
 

@@ -67,7 +67,9 @@ def test_hits_have_their_place_edits_and_context(spark):
 
 def test_abuse_counts_also_when_misspelled_but_not_when_quoted(spark):
     abuse = ["What an IDIOT.", "you idi0t", "such an idot", "disgustng and disgustinnng", '"Fine", scum, "go"']
-    harmless = ['She wrote "you idiot" on it.', "> you scum\nPlease stop.", "He called me an idiot.", "An idiom.", "scam"]
+    harmless = [
+        'She wrote "you idiot" on it.', "> you scum\nPlease stop.", "He called me an idiot.", "An idiom.", "scam"
+    ]
     assert verdicts(spark, UNTRAINED, *abuse, *harmless) == [True] * len(abuse) + [False] * len(harmless)
 
 
@@ -107,6 +109,8 @@ def test_held_out_labels_have_no_say(spark, tmp_path):
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_root):
     truth = dict(sample_rows(sample_root / "sf0.1", "labels", "doc_id", "toxic"))
     scored = rows_of(queries.toxicity_scores(spark, sample_root / "sf0.1"))
-    assert all(held_out == (crc32(str(n).encode()) % 5 == 0) and label == (p >= 0.5) for n, held_out, p, label in scored)
+    assert all(
+        held_out == (crc32(str(n).encode()) % 5 == 0) and label == (p >= 0.5) for n, held_out, p, label in scored
+    )
     actual, predicted = np.array([(truth[n], label) for n, held_out, _, label in scored if held_out and n in truth]).T
     assert actual[predicted == 1].mean() >= 0.95 and predicted[actual == 1].mean() >= 0.9

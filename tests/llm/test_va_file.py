@@ -53,4 +53,6 @@ def test_exact_neighbours_match_their_sql(spark, sample_root, tmp_path, data):
     awkward = [[0.5, -0.001], [0, 0], None, [1, None], [1, math.nan], [-math.inf, 1], [0.5, -0.001], [-0.25, 3]]
     rows = [(50 * number, vector) for number, vector in enumerate(awkward)] if data == "awkward" else []
     folder = sample_root / "sf0.1" if data == "sample" else write_tables(tmp_path, embeddings=rows)
-    assert_same_table(queries.exact_neighbours(spark, folder).toArrow(), run_sql(SqlSpecs()["exact_neighbours"], folder))
+    assert_same_table(
+        queries.exact_neighbours(spark, folder).toArrow(), run_sql(SqlSpecs()["exact_neighbours"], folder)
+    )

@@ -40,7 +40,9 @@ def blocks_by_ranges(path, split: int) -> list[bytes]:
 @pytest.mark.parametrize("split", [1, 2, 7, 64, 1000, 10**6])
 def test_every_record_has_one_owner_whatever_its_payload_looks_like(tmp_path, split):
     decoys = [b"\x1f\x8b\x08" * 20, gzip.compress(b"no archive"), member(b"nested") * 3, b"", b"WARC/1.0\r\n\r\n"]
-    (path := tmp_path / "a.warc.gz").write_bytes(b"".join(member(block, level) for level in (0, 6, 0) for block in decoys))
+    (path := tmp_path / "a.warc.gz").write_bytes(
+        b"".join(member(block, level) for level in (0, 6, 0) for block in decoys)
+    )
     assert blocks_by_ranges(path, split) == decoys * 3
 
 
@@ -62,7 +64,9 @@ def test_archives_of_other_writers_are_read_by_ranges(spark, tmp_path):
     (tmp_path / "empty.warc.gz").touch()
     archives = list_archives(spark, str(tmp_path))
     records = read_warc(archives.union(archives), split_bytes=1000)
-    found = rows_of(records, "offset", "record_type", "fields.`warc-concurrent-to`", "fields.note", "http_header", "payload")
+    found = rows_of(
+        records, "offset", "record_type", "fields.`warc-concurrent-to`", "fields.note", "http_header", "payload"
+    )
     assert [row[1:] for row in found] == [("resource", "<urn:a>", "Folded line", None, block) for block in blocks]
 
 

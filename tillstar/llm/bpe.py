@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import files
 from tillstar.llm.merge_replay import Vocabulary, replay_merges
 from tillstar.llm.tasks import flat, nested, offsets_of, ship_package, slices_of_size, spans_of_size
+from tillstar.sources.filesystem import qualified
 from tillstar.sources.scratch import materialize, scratch_folder
 
 #: Contractions, then runs of letters, digits or signs with the space before them, then white space.
@@ -50,7 +51,7 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_
     def encode_words(lists: pa.Table) -> pa.Table:
         return _encode_word_lists(lists, shared.value)
 
-    park = partial(_park_blocks, folder=scratch_folder(spark), pattern=pattern)
+    park = partial(_park_blocks, folder=qualified(spark, scratch_folder(spark)), pattern=pattern)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     word_lists = materialize(texts.mapInArrow(park, "block string, bucket int, words binary"))
 

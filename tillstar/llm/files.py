@@ -1,24 +1,17 @@
 """Files that tasks open themselves, on storage that all executors share: a mount, HDFS, S3 or GCS."""
 
-import re
-
 import pyarrow as pa
-from pyarrow import fs
+
+from tillstar.sources.raw_files import locate
 
 
 def create(path: str) -> pa.NativeFile:
-    filesystem, location = _locate(path)
+    filesystem, location = locate(path)
     filesystem.create_dir(location.rpartition("/")[0])
     return filesystem.open_output_stream(location, compression=None, buffer_size=2**20)
 
 
 def open_seekable(path: str) -> pa.NativeFile:
     """A file for random access. On a mounted file system it is mapped into memory, so reading it copies nothing."""
-    filesystem, location = _locate(path)
+    filesystem, location = locate(path)
     return pa.memory_map(location) if filesystem.type_name == "local" else filesystem.open_input_file(location)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))

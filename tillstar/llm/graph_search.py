@@ -85,9 +85,8 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     celled = queries.withColumn("cell", F.explode(cells_of("vector", graph.hyperplanes)))
     hashed = queries.withColumn("vector_hash", F.xxhash64("vector"))
     twins = graph.nodes.select(F.xxhash64("vector").alias("vector_hash"), "node")
-    entered = union_all(
-        [lookup(celled, graph.entrances, "cell", row_id="vec_id"), lookup(hashed, twins, "vector_hash", row_id="vec_id")]
-    )
+    by_cell = lookup(celled, graph.entrances, "cell", row_id="vec_id")
+    entered = union_all([by_cell, lookup(hashed, twins, "vector_hash", row_id="vec_id")])
     return entered.groupBy(F.col("vec_id").alias("query_id")).agg(
         F.first("vector").cast("array<double>").alias("query"),
         F.array().cast("array<bigint>").alias("beam"),
@@ -112,7 +111,8 @@ def _hop(searches: pa.Table, fetched: pa.Table, width: int) -> pa.Table:
             onward = np.setdiff1d(np.delete(reached, np.flatnonzero(reached[1:] == reached[:-1])), seen, True)
         states.append((seen[best], scores[best], onward))
     beams, scores, pending = (_join(arrays) for arrays in zip(*states, strict=True))
-    unless_done = pa.ListArray.from_arrays(pending.offsets, pending.values, mask=pa.array(np.diff(pending.offsets) == 0))
+    is_done = pa.array(np.diff(pending.offsets) == 0)
+    unless_done = pa.ListArray.from_arrays(pending.offsets, pending.values, mask=is_done)
     return pa.table([searches["query_id"], searches["query"], beams, scores, unless_done], schema=_SEARCHES)
 
 

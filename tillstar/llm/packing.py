@@ -141,16 +141,19 @@ def _whole_documents(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Ite
 def _merge_leftovers(
     batches: Iterator[pa.RecordBatch], packing: Packing, level: int, last: bool
 ) -> Iterator[pa.RecordBatch]:
-    pieces = (
-        _Piece(p["doc_id"], p["doc_tokens"], p["start"], np.frombuffer(row["ids"], ID_TYPE)[p["offset"] :][: p["length"]])
-        for batch in batches
-        for row in map(pa.StructScalar.as_py, batch.to_struct_array())
-        for p in row["pieces"]
-    )
-    windows = _best_fit(pieces, packing)
+    windows = _best_fit(_unpacked(batches), packing)
     return _as_batches(_close_all(windows, packing) if last else windows, packing, level)
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+    for window in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        ids = np.frombuffer(window["ids"].as_buffer(), ID_TYPE)
+        for piece in window["pieces"].as_py():
+            yield _Piece(
+                piece["doc_id"], piece["doc_tokens"], piece["start"], ids[piece["offset"] :][: piece["length"]]
+            )
+
+
 def _close_all(windows: Iterable[tuple[_Window, bool]], packing: Packing) -> Iterator[tuple[_Window, bool]]:
     """Pour the windows that are still open through a single one, so that only the very last can stay short."""
     still_open = []

@@ -18,11 +18,11 @@ from xxhash import xxh64_intdigest
 
 from tillstar.llm.components import EDGES, connected_components, contract
 from tillstar.llm.tasks import flat, offsets_of, ship_package, spans_of_size
-from tillstar.operators.lookups import lookup
+from tillstar.operators.lookups import join_many_to_many, lookup
 from tillstar.operators.ranking import top_per_key
 from tillstar.sources.scratch import materialize
 
-_BITS = 64
+_BITS, _SEGMENT_BITS = 64, 32
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**19
@@ -79,27 +79,31 @@ def hamming_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     Tasks reduce the pairs they verify to stars, so a crowd of near copies gives few more edges than it has members.
     """
     ship_package(fingerprints.sparkSession)
+    # A bucket is a segment's value, with the segment's number above it.
     bounds = list(pairwise(_BITS * number // simhash.segments for number in range(simhash.segments + 1)))
-    keys = [F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << high - low) - 1) for low, high in bounds]
-    entries = fingerprints.select("fingerprint", F.posexplode(F.array(*keys)).alias("segment", "key"))
+    buckets = [
+        F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << high - low) - 1).bitwiseOR(number << _SEGMENT_BITS)
+        for number, (low, high) in enumerate(bounds)
+    ]
+    entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
 
-    crowded = entries.groupBy("segment", "key").agg(F.ceil(F.count("*") / simhash.tile_size).alias("tiles"))
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / simhash.tile_size).alias("tiles"))
     tiles = materialize(
-        entries.join(materialize(crowded.where("tiles > 1")), ["segment", "key"], "left")
-        .groupBy("segment", "key", F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1))).alias("tile"))
+        lookup(entries, materialize(sizes.where("tiles > 1")), "bucket", row_id="fingerprint")
+        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1))).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
 
     radius = simhash.max_distance // simhash.segments
     balls = F.array(*(F.lit(_ball(high - low, radius)) for low, high in bounds))
     probes = (
-        tiles.select("*", F.explode(F.get(balls, F.col("segment"))).alias("flips"))
-        .withColumnsRenamed({"key": "own_key", "tile": "own_tile", "members": "own_members"})
-        .withColumn("key", F.col("own_key").bitwiseXOR(F.col("flips")))
-        # Links go both ways, so it is enough that the larger key, and within a bucket the larger tile, looks.
-        .where("key <= own_key")
+        tiles.select("*", F.explode(F.get(balls, F.shiftright("bucket", _SEGMENT_BITS).cast("int"))))
+        .toDF("own_bucket", "own_tile", "own_members", "flips")
+        .withColumn("bucket", F.col("own_bucket").bitwiseXOR(F.col("flips")))
+        # Links go both ways, so it is enough that the larger bucket, and within a bucket the larger tile, looks.
+        .where("bucket <= own_bucket")
     )
-    matches = probes.join(tiles, ["segment", "key"]).where(
+    matches = join_many_to_many(probes, tiles, "bucket", "own_members", "tile").where(
         "flips != 0 OR tile < own_tile OR (tile = own_tile AND size(members) > 1)"
     )
     verify = partial(_verified_links, max_distance=simhash.max_distance)

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from tillstar.llm import files
+from tillstar.sources.filesystem import qualified
 from tillstar.sources.scratch import scratch_folder
 
 _shipped_to: set[str] = set()
@@ -30,7 +31,7 @@ def ship_package(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             zipped.write(source, source.relative_to(package.parent))
     # An empty context keeps the folder out of any scratch scope: it must last as long as the application.
-    path = f"{Context().run(scratch_folder, spark)}/{package.name}.zip"
+    path = qualified(spark, f"{Context().run(scratch_folder, spark)}/{package.name}.zip")
     with files.create(path) as file:
         file.write(archive.getvalue())
     spark.sparkContext.addPyFile(path)

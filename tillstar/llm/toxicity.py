@@ -4,7 +4,7 @@ The hits of a lexicon are summed into a few features, and a logistic model turns
 starts from the belief that plain and misspelled insults are toxic and quoted ones are not, and labels correct it.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import add
@@ -80,8 +80,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _features(scan: Column) -> dict[str, Column]:
-    def evidence(counts) -> Column:
-        return F.log1p(F.aggregate(F.filter(scan["hits"], counts), F.lit(0.0), lambda total, hit: total + hit["weight"]))
+    def evidence(is_relevant: Callable[[Column], Column]) -> Column:
+        hits = F.filter(scan["hits"], is_relevant)
+        return F.log1p(F.aggregate(hits, F.lit(0.0), lambda total, hit: total + hit["weight"]))
 
     return {
         "bias": F.lit(1.0),

@@ -27,7 +27,15 @@ from tillstar.sources.scratch import materialize
 
 _INTEGERS = pa.list_(pa.int64())
 _PAGES = pa.schema(
-    {"page": pa.int64(), "ids": _INTEGERS, "lows": _INTEGERS, "widths": _INTEGERS, "cells": pa.binary(), "exact": _INTEGERS}
+    {
+        "page": pa.int64(),
+        "ids": _INTEGERS,
+        # Per dimension, where the page's grid starts and how wide its cells are.
+        "lows": _INTEGERS,
+        "widths": _INTEGERS,
+        "cells": pa.binary(),
+        "exact": _INTEGERS,
+    }
 )
 #: A row has either the smallest ``lower`` bound of a page, or one of the smallest ``upper`` bounds.
 _BOUNDS = pa.schema({"query_id": pa.int64(), "page": pa.int64(), "lower": pa.float64(), "upper": pa.float64()})
@@ -141,7 +149,9 @@ def _read_exact(file: ApproximationFile, visits: DataFrame, k: int) -> DataFrame
     return tiles.applyInArrow(read, from_arrow_schema(_SCORES))
 
 
-def _distance_bounds(query_ids: np.ndarray, queries: np.ndarray, page: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+def _distance_bounds(
+    query_ids: np.ndarray, queries: np.ndarray, page: pa.StructScalar
+) -> tuple[np.ndarray, np.ndarray]:
     """A lower bound per query and row, infinite for the query's own, and per query how much higher an upper one is."""
     ids, lows, widths = (page[name].values.to_numpy() for name in ("ids", "lows", "widths"))
     cells = np.frombuffer(page["cells"].as_buffer(), np.uint8).reshape(len(ids), -1)

@@ -27,13 +27,14 @@ class VectorTable:
         key: of several vectors under one id the first in order counts. Vectors are padded with zeros to the longest,
         which changes no inner product. Queries are padded or cut to the ``dimensions`` of what they search.
         """
-        usable = rows.select(F.col("vec_id").cast("bigint"), "vector").where(F.isnotnull("vec_id") & is_finite("vector"))
+        usable = rows.select(F.col("vec_id").cast("bigint"), "vector").dropna().where(is_finite("vector"))
         keyed = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
         count, shortest, longest = keyed.agg(F.count("*"), F.min(F.size("vector")), F.max(F.size("vector"))).first()
         dimensions = dimensions or longest or 1
         if not shortest == longest == dimensions:
             zero = F.lit(0).cast(keyed.schema["vector"].dataType.elementType)
-            keyed = keyed.withColumn("vector", F.slice(F.concat("vector", F.array_repeat(zero, dimensions)), 1, dimensions))
+            padded = F.concat("vector", F.array_repeat(zero, dimensions))
+            keyed = keyed.withColumn("vector", F.slice(padded, 1, dimensions))
         return cls(keyed, count, dimensions)
 
 
