@@ -29,8 +29,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date. A null text keeps its ``n_chars``."""
-    return redact_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace personal data by marks. ``n_chars`` changes by as much as the text does, so clean rows stay the same."""
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    return redact_personal_data(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
