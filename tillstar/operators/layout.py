@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.times import utc_date
 
 _ID_RANGE_BITS, _MAX_ID_RANGES = 24, 4096
+_MAX_SPANS_IN_FILTER = 128
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,18 @@ def _partitioned(partition: str, column: str, number: Callable[[DataFrame], Colu
     return Layout(arrange, partition, column, number)
 
 
+def around_ids(rows: DataFrame, column: str) -> Column:
+    """A filter that every id of ``rows`` passes, and by which Parquet's statistics can skip what lies between them.
+
+    It lets everything through if the ids are not integers, or are too scattered for that.
+    """
+    if dict(rows.dtypes)[column] != "bigint":
+        return F.lit(True)
+    ranges = rows.groupBy(F.shiftright(column, _ID_RANGE_BITS)).agg(F.min(column), F.max(column))
+    spans = [F.col(column).between(low, high) for _, low, high in ranges.take(_MAX_SPANS_IN_FILTER + 1)]
+    return reduce(or_, spans, F.lit(len(spans) > _MAX_SPANS_IN_FILTER))
+
+
 def on_every_core(scanned: DataFrame, key: str) -> DataFrame:
     """Rows read from files, dealt out by ``key`` if there are too few splits for heavy work to use the cluster.
 

@@ -206,16 +206,15 @@ class Models:
         return rows if name in self._stored else materialize(rows)
 
     def pin(self, *names: str) -> "Models":
-        """Compute these models once, for a job that reads them many times or needs them to stay the same."""
-        plans = {name: self[name] for name in names if name not in self._stored}
-        map_concurrently(self.spark, lambda name: self.use(name, materialize(plans[name])), plans)
+        """Compute these models once, parents first, for a job that reads them many times or needs them to agree."""
+        for step in BUILD_STEPS:
+            due = [name for name in step if name in names and name not in self._stored]
+            map_concurrently(self.spark, lambda name: self.use(name, materialize(self[name])), due)
         return self
 
     def pin_all(self) -> "Models":
         """Compute every model once, as a build would, but publish nothing. Silver costs nothing to derive."""
-        for step in BUILD_STEPS:
-            self.pin(*(name for name in step if name not in SILVER))
-        return self
+        return self.pin(*(name for name in MODELS if name not in SILVER))
 
 
 def table_of(lake: Lake, name: str) -> Table:

@@ -1,7 +1,9 @@
 """Jobs that make one model straight from staging. ``daily_build`` makes them all, each from its stored parents."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,12 +154,12 @@ def fact_loyalty_event(spark: SparkSession, data_dir: str, settings: Settings =
 
 def store_daily_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish how each store did each day, with sales and loyalty activity side by side."""
-    return _publish(spark, data_dir, settings, "store_daily_performance", *_PARENTS, "dim_customer_scd")
+    return _publish(spark, data_dir, settings, "store_daily_performance", _PARENTS, ["dim_customer_scd"])
 
 
 def customer_loyalty_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each customer's recent spend, visits and activity status under a pseudonymous key."""
-    return _publish(spark, data_dir, settings, "customer_loyalty_activity", *_PARENTS)
+    return _publish(spark, data_dir, settings, "customer_loyalty_activity", _PARENTS)
 
 
 def reward_redemption_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -165,14 +167,20 @@ def reward_redemption_daily(spark: SparkSession, data_dir: str, settings: Settin
     return _publish(spark, data_dir, settings, "reward_redemption_daily")
 
 
-def _publish(spark: SparkSession, data_dir: str, settings: Settings, name: str, *shared: str) -> DataFrame:
-    """Publish a model. The ``shared`` ones, which its plan would derive more than once, are computed first."""
-    return Models.from_staging(spark, data_dir, settings).pin(*shared).publish(Lake(spark, settings.lake_dir), name)
+def _publish(spark: SparkSession, data_dir: str, settings: Settings, name: str, *shared: Sequence[str]) -> DataFrame:
+    """Publish a model. The ``shared`` ones, which its plan would derive more than once, are computed first.
+
+    They come in groups that do not depend on each other.
+    """
+    models = Models.from_staging(spark, data_dir, settings)
+    map_concurrently(spark, lambda group: models.pin(*group), shared)
+    return models.publish(Lake(spark, settings.lake_dir), name)
 
 
 def _publish_fact(spark: SparkSession, data_dir: str, settings: Settings, name: str, row_id: str) -> DataFrame:
     models, lake = Models.from_staging(spark, data_dir, settings), Lake(spark, settings.lake_dir)
-    stores, customers = map_concurrently(spark, partial(models.publish, lake), ["dim_store", "dim_customer_scd"])
+    steps = lambda: models.pin(*_PARENTS).publish(lake, "dim_store"), lambda: models.publish(lake, "dim_customer_scd")
+    stores, customers = map_concurrently(spark, call, steps)
     return facts.with_business_ids(models.publish(lake, name), stores, customers, row_id)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.joins import merge_upsert
-from tillstar.operators.layout import AS_IT_COMES, Layout
+from tillstar.operators.layout import AS_IT_COMES, Layout, around_ids
 from tillstar.session import map_concurrently
 from tillstar.sources.filesystem import path_exists, qualified, read_text, visible_names
 from tillstar.sources.inputs import literal_rows
@@ -128,8 +128,9 @@ class Table:
 
         touched = self.layout.partitions_of(rows)
         if touched and self.layout.column not in self.key:
-            # A new version may belong to another partition than the old one. Finding those reads only the keys.
-            holding = self._scan().join(rows, self.key, "left_semi").select(partition).distinct()
+            # A new version may belong to another partition than the old one. Finding those reads only keys.
+            nearby = self._scan().where(around_ids(rows, self.key[0]))
+            holding = nearby.join(rows, self.key, "left_semi").select(partition).distinct()
             touched |= {number for (number,) in holding.collect()}
         if touched:
             with self.lake.all_or_nothing() as lake:
