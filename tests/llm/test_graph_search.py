@@ -57,9 +57,8 @@ def test_a_few_awkward_rows_give_all_candidates_with_ties_to_the_smaller_id(spar
 @pytest.mark.parametrize(("indexed", "asked"), [(0, 0), (0, 1), (1, 1), (3, 0)])
 def test_nothing_to_find(spark, indexed, asked):
     rows = [(number, [1.0, number]) for number in range(3)]
-    assert search_graph(
-        build_graph(frame(spark, rows[:indexed], VECTORS)), frame(spark, rows[:asked], VECTORS), 5
-    ).isEmpty()
+    graph = build_graph(frame(spark, rows[:indexed], VECTORS))
+    assert search_graph(graph, frame(spark, rows[:asked], VECTORS), 5).isEmpty()
 
 
 def test_the_sample_embeddings_reach_the_recall_with_exact_scores(spark, sample_root):

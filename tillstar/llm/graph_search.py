@@ -86,7 +86,7 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     hashed = queries.withColumn("vector_hash", F.xxhash64("vector"))
     twins = graph.nodes.select(F.xxhash64("vector").alias("vector_hash"), "node")
     by_cell = lookup(celled, graph.entrances, "cell", row_id="vec_id")
-    entered = union_all([by_cell, lookup(hashed, twins, "vector_hash", row_id="vec_id")])
+    entered = union_all([by_cell, lookup(hashed, twins, "vector_hash", row_id="vec_id")]).where("node IS NOT NULL")
     return entered.groupBy(F.col("vec_id").alias("query_id")).agg(
         F.first("vector").cast("array<double>").alias("query"),
         F.array().cast("array<bigint>").alias("beam"),
