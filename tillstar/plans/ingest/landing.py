@@ -6,8 +6,9 @@ nothing visible, and can simply be run again.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from enum import Enum
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,6 +65,7 @@ class StagingArea:
         and the ``<dataset>_rows`` that it left in staging.
         """
         spark = self.lake.spark
+        # The report outlasts the scope, which frees the parsed records.
         report_path = f"{scratch_folder(spark)}/report"
         with scratch_scope(), self.lake.all_or_nothing() as draft:
             parsed = materialize(self.parser.parse(records))
@@ -76,14 +78,13 @@ class StagingArea:
 
             landed = report.where(F.col("status") == LANDED)
             manifests = as_manifests(landed.withColumnRenamed("received_at", "captured_at"), self.contract)
-            appends = [
-                (self.table(dataset), self.parser.rows_of(parsed.join(landed, DELIVERY, "left_semi"), dataset))
+            accepted = parsed.join(landed, DELIVERY, "left_semi")
+            appends = [(self.reports, report), (self.manifests, manifests)] + [
+                (self.table(dataset), self.parser.rows_of(accepted, dataset))
                 for dataset, count in zip(self.contract, row_counts, strict=True)
                 if count
             ]
-            appends.append((self.reports, report))
-            map_concurrently(spark, lambda append: replace(append[0], lake=draft).append(append[1]), appends)
-            replace(self.manifests, lake=draft).append(manifests)
+            map_concurrently(spark, call, [partial(table.within(draft).append, rows) for table, rows in appends])
         if failed:
             self._log_failures(report, failed)
         return report

@@ -1,7 +1,6 @@
 """Bronze: the newest row of each key that meets the data contract."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -37,7 +36,7 @@ def merge_new_rows(
     cursor = _CURSOR_OF_EMPTY_TABLE if is_first else target.bookmark() or _newest_landing(target.read())
     new_rows = validated(staged.where(F.col("ingested_at") > instant(cursor - lookback)), dataset, parent_keys)
     with target.lake.all_or_nothing() as lake:
-        draft = replace(target, lake=lake)
+        draft = target.within(lake)
         if is_first:
             new_rows = draft.replace(new_rows).read()
         else:

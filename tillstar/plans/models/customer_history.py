@@ -5,7 +5,6 @@ every row landed, which tells what each run saw without replaying the runs one b
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -39,7 +38,7 @@ def update_stored(table: Table, changes_after: Callable[[DataFrame | None], Data
     if settled is not None:
         history = merge_upsert(settled, materialize(history), VERSION_KEY)
     with table.lake.all_or_nothing() as lake:
-        replace(table, lake=lake).replace(history).set_bookmark(now)
+        table.within(lake).replace(history).set_bookmark(now)
     return table.read()
 
 

@@ -85,6 +85,10 @@ class Table:
     def path(self) -> str:
         return f"{self.lake.path}/{self.name}"
 
+    def within(self, lake: Lake) -> "Table":
+        """The same table, as read and written through a lake from ``all_or_nothing``."""
+        return Table(lake, self.name, self.key, self.layout, self.schema)
+
     def exists(self) -> bool:
         return self.name in self.lake.drafted or path_exists(self.lake.spark, self.path)
 
