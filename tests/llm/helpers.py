@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.helpers import arrow_table, frame
+from tests.helpers import arrow_table, frame, rows_of
 from tillstar.llm.inputs import SCHEMAS, tokenizer_file
 
 DOCS = "doc_id bigint, text string"
@@ -56,9 +56,7 @@ def write_tables(folder, **tables) -> str:
 
 
 def sample_rows(folder, table: str, *columns: str) -> list[tuple]:
-    return list(
-        zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True)
-    )
+    return rows_of(pq.read_table(folder / f"{table}.parquet"), *columns)
 
 
 @cache

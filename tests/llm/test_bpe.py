@@ -76,7 +76,7 @@ def test_null_and_unknown_ids_decode_to_null(spark):
 
 def test_the_sample_corpus_matches_the_library(spark, sample_root, library):
     expected = []
-    for doc_id, text in sorted(sample_rows(sample_root / "sf0.01", "documents", "doc_id", "text")):
+    for doc_id, text in sample_rows(sample_root / "sf0.01", "documents", "doc_id", "text"):
         ids = library.encode_ordinary(text)
         digests = (sha256(content.encode()).hexdigest() for content in (",".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))

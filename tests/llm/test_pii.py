@@ -25,6 +25,7 @@ DISGUISES = [
     ("phone", "＋１ five five five-zero one zero-０１９９"),
     ("phone", "+44 оne two 3456 7890"),
 ]
+FRAGMENTS = [*"a_@.-+ (é01", "@b.c", "1.2.", "256", "0007", "4111 1111 ", "1111-1111", "+1 5"]
 HARMLESS = ["Meet me at noon at example.org", "one or two dots", "the dot com years", "v 1.2.3 and 300.1.1.1", "привет"]
 
 
@@ -53,11 +54,7 @@ def spans_by_id(docs) -> dict:
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(
-    st.lists(
-        st.sampled_from([*"a_@.-+ (é01", "@b.c", "1.2.", "256", "0007", "4111 1111 ", "1111-1111", "+1 5"]), max_size=25
-    )
-)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_the_linear_detectors_agree_with_the_plain_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in pii._detect(text)] == plain_spans(text)
@@ -103,7 +100,7 @@ def test_overlapping_spans_share_one_mark(spark):
 
 def test_the_sample_corpus_matches_the_plain_patterns(spark, sample_root):
     expected = []
-    for doc_id, text in sorted(sample_rows(sample_root / "sf0.01", "documents", "doc_id", "text")):
+    for doc_id, text in sample_rows(sample_root / "sf0.01", "documents", "doc_id", "text"):
         spans = plain_spans(text)
         joined = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)

@@ -62,7 +62,7 @@ def test_no_documents_give_no_shards(spark, tmp_path):
 
 def test_the_sample_corpus_matches_the_tokenizer(spark, sample_root):
     expected, start = [], 0
-    for doc_id, text in sorted(sample_rows(sample_root / "sf0.001", "documents", "doc_id", "text")):
+    for doc_id, text in sample_rows(sample_root / "sf0.001", "documents", "doc_id", "text"):
         ids = token_ids(text)
         expected.append((doc_id, start, len(ids), crc32(as_bytes(ids))))
         start += len(ids)
