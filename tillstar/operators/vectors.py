@@ -75,8 +75,7 @@ def approximate_neighbours(
     """
     corpus = corpus.select("id", "vector")
     cell_count = max(count + 1, 2 * math.isqrt(corpus.count()))
-    centres = materialize(_jittered(corpus.orderBy(F.xxhash64("id")).limit(cell_count)))
-    cells = _Cells(centres, cell_count, block_rows)
+    cells = _Cells(_jittered(corpus.orderBy(F.xxhash64("id")).limit(cell_count)), cell_count, block_rows)
 
     sample = corpus.orderBy(F.xxhash64("id").desc()).limit(_TUNING_QUERIES)
     members, sample = map_concurrently(corpus.sparkSession, materialize, [cells.nearest(corpus, 1), sample])
@@ -91,8 +90,9 @@ class _Cells:
     """The cells around jittered ``centres``, of which there are ``size`` at most. A cell has its centre's id."""
 
     def __init__(self, centres: DataFrame, size: int, block_rows: int):
-        self._centres, self.size, self._block_rows = centres, size, block_rows
+        self.size, self._block_rows = size, block_rows
         fits = size <= _BROADCAST_CENTRE_BLOCKS * block_rows
+        self._centres = centres if fits else materialize(centres)
         self._shared = centres.sparkSession.sparkContext.broadcast(centres.toArrow()) if fits else None
 
     def nearest(self, vectors: DataFrame, count: int, is_read_twice: bool = False) -> DataFrame:
