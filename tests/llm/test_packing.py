@@ -60,7 +60,8 @@ def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
     with open(tokenizer_file(name), encoding="utf-8") as file:
         tokenizer = tokenizing._WordCachingTokenizer(file.read())
     for seed in range(5):
-        texts = [*AWKWARD_TEXTS[1:], prose(random.Random(seed), 80)]
+        chance = random.Random(seed)
+        texts = [*AWKWARD_TEXTS[1:], prose(chance, 80), "".join(chance.choices("aBsÉßÿİΣ×'.,!\u0301 1  ", k=3000))]
         ids, offsets = tokenizer.encode(pa.array(["sliced off", *texts])[1:])
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [token_ids(t, name=name)[:-1] for t in texts]
 
@@ -70,9 +71,8 @@ def test_the_sample_corpus_packs_with_little_padding(spark, sample_root):
         doc_id: token_ids(text) for doc_id, text in sample_rows(sample_root / "sf0.001", "documents", "doc_id", "text")
     }
     covered, used = defaultdict(int), Counter()
-    for doc_id, start, length, checksum, total, sequence_id, _ in rows_of(
-        queries.packed_pieces(spark, sample_root / "sf0.001")
-    ):
+    pieces = rows_of(queries.packed_pieces(spark, sample_root / "sf0.001"))
+    for doc_id, start, length, checksum, total, sequence_id, _ in pieces:
         assert (start, total) == (covered[doc_id], len(ids[doc_id]))
         assert checksum == crc32(as_bytes(ids[doc_id][start : start + length]))
         covered[doc_id] += length

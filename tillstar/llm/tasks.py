@@ -38,6 +38,11 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(application)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A Python worker outlives its task, and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices_of_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, cut so that a slice holds about ``size`` bytes of ``column``, or one row."""
     for batch in batches:

@@ -1,7 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, for whole batches of documents."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -12,15 +12,21 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillstar.llm.tasks import flat, nested, offsets_of, ship_package, slices_of_size
+from tillstar.llm.tasks import flat, nested, offsets_of, release_memory, ship_package, slices_of_size
 
 #: How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 8 * 2**20
-_BYTES_PER_CALL = 2**17
-_REMEMBERED_WORDS = 1_500_000
-_PROBE = "It's 1 2,  a - b .\tNew\nYork\r\n( é )\v x\f 's"
+_SLICE_BYTES = 6 * 2**20
+_BYTES_PER_CALL, _WORDS_PER_LINE = 2**17, 64
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_500_000, 32 * 2**20
+
+#: A plain word is Latin-1 letters, and perhaps punctuation after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = ".,;:!?"
+#: Texts that show whether a tokenizer encodes each word on its own, and whether it ignores case and splits off signs.
+_SPACING_PROBE = "It's 1 2,  a - b .\tNew\nYork\r\n( é )\v x\f 's"
+_PLAIN_PROBE = f"The end. {_LETTERS}{_PUNCTUATION}"
 
 
 class Encoder:
@@ -41,40 +47,65 @@ class Encoder:
         for rows in slices_of_size(batches, "text", _SLICE_BYTES):
             ids, offsets = tokenizer.encode(rows["text"].fill_null(""))
             ids = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], self.end_id)
+            release_memory()
             yield rows["doc_id"], ids, offsets + np.arange(len(offsets))
 
 
 class _WordCachingTokenizer:
-    """If a tokenizer drops white space, a text's ids are those of its words, so each distinct word is encoded once."""
+    """Gives the library's ids, but asks it for each distinct word only once where the tokenizer allows.
+
+    If it drops white space, a text's ids are those of its words. If it also folds case, splits off punctuation and
+    marks where words end, then "The" and "the," come down to "the", and many such words are encoded in one call.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        whole, apart = (self._call(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.equals(apart)
+
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._by_word = self._agree(_SPACING_PROBE, pa.array(_SPACING_PROBE.split()))
+        self._by_stem = bool(suffix) and self._agree(_PLAIN_PROBE, _stems_and_signs(pa.array(_PLAIN_PROBE.split())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
             return flat(self._call(texts))
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        occurrences = pc.dictionary_encode(words.flatten())
-        ids, word_offsets = flat(self._look_up(occurrences.dictionary).take(occurrences.indices))
+        ids, word_offsets = _once_each(words.flatten(), self._look_up_parts if self._by_stem else self._look_up)
         return ids, word_offsets[words.offsets.to_numpy()]
 
+    def _agree(self, text: str, parts: pa.Array) -> bool:
+        return self._call(pa.array([text])).flatten().equals(self._call(parts).flatten())
+
+    def _look_up_parts(self, words: pa.Array) -> pa.ListArray:
+        ids, offsets = _once_each(_stems_and_signs(words), self._look_up)
+        return nested(ids, offsets[::2])
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unseen = places < 0
-        new_words = words.filter(unseen)
-        places[unseen] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._call(new_words)])
-        ids = self._word_ids.take(places)
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 4 * _SLICE_BYTES:
+        # The words of a slice are fewer than those remembered, so it is they that go into the hash table.
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[asked_as] = np.arange(len(asked_as))
+        unseen = np.flatnonzero(places[:-1] < 0)
+        is_stem = _is_stem(words.take(unseen)).to_numpy(zero_copy_only=False) & self._by_stem
+        for new, encode in ((unseen[is_stem], self._call_on_stems), (unseen[~is_stem], self._call)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._word_ids = pa.concat_arrays([self._word_ids, encode(words.take(new))])
+        ids = self._word_ids.take(places[:-1])
+        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             self._words, self._word_ids = words, ids
         return ids
 
+    def _call_on_stems(self, stems: pa.Array) -> pa.ListArray:
+        lines = nested(stems, np.append(np.arange(0, len(stems), _WORDS_PER_LINE), len(stems)))
+        ids, _ = flat(self._call(pc.binary_join(lines, " ")))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return nested(ids, np.append(0, ends)) if len(ends) == len(stems) else self._call(stems)
+
     def _call(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for rows in slices_of_size([pa.record_batch({"text": texts})], "text", _BYTES_PER_CALL):
@@ -84,6 +115,23 @@ class _WordCachingTokenizer:
         return pa.concat_arrays(parts)
 
 
+def _once_each(words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
+    occurrences = pc.dictionary_encode(words)
+    return flat(encode(occurrences.dictionary).take(occurrences.indices))
+
+
+def _is_stem(words: pa.Array) -> pa.BooleanArray:
+    return pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+
+
+def _stems_and_signs(words: pa.Array) -> pa.Array:
+    """Two parts per word: a plain one's letters in lower case and its punctuation, or any other word and nothing."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    is_plain = _is_stem(stems)
+    parts = pc.if_else(is_plain, pc.utf8_lower(stems), words), pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+    return pa.concat_arrays(parts).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+
+
 @lru_cache(maxsize=1)
 def _load(definition: str) -> _WordCachingTokenizer:
     # Spark already runs a task on every core.
