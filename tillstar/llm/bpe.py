@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import files
 from tillstar.llm.merge_replay import Vocabulary, replay_merges
-from tillstar.llm.tasks import flat, nested, offsets_of, ship_package, slices_of_size, spans_of_size
+from tillstar.llm.tasks import flat, nested, offsets_of, release_memory, ship_package, slices_of_size, spans_of_size
 from tillstar.sources.filesystem import qualified
 from tillstar.sources.scratch import materialize, scratch_folder
 
@@ -49,7 +49,9 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode_words(lists: pa.Table) -> pa.Table:
-        return _encode_word_lists(lists, shared.value)
+        id_lists = _encode_word_lists(lists, shared.value)
+        release_memory()
+        return id_lists
 
     park = partial(_park_blocks, folder=qualified(spark, scratch_folder(spark)), pattern=pattern)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -79,6 +81,7 @@ def with_decoded(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decoded(lists: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         parts = [_decode(lists[start:stop], shared.value) for start, stop in spans_of_size(lengths, _WORDS_PER_BATCH)]
+        release_memory()
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     return encoded.withColumn("decoded", decoded("ids"))
@@ -104,6 +107,7 @@ def _park_blocks(batches: Iterator[pa.RecordBatch], folder: str, pattern: str) -
     )
     while slices := list(islice(split, _SLICES_PER_BLOCK)):
         yield _park_block(pa.concat_batches(slices), f"{folder}/{uuid4().hex}.arrow")
+        release_memory()
 
 
 def _park_block(block: pa.RecordBatch, path: str) -> pa.RecordBatch:
@@ -148,6 +152,7 @@ def _assemble_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids, word_offsets = flat(word_ids.take(block["references"][offsets[start] : offsets[stop]]))
         text_offsets = word_offsets[offsets[start : stop + 1] - offsets[start]]
         yield pa.record_batch({"doc_id": block["doc_ids"][start:stop], "ids": nested(ids, text_offsets)})
+    release_memory()
 
 
 def _pack_words(words: pa.Array) -> bytes:
