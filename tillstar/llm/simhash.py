@@ -67,10 +67,14 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     ship_package(docs.sparkSession)
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = docs.select(identity.alias("identity"), _fingerprint("text", simhash).alias("fingerprint"))
-    keepers = _with_group_minimum(prints, "identity", simhash).where("identity = minimum").select("identity")
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    distinct = top_per_key(rows, ["identity"], ["identity"], 1)
-    return distinct.join(keepers.distinct(), "identity", "left_semi").select("row.*")
+    firsts = _with_group_minimum(prints, "identity", simhash).where("identity = minimum")
+
+    # With one plain key for both, dropping repeats and joining share a single shuffle of the texts.
+    def key(of: Column) -> Column:
+        return F.concat_ws(" ", of["doc_id"], of["text_hash"]).alias("key")
+
+    distinct = top_per_key(docs.select(key(identity), F.struct("*").alias("row")), ["key"], ["key"], 1)
+    return distinct.join(firsts.select(key(F.col("identity"))).distinct(), "key").select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
