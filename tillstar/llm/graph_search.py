@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstar.llm.nn_descent import NeighbourGraph, block_count, block_of, cells_of, without_zero_vectors
-from tillstar.llm.tasks import flat, nested, offsets_of
+from tillstar.llm.tasks import flat, nested, offsets_of, release_memory
 from tillstar.llm.vectors import VectorTable, inner_product, matrix
 from tillstar.operators.joins import union_all
 from tillstar.operators.lookups import lookup
@@ -66,7 +66,9 @@ def _walk(graph: NeighbourGraph, asked: VectorTable, beam: int) -> DataFrame:
     nodes = graph.nodes.select("node", "vector", "links")
 
     def hop(searches: pa.Table, fetched: pa.Table) -> pa.Table:
-        return _hop(searches, fetched.sort_by("node"), beam)
+        states = _hop(searches, fetched.sort_by("node"), beam)
+        release_memory()
+        return states
 
     searching, finished = materialize(_starts(graph, asked.rows)), []
     while True:

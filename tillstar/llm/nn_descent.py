@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.tasks import flat, nested, offsets_of, ship_package
+from tillstar.llm.tasks import flat, nested, offsets_of, release_memory, ship_package
 from tillstar.llm.vectors import VectorTable, matrix
 from tillstar.operators.lookups import lookup
 from tillstar.operators.ranking import top_per_key
@@ -120,6 +120,7 @@ def _introductions(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
     members = wanted.join(graph.select(F.col("node").alias("member"), "vector", bar), "member")
 
     def introduce(pivots: pa.Table, members: pa.Table) -> pa.Table:
+        release_memory()
         members = members.sort_by("member")
         return _as_lists(members["member"].to_numpy(), *_local_join(pivots["links"], members, degree))
 
@@ -130,6 +131,7 @@ def _link(nodes: DataFrame, proposals: DataFrame, degree: int, blocks: int) -> D
     """The graph of each node's best proposals. A hub links back only to the nearest of those that point to it."""
 
     def merge(lists: pa.Table) -> pa.Table:
+        release_memory()
         (neighbours, offsets), (scores, _) = flat(lists["neighbours"]), flat(lists["scores"])
         ids, places = np.unique(np.concatenate([lists["node"].to_numpy(), neighbours]), return_inverse=True)
         pairs = np.repeat(places[: len(lists)], np.diff(offsets)) << 32 | places[len(lists) :]
