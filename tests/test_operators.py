@@ -148,8 +148,10 @@ def breadth_first(edges) -> list[tuple]:
     return sorted(paths)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 @pytest.mark.parametrize("edge_count", [0, 45, 150])
-def test_shortest_paths_in_random_graphs(spark, edge_count):
+def test_shortest_paths_in_random_graphs(spark, spark_conf, edge_count, broadcast_limit):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     chance = random.Random(edge_count)
     edges = [(chance.randrange(40), chance.randrange(40)) for _ in range(edge_count)]
     links = frame(spark, edges, "source int, target int")
@@ -157,6 +159,12 @@ def test_shortest_paths_in_random_graphs(spark, edge_count):
     assert rows_of(found) == [path for path in breadth_first(edges) if path[0] < 20]
 
 
+def test_chains_that_end_before_at_and_after_the_first_stage_are_all_whole(spark):
+    edges = [*((node, node + 1) for node in range(20)), (2, 4), (18, 30), (30, 20), (19, 0)]
+    links = frame(spark, edges, "source int, target int")
+    assert rows_of(graph.shortest_paths(links, links.select("source"))) == breadth_first(edges)
+
+
 def test_a_long_loop_takes_few_passes_and_writes_few_rows(spark, monkeypatch):
     written, materialize = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda rows: written.append(stored := materialize(rows)) or stored)

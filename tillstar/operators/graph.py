@@ -4,35 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import union_all
+from tillstar.operators.layout import is_broadcast_size
 from tillstar.operators.lookups import join_many_to_many
 from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
 
+#: The hops that are walked in a single stage while the edges are small enough to broadcast. It changes only the cost.
+_HOPS_IN_PLACE = 16
+
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``target`` that each of the one-column ``sources`` reaches by ``edges``, with the fewest ``hops``.
 
-    Each pass extends the frontier, the paths that the last one found or shortened, and writes only the new frontier.
-    Beside its edges every node has one *jump*, which doubles in length with each pass, so a chain of a thousand takes
-    a dozen passes. Loops add no rows, and no node is listed as reaching itself.
+    Chains may have any length. Loops add no rows, and no node is listed as reaching itself.
     """
-    spark = edges.sparkSession
     distinct = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
     steps = materialize(distinct.withColumn("hops", F.lit(1)))
-    leading_on = steps.join(steps.select(F.col("source").alias("target")), "target", "left_semi")
-    first_jumps = leading_on.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("hops"))
     first_paths = steps.join(sources.toDF("source"), "source", "left_semi")
-    frontier, jumps = map_concurrently(spark, materialize, [first_paths, first_jumps])
-
-    known, doublings = frontier, jumps.count().bit_length()
-    while not frontier.isEmpty():
-        candidates, longer_jumps = follow(frontier, steps), []
-        if doublings:
-            candidates, longer_jumps = candidates.unionByName(follow(known, jumps)), [follow(jumps, jumps)]
-            steps, doublings = steps.unionByName(jumps), doublings - 1
-        frontier, *longer_jumps = map_concurrently(spark, materialize, [_better(candidates, known), *longer_jumps])
-        known, jumps = known.unionByName(frontier), next(iter(longer_jumps), jumps)
-    return keep_shortest(known)
+    if is_broadcast_size(steps):
+        return _walk_on(materialize(_walk_in_place(first_paths, steps)), steps, _HOPS_IN_PLACE)
+    return _walk_on(materialize(first_paths), steps, 1)
 
 
 def follow(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -46,6 +37,44 @@ def keep_shortest(paths: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
+def _walk_in_place(first_paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """The shortest paths of up to ``_HOPS_IN_PLACE`` hops.
+
+    A source's paths stay in its task, so no hop needs a shuffle. It has at most one for each broadcast edge.
+    """
+    onward = F.broadcast(steps.selectExpr("source AS _via", "target AS _next"))
+    paths = first_paths.repartition(steps.sparkSession.sparkContext.defaultParallelism, "source")
+    for hops in range(1, _HOPS_IN_PLACE):
+        joined = paths.join(onward, F.expr(f"target = _via AND hops = {hops}"), "left")
+        both = joined.selectExpr("source", "stack(2, target, hops, _next, hops + 1) AS (target, hops)")
+        paths = keep_shortest(both.where("source != target"))
+    return paths
+
+
+def _walk_on(known: DataFrame, steps: DataFrame, walked: int) -> DataFrame:
+    """All shortest paths, from the ``known`` ones of up to ``walked`` hops.
+
+    Each pass extends the frontier, the paths that the last one found or shortened, and writes only the new frontier.
+    Beside its edges every node has one *jump*, which doubles in length with each pass, so a chain of a thousand takes
+    a dozen passes.
+    """
+    spark, frontier = known.sparkSession, known.where(F.col("hops") == walked)
+    if frontier.isEmpty():
+        return known
+    leading_on = steps.join(steps.select(F.col("source").alias("target")), "target", "left_semi")
+    jumps = materialize(leading_on.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("hops")))
+
+    doublings = jumps.count().bit_length()
+    while not frontier.isEmpty():
+        candidates, longer_jumps = follow(frontier, steps), []
+        if doublings:
+            candidates, longer_jumps = candidates.unionByName(follow(known, jumps)), [follow(jumps, jumps)]
+            steps, doublings = steps.unionByName(jumps), doublings - 1
+        frontier, *longer_jumps = map_concurrently(spark, materialize, [_better(candidates, known), *longer_jumps])
+        known, jumps = known.unionByName(frontier), next(iter(longer_jumps), jumps)
+    return keep_shortest(known)
+
+
 def _better(candidates: DataFrame, known: DataFrame) -> DataFrame:
     both = union_all([candidates.where("source != target"), known.withColumnRenamed("hops", "known_hops")])
     shortest = both.groupBy("source", "target").agg(*(F.min(name).alias(name) for name in ("hops", "known_hops")))
