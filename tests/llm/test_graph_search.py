@@ -30,6 +30,20 @@ def test_descent_turns_rough_neighbours_into_nearly_the_true_ones(spark):
     assert graph_recall(0) < 0.8 and graph_recall(8) > 0.9
 
 
+def test_a_hub_links_back_to_the_nearest_of_those_that_point_to_it(spark, spark_conf, many_partitions):
+    spark_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    matrix = np.random.default_rng(11).uniform(size=(300, 6))
+    matrix[0] = 50
+    graph = build_graph(frame(spark, enumerate(matrix.tolist()), VECTORS), degree=4, max_iterations=0)
+    nodes = {row.node: row for row in graph.nodes.collect()}
+
+    assert all(0 in row.neighbours for node, row in nodes.items() if node)
+    for node, row in nodes.items():
+        pointing = [other for other in nodes if node in nodes[other].neighbours]
+        nearest = sorted(pointing, key=lambda other: -matrix[other] @ matrix[node])[:4]
+        assert sorted(row.links) == sorted({*row.neighbours, *nearest})
+
+
 def test_new_queries_reach_the_recall_among_copies_and_clusters(spark):
     chance = np.random.default_rng(10)
     matrix = chance.integers(-500, 500, size=(1560, 24)).astype(float)

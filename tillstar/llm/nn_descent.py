@@ -5,6 +5,7 @@ with to each other: the links are joined to their vectors, block by block, the p
 a node's worst neighbour is sent to that node. The first neighbours come from random hyperplane cells.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from tillstar.llm.tasks import flat, nested, offsets_of, release_memory, ship_package
 from tillstar.llm.vectors import VectorTable, matrix
 from tillstar.operators.lookups import lookup
-from tillstar.operators.ranking import top_per_key
 from tillstar.sources.scratch import materialize
 
 _LISTS = "node bigint, neighbours array<bigint>, scores array<double>"
@@ -130,22 +130,29 @@ def _introductions(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
 def _link(nodes: DataFrame, proposals: DataFrame, degree: int, blocks: int) -> DataFrame:
     """The graph of each node's best proposals. A hub links back only to the nearest of those that point to it."""
 
+    def point_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, pairs, scores in map(_as_pairs, batches):
+            turned = (pairs & _LOW_HALF) << 32 | pairs >> 32
+            yield from _as_lists(ids, *_best_pairs(turned, scores, degree)).to_batches()
+
+    lists = materialize(_best_lists(proposals, degree, blocks))
+    back = _best_lists(lists.mapInArrow(point_back, _LISTS), degree, blocks)
+    reverse = back.select("node", F.col("neighbours").alias("reverse"))
+    links = F.array_union(F.coalesce("neighbours", F.array()), F.coalesce("reverse", F.array()))
+    graph = nodes.join(lists, "node", "left").join(reverse, "node", "left")
+    return materialize(graph.select("node", "vector", "neighbours", "scores", links.alias("links")))
+
+
+def _best_lists(proposals: DataFrame, degree: int, blocks: int) -> DataFrame:
+    """One list for each node: the best of all the lists that are proposed to it."""
+
     def merge(lists: pa.Table) -> pa.Table:
         release_memory()
-        (neighbours, offsets), (scores, _) = flat(lists["neighbours"]), flat(lists["scores"])
-        ids, places = np.unique(np.concatenate([lists["node"].to_numpy(), neighbours]), return_inverse=True)
-        pairs = np.repeat(places[: len(lists)], np.diff(offsets)) << 32 | places[len(lists) :]
+        ids, pairs, scores = _as_pairs(lists)
         return _as_lists(ids, *_best_pairs(pairs, scores, degree))
 
     # A node gets a list from every block that holds one of its links, so these blocks must be smaller.
-    by_owner = proposals.select("*", block_of("node", 8 * blocks)).groupBy("block")
-    lists = materialize(by_owner.applyInArrow(merge, _LISTS))
-    edges = lists.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores")))
-    nearest = top_per_key(edges.toDF("source", "node", "score"), ["node"], [F.desc("score"), "source"], degree)
-    reverse = nearest.groupBy("node").agg(F.collect_list("source").alias("reverse"))
-    links = F.array_union(F.coalesce("neighbours", F.array()), F.coalesce("reverse", F.array()))
-    graph = nodes.join(lists, "node", "left").join(reverse, "node", "left")
-    return materialize(graph.select("node", "vector", "neighbours", "scores", links.alias("links")))
+    return proposals.select("*", block_of("node", 8 * blocks)).groupBy("block").applyInArrow(merge, _LISTS)
 
 
 def _total_score(graph: DataFrame) -> tuple[float, float]:
@@ -190,6 +197,13 @@ def _best_pairs(pairs: np.ndarray, scores: np.ndarray, degree: int) -> tuple[np.
     return pairs[best], scores[best]
 
 
+def _as_pairs(lists: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The inverse of ``_as_lists``: the ids that occur, each link as a pair of places among them, and its score."""
+    (neighbours, offsets), (scores, _) = flat(lists["neighbours"]), flat(lists["scores"])
+    ids, places = np.unique(np.concatenate([lists["node"].to_numpy(), neighbours]), return_inverse=True)
+    return ids, np.repeat(places[: len(lists)], np.diff(offsets)) << 32 | places[len(lists) :], scores
+
+
 def _as_lists(ids: np.ndarray, pairs: np.ndarray, scores: np.ndarray) -> pa.Table:
     owners, counts = np.unique(pairs >> 32, return_counts=True)
     offsets = offsets_of(counts)
