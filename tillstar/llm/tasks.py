@@ -4,6 +4,7 @@ import io
 from collections.abc import Iterable, Iterator
 from contextvars import Context
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -16,13 +17,20 @@ from tillstar.sources.filesystem import qualified
 from tillstar.sources.scratch import scratch_folder
 
 _shipped_to: set[str] = set()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on every executor of the application, including those that join later."""
     application = spark.sparkContext.applicationId
-    if application in _shipped_to:
-        return
+    # Spark refuses a second file of the same name, so of threads that get here together only one may add it.
+    with _shipping:
+        if application not in _shipped_to:
+            _add_package(spark)
+            _shipped_to.add(application)
+
+
+def _add_package(spark: SparkSession) -> None:
     package, archive = Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
         # It was imported from an archive, which only ``--py-files`` does, and that reaches the executors too.
@@ -35,7 +43,6 @@ def ship_package(spark: SparkSession) -> None:
     with files.create(path) as file:
         file.write(archive.getvalue())
     spark.sparkContext.addPyFile(path)
-    _shipped_to.add(application)
 
 
 def release_memory() -> None:
