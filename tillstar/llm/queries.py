@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import pii
 from tillstar.llm.bpe import encode_corpus, with_decoded
+from tillstar.llm.collocations import best_collocations, mine_collocations
 from tillstar.llm.graph_search import search_graph
 from tillstar.llm.inputs import read_table, tokenizer_file
+from tillstar.llm.jaccard_join import Jaccard, similar_groups
 from tillstar.llm.merge_replay import Vocabulary
 from tillstar.llm.nn_descent import build_graph
 from tillstar.llm.packing import pack_documents, pieces_of
 from tillstar.llm.secret_scan import GENERIC_RULES, scan_for_secrets
 from tillstar.llm.simhash import near_duplicate_groups
+from tillstar.llm.token_alignment import align_corpus
 from tillstar.llm.token_shards import read_token_documents, write_token_shards
 from tillstar.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, with_toxicity
 from tillstar.llm.va_file import build_va_file, search_va_file
@@ -28,6 +31,7 @@ from tillstar.sources.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -123,8 +127,26 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_va_file(build_va_file(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_every_core(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of three-word shingles, and its group of texts linked by a similarity of 0.9."""
+    return similar_groups(read_table(spark, data_dir, "documents"), Jaccard(shingle_words=3, percent=90))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two or three words."""
+    return best_collocations(mine_collocations(_documents(spark, data_dir, "lang")).drop("cut"), 2000)
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its byte-level and its SentencePiece tokens line up, and how usual its links are."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    files = map(tokenizer_file, (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = align_corpus(_documents(spark, data_dir), *files, keep=[digest]).documents
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def _documents(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    return on_every_core(read_table(spark, data_dir, "documents").select("doc_id", "text", *also), "doc_id")
 
 
 def _is_held_out() -> Column:

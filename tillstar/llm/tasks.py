@@ -10,7 +10,8 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.llm import files
 from tillstar.sources.filesystem import qualified
@@ -50,6 +51,13 @@ def release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def blocks_needed(rows: DataFrame, column: str, size: int) -> tuple[int, float]:
+    """How many blocks of at most ``size`` bytes hold ``column`` and keep every core busy, and their actual size."""
+    total = rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    blocks = max(-(-total // size), rows.sparkSession.sparkContext.defaultParallelism)
+    return blocks, total / blocks
+
+
 def slices_of_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, cut so that a slice holds about ``size`` bytes of ``column``, or one row."""
     for batch in batches:
@@ -72,6 +80,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners_of(offsets: np.ndarray) -> np.ndarray:
+    """For each element of items that lie end to end, the number of its item."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of a list column end to end, and the offsets of its rows among them."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
