@@ -88,7 +88,7 @@ def test_columns_are_told_apart_when_they_do_not_fit_one_integer():
     ids=["small tiles", "defaults", "single words"],
 )
 def test_groups_equal_brute_force_on_awkward_rows(spark, many_partitions, jaccard):
-    rows = [*awkward_documents(), *families(3), (900, "ONE"), (901, " one\v"), (902, "no\tID"), (903, "É"), (904, "é")]
+    rows = [*awkward_documents(), *families(3), *enumerate(["ONE", " one\v", "no\tID", "É", "é"], 900)]
     docs = documents(spark, rows, "block", "digest", "n_shingles", "component_id")
     assert rows_of(similar_groups(docs, jaccard)) == expected_groups(rows, jaccard)
 
@@ -131,7 +131,8 @@ def test_a_crowd_of_near_copies_makes_about_one_visit_a_text(spark, monkeypatch)
 
 def test_empty_tables_and_tables_without_words(spark):
     assert rows_of(similar_groups(documents(spark, []))) == []
-    assert rows_of(similar_groups(documents(spark, [(1, None), (2, " "), (3, " ")]))) == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
+    wordless = documents(spark, [(1, None), (2, " "), (3, " ")])
+    assert rows_of(similar_groups(wordless)) == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
 
 
 def test_the_sample_corpus_matches_its_sql(spark, sample_root):

@@ -44,7 +44,7 @@ def whole_text_tokens(text: str | None) -> list[tuple[list[int], list[int]]]:
     a, b = libraries()
     encoded, b_ids = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
     pieces = [(b.is_byte(number), b.id_to_piece(number)) for number in b_ids]
-    spelt = [bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace("▁", " ").encode() for is_byte, piece in pieces]
+    spelt = [bytes([int(piece[1:-1], 16)]) if byte else piece.replace("▁", " ").encode() for byte, piece in pieces]
     if not text or b"".join(spelt) != f" {text}".encode():
         return [([], []), ([], [])]
     return [(encoded.ids, [*accumulate(map(len, encoded.tokens))]), (b_ids, [*accumulate(map(len, spelt))])]
@@ -127,5 +127,5 @@ def test_an_empty_table_gives_empty_results(spark):
 
 def test_the_sample_corpus_equals_brute_force(spark, sample_root):
     expected, _ = expected_alignment(sample_rows(sample_root / "sf0.001", "documents", "doc_id", "text"))
-    digested = [(*sizes, best, total, text and sha256(text.encode()).hexdigest()) for *sizes, text, best, total in expected]
+    digested = [(*row[:5], *row[6:], row[5] and sha256(row[5].encode()).hexdigest()) for row in expected]
     assert rows_of(queries.tokenizer_alignments(spark, sample_root / "sf0.001")) == digested

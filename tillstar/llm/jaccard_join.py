@@ -38,7 +38,7 @@ _UNREACHABLE = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class Jaccard:
-    """Texts link if their sets of shingles have ``percent`` of their union in common. The sizes change only the cost."""
+    """Texts link if their shingle sets have ``percent`` of their union in common. The sizes change only the cost."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -178,7 +178,8 @@ class _TiledIndex:
 
 
 def _with_root(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    return texts.join(roots.toDF("text_id", "root"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    rooted = texts.join(roots.toDF("text_id", "root"), "text_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "text_id"))
 
 
 def _with_standing(border: DataFrame, roots: DataFrame) -> DataFrame:
