@@ -138,6 +138,25 @@ def test_one_reversed_version_does_not_multiply_its_key(spark, monkeypatch):
     assert swept == [2 * 999]
 
 
+def test_reversed_versions_too_many_to_list_add_only_a_few_sweeps(spark, monkeypatch):
+    swept, size = [], 100_000
+
+    def count_and_sweep(instants, *arguments):
+        swept.append(instants.count())
+        return with_running_totals(instants, *arguments)
+
+    monkeypatch.setattr("tillstar.operators.intervals.with_running_totals", count_and_sweep)
+    backwards = range(390, size, 390)
+    until = f"timestamp_seconds(if(id % 390 = 0, id div 2 - 1, {size} + id)) AS until"
+    history = spark.range(size).selectExpr("1 AS k", "timestamp_seconds(id) AS since", until)
+    ordinary = size - len(backwards) - 1
+    enclosing = sum(end - len(range(0, end, 390)) for end in (start // 2 - 1 for start in backwards))
+    assert size - ordinary == 257
+    pairs = ordinary * (ordinary - 1) + 2 * enclosing
+    assert rows_of(overlapping_pairs(history, ["k"], "since", "until")) == [(1, pairs)]
+    assert sum(swept) < 4.5 * size
+
+
 def breadth_first(edges) -> list[tuple]:
     paths = []
     for source in {source for source, _ in edges}:
