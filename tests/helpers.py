@@ -1,7 +1,8 @@
 """Building small tables, and comparing results with SQL."""
 
 import math
-from contextlib import contextmanager
+import os
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.sources import publishing
 from tillstar.sources.inputs import SCHEMAS
 from tillstar.sources.tables import Table
 
@@ -86,6 +88,46 @@ def stop_before_writing(table_name: str):
         yield
 
 
+@contextmanager
+def after_each_move(look):
+    """Call ``look`` whenever something has been renamed. If it raises ``ConnectionError``, the job dies there."""
+    move_once = publishing.move_once
+
+    def move_and_look(*arguments) -> None:
+        move_once(*arguments)
+        look()
+
+    with pytest.MonkeyPatch.context() as patch, suppress(ConnectionError):
+        patch.setattr(publishing, "move_once", move_and_look)
+        yield
+
+
+def data_files(folder: str | Path) -> dict[str, Path]:
+    """The Parquet files under a folder, by their partition and name."""
+    return {"/".join(file.parts[-2:]): file for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
+def rows_in(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@contextmanager
+def unreadable(files):
+    """Corrupt files on purpose for a while, but keep their size and time, so that only opening one fails."""
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+
+    def write(scrambled: bool) -> None:
+        for file, (content, modified) in saved.items():
+            file.write_bytes(bytes(len(content)) if scrambled else content)
+            os.utime(file, ns=(modified, modified))
+
+    write(scrambled=True)
+    try:
+        yield
+    finally:
+        write(scrambled=False)
+
+
 def _agree(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,15 +1,52 @@
 """The check ledger in a lake that is kept between runs, and suites with checks that cannot run."""
 
+from dataclasses import replace
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, rows_of, write_inputs
-from tests.rows import event, sale, store
+from tests.helpers import arrow_table, at, data_files, rows_of, stop_before_writing, unreadable, write_inputs
+from tests.rows import customer, event, sale, store
 from tillstar.operators import checks
 from tillstar.plans.daily.jobs import daily_build
-from tillstar.plans.monitoring.jobs import current_release
-from tillstar.plans.quality.jobs import check_run_summary, latest_check_status
+from tillstar.plans.monitoring.jobs import batch_manifests, current_release, recent_batches, stage_health
+from tillstar.plans.quality.jobs import (
+    batch_check_ledger,
+    check_run_summary,
+    latest_check_status,
+    quality_dashboard_refresh,
+)
 from tillstar.plans.quality.ledger import check_ledger
 from tillstar.plans.quality.suites import Declared, run_suite
+from tillstar.session import map_concurrently
+
+REPORTS = (latest_check_status, check_run_summary, recent_batches, current_release, stage_health)
+
+
+@pytest.fixture
+def stage(tmp_path):
+    """A function that adds a file to some staging tables. They start with batches ``a`` and ``b``."""
+
+    def add(**tables) -> None:
+        for name, rows in tables.items():
+            (folder := tmp_path / f"data/{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(rows, name), folder / f"part 100% [{uuid4().hex}].parquet")
+
+    add(staging_stores=[store(1, batch_id="a")], staging_customers=[customer(1, batch_id="a")], task_log=[])
+    add(staging_transactions=[sale(1, batch_id="a"), sale(2, batch_id="a", store_id=2)])
+    add(staging_transactions=[sale(3, batch_id="b")], staging_loyalty_events=[event(1, batch_id="b")])
+    return add
+
+
+def staged_files(tmp_path) -> list[Path]:
+    return [file for name, file in data_files(tmp_path / "data").items() if name.startswith("staging")]
+
+
+def reported(spark, tmp_path, *settings) -> list:
+    return map_concurrently(spark, lambda report: rows_of(report(spark, tmp_path / "data", *settings)), REPORTS)
 
 
 def test_a_kept_ledger_follows_new_batches_retries_and_late_stores(spark, tmp_path, lake, settings):
@@ -18,6 +55,7 @@ def test_a_kept_ledger_follows_new_batches_retries_and_late_stores(spark, tmp_pa
 
     def failing_checks() -> list[str]:
         write_inputs(tmp_path, staging_stores=stores, staging_transactions=sales, staging_loyalty_events=events)
+        batch_check_ledger(spark, tmp_path, settings)
         failing = latest_check_status(spark, tmp_path, settings).where("is_failing")
         return [name for _, name in rows_of(failing, "position", "test_name")]
 
@@ -39,6 +77,52 @@ def test_a_kept_ledger_follows_new_batches_retries_and_late_stores(spark, tmp_pa
     assert rows_of(current_release(spark, tmp_path, settings)) == [("c", at("2026-03-12"), at("2026-03-12"))]
     assert rows_of(latest_check_status(spark, tmp_path, settings)) == rows_of(latest_check_status(spark, tmp_path))
 
+    with_assertions = replace(settings, check_suites=("batch", "build"))
+    assert latest_check_status(spark, tmp_path, with_assertions).count() == 6 + 74
+    dashboard = rows_of(quality_dashboard_refresh(spark, tmp_path, settings))
+    assert ("summary", 1, None, settings.now, None, None, 80, 1, 4) in dashboard
+    assert ("tests", 1, "unique_transaction_id", at("2026-03-12"), "fail", 1, None, None, None) in dashboard
+    with unreadable(file for schema in Path(lake.path).glob("0*") for file in data_files(schema).values()):
+        assert rows_of(quality_dashboard_refresh(spark, tmp_path / "nowhere", settings)) == dashboard
+    assert check_ledger(lake).read().count() == recorded
+    assert {"execution_time", "message"} < set(spark.read.parquet(f"{lake.path}/quality_dashboard/tests").columns)
+
+
+def test_reports_on_a_kept_lake_equal_fresh_ones_but_open_no_old_file_and_write_none(spark, tmp_path, settings, stage):
+    for record in (batch_manifests, batch_check_ledger):
+        record(spark, tmp_path / "data", settings)
+    in_lake = set(Path(settings.lake_dir).rglob("*"))
+    with unreadable(staged_files(tmp_path)):
+        assert len(reported(spark, tmp_path, settings)[0]) == 6
+        # The new batch carries an older landing time than any before it.
+        stage(staging_transactions=[sale(4, landed="2026-02-01", batch_id="c", basket_total=None, store_id=3)])
+        stage(staging_stores=[store(2, "2026-03-20", batch_id="d")])
+        kept = reported(spark, tmp_path, settings)
+    assert kept == reported(spark, tmp_path)
+    assert set(Path(settings.lake_dir).rglob("*")) == in_lake
+
+
+def test_a_new_store_reruns_one_check_and_a_retry_only_its_own_batch(spark, tmp_path, lake, settings, stage):
+    def newly_recorded() -> list[tuple]:
+        batch_check_ledger(spark, tmp_path / "data", settings)
+        ledger = rows_of(check_ledger(lake).read(), "revision", "invocation_id", "test_name", "failures")
+        return [row[1:] for row in ledger if row[0] == ledger[-1][0]]
+
+    assert ("a", "relationships_store_id", 1) in newly_recorded()
+    batch_manifests(spark, tmp_path / "data", settings)
+    of_batch_a = [file for file in staged_files(tmp_path) if pq.ParquetFile(file).read()["batch_id"][0].as_py() == "a"]
+    with unreadable(staged_files(tmp_path)):
+        stage(staging_stores=[store(2, "2026-03-20", batch_id="c")])
+        with stop_before_writing("batch_checks/files"):
+            newly_recorded()
+        assert newly_recorded() == [("a", "relationships_store_id", 0)]
+    with unreadable(of_batch_a):
+        stage(staging_transactions=[sale(3, landed="2026-03-21", batch_id="b")])
+        retried = newly_recorded()
+        manifests = rows_of(batch_manifests(spark, tmp_path / "data", settings))
+    assert {batch for batch, *_ in retried} == {"b"} and ("b", "unique_transaction_id", 1) in retried
+    assert manifests == rows_of(batch_manifests(spark, tmp_path / "data"))
+
 
 def test_checks_that_cannot_run_get_a_row_and_spoil_no_other(spark, lake):
     tables = {"numbers": spark.range(5).selectExpr("id % 4 AS n")}

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, at, rows_of, run_sql, stop_before_writing
+from tests.helpers import assert_same_table, at, data_files, rows_of, run_sql, stop_before_writing
 from tillstar.contract import RETAIL
 from tillstar.plans.daily import jobs
 from tillstar.plans.daily.build import RUN_LOG
@@ -71,8 +71,11 @@ def test_stopping_and_repeating_changes_no_model(spark, data_dir, built):
     assert (statuses["fact_loyalty_event"], statuses["store_daily_performance"]) == ("error", "skipped")
     assert contents(Models.for_reporting(spark, data_dir, built)) == before
 
+    large_silver = [f"{built.lake_dir}/00_SILVER/silver_{name}" for name in ("transactions", "loyalty_events")]
+    silver_files = [set(data_files(folder)) for folder in large_silver]
     jobs.daily_build(spark, data_dir, built)
     assert contents(Models.for_reporting(spark, data_dir, built)) == before
+    assert [set(data_files(folder)) for folder in large_silver] == silver_files
 
 
 def test_only_the_mart_reconciliation_can_fail_on_a_sound_build(spark, data_dir):
@@ -109,17 +112,17 @@ def test_every_kind_of_assertion_notices_broken_models(spark, data_dir, built, l
 
     failures = dict(rows_of(run_assertions(models, lake, "broken"), "test_name", "failures"))
     expected = {
-        "not_null_bronze_loyalty_events_event_id": 2,
-        "required_if_bronze_loyalty_events": 2,
-        "relationships_silver_loyalty_events_store_id": 2,
-        "accepted_values_silver_stores_store_format": 1,
-        "unique_dim_customer_scd_customer_key": 1,
-        "unique_fact_sales_transaction_transaction_id": 4,
-        "no_overlap_dim_customer_scd": 2,
-        "one_current_dim_customer_scd": 1,
-        "unique_combination_reward_redemption_daily": 3,
-        "reconcile_fact_loyalty_event": 1,
-        "unique_bronze_loyalty_events_event_id": 0,
+        "bronze_loyalty_events.not_null.event_id": 2,
+        "bronze_loyalty_events.required_if": 2,
+        "silver_loyalty_events.relationships.store_id": 2,
+        "silver_stores.accepted_values.store_format": 1,
+        "dim_customer_scd.unique.customer_key": 1,
+        "fact_sales_transaction.unique.transaction_id": 4,
+        "dim_customer_scd.no_overlap": 2,
+        "dim_customer_scd.one_current": 1,
+        "reward_redemption_daily.unique_combination": 3,
+        "fact_loyalty_event.reconcile": 1,
+        "bronze_loyalty_events.unique.event_id": 0,
     }
     assert {name: failures[name] for name in expected} == expected
 
@@ -180,7 +183,7 @@ def test_an_assertion_that_cannot_run_spoils_no_other(spark, data_dir, built, la
     run_assertions(models, lake, "broken")
     statuses = dict(rows_of(check_ledger(lake).read(), "test_name", "status"))
     in_error = {name for name, status in statuses.items() if status == "error"}
-    assert (len(statuses), in_error) == (74, {"not_null_dim_time_minute_of_day", "unique_dim_time_minute_of_day"})
+    assert (len(statuses), in_error) == (74, {"dim_time.not_null.minute_of_day", "dim_time.unique.minute_of_day"})
 
 
 def test_publishing_again_replaces_each_governance_report(spark, data_dir, built):

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of
+from tests.helpers import data_files, frame, rows_of
+from tillstar.operators import topics
 from tillstar.operators.text_search import keyword_search
 from tillstar.operators.topics import fit_topics, semantic_search
-from tillstar.operators.vectors import approximate_neighbours, exact_neighbours, is_usable
-from tillstar.plans.search import jobs, requests
+from tillstar.operators.vector_cells import CellIndex, approximate_neighbours
+from tillstar.operators.vectors import exact_neighbours, is_usable
+from tillstar.plans.search import findings_index, jobs, requests
 from tillstar.plans.search.findings_index import ATTRIBUTES, FindingsIndex
 from tillstar.sources.inputs import read_input
 
@@ -88,7 +90,7 @@ def test_the_sample_questions_are_answered_within_their_filters(spark, sample_ro
 
 
 def test_semantic_search_answers_on_topic(spark, sample_root):
-    topics = {
+    subjects = {
         "Which users can sign in without MFA?": "MFA",
         "Where is network policy coverage missing?": "network policy",
         "Who holds admin privileges that they do not need?": "admin privileges",
@@ -97,11 +99,12 @@ def test_semantic_search_answers_on_topic(spark, sample_root):
         "Has any alert or monitor been switched off?": "switched off",
     }
     states, severities = [None, "Open", "Open", None, "Open", None], [None, None, "CRITICAL", None, None, "HIGH"]
-    questions = frame(spark, zip(range(6), topics, states, severities, strict=True), f"{QUESTIONS}, severity string")
+    asked = zip(range(6), subjects, states, severities, strict=True)
+    questions = frame(spark, asked, f"{QUESTIONS}, severity string")
     findings = read_input(spark, sample_root / "sf0.1", "security_findings")
     found = requests.findings_by_meaning(questions, sample_root / "sf0.1").join(findings, "finding_id")
     answers = rows_of(found, "query_id", "risk_description")
-    assert len(answers) == 30 and all(list(topics.values())[query] in text for query, text in answers)
+    assert len(answers) == 30 and all(list(subjects.values())[query] in text for query, text in answers)
 
 
 def test_topics_are_learnt_again_only_when_the_index_has_changed(lake):
@@ -112,6 +115,39 @@ def test_topics_are_learnt_again_only_when_the_index_has_changed(lake):
         assert (first.count(), first.inputFiles()) == (len(texts), second.inputFiles())
 
 
+def test_added_findings_are_folded_into_the_topics_until_they_outnumber_the_others(spark, lake, monkeypatch):
+    def add(texts: dict[int, str]) -> None:
+        rows = [{"finding_id": number, "risk_description": text} for number, text in texts.items()]
+        stored.add(frame(spark, rows, "security_findings"))
+
+    learnt, stored = [], FindingsIndex(lake)
+    monkeypatch.setattr(findings_index, "fit_topics", lambda index: learnt.append(index) or fit_topics(index, 2))
+    about_secrets = ["password secret expired", "password secret leaked", "secret expired leaked"]
+    index_of(lake, *about_secrets, "firewall port open", "firewall address blocked", "port address open")
+    stored.topics()
+    files = set(data_files(f"{lake.path}/{stored.name}"))
+
+    add({10: "passphrase expired", 11: "zebra", 12: None})
+    questions = frame(spark, [(1, "passphrase", None), (2, "zebra", None)], QUESTIONS)
+    found = rows_of(semantic_search(stored.read(), stored.topics(), questions, count=4))
+    assert {finding for query, _, finding, _ in found if query == 1} == {0, 1, 2, 10}
+    assert (2, 1, 11, pytest.approx(1)) in found
+    assert len(learnt) == 1 and files < set(data_files(f"{lake.path}/{stored.name}"))
+
+    add(dict.fromkeys(range(20, 25), "port blocked"))
+    assert (stored.topics().documents.count(), len(learnt)) == (13, 2)
+
+
+def test_products_added_in_a_tree_equal_the_plain_product(spark, monkeypatch):
+    monkeypatch.setattr(topics, "_FAN_IN", 2)
+    monkeypatch.setattr(topics, "_SLAB_VALUES", 7)
+    chance = np.random.default_rng(5)
+    matrix, basis = chance.normal(size=(20, 6)), chance.normal(size=(6, 3))
+    rows = frame(spark, [(list(enumerate(row)),) for row in matrix], "terms array<struct<feature: bigint, w: double>>")
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert topics._gram_product(rows.repartition(5), np.arange(6), basis) == pytest.approx(unit.T @ unit @ basis)
+
+
 def test_searching_an_empty_index_finds_nothing(spark, lake):
     index, questions = index_of(lake), frame(spark, [(1, "key", None)], QUESTIONS)
     assert keyword_search(index, questions).isEmpty()
@@ -157,6 +193,7 @@ def assert_near_enough(found, vectors: np.ndarray, share: float) -> None:
     assert (np.diff(np.sort(neighbour)) > 0).all() and (np.diff(similarity) <= 1e-6).all()
     assert similarity == pytest.approx(truth[query, neighbour], abs=1e-9)
     assert similarity.sum() >= share * np.sort(truth)[:, -5:].sum()
+    assert (similarity >= np.sort(truth)[:, [-5]] - 1e-6).mean() >= 0.9
 
 
 @pytest.mark.parametrize("shape", ["scattered", "clustered", "copies", "near copies", "one direction"])
@@ -193,7 +230,16 @@ def test_a_tiny_corpus_gives_all_other_vectors(spark, size):
     assert approximate_neighbours(corpus_of(spark, np.ones((size, 3)))).count() == size * (size - 1)
 
 
-def test_the_sample_is_searched_by_cells_within_the_bound(spark, sample_root):
-    corpus = rows_of(requests.document_vectors(spark, sample_root / "sf0.001"))
-    found = rows_of(jobs.vector_search_approx(spark, sample_root / "sf0.001"))
+def test_clustered_vectors_need_only_a_few_cells(spark):
+    chance = np.random.default_rng(6)
+    vectors = chance.normal(size=(3000, 64)) + 3 * chance.normal(size=(60, 64))[chance.integers(60, size=3000)]
+    index = CellIndex(corpus_of(spark, vectors))
+    assert index.chosen.recall >= 0.9 and index.chosen.probes <= index.cell_count / 20
+    assert index.curve == sorted(index.curve) and index.curve[-1].recall == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_the_sample_is_searched_by_cells_within_the_bound(spark, sample_root, scale):
+    corpus = rows_of(requests.document_vectors(spark, sample_root / scale))
+    found = rows_of(jobs.vector_search_approx(spark, sample_root / scale))
     assert_near_enough(found, np.array([vector for _, vector, _ in corpus]), share=0.92)

@@ -8,15 +8,27 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_table, at, frame, rows_of, run_sql, stop_before_writing, write_inputs
+from tests.helpers import (
+    arrow_table,
+    assert_same_table,
+    at,
+    data_files,
+    frame,
+    rows_in,
+    rows_of,
+    run_sql,
+    stop_before_writing,
+    write_inputs,
+)
 from tests.rows import sale, store
 from tillstar.contract import TRANSACTIONS
 from tillstar.plans.ingest.landing import StagingArea
 from tillstar.plans.search.findings_index import FindingsIndex
 from tillstar.sources.inputs import read_input
 from tillstar.sources.publishing import Publication
+from tillstar.sources.tables import Table
 from tillstar.specs import SqlSpecs
-from tillstar.streaming import jobs
+from tillstar.streaming import jobs, sink
 from tillstar.streaming.landing import land_new_files
 from tillstar.streaming.transactions import keep_newest, transactions_table
 
@@ -78,6 +90,29 @@ def test_a_micro_batch_touches_only_the_id_ranges_it_brings(spark, lake):
     assert rows_of(table.read([0, 3]), "ingested_at") == [(at("2026-03-12"),)] * 2
 
 
+def test_with_consecutive_ids_a_micro_batch_writes_what_it_brings(spark, lake):
+    table, written = transactions_table(lake), []
+    for day, ids in enumerate([range(5000), range(5000, 5003), range(5002, 5005)], 11):
+        keep_newest(table, frame(spark, [sale(n, landed=f"2026-03-{day}") for n in ids], "staging_transactions"))
+        written.append(rows_in(data_files(lake.path).values()))
+    assert (written, table.read().count()) == ([5000, 5000 + 3, 5003 + 3 + 2], 5005)
+
+
+def test_new_conversations_rewrite_none_and_their_small_files_are_merged(spark, tmp_path, settings, monkeypatch):
+    compact, written = Table.compact, []
+    monkeypatch.setattr(sink, "_BATCHES_PER_COMPACTION", 3)
+    monkeypatch.setattr(Table, "compact", lambda table: compact(table, min_files=2))
+    (arrivals := tmp_path / "chat_messages.parquet").mkdir()
+    for part, numbers in enumerate([range(2000), range(2000, 2020), range(2020, 2040)]):
+        # The messages are made up for the test.
+        messages = [(f"m{n}", f"c{n}", "someone", "user", "How are sales?", at("2026-03-01")) for n in numbers]
+        pq.write_table(arrow_table(messages, "chat_messages"), arrivals / f"{part}.parquet")
+        conversations = jobs.stream_conversation_index(spark, tmp_path, settings)
+        written.append(rows_in(data_files(settings.lake_dir).values()))
+    assert written[:2] == [2000, 2020] and 2040 < written[2] <= 2080
+    assert rows_of(conversations, "conversation_id") == sorted((f"c{n}",) for n in range(2040))
+
+
 def test_a_micro_batch_that_is_replayed_after_it_was_published_lands_once(spark, tmp_path, settings):
     (inbox := tmp_path / "inbox").mkdir()
     (inbox / "feed_1.csv").write_text("transaction_id\n1\n")

@@ -1,12 +1,19 @@
+import random
+from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import at, frame, rows_of
-from tillstar.operators.layout import by_month
+from tests.helpers import after_each_move, at, data_files, frame, rows_in, rows_of, unreadable
+from tillstar.functions.times import instant
+from tillstar.operators import layout
+from tillstar.operators.layout import by_hash, by_id_range, by_month, by_name
 from tillstar.sources import publishing
 from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import Lake
@@ -27,9 +34,24 @@ def dated(spark):
     )
 
 
-def files_of(table) -> dict[str, set[str]]:
-    folders = Path(table.path).glob("year_month=*")
-    return {folder.name[-2:]: {file.name for file in folder.glob("*.parquet")} for folder in folders}
+def numbered(spark, start: int, stop: int, name: str = "old"):
+    return spark.range(start, stop, numPartitions=1).withColumn("name", F.lit(name))
+
+
+def changes_by(write, table) -> tuple[int, int]:
+    """How many of the table's files a write withdraws, and how many rows it writes."""
+    before = data_files(table.path)
+    write()
+    after = data_files(table.path)
+    return len(before.keys() - after.keys()), rows_in(after[name] for name in after.keys() - before.keys())
+
+
+def seen_from_outside(spark, path: str, *columns: str) -> list | None:
+    try:
+        return rows_of(spark.read.parquet(path), *columns)
+    except AnalysisException as error:
+        assert error.getCondition() == "PATH_NOT_FOUND"
+        return None
 
 
 def test_upserts_and_appends_leave_a_plain_parquet_folder(spark, lake, rows):
@@ -38,14 +60,141 @@ def test_upserts_and_appends_leave_a_plain_parquet_folder(spark, lake, rows):
     assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read()) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_a_row(lake, dated):
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(lake, dated):
     table = lake.table("t", ["id"], by_month("day")).upsert(dated({}))
     assert Lake(lake.spark, lake.path).table("t", layout=by_month("day")).read().columns == ["id", "day"]
-    before = files_of(table.upsert(dated({1: 1, 2: 2, 3: 3})))
-    after = files_of(table.upsert(dated({2: 3, 4: 4})).upsert(dated({})))
-    assert set(after) == {"01", "03", "04"} and after["01"] == before["01"] and after["03"] != before["03"]
+    table.upsert(dated({1: 1, 2: 2, 3: 3}))
+    assert changes_by(lambda: table.upsert(dated({2: 3, 4: 4})).upsert(dated({})), table) == (1, 2)
     assert rows_of(table.read()) == rows_of(dated({1: 1, 2: 3, 3: 3, 4: 4}))
     assert rows_of(table.read([202603]), "id") == [(2,), (3,)]
+    assert rows_of(table.read([202602])) == rows_of(table.read([202612])) == []
+
+
+def test_new_ids_rewrite_no_file_and_a_correction_rewrites_one(spark, lake, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 1000)
+    table = lake.table("t", ["id"], by_id_range("id")).replace(numbered(spark, 0, 10_000))
+    assert changes_by(lambda: table.upsert(numbered(spark, 10_000, 10_600)), table) == (0, 600)
+    assert rows_in(data_files(f"{lake.path}/_work").values()) == 0
+    assert changes_by(lambda: table.upsert(numbered(spark, 4321, 4322, "new")), table) == (1, 1000)
+    assert rows_in(data_files(f"{lake.path}/_work").values()) == 1000
+    assert table.merge(numbered(spark, 10_590, 10_610, "new")) == 10
+    assert rows_of(table.read().groupBy("name").agg(F.count_distinct("id"))) == [("new", 21), ("old", 10_589)]
+
+
+def test_text_keys_are_found_by_their_bucket_and_a_bloom_filter(spark, lake):
+    def named(start: int, stop: int, name: str):
+        return numbered(spark, start, stop, name).withColumn("id", F.md5(F.col("id").cast("string")))
+
+    table = lake.table("t", ["id"], by_hash("id", 4)).replace(named(0, 2000, "old")).upsert(named(2000, 4000, "old"))
+    corrected = named(7, 8, "new")
+    ((key, _),), (bucket,) = rows_of(corrected), table.layout.partitions_of(corrected)
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{table.path}/bucket={bucket}/p*', 'id', '{key}')"
+    assert sorted(duckdb.sql(probe).fetchall()) == [(False,), (True,)]
+    with unreadable(file for name, file in data_files(table.path).items() if f"={bucket}/" not in name):
+        assert table.merge(corrected) == 1
+    assert rows_of(table.read().groupBy("name").count()) == [("new", 1), ("old", 3999)]
+    assert max(file.stat().st_size for file in data_files(table.path).values()) < 40_000
+
+
+def test_any_run_of_upserts_and_compactions_equals_a_dictionary(spark, lake, dated):
+    chance, expected = random.Random(1), {}
+    for step in range(6):
+        table = Lake(spark, lake.path).table("t", ["id"], by_month("day"))
+        expected |= (changes := {chance.randrange(40): chance.randint(1, 2) for _ in range(6)})
+        table.upsert(dated(changes))
+        if step % 3 == 2:
+            files = len(data_files(table.path))
+            assert len(data_files(table.compact(min_files=2).path)) < files
+    assert rows_of(spark.read.parquet(table.path), "id", "day") == rows_of(dated(expected))
+
+
+def test_appends_go_to_their_partition_and_a_read_of_one_opens_no_other(lake, rows):
+    unpartitioned = lake.table("t").replace(rows((0, "007")))
+    table = lake.table(unpartitioned.name, layout=by_name("part", "name", then="id"), schema=SCHEMA)
+    odd = [(1, "a"), (2, ""), (3, None), (4, "é/../" + "x" * 300), (5, "A")]
+    table.append(rows(*odd))
+    assert changes_by(lambda: table.append(rows((6, "a"), (7, "b"))), table) == (0, 2)
+    assert rows_of(table.read()) == [(0, "007"), *odd, (6, "a"), (7, "b")]
+    assert rows_of(one := table.read(["a"])) == [(1, "a"), (6, "a")]
+    assert {Path(file).parent.name for file in one.inputFiles()} == {"part=a"}
+    assert rows_of(table.read(table.layout.partitions_of(rows(*odd[1:], (0, "007"))))) == [(0, "007"), *odd[1:]]
+
+
+def test_a_follower_writes_only_changed_months_and_restamps_all_rows(spark, lake, dated):
+    source, stamped = lake.table("source", layout=by_month("day")), replace(by_month("day"), stamp="loaded_at")
+    steps = [
+        ({}, (0, 0)),
+        ({1: 1, 2: 2, 3: 3}, (1, 3)),
+        ({1: 1, 2: 2, 3: 3}, (0, 0)),
+        ({1: 1, 4: 2, 5: 5}, (2, 2)),
+        ({}, (3, 0)),
+    ]
+    for day, (months, changes) in enumerate(steps, 1):
+        now = at(f"2026-10-0{day} 07:00:00.00000{day % 2}")
+        table = replace(lake.table("follower", layout=stamped), written_at=now)
+        source.replace(dated(months))
+
+        def stamp(some):
+            return some.withColumn("loaded_at", instant(now))
+
+        assert changes_by(lambda: table.follow(source, stamp), table) == changes
+        outside = spark.read.parquet(table.path).select("id", "day", F.col("loaded_at").cast("timestamp"))
+        assert rows_of(outside) == rows_of(table.read()) == rows_of(stamp(dated(months)))
+
+
+def test_an_outside_reader_finds_all_tables_old_or_all_new_or_gets_an_error(spark, lake, dated):
+    def tables(view: Lake, now: str) -> list:
+        stamped = view.table("stamped", ["id"], replace(by_month("day"), stamp="loaded_at"))
+        return [view.table("merged", ["id"], by_month("day")), replace(stamped, written_at=at(now))]
+
+    old, new = {1: 1, 2: 1, 3: 2, 4: 3}, {1: 1, 2: 2, 3: 2, 4: 1, 5: 4}
+    for table in [*tables(lake, "2026-10-01"), lake.table("replaced")]:
+        table.replace(dated(old))
+    states, sights = [rows_of(dated(old)), rows_of(dated(new)), None], []
+
+    def look() -> None:
+        paths = (f"{lake.path}/{name}" for name in ("merged", "stamped", "replaced"))
+        sights.append({states.index(seen_from_outside(spark, path, "id", "day")) for path in paths})
+
+    with after_each_move(look), lake.all_or_nothing() as draft:
+        for table in tables(draft, "2026-10-02"):
+            table.upsert(dated({2: 2, 4: 1, 5: 4})).set_bookmark(at("2026-10-02"))
+        draft.table("replaced").replace(dated(new))
+    assert (sights[0], sights[-1]) == ({0}, {1}) and not any({0, 1} <= sight for sight in sights)
+
+
+def test_an_upsert_that_stops_after_any_move_is_never_short_and_is_finished(spark, lake, dated):
+    table = lake.table("t", ["id"], by_month("day")).replace(dated(before := {1: 1, 2: 1, 3: 1}))
+    for allowed in count(1):
+        after, moves = before | {2: allowed % 11 + 2}, []
+
+        def stop() -> None:
+            moves.append(None)
+            if len(moves) == allowed:
+                raise ConnectionError
+
+        with after_each_move(stop), lake.all_or_nothing() as draft:
+            table.within(draft).upsert(dated({2: after[2]})).set_note("step", str(allowed))
+        whole_or_absent = rows_of(dated(before)), rows_of(dated(after)), None
+        assert seen_from_outside(spark, table.path, "id", "day") in whole_or_absent
+        reopened = table.within(Lake(spark, lake.path))
+        assert (rows_of(reopened.read()), reopened.note("step")) == (rows_of(dated(before := after)), str(allowed))
+        if len(moves) < allowed:
+            break
+    assert allowed > 7
+
+
+def test_a_table_that_is_out_of_sight_is_not_taken_for_empty(lake, rows):
+    table = lake.table("t", schema=SCHEMA).replace(rows((1, "old")))
+
+    def stop_once_hidden() -> None:
+        if not Path(table.path).exists():
+            raise ConnectionError
+
+    with after_each_move(stop_once_hidden):
+        table.replace(rows((1, "new")))
+    assert not Path(table.path).exists()
+    assert rows_of(table.read()) == [(1, "new")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(lake, rows):

@@ -101,12 +101,16 @@ def accepted_values(column: str, allowed: Sequence[str]) -> TableCheck:
     return TableCheck("accepted_values", column, f"value(s) of {column} other than {', '.join(allowed)}", find)
 
 
-def relationships(column: str, parent_keys: DataFrame) -> TableCheck:
-    """Its violations are the values missing from the one-column frame ``parent_keys``. Each of their rows fails."""
+def relationships(column: str, parent_keys: DataFrame, row_count: str | None = None) -> TableCheck:
+    """Its violations are the values missing from the one-column frame ``parent_keys``. Each of their rows fails.
+
+    Rows that have been counted already name the column that says how many each stands for, ``row_count``.
+    """
+    records = (F.sum(row_count) if row_count else F.count("*")).alias("n_records")
 
     def find(rows: DataFrame, by: list[str]) -> DataFrame:
         # A hot key reaches the join as one row. Naming the count keeps Spark from joining before it has counted.
-        used = _counted(rows.where(F.col(column).isNotNull()), [*by, column], "n_records")
+        used = rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(records)
         return used.join(parent_keys.toDF("_key"), (F.col(column) == F.col("_key")) & (used.n_records > 0), "left_anti")
 
     return TableCheck("relationships", column, f"row(s) with an unknown {column}", find, "n_records")

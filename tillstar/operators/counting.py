@@ -22,3 +22,16 @@ def distinct_integers(rows: DataFrame, column: str, by: Sequence[str] = (), *als
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(63).cast("int"))
     words = rows.groupBy(*by, F.shiftright(column, 6).alias("_word"))
     return words.agg(F.bit_count(F.bit_or(bit)).alias("distinct_values"), *also).drop("_word")
+
+
+def differing_groups(left: DataFrame, right: DataFrame, by: str) -> DataFrame:
+    """The values of ``by`` under which two tables hold different rows. Only a checksum per group is shuffled."""
+    # A hash skips nulls, so it is told where they are. The halves of hashes add up without overflowing.
+    hashed = F.xxhash64(*left.columns, *map(F.isnull, left.columns))
+    parts = {"rows": F.lit(1), "high": F.shiftright(hashed, 32), "low": F.shiftright(F.shiftleft(hashed, 32), 32)}
+    added, taken = (
+        rows.select(by, *((sign * part).alias(name) for name, part in parts.items()))
+        for rows, sign in ((left, 1), (right, -1))
+    )
+    sums = added.union(taken).groupBy(by).agg(*(F.sum(name).alias(name) for name in parts))
+    return sums.where("rows != 0 OR high != 0 OR low != 0").select(by)

@@ -1,28 +1,37 @@
 """How rows are spread over tasks and files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.times import utc_date
 
+#: The most rows in a file of a keyed table, and so the most that one correction can make it rewrite.
+ROWS_PER_FILE = 3_000_000
+
 _ID_RANGE_BITS, _MAX_ID_RANGES = 24, 4096
-_MAX_SPANS_IN_FILTER = 128
+_MAX_KEYS_IN_FILTER, _MAX_SPANS_IN_FILTER = 512, 128
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are written, so that a filter can skip most by their folder or by Parquet's statistics."""
 
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    #: The integer column that names the table's folders, the ``column`` it follows from, and how.
+    regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    #: The order of the rows in a file.
+    order: tuple[str, ...] = ()
+    #: The column that names the table's folders, the ``column`` it follows from, how, and its type.
     partition: str | None = None
     column: str | None = None
-    number: Callable[[DataFrame], Column] | None = None
+    value: Callable[[DataFrame], Column] | None = None
+    partition_type: str = "int"
+    #: A time column that is the same in all rows. It is kept in the name of a folder, so changing it rewrites nothing.
+    stamp: str | None = None
 
     @property
     def partition_columns(self) -> list[str]:
@@ -31,10 +40,30 @@ class Layout:
     def with_partition(self, rows: DataFrame) -> DataFrame:
         if not self.partition or self.partition in rows.columns:
             return rows
-        return rows.withColumn(self.partition, F.zeroifnull(self.number(rows).cast("int")))
+        value, otherwise = (some.cast(self.partition_type) for some in (self.value(rows), F.lit(0)))
+        return rows.withColumn(self.partition, F.coalesce(value, otherwise))
+
+    def without_stamp(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self.stamp) if self.stamp else rows
+
+    def partitions_of(self, rows: DataFrame) -> set[int | str]:
+        return {value for (value,) in self.with_partition(rows).select(self.partition).distinct().collect()}
+
+    def typed(self, schema: StructType | str) -> str:
+        """The schema of the files with the partition column, whose type a reader would otherwise guess."""
+        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        return f"{columns}, {self.partition} {self.partition_type}" if self.partition else columns
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        return {number for (number,) in self.with_partition(rows).select(self.partition).distinct().collect()}
+    def writer(self, rows: DataFrame, carried: DataFrame | None, key: Sequence[str]) -> DataFrameWriter:
+        """A writer of ``rows``. Those ``carried`` over from the table's own files are not shuffled, and stay apart."""
+        rows = self.regroup(self.with_partition(self.without_stamp(rows)))
+        rows = rows if carried is None else rows.unionByName(self.without_stamp(carried))
+        writer = (rows.sortWithinPartitions(*self.order) if self.order else rows).write
+        if key:
+            writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
+        if key and self.partition:
+            writer = writer.options(**_bloom_filter_on(key[0]))
+        return writer.partitionBy(*self.partition_columns)
 
 
 AS_IT_COMES = Layout()
@@ -42,7 +71,7 @@ AS_IT_COMES = Layout()
 
 def by_range(*columns: str) -> Layout:
     """Evenly sized files in the order of ``columns``. Finding the ranges costs one more pass over the rows."""
-    return Layout(lambda rows: rows.repartitionByRange(*columns).sortWithinPartitions(*columns))
+    return Layout(lambda rows: rows.repartitionByRange(*columns), columns)
 
 
 def by_month(column: str, regroup: bool = True) -> Layout:
@@ -67,19 +96,50 @@ def by_id_range(column: str) -> Layout:
     return _partitioned("id_range", column, lambda _: F.pmod(F.shiftright(column, _ID_RANGE_BITS), _MAX_ID_RANGES))
 
 
-def _partitioned(partition: str, column: str, number: Callable[[DataFrame], Column], regroup: bool = True) -> Layout:
-    def arrange(rows: DataFrame) -> DataFrame:
-        return (rows.hint("rebalance", partition) if regroup else rows).sortWithinPartitions(partition, column)
+def by_hash(column: str, buckets: int = 16) -> Layout:
+    """A folder per hash bucket, for keys that have no useful order. A key never moves to another folder."""
+    return _partitioned("bucket", column, lambda _: F.pmod(F.xxhash64(column), buckets))
+
+
+def by_name(partition: str, column: str, then: str) -> Layout:
+    """A folder per value of a text column, in the order of ``then``. Odd values are named by their hash instead."""
+
+    def name(_: DataFrame) -> Column:
+        return F.when(F.col(column).rlike(r"\A[a-z0-9][a-z0-9_-]{0,99}\z"), F.col(column)).otherwise(F.md5(column))
 
-    return Layout(arrange, partition, column, number)
+    return Layout(lambda rows: rows.hint("rebalance", partition), (partition, then), partition, column, name, "string")
 
 
-def around_ids(rows: DataFrame, column: str) -> Column:
-    """A filter that every id of ``rows`` passes, and by which Parquet's statistics can skip what lies between them.
+def _partitioned(partition: str, column: str, value: Callable[[DataFrame], Column], regroup: bool = True) -> Layout:
+    def regrouped(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", partition) if regroup else rows
 
-    It lets everything through if the ids are not integers, or are too scattered for that.
+    return Layout(regrouped, (partition, column), partition, column, value)
+
+
+def _bloom_filter_on(column: str) -> dict[str, str]:
+    """Parquet's options for a Bloom filter that is sized by the keys of each row group, from bytes to megabytes."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "14",
+        "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+    }
+
+
+def key_filter(rows: DataFrame, column: str) -> Column:
+    """A filter that every key of ``rows`` passes, and by which a Parquet scan can skip most others.
+
+    A few keys are listed, for the Bloom filters to rule out row groups. Many integer ids become spans, for the
+    statistics to rule out what lies between. Anything else is left to the join.
     """
-    if dict(rows.dtypes)[column] != "bigint":
+    kind = dict(rows.dtypes)[column]
+    if kind not in ("int", "bigint", "string"):
+        return F.lit(True)
+    keys = [key for (key,) in rows.select(column).coalesce(1).take(_MAX_KEYS_IN_FILTER + 1)]
+    if len(keys) <= _MAX_KEYS_IN_FILTER:
+        return F.col(column).isin(keys)
+    if kind == "string":
         return F.lit(True)
     ranges = rows.groupBy(F.shiftright(column, _ID_RANGE_BITS)).agg(F.min(column), F.max(column))
     spans = [F.col(column).between(low, high) for _, low, high in ranges.take(_MAX_SPANS_IN_FILTER + 1)]

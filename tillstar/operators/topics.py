@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import union_all
 from tillstar.operators.lookups import lookup
 from tillstar.operators.text_search import SearchIndex, filter_columns, term_counts
 from tillstar.operators.vector_blocks import SparseRows, as_lists
@@ -20,6 +21,10 @@ from tillstar.sources.scratch import materialize
 
 _POWER_PASSES = 3
 _SPARE_DIMENSIONS = 8
+#: The tasks' products are added up in slabs of this many numbers, this many at a time.
+_SLAB_VALUES, _FAN_IN = 2**16, 64
+#: The size of the part of a new term's vector that is its own, and gives it a direction even among unknown words.
+_OWN_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,25 @@ def fit_topics(index: SearchIndex, dimensions: int = 32, features: int = 2**17)
     return TopicModel(terms, _embed(index.postings, terms, [index.key]).withColumnRenamed(index.key, "id"))
 
 
+def fold_in(terms: DataFrame, postings: DataFrame, key: str, document_count: int) -> TopicModel:
+    """What the ``postings`` of new documents add to a model that was learnt from ``document_count`` others.
+
+    The topics stay as they are, so no stored vector changes (Berry, Dumais and O'Brien, 1995). A new term gets the mean
+    vector of the known ``terms`` around it, and a document then gets its vector in the same way as a question.
+    """
+    dimensions = range(_dimensions(terms))
+    weighted = materialize(_with_weights(postings, terms, key))
+    means = ", ".join(f"sum(weight * vector[{number}]) / sum(abs(weight))" for number in dimensions)
+    surroundings = weighted.groupBy(key).agg(F.expr(f"array({means}) AS around"))
+
+    own = f"{_OWN_SHARE}D / {2**31}"
+    parts = ", ".join(f"zeroifnull(avg(around[{number}])) + hash(term, {number}) * {own}" for number in dimensions)
+    rarity = F.log1p((document_count + 1) / F.count("*")).alias("rarity")
+    unknown = weighted.where("rarity IS NULL").select(key, "term").join(surroundings, key)
+    new_terms = materialize(unknown.groupBy("term").agg(rarity, F.expr(f"array({parts}) AS vector")))
+    return TopicModel(new_terms, _embed(postings, union_all([terms, new_terms]), [key]).withColumnRenamed(key, "id"))
+
+
 def semantic_search(index: SearchIndex, model: TopicModel, questions: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` documents closest in meaning to each question, with their ``position`` and ``similarity``.
 
@@ -83,13 +107,24 @@ def semantic_search(index: SearchIndex, model: TopicModel, questions: DataFrame,
 
 def _weighted(postings: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
     """The postings of known terms with their TF-IDF ``weight``."""
-    known = lookup(postings, vocabulary, "term", row_id=key).where("rarity IS NOT NULL")
-    return known.withColumn("weight", (1 + F.log("term_count")) * F.col("rarity"))
+    return _with_weights(postings, vocabulary, key).where("rarity IS NOT NULL")
+
+
+def _with_weights(postings: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+    described = lookup(postings, vocabulary, "term", row_id=key)
+    return described.withColumn("weight", (1 + F.log("term_count")) * F.col("rarity"))
+
+
+def _dimensions(terms: DataFrame) -> int:
+    return next((size for (size,) in terms.select(F.size("vector")).take(1)), 1)
 
 
 def _gram_product(matrix: DataFrame, features: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``matrix.T @ matrix @ basis``, where ``matrix`` has the documents as rows and ``basis`` the ``features``."""
-    shared = matrix.sparkSession.sparkContext.broadcast((features, basis))
+    """``matrix.T @ matrix @ basis``, where ``matrix`` has the documents as rows and ``basis`` the ``features``.
+
+    The tasks' products are added up in a tree, so that no task, and not the driver, gets more than a few of them.
+    """
+    shared, slab_values = matrix.sparkSession.sparkContext.broadcast((features, basis)), _SLAB_VALUES
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, factor = shared.value
@@ -97,19 +132,26 @@ def _gram_product(matrix: DataFrame, features: np.ndarray, basis: np.ndarray) ->
         for batch in batches:
             documents = SparseRows(batch["terms"], columns)
             product += documents.transposed_times(documents.times(factor), len(product))
-        cells = np.flatnonzero(product)
-        yield pa.record_batch({"cell": cells, "value": product.flat[cells]})
+        for start in range(0, product.size, slab_values):
+            slab = product.flat[start : start + slab_values]
+            yield pa.record_batch({"start": [start], "values": as_lists(slab, len(slab))})
+
+    def add(slabs: pa.Table) -> pa.Table:
+        total = np.sum(slabs["values"].to_numpy())
+        return slabs[:1].set_column(1, "values", as_lists(total, len(total)))
 
-    partial_sums = matrix.select("terms").mapInArrow(multiply, "cell bigint, value double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    product = np.zeros_like(basis)
-    product.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return product
+    slabs = matrix.select("terms").mapInArrow(multiply, "start bigint, values array<double>")
+    slabs, products = slabs.withColumn("part", F.spark_partition_id().cast("bigint")), matrix.rdd.getNumPartitions()
+    while products > 1:
+        together = slabs.withColumn("part", F.expr(f"part div {_FAN_IN}")).groupBy("start", "part")
+        slabs, products = together.applyInArrow(add, slabs.schema.toNullable()), -(-products // _FAN_IN)
+    sums = slabs.toArrow().sort_by("start")["values"].to_numpy()
+    return np.concatenate(sums).reshape(basis.shape) if len(sums) else np.zeros_like(basis)
 
 
 def _embed(postings: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
     """Each text's ``vector``: the weighted sum of the vectors of its terms."""
-    dimensions = next((size for (size,) in terms.select(F.size("vector")).take(1)), 1)
+    dimensions = _dimensions(terms)
     sums = ", ".join(f"sum(weight * vector[{dimension}])" for dimension in range(dimensions))
     embedded = _weighted(postings, terms, keys[0]).groupBy(*keys).agg(F.expr(f"array({sums}) AS vector"))
     return embedded.where(is_usable("vector", dimensions))

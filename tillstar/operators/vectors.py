@@ -5,29 +5,20 @@ A corpus has the columns ``id`` and ``vector``, and a query table ``query_id`` a
 only each block's best matches, so pairs of vectors never become rows.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.operators.ranking import top_per_key
 from tillstar.operators.text_search import filter_columns
-from tillstar.operators.vector_blocks import as_lists, best_matches, nearest_columns, unit_rows
-from tillstar.session import map_concurrently
+from tillstar.operators.vector_blocks import best_matches
 from tillstar.sources.scratch import materialize
 
 #: The most query vectors that are broadcast, and about the most vectors that either side of a tile holds.
 BLOCK_ROWS = 8192
 
-#: The centres of the cells are broadcast while they fill no more blocks than this.
-_BROADCAST_CENTRE_BLOCKS = 8
-_TUNING_QUERIES = 256
-_TUNING_NEIGHBOURS = 40
-_JITTER_DIMENSIONS, _JITTER = 8, 1e-4
-
 
 def is_usable(vector: Column | str, dimensions: int) -> Column:
     """Whether a vector has a direction: ``dimensions`` finite, non-null values that are not all zero."""
@@ -50,7 +41,7 @@ def exact_neighbours(
     corpus = corpus.select("id", "vector", *filters)
     first_block = queries.limit(block_rows + 1).toArrow()
     if first_block.num_rows > block_rows:
-        return _search_cells(*_by_filter_values(corpus, queries, filters), count, filters, skip_self, block_rows)
+        return search_cells(*_by_filter_values(corpus, queries, filters), count, filters, skip_self, block_rows)
 
     shared = corpus.sparkSession.sparkContext.broadcast(first_block)
 
@@ -61,91 +52,6 @@ def exact_neighbours(
     return _ranked(corpus.mapInArrow(scan, _match_schema(corpus, queries)), count)
 
 
-def approximate_neighbours(
-    corpus: DataFrame, count: int = 5, quality: float = 0.94, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """About the ``count`` most similar other vectors for every vector of ``corpus``.
-
-    The space is divided into cells around sampled vectors, twice the square root of their number, and each vector
-    searches its nearest few cells (an inverted file: Jégou, Douze and Schmid, 2011). How many is measured on a sample,
-    as the fewest that find ``quality`` of the similarity that an exact search finds.
-
-    Every vector is a candidate in one cell. A crowd of copies gets centres in proportion to its size, and a tiny
-    jitter deals it evenly among them.
-    """
-    corpus = corpus.select("id", "vector")
-    cell_count = max(count + 1, 2 * math.isqrt(corpus.count()))
-    cells = _Cells(_jittered(corpus.orderBy(F.xxhash64("id")).limit(cell_count)), cell_count, block_rows)
-
-    sample = corpus.orderBy(F.xxhash64("id").desc()).limit(_TUNING_QUERIES)
-    members, sample = map_concurrently(corpus.sparkSession, materialize, [cells.nearest(corpus, 1), sample])
-    # Every cell holds at least its centre, so searching count + 1 cells always fills a query's list.
-    probes = max(count + 1, _probes_needed(members, sample, cells, count, quality))
-    visits = cells.nearest(corpus, probes, is_read_twice=True).withColumnRenamed("id", "query_id")
-    found = _search_cells(members, visits, count, [], True, block_rows)
-    return top_per_key(found, ["query_id"], [F.desc("similarity"), "id"], count)
-
-
-class _Cells:
-    """The cells around jittered ``centres``, of which there are ``size`` at most. A cell has its centre's id."""
-
-    def __init__(self, centres: DataFrame, size: int, block_rows: int):
-        self.size, self._block_rows = size, block_rows
-        fits = size <= _BROADCAST_CENTRE_BLOCKS * block_rows
-        self._centres = centres if fits else materialize(centres)
-        self._shared = centres.sparkSession.sparkContext.broadcast(centres.toArrow()) if fits else None
-
-    def nearest(self, vectors: DataFrame, count: int, is_read_twice: bool = False) -> DataFrame:
-        """Each vector once for each of its ``count`` nearest cells, with the ``_cell`` and its ``_place`` from 1."""
-        shared = self._shared
-        if shared is None:
-            asking = _jittered(vectors).toDF("query_id", "vector")
-            found = exact_neighbours(self._centres, asking, count, block_rows=self._block_rows)
-            return vectors.join(materialize(found.drop("similarity").toDF("id", "_place", "_cell")), "id")
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                centres = shared.value
-                nearest = nearest_columns(unit_rows(batch), unit_rows(centres), min(count, len(centres)))
-                ids = centres["id"].take(nearest.ravel()).combine_chunks()
-                yield batch.drop_columns("vector").append_column("_cells", as_lists(ids, nearest.shape[1]))
-
-        kept = vectors.select("id", F.col("vector").alias("_original"))
-        schema = f"{kept.schema.toDDL()}, _cells array<{dict(vectors.dtypes)['id']}>"
-        assigned = _jittered(kept.withColumn("vector", F.col("_original"))).mapInArrow(assign, schema)
-        assigned = materialize(assigned) if is_read_twice else assigned
-        exploded = assigned.select("id", "_original", F.posexplode("_cells")).toDF("id", "vector", "_place", "_cell")
-        return exploded.withColumn("_place", F.col("_place") + 1)
-
-
-def _jittered(vectors: DataFrame) -> DataFrame:
-    """Vectors with a few more components, made from their ids and so small that they decide only ties."""
-    scale = f"{_JITTER}D * greatest(array_max(vector), -array_min(vector)) / {2**31}"
-    jitter = ", ".join(f"hash(id, {number}) * _scale" for number in range(_JITTER_DIMENSIONS))
-    extended = f"concat(vector, transform(array({scale}), _scale -> array({jitter}))[0])"
-    return vectors.withColumn("vector", F.expr(extended))
-
-
-def _probes_needed(members: DataFrame, sample: DataFrame, cells: _Cells, count: int, quality: float) -> int:
-    """The fewest nearest cells in which the ``sample`` finds ``quality`` of its best possible similarity."""
-    asked = sample.toDF("query_id", "vector")
-    truth = exact_neighbours(members, asked, max(_TUNING_NEIGHBOURS, count), skip_self=True)
-    visits = cells.nearest(sample, cells.size).select(F.col("id").alias("query_id"), "_cell", "_place")
-    placed = truth.join(members.select("id", "_cell"), "id").join(visits, ["query_id", "_cell"]).toArrow()
-    if placed.num_rows == 0:
-        return 1
-    placed = placed.sort_by([("query_id", "ascending"), ("position", "ascending")])
-    per_query = placed["position"].to_numpy().max()
-    found_at, similarity = (placed[name].to_numpy().reshape(-1, per_query) for name in ("_place", "similarity"))
-
-    best = similarity[:, :count].sum()
-    for probes in np.unique(found_at):
-        found = found_at <= probes
-        if similarity[found & (found.cumsum(axis=1) <= count)].sum() >= best - (1 - quality) * abs(best):
-            break
-    return int(probes)
-
-
 def _by_filter_values(corpus: DataFrame, queries: DataFrame, filters: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_cell`` per combination of values. A corpus row is in one for each set of filters in use."""
 
@@ -159,7 +65,7 @@ def _by_filter_values(corpus: DataFrame, queries: DataFrame, filters: Sequence[s
     return corpus.withColumn("_cell", F.explode(in_use)), queries.withColumn("_cell", cell(own_filters))
 
 
-def _search_cells(
+def search_cells(
     corpus: DataFrame, queries: DataFrame, count: int, filters: Sequence[str], skip_self: bool, block_rows: int
 ) -> DataFrame:
     """Search within each ``_cell``. A crowded one is cut into tiles of about ``block_rows`` a side."""

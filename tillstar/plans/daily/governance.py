@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.contract import RETAIL
 from tillstar.plans.cost import jobs as cost
+from tillstar.plans.ingest.staged import Staging
 from tillstar.plans.models.catalog import BRONZE, Models
 from tillstar.plans.monitoring import batches, layers
-from tillstar.plans.quality.staging_checks import batch_runs
 from tillstar.plans.security import jobs as security
 from tillstar.session import map_concurrently
 from tillstar.settings import Settings
@@ -53,11 +53,12 @@ def _load_health(spark: SparkSession, data_dir: str, settings: Settings) -> Repo
     """The reports on the pipeline. They share one bronze and one set of manifests, so their figures agree."""
     models = Models.for_reporting(spark, data_dir, settings).pin(*BRONZE, "customer_snapshot")
     staging, bronze = models.layer("staging"), models.layer("bronze")
-    manifests = materialize(batches.rebuild_manifests(staging))
+    landed = batches.Batches(Staging(spark, data_dir, settings))
+    manifests = materialize(landed.manifests)
     return {
         "layer_volumes": partial(layers.volumes, models),
         "contract_rejections": partial(layers.contract_rejections, staging, bronze),
         "dataset_freshness": partial(layers.freshness, staging, bronze, models.settings.now, RETAIL.max_age),
         "batch_manifests": partial(batches.with_count_columns, manifests),
-        "current_release": partial(batches.current_release, manifests, batch_runs(models)),
+        "current_release": partial(batches.current_release, manifests, landed.check_runs),
     }

@@ -6,6 +6,7 @@ nothing visible, and can simply be run again.
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from enum import Enum
 from functools import partial
 from operator import call
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tillstar.contract import RETAIL, Contract, Dataset
 from tillstar.functions.numbers import total
+from tillstar.functions.times import instant
 from tillstar.operators.joins import drill_across
+from tillstar.operators.layout import by_name
 from tillstar.session import map_concurrently
 from tillstar.sources.extracts import DELIVERY, RecordParser
 from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -29,6 +32,7 @@ MANIFEST_SCHEMA = """
     batch_id string, contract_id string, contract_version bigint, source_system string, captured_at timestamp,
     datasets map<string,struct<row_count:bigint>>"""
 
+_BY_BATCH = by_name("batch", "batch_id", then="file_row_number")
 _MAX_LOGGED_FAILURES = 20
 
 
@@ -42,7 +46,10 @@ class Once(Enum):
 
 
 class StagingArea:
-    """The staging tables of a lake, with their manifests and the report of every delivery."""
+    """The staging tables of a lake, with their manifests and the report of every delivery.
+
+    Each batch has a folder of its own in each table, like ``batch=feed_20261022``.
+    """
 
     def __init__(self, lake: Lake, zone: str, contract: Contract = RETAIL):
         self.lake = lake
@@ -52,12 +59,22 @@ class StagingArea:
         self.reports = lake.table("landing_reports")
 
     def table(self, dataset: Dataset) -> Table:
-        return self.lake.table(dataset.table("staging"), schema=dataset.staging_schema)
+        return self.lake.table(dataset.table("staging"), layout=_BY_BATCH, schema=dataset.staging_schema)
 
     def read(self) -> dict[str, DataFrame]:
         """The staging tables by name."""
         return {dataset.table("staging"): self.table(dataset).read() for dataset in self.contract}
 
+    def read_batches(self, dataset: Dataset, batches: DataFrame) -> DataFrame:
+        """A dataset's rows with a ``batch_id`` of ``batches``. The folders of other batches are not even listed."""
+        rows = self.table(dataset).read(_BY_BATCH.partitions_of(batches))
+        return rows.join(batches, "batch_id", "left_semi").select(*rows.columns)
+
+    def landed_after(self, dataset: Dataset, moment: datetime) -> DataFrame:
+        """A dataset's rows that landed after ``moment``. The manifests tell which batches have any."""
+        batches = self.manifests.read().where(F.col("captured_at") > instant(moment))
+        return self.read_batches(dataset, batches).where(F.col("ingested_at") > instant(moment))
+
     def land(self, records: DataFrame, once: Once | None) -> DataFrame:
         """Land every delivery in ``records`` that has no bad value, in one pass however many there are.
 

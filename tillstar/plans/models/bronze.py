@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +17,65 @@ from tillstar.sources.tables import Table
 _CURSOR_OF_EMPTY_TABLE = datetime(1900, 1, 1, tzinfo=UTC)
 
 
+class Merge(NamedTuple):
+    """What a merge did, for its log and for the tables that follow its target."""
+
+    #: The staged rows past the cursor, and the valid, newest ones among them that were merged in.
+    taken: DataFrame
+    rows: DataFrame
+    inserted: int
+    updated: int
+    watermark: datetime | None
+    #: Names for the target's content before and after. Content that no merge has left has none.
+    version_before: str | None
+    version: str
+
+
 def validated(staged: DataFrame, dataset: Dataset, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
     return newest_valid_rows(staged, dataset, parent_keys).select(*dataset.columns, "batch_id", "ingested_at")
 
 
+def merge_cursor(target: Table) -> datetime:
+    """The target's newest landing time. It is noted with the table, which is searched for it only after a rebuild."""
+    if not target.exists():
+        return _CURSOR_OF_EMPTY_TABLE
+    return target.bookmark() or _size_and_newest_landing(target.read())[1]
+
+
 def merge_new_rows(
     target: Table,
     staged: DataFrame,
     dataset: Dataset,
     parent_keys: Mapping[str, DataFrame],
     lookback: timedelta = timedelta(0),
-) -> Table:
+) -> Merge:
     """Validate what has landed since the target's newest row, and upsert it.
 
     The cursor is landing time, so a late event is never missed. A row whose parent had not landed yet is not
-    tried again once the cursor has passed it, unless it lies within ``lookback``. The cursor is stored with the table,
-    which is searched for it only after a full rebuild.
+    tried again once the cursor has passed it, unless it lies within ``lookback``. Rows that the lookback finds stored
+    already are not written again.
     """
-    is_first = not target.exists()
-    cursor = _CURSOR_OF_EMPTY_TABLE if is_first else target.bookmark() or _newest_landing(target.read())
-    new_rows = validated(staged.where(F.col("ingested_at") > instant(cursor - lookback)), dataset, parent_keys)
+    cursor, before = merge_cursor(target), target.note("version")
+    taken = staged.where(F.col("ingested_at") > instant(cursor - lookback))
+    rows, updated = validated(taken, dataset, parent_keys), 0
     with target.lake.all_or_nothing() as lake:
         draft = target.within(lake)
-        if is_first:
-            new_rows = draft.replace(new_rows).read()
+        if target.exists():
+            rows = materialize(rows)
+            if lookback:
+                rows = materialize(rows.subtract(draft.matching(rows)))
+            updated = draft.merge(rows)
         else:
-            draft.upsert(new_rows := materialize(new_rows))
-        draft.set_bookmark(max(cursor, _newest_landing(new_rows)))
-    return target
+            rows = draft.replace(rows).read()
+        count, newest = _size_and_newest_landing(rows)
+        cursor, version = max(cursor, newest), uuid4().hex if count or not before else before
+        if version != before:
+            draft.set_bookmark(cursor)
+            draft.set_note("version", version)
+    watermark = cursor if cursor > _CURSOR_OF_EMPTY_TABLE else None
+    return Merge(taken, rows, count - updated, updated, watermark, before, version)
 
 
-def _newest_landing(rows: DataFrame) -> datetime:
-    return from_epoch_micros(rows.agg(F.unix_micros(F.max("ingested_at"))).first()[0]) or _CURSOR_OF_EMPTY_TABLE
+def _size_and_newest_landing(rows: DataFrame) -> tuple[int, datetime]:
+    count, newest = rows.agg(F.count("*"), F.unix_micros(F.max("ingested_at"))).first()
+    return count, from_epoch_micros(newest) or _CURSOR_OF_EMPTY_TABLE

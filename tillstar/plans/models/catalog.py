@@ -1,8 +1,8 @@
 """Every model of the platform by name, and what it is made from."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from tillstar.contract import CUSTOMERS, EVENTS, RETAIL, STORES, TRANSACTIONS, Dataset
 from tillstar.functions.times import instant
 from tillstar.operators.layout import AS_IT_COMES, Layout, by_month
-from tillstar.plans.ingest.landing import StagingArea
+from tillstar.plans.ingest.staged import Staging
 from tillstar.plans.models import bronze, customer_history, dimensions, facts, marts, silver
 from tillstar.session import map_concurrently
 from tillstar.settings import DEFAULTS, Settings
-from tillstar.sources.inputs import has_input, read_input
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake, Table
 
@@ -36,6 +35,8 @@ class Model:
     materialization: str = "table"
     key: tuple[str, ...] = ()
     layout: Layout = AS_IT_COMES
+    #: A large model that is made row by row from another is not copied whole: that other model, and how.
+    follows: tuple[str, Callable[[DataFrame, Settings], DataFrame]] | None = None
 
 
 def _bronze(dataset: Dataset, materialization: str = "table") -> Model:
@@ -49,8 +50,12 @@ def _bronze(dataset: Dataset, materialization: str = "table") -> Model:
 
 
 def _silver(dataset: Dataset, define: Callable[[DataFrame, Settings], DataFrame]) -> Model:
-    layout = by_month(dataset.time_field, regroup=False) if dataset.time_field else AS_IT_COMES
-    return Model(_SILVER, lambda m, s: define(m[dataset.table("bronze")], s), "view", layout=layout)
+    source = dataset.table("bronze")
+    model = Model(_SILVER, lambda m, s: define(m[source], s), "view")
+    if not dataset.time_field:
+        return model
+    layout = replace(by_month(dataset.time_field, regroup=False), stamp="loaded_at")
+    return replace(model, key=(dataset.key,), layout=layout, follows=(source, define))
 
 
 def _keyed(models: "Models", dataset: Dataset) -> DataFrame:
@@ -122,9 +127,17 @@ class Models:
     the stored rows.
     """
 
-    def __init__(self, spark: SparkSession, read_staged: Callable[[str], DataFrame], settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read_staged: Callable[[str], DataFrame],
+        settings: Settings = DEFAULTS,
+        read_recent: Callable[[str, datetime], DataFrame] | None = None,
+    ):
+        """``read_recent`` gives a staging table cheaply, by leaving out rows that had landed by a given time."""
         self.spark = spark
         self.settings = settings
+        self._read_recent = read_recent or (lambda name, _: self[name])
         # A staging table is listed once, when it is first needed, so all models see the same rows of it.
         self._read_staged = cache(read_staged)
         self._stored: dict[str, Callable[[], DataFrame]] = {}
@@ -133,17 +146,8 @@ class Models:
     @classmethod
     def from_staging(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Models":
         """Models over the staging tables in ``data_dir`` together with all that has been landed in the lake."""
-        area = StagingArea(Lake(spark, settings.lake_dir), settings.time_zone) if settings.lake_dir else None
-        landed = area.read() if area and area.manifests.exists() else {}
-
-        def read_staged(name: str) -> DataFrame:
-            if not landed:
-                return read_input(spark, data_dir, name)
-            if not has_input(spark, data_dir, name):
-                return landed[name]
-            return read_input(spark, data_dir, name).unionByName(landed[name])
-
-        return cls(spark, read_staged, settings)
+        staging = Staging(spark, data_dir, settings)
+        return cls(spark, staging.read, settings, staging.read)
 
     @classmethod
     def for_reporting(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Models":
@@ -174,7 +178,12 @@ class Models:
     def landed_before(self, moment: datetime) -> "Models":
         """The models as a run at ``moment`` would have made them."""
         seen = F.col("ingested_at") < instant(moment)
-        return Models(self.spark, lambda name: self[name].where(seen), self.settings)
+        return Models(
+            self.spark,
+            lambda name: self[name].where(seen),
+            self.settings,
+            lambda name, after: self._read_recent(name, after).where(seen),
+        )
 
     def use(self, name: str, stored_rows: DataFrame) -> DataFrame:
         self._stored[name] = lambda: stored_rows
@@ -188,7 +197,31 @@ class Models:
 
     def publish(self, lake: Lake, name: str) -> DataFrame:
         """Replace a model's table whole."""
-        return self.use(name, table_of(lake, name).replace(self[name]).read())
+        return self.use(name, table_of(lake, name, self.settings.now).replace(self[name]).read())
+
+    def merge_transactions(self, lake: Lake, lookback: timedelta = timedelta(0)) -> bronze.Merge:
+        """Merge the transactions that landed after the stored ones into bronze."""
+        target = table_of(lake, "bronze_transactions")
+        recent = self._read_recent("staging_transactions", bronze.merge_cursor(target) - lookback)
+        merge = bronze.merge_new_rows(target, recent, TRANSACTIONS, self.parent_keys(TRANSACTIONS), lookback)
+        self.use("bronze_transactions", target.read())
+        return merge
+
+    def catch_up(self, lake: Lake, name: str, merge: bronze.Merge | None = None) -> DataFrame:
+        """Bring a model in step with the stored one that it follows, without copying what has not changed.
+
+        If it was in step before a ``merge``, it gets the same rows merged in. Otherwise the two are compared month by
+        month. Either way all its rows show the time of this run afterwards.
+        """
+        (source, derive), settings = MODELS[name].follows, self.settings
+        with lake.all_or_nothing() as draft:
+            table = table_of(draft, name, settings.now)
+            if merge and table.note("source") == f"{merge.version_before} {settings.time_zone}":
+                table.upsert(derive(merge.rows, settings))
+            else:
+                table.follow(table_of(draft, source), lambda rows: derive(rows, settings))
+            table.set_note("source", f"{merge.version} {settings.time_zone}" if merge else "")
+        return self.use(name, table.within(lake).read())
 
     def history_changes(self, history: DataFrame | None) -> DataFrame:
         staged = self["staging_stores"], self["staging_customers"]
@@ -217,6 +250,6 @@ class Models:
         return self.pin(*(name for name in MODELS if name not in SILVER))
 
 
-def table_of(lake: Lake, name: str) -> Table:
+def table_of(lake: Lake, name: str, written_at: datetime | None = None) -> Table:
     model = MODELS[name]
-    return lake.table(f"{model.schema_name}/{name}", model.key, model.layout)
+    return replace(lake.table(f"{model.schema_name}/{name}", model.key, model.layout), written_at=written_at)

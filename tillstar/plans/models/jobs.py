@@ -8,11 +8,11 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.contract import RETAIL, TRANSACTIONS, Dataset
+from tillstar.contract import RETAIL, Dataset
 from tillstar.functions.times import instant
 from tillstar.operators.joins import union_all
 from tillstar.operators.masking import mask_personal_data, personal_columns
-from tillstar.plans.models import bronze, customer_history, facts
+from tillstar.plans.models import customer_history, facts
 from tillstar.plans.models.catalog import Models, table_of
 from tillstar.session import map_concurrently
 from tillstar.settings import DEFAULTS, Settings
@@ -186,9 +186,8 @@ def _publish_fact(spark: SparkSession, data_dir: str, settings: Settings, name:
 
 def _merge_transactions(spark: SparkSession, data_dir: str, settings: Settings, lookback: timedelta) -> DataFrame:
     models = Models.from_staging(spark, data_dir, settings)
-    target = table_of(Lake(spark, settings.lake_dir), "bronze_transactions")
+    target = table_of(lake := Lake(spark, settings.lake_dir), "bronze_transactions")
     earlier_runs = [] if target.exists() else [models.landed_before(step) for step in settings.backfill_steps]
     for seen in (*earlier_runs, models):
-        parent_keys = seen.parent_keys(TRANSACTIONS)
-        bronze.merge_new_rows(target, seen["staging_transactions"], TRANSACTIONS, parent_keys, lookback)
+        seen.merge_transactions(lake, lookback)
     return target.read()

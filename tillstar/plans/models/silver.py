@@ -1,4 +1,4 @@
-"""Silver: bronze under business names, with reporting dates. These are projections and need no storage."""
+"""Silver: bronze under business names, with reporting dates. Each row follows from one row of bronze alone."""
 
 from datetime import datetime
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.labels import translate
 from tillstar.operators.joins import union_labelled
 from tillstar.operators.ranking import top
+from tillstar.plans.ingest.staged import Staging
 from tillstar.plans.models.catalog import BRONZE, Models
 from tillstar.plans.monitoring import batches, layers, tasks
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import Lake
 
 RUNS_SHOWN, BATCHES_SHOWN = 30, 20
 
@@ -17,17 +17,17 @@ _STAGE_POSITIONS = {"ingest": 1, "transform": 2, "serve": 3, "overall": 4}
 _LINE = ("section", "position", "item", "state", "kind", "happened_at", "row_count", "error_message")
 
 
-def refresh(task_log: DataFrame, models: Models, lake: Lake) -> DataFrame:
+def refresh(task_log: DataFrame, models: Models, staging: Staging) -> DataFrame:
     """Replace the four sections under ``pipeline_health`` in the lake, and return their lines in one list."""
     names = models.settings.ingest_task, models.settings.build_task
-    manifests = materialize(batches.rebuild_manifests(models.layer("staging")))
+    manifests = materialize(batches.Batches(staging).manifests)
     sections = {
         "runs": tasks.newest_runs(task_log, names, RUNS_SHOWN),
         "stages": tasks.stage_health(task_log, manifests, *names),
         "batches": batches.newest_batches(manifests, BATCHES_SHOWN),
         "layers": layers.volumes(models.pin(*BRONZE, "dim_customer_scd")),
     }
-    published = lake.publish_together("pipeline_health", sections)
+    published = staging.lake.publish_together("pipeline_health", sections)
     as_lines = {"runs": _run_lines, "stages": _stage_lines, "batches": _batch_lines, "layers": _layer_lines}
     return union_labelled("section", {name: as_lines[name](rows) for name, rows in published.items()}).select(*_LINE)
 

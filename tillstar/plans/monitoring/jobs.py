@@ -3,30 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.contract import RETAIL
+from tillstar.plans.ingest.staged import Staging
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.monitoring import batches, dashboard, layers, tasks
-from tillstar.plans.quality.staging_checks import batch_runs
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.inputs import read_input
 from tillstar.sources.tables import Lake
 
 
 def batch_manifests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild and publish the audit row of every landed batch from the staging tables."""
-    manifests = batches.rebuild_manifests(Models.from_staging(spark, data_dir, settings).layer("staging"))
-    return batches.with_count_columns(Lake(spark, settings.lake_dir).publish("batch_manifests", manifests))
+    """Publish the audit row of every landed batch, reading only those that are new or retried since the last run."""
+    return batches.with_count_columns(batches.store_manifests(Staging(spark, data_dir, settings)))
 
 
 def recent_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the newest batches with their row counts per dataset."""
-    manifests = batches.rebuild_manifests(Models.from_staging(spark, data_dir, settings).layer("staging"))
-    return batches.newest_batches(manifests, dashboard.BATCHES_SHOWN)
+    landed = batches.Batches(Staging(spark, data_dir, settings))
+    return batches.newest_batches(landed.manifests, dashboard.BATCHES_SHOWN)
 
 
 def current_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say which batch landed last and when the checks last ran."""
-    models = Models.from_staging(spark, data_dir, settings)
-    return batches.current_release(batches.rebuild_manifests(models.layer("staging")), batch_runs(models))
+    landed = batches.Batches(Staging(spark, data_dir, settings))
+    return batches.current_release(landed.manifests, landed.check_runs)
 
 
 def contract_rejections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,7 +73,7 @@ def task_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def stage_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the health of the landing, build and serving stages, and of the whole."""
-    manifests = batches.rebuild_manifests(Models.from_staging(spark, data_dir, settings).layer("staging"))
+    manifests = batches.Batches(Staging(spark, data_dir, settings)).manifests
     task_log = read_input(spark, data_dir, "task_log")
     return tasks.stage_health(task_log, manifests, settings.ingest_task, settings.build_task)
 
@@ -82,4 +81,4 @@ def stage_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def pipeline_health_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the health dashboard: stages, the newest runs with their errors, the newest batches, and volumes."""
     models = Models.for_reporting(spark, data_dir, settings)
-    return dashboard.refresh(read_input(spark, data_dir, "task_log"), models, Lake(spark, settings.lake_dir))
+    return dashboard.refresh(read_input(spark, data_dir, "task_log"), models, Staging(spark, data_dir, settings))

@@ -85,7 +85,7 @@ def run_assertions(models: Models, lake: Lake, invocation_id: str) -> DataFrame:
     declared = declared_assertions(models)
 
     def evaluate(model: str) -> list[tuple]:
-        named = {"_".join(filter(None, (check.kind, model, check.column))): check for check in declared[model]}
+        named = {".".join(filter(None, (model, check.kind, check.column))): check for check in declared[model]}
         results = suites.evaluate({test: Declared(model, check) for test, check in named.items()}, models.__getitem__)
         return [(model, named[result.test_name].kind, named[result.test_name].column, *result) for result in results]
 

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import checks
-from tillstar.operators.joins import union_labelled
+from tillstar.operators.joins import union_all, union_labelled
+from tillstar.plans.ingest.staged import Staging
 from tillstar.plans.models.catalog import Models
-from tillstar.plans.quality import assertions, ledger, staging_checks
+from tillstar.plans.monitoring import batches
+from tillstar.plans.quality import assertions, batch_checks, dashboard, ledger, staging_checks
 from tillstar.plans.security.access import GRANT_KEY
 from tillstar.settings import DEFAULTS, Settings
 from tillstar.sources.inputs import read_input
 from tillstar.sources.tables import Lake
 
-CHECK_RUNS_SHOWN = 20
-
 
 def rejected_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every staged row that the data contract keeps out of bronze, with the columns at fault."""
@@ -55,19 +55,37 @@ def check_one_current(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def batch_check_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run a suite of checks on every landed batch, and append the runs that the check ledger lacks to it."""
-    models, lake = Models.from_staging(spark, data_dir, settings), Lake(spark, settings.lake_dir)
-    return staging_checks.update_batch_ledger(models, lake)
+    """Run a suite of checks on every landed batch, and append the outcomes that the check ledger lacks to it.
+
+    It reads only the batches that are new or have been retried since its last run.
+    """
+    return batch_checks.record_outcomes(Staging(spark, data_dir, settings))
 
 
 def latest_check_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the last known outcome of every data check, failing ones first."""
-    return ledger.latest_status(batch_check_ledger(spark, data_dir, settings))
+    """Show the last known outcome of every data check of ``settings.check_suites``, failing ones first."""
+    return ledger.latest_status(_shown_outcomes(spark, data_dir, settings))
 
 
 def check_run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Summarise passes and failures for the newest check runs."""
-    return ledger.run_summary(batch_check_ledger(spark, data_dir, settings), CHECK_RUNS_SHOWN)
+    """Summarise passes and failures for the newest runs of ``settings.check_suites``."""
+    return ledger.run_summary(_shown_outcomes(spark, data_dir, settings), dashboard.RUNS_SHOWN)
+
+
+def quality_dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the data quality dashboard and the current release from the stored check ledger and manifests alone.
+
+    A lake that has never had manifests, batch checks or the build's assertions recorded gets them first, once.
+    """
+    staging = Staging(spark, data_dir, settings)
+    lake = staging.lake
+    if not lake.table(batches.MANIFESTS).exists():
+        batches.store_manifests(staging)
+    if not batch_checks.have_been_recorded(staging):
+        batch_checks.record_outcomes(staging)
+    if ledger.outcomes_of(lake, [ledger.BUILD_SUITE]).isEmpty():
+        assertions.run_assertions(Models.for_reporting(spark, data_dir, settings).pin_all(), lake, "daily_build")
+    return dashboard.refresh(lake)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,3 +103,11 @@ def build_assertions(spark: SparkSession, data_dir: str, settings: Settings = DE
     models = Models.for_reporting(spark, data_dir, settings).pin_all()
     outcomes = assertions.run_assertions(models, Lake(spark, settings.lake_dir), uuid4().hex)
     return outcomes.select("model_name", "kind", "column_name", "status", "failures")
+
+
+def _shown_outcomes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The chosen suites' outcomes. Batches that the ledger lacks are checked on the way, and nothing is written."""
+    staging = Staging(spark, data_dir, settings)
+    others = [suite for suite in settings.check_suites if suite != ledger.BATCH_SUITE]
+    of_batches = [batch_checks.current_outcomes(staging)] if ledger.BATCH_SUITE in settings.check_suites else []
+    return union_all([*of_batches, ledger.outcomes_of(staging.lake, others).select(*ledger.COLUMNS)])

@@ -1,21 +1,13 @@
 """Checks on staged rows, which tell the owners of a source what to fix. Bronze itself drops bad rows silently."""
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.contract import RETAIL, TRANSACTIONS, Dataset, Field
+from tillstar.contract import RETAIL, Dataset, Field
 from tillstar.operators import checks
 from tillstar.operators.joins import union_all, union_labelled
 from tillstar.operators.validation import invalid_rows, presence_rule
 from tillstar.plans.models.catalog import Models
-from tillstar.plans.quality import ledger
-from tillstar.session import map_concurrently
-from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import Lake
-
-CHECKED_PER_BATCH = ("staging_transactions", "staging_loyalty_events")
 
 
 def rejected_rows(models: Models) -> DataFrame:
@@ -69,62 +61,6 @@ def duplicate_transactions(staged: DataFrame) -> DataFrame:
     return found.select("check_name", "transaction_id", *lookalike, "n_records")
 
 
-def batch_runs(models: Models) -> DataFrame:
-    """Each checked batch as a run, which starts when the last of its rows has landed."""
-    landings = union_all(models[table].select("batch_id", "ingested_at") for table in CHECKED_PER_BATCH)
-    return landings.groupBy(F.col("batch_id").alias("invocation_id")).agg(
-        F.max("ingested_at").alias("run_started_at"), F.count("*").alias("rows_checked")
-    )
-
-
-def update_batch_ledger(models: Models, lake: Lake) -> DataFrame:
-    """Check the batches whose outcomes the ledger lacks, and return the outcomes of all batches.
-
-    Staging only grows, so a recorded outcome stands until the batch is retried or another store becomes known. Either
-    raises the number of rows that the checks read.
-    """
-    store_keys = models.pinned_columns("bronze_stores", "store_id")
-    due = batch_runs(models).withColumn("rows_checked", F.col("rows_checked") + store_keys.count())
-    staging = {table: models[table] for table in CHECKED_PER_BATCH}
-    is_first = not ledger.check_ledger(lake).exists()
-    if not is_first:
-        due = materialize(due.join(ledger.outcomes_of(lake, ledger.BATCH_SUITE), due.columns, "left_anti"))
-        is_due = F.col("batch_id") == F.col("invocation_id")
-        staging = {name: rows.join(due, is_due, "left_semi") for name, rows in staging.items()}
-    if is_first or not due.isEmpty():
-        outcomes = _check_batches(staging, store_keys).withColumnRenamed("batch_id", "invocation_id")
-        ledger.record(lake, ledger.BATCH_SUITE, outcomes.join(due, "invocation_id"))
-    return ledger.outcomes_of(lake, ledger.BATCH_SUITE).select(*ledger.COLUMNS)
-
-
-def _check_batches(staging: dict[str, DataFrame], store_keys: DataFrame) -> DataFrame:
-    """The outcome of every check on every batch.
-
-    Each check runs once, grouped by batch, rather than once per batch. ``execution_time`` is therefore that of all
-    the checks on the same table.
-    """
-    payment_types = TRANSACTIONS.field("payment_type").allowed
-    suites = {
-        "staging_transactions": {
-            "not_null_basket_total": checks.not_null("basket_total"),
-            "unique_transaction_id": checks.unique("transaction_id"),
-            "accepted_values_payment_type": checks.accepted_values("payment_type", payment_types),
-            "relationships_store_id": checks.relationships("store_id", store_keys),
-        },
-        "staging_loyalty_events": {
-            "not_null_customer_id": checks.not_null("customer_id"),
-            "redeem_requires_reward_id": checks.required_if("reward_id", "event_type", "redeem"),
-        },
-    }
-
-    def run_suite(table: str) -> DataFrame:
-        started = time.perf_counter()
-        outcomes = materialize(checks.run_checks(staging[table], suites[table], by=["batch_id"]))
-        return outcomes.withColumn("execution_time", F.lit(round(time.perf_counter() - started, 3)))
-
-    return union_all(map_concurrently(store_keys.sparkSession, run_suite, CHECKED_PER_BATCH))
-
-
 def _offending_values(models: Models, dataset: Dataset, field: Field, check: checks.Check, name: str) -> DataFrame:
     table = dataset.table("staging")
     return check.violations(models[table]).select(

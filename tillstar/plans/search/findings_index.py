@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import has_words
 from tillstar.operators.layout import by_id_range, by_range, on_every_core
 from tillstar.operators.text_search import SearchIndex, term_counts
-from tillstar.operators.topics import TopicModel, fit_topics
+from tillstar.operators.topics import TopicModel, fit_topics, fold_in
 from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Lake, Table
@@ -17,6 +17,8 @@ from tillstar.sources.tables import Lake, Table
 KEY, TEXT = "finding_id", "risk_description"
 #: What a search can filter on.
 ATTRIBUTES = ("scanner_name", "severity", "state", "suggested_action")
+#: Topics are learnt again once the corpus has grown by this factor, so the cost of learning per finding stays constant.
+RELEARN_AT_GROWTH = 2
 
 
 class FindingsIndex:
@@ -32,6 +34,10 @@ class FindingsIndex:
         self.term_vectors = lake.table(f"{name}/topics/terms")
         self.document_vectors = lake.table(f"{name}/topics/documents")
 
+    @property
+    def tables(self) -> list[Table]:
+        return [self.corpus, self.postings, self.term_totals, self.term_vectors, self.document_vectors]
+
     def exists(self) -> bool:
         return self.term_totals.exists()
 
@@ -39,41 +45,56 @@ class FindingsIndex:
         return SearchIndex(KEY, self.corpus.read(), self.postings.read(), _merge_entries(self.term_totals.read()))
 
     def topics(self) -> TopicModel:
-        """The stored topic model. It is learnt again only if the index has changed since."""
+        """The stored topic model. It is learnt only after a rebuild, or when the corpus has outgrown it."""
         if not self.document_vectors.exists():
             model = fit_topics(self.read())
             with self._changing() as draft:
                 draft.term_vectors.replace(model.terms)
-                draft.document_vectors.replace(model.documents)
+                learnt_from = draft.document_vectors.replace(model.documents).read().count()
+                draft.document_vectors.set_note("learnt_from", str(learnt_from))
         return TopicModel(self.term_vectors.read(), self.document_vectors.read())
 
     def rebuild(self, findings: DataFrame) -> SearchIndex:
         """Replace the index with one of ``findings``, whatever their state."""
         with self._changing() as draft:
+            draft._forget_topics()
             contents = [(draft.corpus, _corpus(findings)), (draft.postings, _postings(findings))]
             map_concurrently(self.lake.spark, lambda content: Table.replace(*content), contents)
             draft.term_totals.replace(_merge_entries(_entries(draft.postings.read())))
         return self.read()
 
     def add(self, findings: DataFrame) -> None:
-        """Index the findings that the corpus lacks. Of all that is stored, only their ranges of ids are read."""
+        """Index the findings that the corpus lacks, and fold them into the stored topics. No stored file changes."""
         findings = materialize(findings)
         if not self.exists():
             self.rebuild(findings)
             return
-        known = self.corpus.read(self.corpus.layout.partitions_of(findings))
-        new = materialize(findings.join(known, KEY, "left_anti"))
+        new = materialize(findings.join(self.corpus.matching(findings), KEY, "left_anti"))
         if not new.isEmpty():
             postings = materialize(_postings(new))
             with self._changing() as draft:
-                draft.corpus.upsert(_corpus(new))
-                draft.postings.append(postings)
-                draft.term_totals.append(_merge_entries(_entries(postings)))
+                contents = [
+                    (draft.corpus, _corpus(new)),
+                    (draft.postings, postings),
+                    (draft.term_totals, _merge_entries(_entries(postings))),
+                    *draft._topic_additions(new, postings),
+                ]
+                map_concurrently(self.lake.spark, lambda content: Table.append(*content), contents)
+
+    def _topic_additions(self, new: DataFrame, postings: DataFrame) -> list[tuple[Table, DataFrame]]:
+        learnt_from = int(self.document_vectors.note("learnt_from") or 0)
+        if not learnt_from or self.document_vectors.read().count() + new.count() > RELEARN_AT_GROWTH * learnt_from:
+            self._forget_topics()
+            return []
+        added = fold_in(self.term_vectors.read(), postings, KEY, learnt_from)
+        return [(self.term_vectors, added.terms), (self.document_vectors, added.documents)]
+
+    def _forget_topics(self) -> None:
+        self.lake.publication.withdraw(f"{self.name}/topics")
 
     @contextmanager
     def _changing(self) -> Iterator["FindingsIndex"]:
         with self.lake.all_or_nothing() as lake:
-            lake.publication.withdraw(f"{self.name}/topics")
             yield FindingsIndex(lake, self.name)
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.lookups import lookup
-from tillstar.operators.vectors import approximate_neighbours
+from tillstar.operators.vector_cells import CellIndex, approximate_neighbours
 from tillstar.plans.search.findings_index import KEY, FindingsIndex
 from tillstar.plans.search.requests import RESULTS_SHOWN, document_vectors, findings_by_meaning
 from tillstar.settings import DEFAULTS, Settings
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import literal_rows, read_input
 from tillstar.sources.tables import Lake
 
 
@@ -27,3 +27,10 @@ def findings_semantic_search(spark: SparkSession, data_dir: str, settings: Setti
 def vector_search_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find about the nearest documents of every document, without comparing each with all the others."""
     return approximate_neighbours(document_vectors(spark, data_dir), RESULTS_SHOWN).withColumnRenamed("id", "vec_id")
+
+
+def vector_search_recall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure the approximate search against an exact one: its recall by cells searched, and the point it runs at."""
+    index = CellIndex(document_vectors(spark, data_dir), RESULTS_SHOWN)
+    points = [(index.cell_count, *point, point == index.chosen) for point in index.curve]
+    return literal_rows(spark, points, "cells int, probes int, recall double, standard_error double, is_chosen boolean")

@@ -50,11 +50,15 @@ class Settings:
     backfill_steps: tuple[datetime, ...] = ()
     #: The times of the builds that a new model catalog starts with, each on the rows that had landed by then.
     backfill_builds: tuple[datetime, ...] = ()
+    #: The times of the runs that a new merge log starts with, likewise.
+    backfill_merges: tuple[datetime, ...] = ()
     #: How far behind its cursor a merge with lookback reads again.
     lookback: timedelta = timedelta(days=3)
     #: The datasets whose watermarks a run records, and the earlier states that a new ledger starts from.
     watermark_datasets: tuple[str, ...] = ("stores", "loyalty_customers", "transactions", "loyalty_events")
     watermark_baselines: tuple[Baseline, ...] = ()
+    #: The suites of the check ledger that its reports show: ``batch``, ``build`` for the assertions, or your own.
+    check_suites: tuple[str, ...] = ("batch",)
 
     #: The scheduler's names for the tasks that land and that build.
     ingest_task: str = "INGEST_TASK"
@@ -122,6 +126,7 @@ DEFAULTS = Settings(
     now=datetime(2026, 10, 21, 7, tzinfo=UTC),
     backfill_steps=tuple(datetime(2026, month, 1, tzinfo=UTC) for month in (5, 7, 9)),
     backfill_builds=(datetime(2026, 9, 24, 18, tzinfo=UTC),),
+    backfill_merges=tuple(datetime(2026, 10, day, 7, tzinfo=UTC) for day in (18, 19, 20)),
     watermark_datasets=("loyalty_customers", "transactions", "loyalty_events"),
     watermark_baselines=(Baseline(datetime(2026, 7, 1, tzinfo=UTC), ("stores", "loyalty_customers", "transactions")),),
 )

@@ -19,6 +19,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(resolved)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, resolved = _resolve(spark, path)
+    return filesystem.getFileStatus(resolved).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from its root, so that it means the same in every process."""
     filesystem, resolved = _resolve(spark, str(path))
@@ -31,6 +36,11 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(pattern) or []]
 
 
+def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
+    filesystem, pattern = _resolve(spark, f"{escape_glob(f'{folder}/{prefix}')}*")
+    return bool(filesystem.globStatus(pattern))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, resolved = _resolve(spark, path)
     with closing(filesystem.open(resolved)) as stream:
@@ -44,12 +54,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, resolved = _resolve(spark, path)
+    filesystem.mkdirs(resolved)
+
+
 def move_once(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` unless ``target`` is there already, so that repeating a move does nothing."""
+    """Rename ``source`` unless it has gone or ``target`` is there already, so that repeating a move does nothing."""
     (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
-    if not filesystem.exists(new):
+    if filesystem.exists(old) and not filesystem.exists(new):
         filesystem.mkdirs(new.getParent())
-        if not filesystem.rename(old, new) and not filesystem.exists(new):
+        if not filesystem.rename(old, new) and filesystem.exists(old):
             raise OSError(f"Could not move {source} to {target}")
 
 

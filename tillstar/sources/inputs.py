@@ -54,14 +54,18 @@ FILE_STREAM_OPTIONS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return path_exists(spark, f"{data_dir}/{name}.parquet")
+    return path_exists(spark, input_path(data_dir, name))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in SCHEMAS:
         raise LookupError(f"There is no input table {name}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,64 +2,111 @@
 
 An overwrite would destroy the old rows before the new ones are safe. So new files are first written under ``_work``,
 and moved into place only when all are complete. What they replace is moved to ``_work`` too, and kept.
+
+A reader must never find half of such a change. So every folder that takes more than one rename is first moved out of
+sight as a whole, changed there, and moved back. Whenever a reader looks, and wherever the writer stops, a table is
+either as it was, or as it will be, or not there, which is an error and not a wrong answer.
 """
 
 import json
+from collections import defaultdict
+from collections.abc import Iterable
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from tillstar.sources.filesystem import move_once, path_exists, read_text, visible_names, write_text
+from tillstar.sources.filesystem import make_folder, move_once, path_exists, read_text, visible_names, write_text
+
+Move = tuple[str, str]
 
 _WORK, _MOVING = "_work", "_moving"
 _one_at_a_time = Lock()
 
 
 class Publication:
-    """Files and folders that appear under ``root`` together or not at all. Their paths are relative to ``root``."""
+    """Changes under ``root`` that take effect together or not at all. Their paths are relative to ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root, self._id = spark, root, uuid4().hex
-        self._moves: list[tuple[str, str]] = []
+        self._withdrawn: list[str] = []
+        self._replaced: list[str] = []
+        #: The renames within each folder. ``None`` stands for the draft as a source, and for ``_work`` as a target.
+        self._patches: dict[str, list[tuple[str | None, str | None]]] = defaultdict(list)
 
     def draft(self, path: str) -> str:
         """Where to write what is to appear at ``path``."""
         return f"{self._root}/{self._aside('new', path)}"
 
-    def add(self, path: str) -> None:
-        self._moves.append((self._aside("new", path), path))
-
     def withdraw(self, path: str) -> None:
         if path_exists(self._spark, f"{self._root}/{path}"):
-            self._moves.append((path, self._aside("old", path)))
+            self._withdrawn.append(path)
 
-    def put_text(self, path: str, text: str) -> None:
-        write_text(self._spark, self.draft(path), text)
+    def replace(self, path: str) -> None:
+        """Put the draft of a file or folder in the place of whatever is at ``path``."""
         self.withdraw(path)
-        self.add(path)
+        self._replaced.append(path)
+
+    def patch(
+        self, folder: str, withdrawn: Iterable[str] = (), renamed: Iterable[Move] = (), added: Iterable[str] = ()
+    ) -> None:
+        """Change some of a folder's entries, in this order, and leave the others untouched. New ones have a draft."""
+        self._patches[folder] += [*((name, None) for name in withdrawn), *renamed, *((None, name) for name in added)]
+
+    def put_text(self, folder: str, name: str, text: str) -> None:
+        """Set a small file in a folder, which is there or which this publication brings."""
+        write_text(self._spark, self.draft(f"{folder}/{name}"), text)
+        if folder not in self._replaced:
+            was_set = path_exists(self._spark, f"{self._root}/{folder}/{name}")
+            self.patch(folder, withdrawn=[name] if was_set else [], added=[name])
 
     def publish(self) -> None:
         """Make the moves. Several are listed first, so that ``finish_interrupted`` can make any that a stop left."""
-        moves = self._moves
-        if len(moves) > 1:
-            written, announced = f"{_WORK}/{self._id}/to_move", f"{_MOVING}/{self._id}"
-            moves = [*moves, (announced, f"{_WORK}/{self._id}/moved")]
-            write_text(self._spark, f"{self._root}/{written}", json.dumps(moves))
-            moves = [(written, announced), *moves]
+        hiding, changing = self._plan()
         with _one_at_a_time:
-            _move_all(self._spark, self._root, moves)
-
-    def _aside(self, age: str, path: str) -> str:
-        return f"{_WORK}/{self._id}/{age}/{path}"
+            if len(hiding + changing) <= 1:
+                _move_all(self._spark, self._root, hiding + changing)
+                return
+            written = f"{_WORK}/{self._id}/to_move"
+            write_text(self._spark, f"{self._root}/{written}", json.dumps([hiding, changing]))
+            _move_all(self._spark, self._root, [(written, f"{_MOVING}/{self._id}")])
+            _carry_out(self._spark, self._root, self._id, hiding, changing)
+
+    def _plan(self) -> tuple[list[Move], list[Move]]:
+        """The moves that take things out of sight, and all later ones. Nothing comes back before all is hidden."""
+        hiding = [(path, self._aside("old", path)) for path in self._withdrawn]
+        changing, showing = [], [(self._aside("new", path), path) for path in self._replaced]
+        for folder, renames in self._patches.items():
+            place = folder
+            if len(renames) > 1:
+                place = self._aside("hidden", folder)
+                hiding.append((folder, place))
+                showing.append((place, folder))
+            for old, new in renames:
+                source = f"{place}/{old}" if old else self._aside("new", f"{folder}/{new}")
+                changing.append((source, f"{place}/{new}" if new else self._aside("old", f"{folder}/{old}")))
+        return hiding, changing + showing
+
+    def _aside(self, state: str, path: str) -> str:
+        return f"{_WORK}/{self._id}/{state}/{path}"
 
 
 def finish_interrupted(spark: SparkSession, root: str) -> None:
     with _one_at_a_time:
         for name in visible_names(spark, f"{root}/{_MOVING}"):
-            _move_all(spark, root, json.loads(read_text(spark, f"{root}/{_MOVING}/{name}")))
+            _carry_out(spark, root, name, *json.loads(read_text(spark, f"{root}/{_MOVING}/{name}")))
+
+
+def _carry_out(spark: SparkSession, root: str, name: str, hiding: list[Move], changing: list[Move]) -> None:
+    # Only hiding could be repeated, since its sources come back. A mark says that it is over.
+    all_hidden = f"{root}/{_WORK}/{name}/all_hidden"
+    for move in hiding:
+        if not path_exists(spark, all_hidden):
+            _move_all(spark, root, [move])
+    make_folder(spark, all_hidden)
+    _move_all(spark, root, [*changing, (f"{_MOVING}/{name}", f"{_WORK}/{name}/moved")])
 
 
-def _move_all(spark: SparkSession, root: str, moves: list[tuple[str, str]]) -> None:
+def _move_all(spark: SparkSession, root: str, moves: list[Move]) -> None:
     for source, target in moves:
         move_once(spark, f"{root}/{source}", f"{root}/{target}")

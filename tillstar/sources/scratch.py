@@ -28,12 +28,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a written table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a written table, in their own session or in another.
 
     This cuts the lineage like a checkpoint, and its readers also get column pruning and a true size to plan with.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,28 +1,30 @@
-"""Stored tables: plain Parquet folders that any reader can open, with a replace, append and upsert that survive a stop.
+"""Stored tables: plain Parquet folders that any reader can open, whose changes survive a stop and cost what they bring.
 
 A table has one writer at a time.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from functools import cache
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.functions.times import instant
+from tillstar.operators.counting import differing_groups
 from tillstar.operators.joins import merge_upsert
-from tillstar.operators.layout import AS_IT_COMES, Layout, around_ids
+from tillstar.operators.layout import AS_IT_COMES, ROWS_PER_FILE, Layout, key_filter
 from tillstar.session import map_concurrently
-from tillstar.sources.filesystem import path_exists, qualified, read_text, visible_names
+from tillstar.sources.filesystem import has_entry, path_exists, qualified, read_text, visible_names
 from tillstar.sources.inputs import literal_rows
 from tillstar.sources.publishing import Publication, finish_interrupted
 from tillstar.sources.scratch import materialize, scratch_folder
 
-_BOOKMARK = "_bookmark"
-
 
 class Lake:
     """A folder of stored tables. Without a ``path`` it is a new scratch folder."""
@@ -31,8 +33,8 @@ class Lake:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark)
         self.publication: Publication | None = None
-        #: The tables that are written but not yet published, as they will be.
-        self.drafted: dict[str, DataFrame] = {}
+        #: For each table that is written but not yet published, what gives its rows as they will be.
+        self.drafted: dict[str, Callable[[], DataFrame]] = {}
         #: The schemas of the tables written through this object, which saves reading them from the files.
         self.schemas: dict[str, StructType] = {}
         if path:
@@ -43,12 +45,20 @@ class Lake:
     ) -> "Table":
         return Table(self, name, list(key), layout, schema)
 
+    def holds(self, name: str) -> bool:
+        """Whether something is published under ``name``. If a writer has it out of sight, it is brought back first."""
+        if path_exists(self.spark, f"{self.path}/{name}"):
+            return True
+        finish_interrupted(self.spark, self.path)
+        return path_exists(self.spark, f"{self.path}/{name}")
+
     @contextmanager
     def all_or_nothing(self) -> Iterator["Lake"]:
         """A lake whose writes, one per table, are its own until the block ends, and are then published together."""
         if self.publication:
             yield self
             return
+        finish_interrupted(self.spark, self.path)
         draft = copy(self)
         draft.publication, draft.drafted = Publication(self.spark, self.path), {}
         yield draft
@@ -70,7 +80,7 @@ class Lake:
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced whole, appended to, or upserted into by ``key``.
+    """A table that is replaced whole, appended to, upserted into by ``key``, or kept in step with another.
 
     One with a declared ``schema`` reads as empty until it is written.
     """
@@ -80,6 +90,8 @@ class Table:
     key: list[str] = field(default_factory=list)
     layout: Layout = AS_IT_COMES
     schema: str | None = None
+    #: What a write sets the layout's ``stamp`` column to, for old rows and new.
+    written_at: datetime | None = None
 
     @property
     def path(self) -> str:
@@ -87,103 +99,209 @@ class Table:
 
     def within(self, lake: Lake) -> "Table":
         """The same table, as read and written through a lake from ``all_or_nothing``."""
-        return Table(lake, self.name, self.key, self.layout, self.schema)
+        return replace(self, lake=lake)
 
     def exists(self) -> bool:
-        return self.name in self.lake.drafted or path_exists(self.lake.spark, self.path)
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """A plain scan of the table, or of some of its ``partitions``. It is good until the table is next written."""
-        rows = self._scan()
-        if partitions is not None:
-            rows = rows.where(F.col(self.layout.partition).isin(*partitions))
+        return self.name in self.lake.drafted or self.lake.holds(self.name)
+
+    def read(self, partitions: Collection[int | str] | None = None) -> DataFrame:
+        """A plain scan, good until the table is next written. Given ``partitions``, it lists only their folders."""
+        if partitions is None:
+            rows = self._scan()
+        elif self.name in self.lake.drafted:
+            rows = self._scan().where(F.col(self.layout.partition).isin(list(partitions)))
+        elif self.exists() and ((folders := self._partition_folders(partitions)) or self._is_patchable()):
+            rows = self._open(folders)
+        else:
+            rows = self.layout.with_partition(self.read()).where(F.col(self.layout.partition).isin(list(partitions)))
         return rows.drop(*self.layout.partition_columns)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The published rows whose key is in ``rows``. Folders and row groups that cannot hold one are not read."""
+        return self._matches(rows).drop("_file", *self.layout.partition_columns)
+
     def replace(self, rows: DataFrame) -> "Table":
         with self.lake.all_or_nothing() as lake:
             lake.drafted[self.name] = self._write(lake, rows)
-            lake.publication.withdraw(self.name)
-            lake.publication.add(self.name)
+            folder = lake.publication.draft(f"{self.name}/{self._next_stamp()}")
+            if self.layout.partition and not visible_names(lake.spark, folder):
+                # Without a file, a reader could not tell the columns.
+                self.layout.without_stamp(rows).limit(0).write.mode("append").parquet(folder)
+            lake.publication.replace(self.name)
         return self
 
     def append(self, rows: DataFrame) -> "Table":
-        if self.layout.partition:
-            raise ValueError(f"{self.path} is partitioned, so rows are upserted into it")
-        if not self.exists():
-            return self.replace(rows)
-        with self.lake.all_or_nothing() as lake:
-            lake.drafted[self.name] = self._scan().unionByName(self._write(lake, rows))
-            self._add_drafts(lake.publication)
-        return self
+        """Add ``rows`` in files of their own. No stored file is opened."""
+        if self._is_patchable():
+            return self._patch(rows)
+        return self.replace(self._as_found(rows).unionByName(rows) if self.exists() else rows)
 
     def upsert(self, rows: DataFrame) -> "Table":
-        """Replace the stored rows whose key is in ``rows`` and add the others. ``rows`` holds each key once.
+        self.merge(rows)
+        return self
+
+    def merge(self, rows: DataFrame) -> int:
+        """Replace the stored rows whose key is in ``rows``, add the others, and return how many were replaced.
+
+        New keys rewrite no file. A known key rewrites the one file that holds it, without the old row. All of ``rows``
+        go to files of their own, so the recent rows, which are the likeliest to be corrected, lie in small ones.
 
-        The merge happens now, and rewrites only the partitions that gain or lose a row. To find those it reads
-        ``rows`` several times, so they should be cheap to read.
+        ``rows`` holds each key once. A partitioned table reads them several times, so they should be cheap to read.
         """
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts")
-        partition = self.layout.partition
-        if not self.exists() or partition and not self._has_partitions(self.path):
-            return self.replace(rows)
-        if not partition:
-            return self.replace(merge_upsert(self.read(), materialize(rows), self.key))
-
-        touched = self.layout.partitions_of(rows)
-        if touched and self.layout.column not in self.key:
-            # A new version may belong to another partition than the old one. Finding those reads only keys.
-            nearby = self._scan().where(around_ids(rows, self.key[0]))
-            holding = nearby.join(rows, self.key, "left_semi").select(partition).distinct()
-            touched |= {number for (number,) in holding.collect()}
-        if touched:
-            with self.lake.all_or_nothing() as lake:
-                merged = self._write(lake, merge_upsert(self.read(touched), rows, self.key))
-                lake.drafted[self.name] = self._scan().where(~F.col(partition).isin(*touched)).unionByName(merged)
-                for number in touched:
-                    lake.publication.withdraw(f"{self.name}/{partition}={number}")
-                self._add_drafts(lake.publication)
-        return self
+        if not self.exists():
+            self.replace(rows)
+            return 0
+        if not self._is_patchable():
+            stored = self._as_found(rows)
+            replaced = stored.join(rows, self.key, "left_semi").count()
+            self.replace(merge_upsert(stored, rows, self.key))
+            return replaced
+        rows = rows if self.layout.partition else materialize(rows)
+        holders = dict(self._matches(rows).groupBy("_file").count().collect())
+        if holders:
+            others = self._open(holders).join(rows.select(*self.key), self.key, "left_anti")
+            self._patch(rows, holders, others)
+        elif self.layout.partition or not rows.isEmpty():
+            self._patch(rows)
+        return sum(holders.values())
+
+    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> "Table":
+        """Make this table ``derive`` of each row of a ``source`` that is partitioned alike, whatever either holds now.
+
+        Both are read to compare their partitions, but only those that differ are written.
+        """
+        wanted, layout = derive(source.read()), self.layout
+        if not self._is_patchable() or self.read().dtypes != wanted.dtypes or wanted.isEmpty():
+            return self.replace(wanted)
+        sides = (layout.without_stamp(layout.with_partition(rows)) for rows in (wanted, self._scan()))
+        changed = [value for (value,) in differing_groups(*sides, layout.partition).collect()]
+        return self._patch(derive(source.read(changed)), self._partition_folders(changed))
+
+    def compact(self, min_files: int = 16) -> "Table":
+        """Merge small files where a folder has ``min_files`` of about one size, so no row is copied often."""
+        if not self._is_patchable():
+            return self
+        sizes = self._open().groupBy(self._file_name().alias("file")).count().where(F.col("count") < ROWS_PER_FILE / 2)
+        alike = F.regexp_replace("file", "[^/]*$", ""), F.floor(F.log(float(min_files), "count"))
+        crowds = sizes.groupBy(*alike).agg(F.collect_list("file").alias("files")).where(F.size("files") >= min_files)
+        files = [file for crowd in crowds.collect() for file in crowd.files]
+        return self._patch(self._open(files).drop(*self.layout.partition_columns), files) if files else self
+
+    def note(self, name: str) -> str | None:
+        """What the table's writer last noted under ``name``, to carry on from. Replacing the table clears its notes."""
+        path = f"{self.name}/_{name}"
+        return read_text(self.lake.spark, f"{self.lake.path}/{path}") if self.lake.holds(path) else None
+
+    def set_note(self, name: str, text: str) -> None:
+        with self.lake.all_or_nothing() as lake:
+            lake.publication.put_text(self.name, f"_{name}", text)
 
     def bookmark(self) -> datetime | None:
-        """The time that the table's writer last noted, to carry on from. Replacing the table clears it."""
-        path = f"{self.path}/{_BOOKMARK}"
-        return datetime.fromisoformat(read_text(self.lake.spark, path)) if path_exists(self.lake.spark, path) else None
+        noted = self.note("bookmark")
+        return datetime.fromisoformat(noted) if noted else None
 
     def set_bookmark(self, moment: datetime) -> None:
-        with self.lake.all_or_nothing() as lake:
-            lake.publication.put_text(f"{self.name}/{_BOOKMARK}", moment.isoformat())
+        self.set_note("bookmark", moment.isoformat())
 
     def create_view(self, view: str) -> None:
-        folder = qualified(self.lake.spark, self.path).replace("`", "``")
-        self.lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+        folder, stamp = qualified(self.lake.spark, self.path).replace("`", "``"), self.layout.stamp
+        columns = f"* EXCEPT ({stamp}), timestamp({stamp}) AS {stamp}" if stamp else "*"
+        self.lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{folder}`")
 
     def _scan(self) -> DataFrame:
-        """The rows, with the column that they are partitioned by."""
-        spark, schema = self.lake.spark, self.schema or self.lake.schemas.get(self.name)
+        """The rows as this lake sees them, with the column that they are partitioned by."""
         if self.name in self.lake.drafted:
-            return self.lake.drafted[self.name]
+            return self.lake.drafted[self.name]()
         if self.exists():
-            rows = (spark.read.schema(schema) if schema else spark.read).parquet(self.path)
-        elif self.schema:
-            rows = literal_rows(spark, [], self.schema).limit(0)
+            return self._open()
+        if self.schema:
+            return self._open([])
+        raise FileNotFoundError(f"Nothing has been written to {self.path}")
+
+    def _open(self, entries: Collection[str] = ("",)) -> DataFrame:
+        """The published rows in some of the table's files or partition folders, by default in all."""
+        spark, schema, stamp = self.lake.spark, self.schema or self.lake.schemas.get(self.name), self._stamp()
+        root = f"{self.path}/{stamp}"
+        if not entries:
+            return self._with_derived(literal_rows(spark, [], schema) if self.schema else self._open(), stamp).limit(0)
+        reader = spark.read.schema(self.layout.typed(schema)) if schema else spark.read
+        return self._with_derived(reader.option("basePath", root).parquet(*(root + entry for entry in entries)), stamp)
+
+    def _as_found(self, like: DataFrame) -> DataFrame:
+        """The published rows of a table that is empty or has another layout, and so has to be written afresh."""
+        return self.lake.spark.read.schema(like.schema).parquet(self.path).select(*like.columns)
+
+    def _matches(self, rows: DataFrame) -> DataFrame:
+        if not self.exists():
+            return self._scan().withColumn("_file", F.lit(""))
+        if self.layout.column not in self.key or not self._is_patchable():
+            stored = self._open()
+        elif folders := self._partition_folders(self.layout.partitions_of(rows)):
+            stored = self._open(folders)
         else:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+            return self._open([]).withColumn("_file", F.lit(""))
+        nearby = stored.where(key_filter(rows, self.key[0])).withColumn("_file", self._file_name())
+        return nearby.join(rows.select(*self.key), self.key, "left_semi").select(*nearby.columns)
+
+    def _patch(self, rows: DataFrame, withdrawn: Collection[str] = (), carried: DataFrame | None = None) -> "Table":
+        """Add ``rows``, and withdraw some files or partition folders, whose rows ``carried`` are to stay."""
+        spark, old, new = self.lake.spark, self._stamp(), self._next_stamp()
+        with self.lake.all_or_nothing() as lake:
+            written, added = self._write(lake, rows, carried), []
+            for entry in visible_names(spark, lake.publication.draft(f"{self.name}/{new}")):
+                if entry not in withdrawn and path_exists(spark, f"{self.path}/{old}{entry}"):
+                    files = visible_names(spark, lake.publication.draft(f"{self.name}/{new}{entry}"))
+                    added += [f"{new}{entry}/{file}" for file in files]
+                else:
+                    added.append(f"{new}{entry}")
+            restamped = [(old.rstrip("/"), new.rstrip("/"))] if old != new else []
+            lake.publication.patch(self.name, [f"{old}{entry}" for entry in withdrawn], restamped, added)
+
+            def as_patched() -> DataFrame:
+                file, gone = self._file_name(), list(withdrawn)
+                kept = self._open().where(~file.isin(gone) & ~F.substring_index(file, "/", 1).isin(gone))
+                return self._with_derived(kept, new).unionByName(written())
+
+            lake.drafted[self.name] = cache(as_patched)
+        return self
+
+    def _write(self, lake: Lake, rows: DataFrame, carried: DataFrame | None = None) -> Callable[[], DataFrame]:
+        """Write ``rows`` as the table's draft, with any ``carried`` ones apart. Returns a function that scans it."""
+        stamp, layout = self._next_stamp(), self.layout
+        folder, schema = lake.publication.draft(f"{self.name}/{stamp}"), layout.without_stamp(rows).schema
+        layout.writer(rows, carried, self.key).parquet(folder)
+        lake.schemas[self.name] = schema
+        return cache(lambda: self._with_derived(lake.spark.read.schema(layout.typed(schema)).parquet(folder), stamp))
+
+    def _with_derived(self, rows: DataFrame, stamp: str) -> DataFrame:
+        if stamp:
+            moment = datetime.fromisoformat(unquote(stamp.rstrip("/").partition("=")[2]))
+            rows = rows.withColumn(self.layout.stamp, instant(moment))
         return self.layout.with_partition(rows)
 
-    def _write(self, lake: Lake, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the table's draft, and return a scan of it."""
-        folder, layout = lake.publication.draft(self.name), self.layout
-        layout.arrange(layout.with_partition(rows)).write.partitionBy(*layout.partition_columns).parquet(folder)
-        if layout.partition and not self._has_partitions(folder):
-            # Without a file, a reader could not tell the columns.
-            rows.limit(0).write.mode("append").parquet(folder)
-        lake.schemas[self.name] = rows.schema
-        return layout.with_partition(lake.spark.read.schema(rows.schema).parquet(folder))
-
-    def _add_drafts(self, publication: Publication) -> None:
-        for name in visible_names(self.lake.spark, publication.draft(self.name)):
-            publication.add(f"{self.name}/{name}")
-
-    def _has_partitions(self, folder: str) -> bool:
-        return any("=" in name for name in visible_names(self.lake.spark, folder))
+    def _file_name(self) -> Column:
+        """The file that a scanned row is in, with its partition folder."""
+        return F.substring_index("_metadata.file_path", "/", -1 - len(self.layout.partition_columns))
+
+    def _partition_folders(self, partitions: Iterable[int | str]) -> list[str]:
+        root, names = f"{self.path}/{self._stamp()}", (f"{self.layout.partition}={value}" for value in partitions)
+        return [name for name in names if path_exists(self.lake.spark, root + name)]
+
+    def _is_patchable(self) -> bool:
+        """Whether the table is there and laid out as declared, which one without partition folders is not."""
+        if not self.exists() or self.layout.stamp and not self._stamp():
+            return False
+        partition = self.layout.partition
+        return not partition or has_entry(self.lake.spark, f"{self.path}/{self._stamp()}", f"{partition}=")
+
+    def _stamp(self) -> str:
+        """The folder that the published rows lie in, like ``loaded_at=.../``, if the layout has one."""
+        names = visible_names(self.lake.spark, self.path) if self.layout.stamp else []
+        return next((f"{name}/" for name in names if name.startswith(f"{self.layout.stamp}=")), "")
+
+    def _next_stamp(self) -> str:
+        if not self.layout.stamp or not self.written_at:
+            return self._stamp()
+        return f"{self.layout.stamp}={quote(self.written_at.astimezone(UTC).isoformat().replace('+00:00', 'Z'))}/"

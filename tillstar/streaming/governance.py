@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.labels import first_match
 from tillstar.functions.numbers import CREDITS, total
 from tillstar.functions.times import month_of, utc_date
-from tillstar.operators.layout import by_month
+from tillstar.operators.layout import by_hash
 from tillstar.plans.chat.conversations import conversation_index
 from tillstar.plans.cost.budgets import QUOTA_ACTIONS, has_reached, with_budget
 from tillstar.plans.search.findings_index import FindingsIndex
@@ -26,7 +26,7 @@ def quota_alerts_table(lake: Lake) -> Table:
 
 def conversations_table(lake: Lake) -> Table:
     schema = "conversation_id string, user_name string, title string, created_at timestamp, updated_at timestamp"
-    return lake.table("live/conversations", ["conversation_id"], by_month("created_at"), schema)
+    return lake.table("live/conversations", ["conversation_id"], by_hash("conversation_id"), schema)
 
 
 def follow_quotas(
@@ -52,13 +52,18 @@ def follow_conversations(messages: DataFrame, lake: Lake, interval: str | None =
 
 def follow_findings(findings: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Add each new security finding to the lake's search index."""
-    return start_stream(findings, lake, "findings_index", lambda rows, draft: FindingsIndex(draft).add(rows), interval)
+
+    def write(rows: DataFrame, draft: Lake) -> None:
+        FindingsIndex(draft).add(rows)
+
+    return start_stream(findings, lake, "findings_index", write, interval, compacted=FindingsIndex(lake).tables)
 
 
 def _upsert_changes(
     aggregate: DataFrame, lake: Lake, table_in: Callable[[Lake], Table], interval: str | None
 ) -> StreamingQuery:
     def write(changed: DataFrame, draft: Lake) -> None:
-        table_in(draft).upsert(materialize(changed))
+        # The session of a stream with state has no adaptive execution, which the table needs to size its files.
+        table_in(draft).upsert(materialize(changed, draft.spark))
 
-    return start_stream(aggregate, lake, table_in(lake).name, write, interval, "update")
+    return start_stream(aggregate, lake, table_in(lake).name, write, interval, "update", [table_in(lake)])

@@ -1,13 +1,16 @@
 """Writing a stream to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.sources.filesystem import path_exists, read_text
+from tillstar.sources.filesystem import read_text, write_text
+from tillstar.sources.publishing import finish_interrupted
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import Lake
+from tillstar.sources.tables import Lake, Table
+
+_BATCHES_PER_COMPACTION = 64
 
 
 def start_stream(
@@ -17,25 +20,31 @@ def start_stream(
     write: Callable[[DataFrame, Lake], object],
     interval: str | None = None,
     output_mode: str = "append",
+    compacted: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call ``write(rows, lake)`` for each micro-batch, resuming from the checkpoint ``name`` in the lake.
 
     All that a micro-batch writes is published together with its number, so one that Spark replays after a stop is
     written either for the first time or not at all. With an ``interval`` such as ``"1 minute"`` the stream keeps
-    running; without one it ends when it has caught up.
+    running; without one it ends when it has caught up. Each micro-batch adds small files, so now and then those of the
+    ``compacted`` tables are merged.
     """
     checkpoint = f"stream_checkpoints/{name}"
     last_published = f"{checkpoint}/last_published"
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        noted = f"{lake.path}/{last_published}"
-        if path_exists(lake.spark, noted) and read_text(lake.spark, noted) == str(number):
+        finish_interrupted(lake.spark, lake.path)
+        if lake.holds(last_published) and read_text(lake.spark, f"{lake.path}/{last_published}") == str(number):
             # The stream's own state must still take in the rows.
             rows.write.format("noop").mode("append").save()
             return
         with scratch_scope(), lake.all_or_nothing() as draft:
             write(rows, draft)
-            draft.publication.put_text(last_published, str(number))
+            write_text(lake.spark, draft.publication.draft(last_published), str(number))
+            draft.publication.replace(last_published)
+        if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+            for table in compacted:
+                table.compact()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -1,7 +1,8 @@
 """Streams of staged transactions.
 
 A correction may come at any time, so every transaction has to be remembered. That memory is a stored table rather
-than Spark's state store. It is partitioned by ranges of ids, and a micro-batch reads and rewrites only its own.
+than Spark's state store. A micro-batch looks its ids up by their range and by the files' statistics and Bloom filters.
+It adds its rows as new files, and rewrites only the files that hold a row it corrects.
 """
 
 from collections.abc import Callable, Mapping
@@ -24,6 +25,7 @@ from tillstar.streaming.sink import start_stream
 ParentKeys = Callable[[], Mapping[str, DataFrame]]
 
 _ID = TRANSACTIONS.key
+_COUNTED = "live/store_daily_sales_counted"
 _STORE_DAY = ["store_id", "sales_date"]
 _DAILY_SCHEMA = f"""
     store_id bigint, sales_date date, total_transactions bigint, net_sales {MONEY},
@@ -47,7 +49,7 @@ def follow_transactions(
     def write(rows: DataFrame, draft: Lake) -> None:
         keep_newest(transactions_table(draft), newest_valid_rows(rows, TRANSACTIONS, parent_keys()))
 
-    return start_stream(staged, lake, "live/bronze_transactions", write, interval)
+    return start_stream(staged, lake, "live/bronze_transactions", write, interval, compacted=[transactions_table(lake)])
 
 
 def follow_store_sales(
@@ -56,16 +58,16 @@ def follow_store_sales(
     """Keep each store's sales per local date. A correction takes back what the row before it had added."""
 
     def write(rows: DataFrame, draft: Lake) -> None:
-        counted, sales = transactions_table(draft, "live/store_daily_sales_counted"), store_sales_table(draft)
+        counted, sales = transactions_table(draft, _COUNTED), store_sales_table(draft)
         added, replaced = keep_newest(counted, newest_valid_rows(rows, TRANSACTIONS, parent_keys()))
         changed = _per_store_day(_contribution(added, zone, +1), _contribution(replaced, zone, -1))
         if sales.exists():
             changed = materialize(changed)
-            so_far = sales.read(sales.layout.partitions_of(changed)).join(changed, _STORE_DAY, "left_semi")
-            changed = _per_store_day(changed, so_far)
+            changed = materialize(_per_store_day(changed, sales.matching(changed)))
         sales.upsert(changed)
 
-    return start_stream(staged, lake, "live/store_daily_sales", write, interval)
+    tables = [transactions_table(lake, _COUNTED), store_sales_table(lake)]
+    return start_stream(staged, lake, "live/store_daily_sales", write, interval, compacted=tables)
 
 
 def keep_newest(table: Table, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,8 +76,7 @@ def keep_newest(table: Table, arrived: DataFrame) -> tuple[DataFrame, DataFrame]
         added = table.replace(arrived).read()
         return added, added.limit(0)
     arrived = materialize(arrived)
-    stored = table.read(table.layout.partitions_of(arrived)).join(arrived, _ID, "left_semi")
-    paired = arrived.join(stored.select(_ID, F.struct("*").alias("replaces")), _ID, "left")
+    paired = arrived.join(table.matching(arrived).select(_ID, F.struct("*").alias("replaces")), _ID, "left")
     is_newer = F.struct(*LANDING_ORDER) > F.struct(*(f"replaces.{name}" for name in LANDING_ORDER))
     changes = materialize(paired.where(F.col("replaces").isNull() | is_newer))
     table.upsert(added := changes.drop("replaces"))
