@@ -45,5 +45,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(pieces.groupBy("doc_id").sum("length")) == [(n, len(token_ids(text))) for n, text in kept.items()]
 
 
+def test_a_run_packs_what_is_neither_toxic_nor_a_copy(spark, tmp_path):
+    chance = random.Random(17)
+    texts = [f"{prose(chance, 20)} {'fine' if n % 4 else 'numbskull'} {prose(chance, 20)}" for n in range(100)]
+    rows = [document(*item) for item in enumerate([*texts, texts[1].upper().replace("É", "é"), "mail ann@example.org"])]
+    folder = write_tables(tmp_path, documents=rows, labels=[(n, 1, int(n % 4 == 0)) for n in range(100)])
+    kept = {n: text for n, text in enumerate(texts) if n % 4} | {101: "mail [EMAIL]"}
+    packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
+    assert rows_of(packed) == [(n, len(token_ids(text))) for n, text in kept.items()]
+
+
 def test_an_empty_corpus_passes_through_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).isEmpty()

@@ -1,6 +1,9 @@
 """The insults, their misspellings and the sentences around them are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 from functools import cache
 from zlib import crc32
 
@@ -12,7 +15,7 @@ from tests.helpers import frame, rows_of
 from tests.llm.helpers import awkward_documents, documents, prose, sample_rows, write_tables
 from tillstar.llm import automaton, queries
 from tillstar.llm.automaton import LexiconAutomaton
-from tillstar.llm.lexicon import Lexicon, scan_for_terms
+from tillstar.llm.lexicon import CUES, Lexicon, cues_of, learn_lexicon, scan_for_terms
 from tillstar.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, with_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -20,11 +23,34 @@ UNTRAINED = ToxicityModel(Lexicon({"idiot": 1.0, "scum": 1.0, "disgusting": 1.0}
 
 
 @cache
-def edit_distance(left: str, right: str) -> int:
-    if not left or not right:
-        return len(left + right)
-    changed = edit_distance(left[1:], right[1:]) + (left[0] != right[0])
-    return min(changed, edit_distance(left[1:], right) + 1, edit_distance(left, right[1:]) + 1)
+def edit_distance(word: str, term: str) -> int:
+    """With a swap of neighbours as one edit, and a repeat of the term's last letter as none."""
+    if not word or not term:
+        return len(word + term)
+    differs = word[-1] != term[-1]
+    ways = [edit_distance(word[:-1], term[:-1]) + differs, edit_distance(word[:-1], term) + differs]
+    if len(word) > 1 and word[-2:] == term[-2:][::-1]:
+        ways.append(edit_distance(word[:-2], term[:-2]) + 1)
+    return min(*ways, edit_distance(word, term[:-1]) + 1)
+
+
+def score_by_brute_force(text: str, model: ToxicityModel) -> float:
+    """Every word against every term, with no automaton and no Spark."""
+
+    def logistic(values: dict, coefficients) -> float:
+        return 1 / (1 + math.exp(-coefficients["bias"] - sum(coefficients[name] * x for name, x in values.items())))
+
+    words, evidence = list(re.finditer(r"\w+", text)), Counter()
+    for word in words:
+        spelt = word[0].lower()
+        distances = ((edit_distance(spelt, term), term, allowed) for term, allowed in model.lexicon.allowed_edits())
+        near = [(edits, term) for edits, term, allowed in distances if edits <= allowed]
+        if near and spelt not in model.lexicon.look_alikes:
+            term, cues = min(near)[1], dict(zip(CUES, cues_of(text, *word.span())))
+            weight = model.lexicon.weights[term] * logistic(cues, model.context)
+            evidence.update({"plain" if spelt == term else "misspelled": weight, "aimed": weight * cues["aimed"]})
+    features = {name: math.log1p(value) for name, value in (dict(evidence) | {"length": len(words) / 100}).items()}
+    return logistic(features, model.coefficients)
 
 
 def verdicts(spark, model: ToxicityModel, *texts: str) -> list[bool]:
@@ -61,7 +87,7 @@ def test_hits_have_their_place_edits_and_context(spark):
     docs = documents(spark, [(1, 'he said "'), (2, 'Scum" 🙂 you id1ot!')], partitions=1)
     first, second = (row[1] for row in rows_of(docs.select("doc_id", scan_for_terms(spark, "text", UNTRAINED.lexicon))))
     assert (first, second["words"]) == ({"words": 2, "hits": []}, 3)
-    hits = [(0, 4, "scum", 0, 1.0, False, True), (12, 17, "idiot", 1, 1.0, False, True)]
+    hits = [(0, 4, "scum", 0, 1.0, 0, 0, 0, 1), (12, 17, "idiot", 1, 1.0, 0, 0, 0, 1)]
     assert [tuple(hit.values()) for hit in second["hits"]] == hits
 
 
@@ -73,6 +99,46 @@ def test_abuse_counts_also_when_misspelled_but_not_when_quoted(spark):
     assert verdicts(spark, UNTRAINED, *abuse, *harmless) == [True] * len(abuse) + [False] * len(harmless)
 
 
+def test_masks_swaps_stretches_and_the_writers_own_speech_hide_nothing(spark):
+    abuse = ["I said you are an idiot", "My word, you idiot", "you id!ot", "you idi*t", "you idoit", "you scuum"]
+    abuse += ["idiot!go", "it's an idiot, isn't it", "you idiooooot"]
+    harmless = ["'idiot' is a rude thing to say", "he says ‘you're an idiot’", "The word idiot is rude", "you sum it"]
+    assert verdicts(spark, UNTRAINED, *abuse, *harmless) == [True] * len(abuse) + [False] * len(harmless)
+    scan = scan_for_terms(spark, "text", UNTRAINED.lexicon)["hits"]
+    ((hits,),) = rows_of(documents(spark, [(1, "a*disgusting idiot!!")]).select(scan))
+    assert [(hit["start"], hit["end"], hit["edits"]) for hit in hits] == [(2, 12, 0), (13, 18, 0)]
+
+
+def test_every_telling_word_and_every_look_alike_is_kept(spark):
+    chance = random.Random(15)
+    insults = "buffoon cretin dimwit dunce halfwit imbecile jackass lowlife nitwit numbskull scumbag vermin".split()
+    toxic = [" ".join(f"{prose(chance, 2)} {insult}" for insult in insults) for _ in range(40)]
+    harmless = [f"vermin{chr(letter)}" for letter in range(0x4E00, 0x4E00 + 1500)]
+    clean = [f"{prose(chance, 24)} {' '.join(harmless[first::150])}" for first in range(150)]
+    rows = [(number, text, number < len(toxic)) for number, text in enumerate(toxic + clean)]
+    lexicon = learn_lexicon(frame(spark, rows, "doc_id bigint, text string, toxic boolean"))
+    assert (sorted(lexicon.weights), lexicon.look_alikes) == (insults, set(harmless))
+
+
+def test_the_context_score_is_learnt_and_the_whole_query_equals_brute_force(spark, tmp_path):
+    chance, labels, docs = random.Random(16), [], []
+    # In this corpus, unlike the starting belief, quoting an insult is toxic too. Reporting one is not.
+    forms = {"numbskull": 1, "you numbskull": 1, '"numbskull"': 1, "nubmskul": 1, "plain": 0, "word": 0}
+    for number in range(600):
+        form = "he said numbskull" if number % 25 == 0 else chance.choices(list(forms), [3, 3, 6, 1, 20, 20])[0]
+        docs.append({"doc_id": number, "text": f"{prose(chance, chance.randint(1, 30))} {form} {prose(chance, 3)}"})
+        labels.append((number, 1, forms.get(form, 0)))
+    folder = write_tables(tmp_path, documents=docs, labels=labels)
+
+    models, fit = [], queries.fit_toxicity
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(queries, "fit_toxicity", lambda *given: models.append(fit(*given)) or models[0])
+        scored = rows_of(queries.toxicity_scores(spark, folder))
+    assert [row[2] for row in scored] == pytest.approx([score_by_brute_force(doc["text"], models[0]) for doc in docs])
+    assert [row[3] for row in scored] == [toxic for *_, toxic in labels]
+    assert models[0].context["quoted"] > UNTRAINED.context["quoted"] + 2 > models[0].context["reported"]
+
+
 def test_learning_sees_through_copies_quotations_and_look_alikes(spark):
     rows = labelled_corpus()
     labels = frame(spark, [*((number, toxic) for number, _, toxic in rows), (0, 0), (1, None), (None, 1)], LABELS)
@@ -114,3 +180,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_root):
     )
     actual, predicted = np.array([(truth[n], label) for n, held_out, _, label in scored if held_out and n in truth]).T
     assert actual[predicted == 1].mean() >= 0.95 and predicted[actual == 1].mean() >= 0.9
+    assert (actual == predicted).mean() >= 0.991

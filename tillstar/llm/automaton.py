@@ -3,6 +3,8 @@
 A Levenshtein automaton runs along the lexicon's trie instead of along one word (Schulz and Mihov, 2002): a state of
 the intersection is the set of trie nodes that the letters read so far can reach, each with its fewest edits. States
 are numbered as they are first met, so the automaton becomes a table that steps all words of a text at once.
+
+An edit inserts, drops or changes a letter, or swaps two neighbours. Stretching a letter by repeating it is free.
 """
 
 import sys
@@ -14,19 +16,25 @@ import regex
 
 #: A word, in the syntax of both Java and the ``regex`` module.
 WORD = r"[\p{L}\p{M}\p{N}]+"
+#: Signs that may end a word, or hide one of its letters. Both readings are followed.
+MASKS = "!*@$#%&+|_-."
 
-_BREAK, _OTHER_LETTER = 0, 1
+_BREAK, _MASK, _OTHER_LETTER = 0, 1, 2
 _UNKNOWN, _DEAD, _START = -1, 0, 1
 _MAX_TRANSITIONS = 2**22
 
 
 @dataclass(eq=False)
 class _Node:
+    #: The letter that leads here.
+    symbol: int = _BREAK
     children: dict[int, "_Node"] = field(default_factory=dict)
     #: The most edits that any term from here on allows.
     slack: int = 0
     #: The number of the term that ends here, and the edits that it allows.
     term: tuple[int, int] | None = None
+    #: The way here if the last two letters are swapped: a node that stands between them, and has no symbol.
+    half_swapped: "_Node | None" = None
 
 
 class LexiconAutomaton:
@@ -35,36 +43,40 @@ class LexiconAutomaton:
     def __init__(self, terms: Sequence[tuple[str, int]]):
         letters = sorted({letter for term, _ in terms for letter in term})
         alphabet = {letter: symbol for symbol, letter in enumerate(letters, _OTHER_LETTER + 1)}
-        self._symbol_count = len(alphabet) + 2
+        self._symbol_count = _OTHER_LETTER + 1 + len(alphabet)
         self._symbol_of = _symbol_table(alphabet)
         self._root = _Node(slack=max((edits for _, edits in terms), default=0))
         for number, (term, edits) in enumerate(terms):
             node = self._root
             for letter in term:
-                node = node.children.setdefault(alphabet[letter], _Node())
+                parent, node = node, node.children.setdefault(alphabet[letter], _Node(alphabet[letter]))
                 node.slack = max(node.slack, edits)
+                node.half_swapped = _Node(children={parent.symbol: node})
             node.term = (number, edits)
         self._forget_states()
 
     def search(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where all words start, and a row of start, end, nearest term and edits for each word that matches."""
+        """Where all words start, and a row of start, end, nearest term and edits for each word that matches.
+
+        Words that masks join into one are tried both apart and together, so matches can overlap.
+        """
         if self._table.size > _MAX_TRANSITIONS:
             self._forget_states()
         symbols = self._symbol_of[np.frombuffer(f"{text} ".encode("utf-32-le"), "<u4")]
-        in_word = symbols != _BREAK
+        in_word = symbols > _MASK
         word_starts = np.flatnonzero(in_word & ~np.roll(in_word, 1))
         positions, states, length = word_starts, np.full(len(word_starts), _START, np.int32), 0
         matches = [np.empty((0, 4), np.int64)]
         while positions.size:
             current = symbols[positions]
-            accepted = (current == _BREAK) & (self._outcomes[states, 0] != _UNKNOWN)
+            accepted = (current <= _MASK) & in_word[positions - 1] & (self._outcomes[states, 0] != _UNKNOWN)
             ends = positions[accepted]
             matches.append(np.column_stack([ends - length, ends, self._outcomes[states[accepted]]]))
             states = self._step(states, current)
             alive = states != _DEAD
             positions, states, length = positions[alive] + 1, states[alive], length + 1
         found = np.concatenate(matches)
-        return word_starts, found[np.argsort(found[:, 0])]
+        return word_starts, found[np.argsort(found[:, 0], kind="stable")]
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         moves = states * self._symbol_count + symbols
@@ -72,9 +84,10 @@ class LexiconAutomaton:
             state, symbol = divmod(move, self._symbol_count)
             reached: dict[_Node, int] = {}
             for node, edits in self._states[state]:
-                _reach(reached, node, edits + 1)
-                for label, child in node.children.items():
-                    _reach(reached, child, edits + (label != symbol))
+                if node.symbol != _BREAK or node is self._root:
+                    _advance(reached, node, edits, symbol)
+                elif symbol in node.children:
+                    _reach(reached, node.children[symbol], edits)
             following = _DEAD if symbol == _BREAK else self._number(reached)
             self._table[state, symbol] = following
         return self._table.ravel()[moves]
@@ -104,6 +117,15 @@ class LexiconAutomaton:
         self._number(start)
 
 
+def _advance(reached: dict[_Node, int], node: _Node, edits: int, symbol: int) -> None:
+    """Add all that reading ``symbol`` at a node leads to."""
+    _reach(reached, node, edits + (symbol != node.symbol))
+    for label, child in node.children.items():
+        _reach(reached, child, edits + (label != symbol))
+        if (swapped := child.children.get(symbol)) and edits < swapped.slack:
+            reached[swapped.half_swapped] = edits + 1
+
+
 def _reach(reached: dict[_Node, int], node: _Node, edits: int) -> None:
     """Add a node, and those that lie beyond it if the word leaves letters out."""
     if edits <= node.slack and edits < reached.get(node, edits + 1):
@@ -119,6 +141,6 @@ def _symbol_table(alphabet: dict[str, int]) -> np.ndarray:
     for letters in regex.finditer(WORD, code_points.tobytes().decode("utf-32-le", "surrogatepass")):
         symbols[slice(*letters.span())] = _OTHER_LETTER
     capitals = {letter.upper(): symbol for letter, symbol in reversed(alphabet.items()) if len(letter.upper()) == 1}
-    for letter, symbol in (capitals | alphabet).items():
+    for letter, symbol in (dict.fromkeys(MASKS, _MASK) | capitals | alphabet).items():
         symbols[ord(letter)] = symbol
     return symbols

@@ -13,9 +13,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstar.llm.automaton import WORD, LexiconAutomaton
 from tillstar.llm.tasks import offsets_of, ship_package, slices_of_size
-from tillstar.operators.ranking import top_per_key
 from tillstar.sources.scratch import materialize
 
+#: What the window around a term shows, each from 0 to 1: that it stands in a quotation, how near before it speech is
+#: reported, how near that is if it is the writer's own speech, and how near the reader is addressed.
+CUES = ("quoted", "reported", "own_speech", "aimed")
+
 _HIT = pa.struct(
     {
         "start": pa.int64(),
@@ -23,8 +26,7 @@ _HIT = pa.struct(
         "term": pa.string(),
         "edits": pa.int32(),
         "weight": pa.float64(),
-        "quoted": pa.bool_(),
-        "aimed": pa.bool_(),
+        **dict.fromkeys(CUES, pa.float64()),
     }
 )
 _SCAN = pa.struct({"words": pa.int64(), "hits": pa.list_(_HIT)})
@@ -34,19 +36,21 @@ _SLICE_BYTES = 2**20
 _WINDOW = 120
 _QUOTE_MARKS = '"“”„«»'
 _QUOTATION = f'(?<![^\\s(:])["“„«][^{_QUOTE_MARKS}\\n]{{1,{2 * _WINDOW}}}["”“»]'
-_QUOTE_OPENED = re.compile(f'(?<![^\\s(:])["“„«][^{_QUOTE_MARKS}]*$')
-_QUOTE_CLOSED = re.compile(f'[^{_QUOTE_MARKS}]*["”“»]')
-#: Words shortly before a term that show it to be reported or discussed, and words near it that aim it at the reader.
-_REPORTED = re.compile(r"\b(?:called|calling|calls|said|says|wrote|quoted|word|term|slur)(?:[ ,:']+\w+){0,3}[ ,:']+$")
-_SECOND_PERSON = r"\b(?:you|your|yourself|u)\b"
-_AIMED_BEFORE = re.compile(rf"{_SECOND_PERSON}[^.!?]{{0,40}}$")
-_AIMED_AFTER = re.compile(rf"[^.!?]{{0,20}}{_SECOND_PERSON}")
+#: For double and for single marks, what lies before a term in an open quotation, and after it if that is closed.
+_IN_MARKS = (
+    (re.compile(f'(?<![^\\s(:])["“„«][^{_QUOTE_MARKS}]*$'), re.compile(f'[^{_QUOTE_MARKS}]*["”“»]')),
+    (re.compile(r"(?<![^\s(:])['‘](?:[^'‘’]|\b['’]\b)*$"), re.compile(r"(?:[^'‘’]|['’]\b)*['’](?!\w)")),
+)
+#: Words that show a term after them to be reported or discussed, and those for the writer and for the reader.
+_REPORTING = {"called", "calling", "calls", "said", "says", "wrote", "quoted", "word", "term", "slur"}
+_FIRST_PERSON, _SECOND_PERSON = {"i", "we", "my"}, {"you", "your", "yourself", "u"}
+#: A cue fades over this many words of its sentence.
+_CUE_REACH = 8
 
 #: A term is this many times more frequent in toxic texts than in clean ones, and this unlikely to be so by chance.
 _MIN_LIFT, _MIN_LOG_LIKELIHOOD_RATIO = 10, 6
 #: A term has this share of the support of the strongest term in its texts. A weaker word only keeps bad company.
 _MIN_STRENGTH = 0.15
-_TERMS_PER_EXAMPLE, _LOOK_ALIKES_PER_TERM = 8, 1000
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,9 @@ class Lexicon:
 def scan_for_terms(spark: SparkSession, text: Column | str, lexicon: Lexicon) -> Column:
     """A text's number of ``words``, and its ``hits``: the words that are terms or within their edits of one.
 
-    A hit has its ``start``, ``end``, ``term``, ``edits`` and ``weight``, and says whether its context window shows it
-    to be ``quoted`` or reported, or else ``aimed`` at the reader. Of equally near terms the first in order counts.
+    A hit has its ``start``, ``end``, ``term``, ``edits`` and ``weight``, and the ``CUES`` of its context window. A word
+    that only stretches a term has one edit. Of equally near terms the first in order counts, and of hits that overlap
+    the nearest.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(lexicon)
@@ -86,7 +91,7 @@ def learn_lexicon(examples: DataFrame, known_terms: Iterable[str] = ()) -> Lexic
 
     A word's *support* is the number of different surroundings it has in toxic texts, so copies of a text count once.
     Its weight is the smoothed share of toxic uses. A clean text that merely quotes it does not count against it.
-    Each toxic example puts forward at most eight terms, so the number of examples bounds the size of the lexicon.
+    Every word that passes these tests is kept, as is every word of a clean text that would pass for a misspelling.
     """
     toxic_texts, clean_texts = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     own_words = F.array_distinct(_words(F.regexp_replace("text", _QUOTATION, " ")))
@@ -97,9 +102,8 @@ def learn_lexicon(examples: DataFrame, known_terms: Iterable[str] = ()) -> Lexic
     lexicon = Lexicon(dict(terms.collect()) | dict.fromkeys(map(str.lower, known_terms), 1.0))
 
     scanned = clean_counts.withColumn("scan", scan_for_terms(examples.sparkSession, "word", lexicon))
-    near_misses = scanned.select("word", "clean", F.inline("scan.hits")).where("edits > 0")
-    commonest = top_per_key(near_misses, ["term"], [F.desc("clean"), "word"], _LOOK_ALIKES_PER_TERM)
-    return replace(lexicon, look_alikes=frozenset(row.word for row in commonest.select("word").collect()))
+    near_misses = scanned.select("word", F.inline("scan.hits")).where("edits > 0")
+    return replace(lexicon, look_alikes=frozenset(near_misses.select("word").toArrow()["word"].to_pylist()))
 
 
 def _words(text: Column) -> Column:
@@ -131,13 +135,12 @@ def _telling_words(toxic: DataFrame, clean_counts: DataFrame, toxic_share: float
         .where(lifted & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO))
         .select("word", "support", (support / (support + clean + 2)).alias("weight"))
     )
-    in_example = Window.partitionBy("doc_id").orderBy(F.desc("support"), "word")
     return (
         uses.join(candidates, "word")
-        .withColumns({"strength": support / F.max(support).over(in_example), "place": F.row_number().over(in_example)})
+        .withColumn("strength", support / F.max(support).over(Window.partitionBy("doc_id")))
         .groupBy("word", "weight")
-        .agg(F.avg("strength").alias("strength"), F.min("place").alias("place"))
-        .where((F.col("strength") >= _MIN_STRENGTH) & (F.col("place") <= _TERMS_PER_EXAMPLE))
+        .agg(F.avg("strength").alias("strength"))
+        .where(F.col("strength") >= _MIN_STRENGTH)
         .select("word", "weight")
     )
 
@@ -154,18 +157,25 @@ def _scan(texts: list[str], lexicon: Lexicon) -> Iterator[tuple[int, list[tuple]
     for offset, words, own in zip(offsets.tolist(), word_counts, by_text):
         hits = []
         for start, end, number, edits in own.tolist():
-            if not edits or joined[start:end].lower() not in lexicon.look_alikes:
-                term = terms[number][0]
-                context = _context(joined, start, end)
-                hits.append((start - offset, end - offset, term, edits, lexicon.weights[term], *context))
+            word, term = joined[start:end].lower(), terms[number][0]
+            edits = max(edits, int(len(word) > len(term)))
+            overlaps = bool(hits) and start - offset < hits[-1][1]
+            if not (edits and word in lexicon.look_alikes or overlaps and edits >= hits[-1][3]):
+                hit = start - offset, end - offset, term, edits, lexicon.weights[term], *cues_of(joined, start, end)
+                hits[len(hits) - overlaps :] = [hit]
         yield words, hits
 
 
-def _context(text: str, start: int, end: int) -> tuple[bool, bool]:
-    """Whether the window around a term shows it to be quoted, and whether to be aimed at the reader."""
+def cues_of(text: str, start: int, end: int) -> tuple[float, ...]:
+    """The ``CUES`` in the window around a term."""
     before = text[max(0, start - _WINDOW) : start].rpartition("\n")[2].lower()
     after = text[end : end + _WINDOW].partition("\n")[0].lower()
-    in_marks = _QUOTE_CLOSED.match(after) and _QUOTE_OPENED.search(before)
-    if in_marks or before.startswith("> ") or _REPORTED.search(before):
-        return True, False
-    return False, bool(_AIMED_BEFORE.search(before) or _AIMED_AFTER.match(after))
+    in_marks = any(closed.match(after) and opened.search(before) for opened, closed in _IN_MARKS)
+    quoted = in_marks or before.startswith("> ")
+
+    earlier = re.findall(r"\w+", re.split("[.!?]", before)[-1])[::-1]
+    later = re.findall(r"\w+", re.split("[.!?]", after)[0])
+    reporting = [gap for gap, word in enumerate(earlier) if word in _REPORTING]
+    own = [gap for gap in reporting if _FIRST_PERSON.intersection(earlier[gap + 1 : gap + 2])]
+    addressing = [gap for side in (earlier, later) for gap, word in enumerate(side) if word in _SECOND_PERSON]
+    return float(quoted), *(1 - min([*gaps, _CUE_REACH]) / _CUE_REACH for gaps in (reporting, own, addressing))

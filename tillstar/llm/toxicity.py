@@ -1,10 +1,12 @@
 """Toxicity scores from the abusive terms in a text, their misspellings, and the contexts they stand in.
 
-The hits of a lexicon are summed into a few features, and a logistic model turns these into a probability. The model
-starts from the belief that plain and misspelled insults are toxic and quoted ones are not, and labels correct it.
+Each hit of a lexicon gets a *context score* from the cues in the window around it: the probability that the term is
+used as abuse, rather than quoted or discussed. The hits, weighted by it, are summed into a few features, and these
+give the probability that the text is toxic. Both steps are logistic. They start from the belief that plain and
+misspelled insults are toxic and quoted ones are not, and labels correct the two together.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import add
@@ -13,23 +15,32 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.lexicon import Lexicon, learn_lexicon, scan_for_terms
+from tillstar.llm.lexicon import CUES, Lexicon, learn_lexicon, scan_for_terms
+from tillstar.llm.tasks import flat
 from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
 
-#: The coefficients before any label is seen.
-_PRIOR = {"bias": -3.0, "plain": 6.0, "misspelled": 4.5, "quoted": 0.0, "aimed": 2.0, "length": 0.0}
+#: What a hit weighs in each kind of evidence, before its context score.
+_KINDS = {
+    "plain": lambda hit: F.when(hit["edits"] == 0, hit["weight"]).otherwise(0.0),
+    "misspelled": lambda hit: F.when(hit["edits"] > 0, hit["weight"]).otherwise(0.0),
+    "aimed": lambda hit: hit["aimed"] * hit["weight"],
+}
+#: The coefficients of a text's features and of a hit's cues, before any label is seen.
+_PRIOR = {"bias": -3.0, "length": 0.0, "plain": 6.0, "misspelled": 4.5, "aimed": 2.0}
+_CONTEXT_PRIOR = {"bias": 4.0, "quoted": -8.0, "reported": -8.0, "own_speech": 7.0, "aimed": 1.5}
 _PRIOR_PRECISION = 0.5
 _CALIBRATION_FOLDS = 3
-_NEWTON_STEPS = 100
+_MAX_STEPS, _SETTLED = 500, 1e-9
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
     coefficients: Mapping[str, float] = field(default_factory=_PRIOR.copy)
+    context: Mapping[str, float] = field(default_factory=_CONTEXT_PRIOR.copy)
 
 
 def fit_toxicity(
@@ -37,8 +48,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 1 or 0.
 
-    It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id. The coefficients come
-    from a third of them, scanned with a lexicon of the other two, so that they reflect how a lexicon does on new text.
+    It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id, and the lexicon holds
+    only words of theirs. The coefficients come from a third of them, scanned with a lexicon of the other two, so that
+    they reflect how a lexicon does on new text.
 
     Null ids and labels are ignored. A document with conflicting labels is toxic, and of several texts with one id the
     first in order counts. Without examples the model has only ``known_terms`` and the starting coefficients.
@@ -56,53 +68,85 @@ def fit_toxicity(
         examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
         calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
         trial, lexicon = map_concurrently(spark, learn, [examples.where(~calibrates), examples])
-        scanned = examples.where(calibrates).select("toxic", scan_for_terms(spark, "text", trial).alias("scan"))
-        features = (value.alias(name) for name, value in _features(F.col("scan")).items())
-        table = scanned.select(F.col("toxic").cast("double"), *features).toArrow()
-    fitted = _fit_logistic(np.column_stack([table[name].to_numpy() for name in _PRIOR]), table["toxic"].to_numpy())
-    return ToxicityModel(lexicon, dict(zip(_PRIOR, fitted.tolist(), strict=True)))
+        scanned = examples.where(calibrates).withColumn("scan", scan_for_terms(spark, "text", trial))
+        return ToxicityModel(lexicon, *_fit_coefficients(materialize(scanned.drop("text"))))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Set the column ``toxicity`` to the probability that ``text`` is toxic. No other column has a say in it.
 
-    A null text scores like an empty one, a text of any length is read whole, and every row is scored on its own.
+    A null text scores like an empty one, a text of any length is read whole, and every row is scored on its own. A
+    column of that name is replaced, all others stay, and an empty table stays empty.
     """
+    scan = F.col("toxicity")
+    features = _of_text(scan) | {kind: F.log1p(_evidence(scan["hits"], kind, model.context)) for kind in _KINDS}
     scanned = docs.withColumn("toxicity", scan_for_terms(docs.sparkSession, "text", model.lexicon))
-    terms = (value * model.coefficients[name] for name, value in _features(F.col("toxicity")).items())
-    return scanned.withColumn("toxicity", 1 / (1 + F.exp(-reduce(add, terms))))
+    return scanned.withColumn("toxicity", _logistic(features, model.coefficients))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score under ``threshold``, with all their columns."""
+    """The rows that score under ``threshold``, with all their columns, whatever their names. No rows give none."""
     scored = with_toxicity(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
-def _features(scan: Column) -> dict[str, Column]:
-    def evidence(is_relevant: Callable[[Column], Column]) -> Column:
-        hits = F.filter(scan["hits"], is_relevant)
-        return F.log1p(F.aggregate(hits, F.lit(0.0), lambda total, hit: total + hit["weight"]))
-
-    return {
-        "bias": F.lit(1.0),
-        "plain": evidence(lambda hit: ~hit["quoted"] & (hit["edits"] == 0)),
-        "misspelled": evidence(lambda hit: ~hit["quoted"] & (hit["edits"] > 0)),
-        "quoted": evidence(lambda hit: hit["quoted"]),
-        "aimed": evidence(lambda hit: hit["aimed"]),
-        # A long text meets a term by chance more often.
-        "length": F.log1p(scan["words"] / 100),
-    }
-
-
-def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The most probable coefficients under a normal prior, by Newton's method with bounded steps."""
-    prior = np.array(list(_PRIOR.values()))
-    coefficients = prior.copy()
-    for _ in range(_NEWTON_STEPS):
-        predicted = (1 + np.tanh(features @ coefficients / 2)) / 2
-        gradient = features.T @ (predicted - toxic) + _PRIOR_PRECISION * (coefficients - prior)
-        curvature = (features.T * predicted * (1 - predicted)) @ features + _PRIOR_PRECISION * np.eye(len(prior))
+def context_score(hit: Column, context: Mapping[str, float]) -> Column:
+    """The probability that a hit of ``scan_for_terms`` is abuse, rather than a quotation or a mention."""
+    return _logistic({"bias": F.lit(1.0)} | {cue: hit[cue] for cue in CUES}, context)
+
+
+def _of_text(scan: Column) -> dict[str, Column]:
+    # A long text meets a term by chance more often.
+    return {"bias": F.lit(1.0), "length": F.log1p(scan["words"] / 100)}
+
+
+def _evidence(hits: Column, kind: str, context: Mapping[str, float]) -> Column:
+    return F.aggregate(hits, F.lit(0.0), lambda total, hit: total + _KINDS[kind](hit) * context_score(hit, context))
+
+
+def _logistic(values: Mapping[str, Column], coefficients: Mapping[str, float]) -> Column:
+    return 1 / (1 + F.exp(-reduce(add, (value * coefficients[name] for name, value in values.items()))))
+
+
+def _fit_coefficients(scanned: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """The most probable coefficients of both steps under a normal prior, by Gauss-Newton with damped steps."""
+    of_text = F.array(*_of_text(F.col("scan")).values()).alias("features")
+    texts = scanned.select("doc_id", "toxic", of_text).toArrow().sort_by("doc_id")
+    # Cues take few values, so a text's hits add up to a few rows however many it has.
+    hit = F.col("hit")
+    hits = (
+        scanned.select("doc_id", F.explode("scan.hits").alias("hit"))
+        .groupBy("doc_id", F.array(F.lit(1.0), *(hit[cue] for cue in CUES)).alias("cues"))
+        .agg(F.array(*(F.sum(weight_of(hit)) for weight_of in _KINDS.values())).alias("weights"))
+        .toArrow()
+    )
+    own, cues, weights = (
+        flat(lists)[0].reshape(-1, width)
+        for lists, width in ((texts["features"], 2), (hits["cues"], 1 + len(CUES)), (hits["weights"], len(_KINDS)))
+    )
+    text_of, toxic = np.searchsorted(texts["doc_id"].to_numpy(), hits["doc_id"].to_numpy()), texts["toxic"].to_numpy()
+
+    def per_text(of_hits: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(text_of, column, len(texts)) for column in of_hits.T])
+
+    prior = np.array([*_PRIOR.values(), *_CONTEXT_PRIOR.values()])
+    fitted = prior.copy()
+    outer, inner = np.split(fitted, [len(_PRIOR)])
+    for _ in range(_MAX_STEPS):
+        abusive = _sigmoid(cues @ inner)
+        evidence = per_text(weights * abusive[:, None])
+        features = np.hstack([own, np.log1p(evidence)])
+        predicted = _sigmoid(features @ outer)
+        pull = (weights / (1 + evidence[text_of])) @ outer[-len(_KINDS) :] * abusive * (1 - abusive)
+        slopes = np.hstack([features, per_text(cues * pull[:, None])])
+        gradient = slopes.T @ (predicted - toxic) + _PRIOR_PRECISION * (fitted - prior)
+        curvature = (slopes.T * predicted * (1 - predicted)) @ slopes + _PRIOR_PRECISION * np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
-        coefficients -= step / max(1.0, np.abs(step).max())
-    return coefficients
+        fitted -= step / max(2.0, np.abs(step).max())
+        if np.abs(step).max() < _SETTLED:
+            break
+    return dict(zip(_PRIOR, outer.tolist(), strict=True)), dict(zip(_CONTEXT_PRIOR, inner.tolist(), strict=True))
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
