@@ -3,6 +3,10 @@
 A stage is a function of (spark, docs, sf_dir). It works on all that the stage before it kept, and all but the last
 return the columns they were given. Null and empty texts pass the toxicity filter, form one group of duplicates, and
 are packed as a lone end id. Of repeated rows, deduplication leaves one. An empty table passes through empty.
+
+Every stage reads a text of any length whole, and packing cuts it over as many sequences as it needs. A toxicity of
+exactly one half is toxic, and of near duplicates the smallest doc_id stays. Further columns pass through unchanged,
+whatever their names, until packing leaves them behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession

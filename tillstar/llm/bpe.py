@@ -42,7 +42,8 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_
     """For every (doc_id, text) row its doc_id and ``ids``. Each match of ``pattern`` is a word, encoded on its own.
 
     There are no special tokens. A null or empty text has no ids, and a text or word of any length is encoded whole.
-    Every row is encoded, also if it repeats another or has a null doc_id.
+    Every row is encoded, also if it repeats another or has a null doc_id. Other columns are ignored, and no rows give
+    none.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -73,7 +74,10 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_
 
 
 def with_decoded(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Set the column ``decoded`` to the bytes of ``ids``. It is null if they are, or if one is null or unknown."""
+    """Set the column ``decoded`` to the bytes of ``ids``. It is null if they are, or if one is null or unknown.
+
+    A column of that name is replaced, all others stay, and an empty table stays empty.
+    """
     ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 

@@ -43,7 +43,8 @@ def with_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = DEOB
     A span has its ``kind``, ``start`` and ``end`` in code points (end exclusive), and whether it was ``disguised``.
     The plain spans of a kind are its leftmost matches that do not overlap; spans of different kinds may. A disguised
     span is added unless a plain one of its kind covers it. A null or empty text has no spans, a text of any length is
-    read whole, and every row is treated on its own.
+    read whole, and every row is treated on its own. A column of that name is replaced, all others stay, and an empty
+    table stays empty.
     """
     ship_package(docs.sparkSession)
 
@@ -58,7 +59,7 @@ def redact_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = DE
     """Replace each span of ``with_personal_data`` in ``text`` by a mark such as ``[EMAIL]``.
 
     Overlapping spans share the mark of the first. All rows stay, and texts without a span, null ones too, stay as
-    they are.
+    they are. So do all other columns, and an empty table.
     """
     ship_package(docs.sparkSession)
 
