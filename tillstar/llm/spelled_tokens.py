@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tillstar.llm.tasks import flat, nested, offsets_of, slices_of_size
 
 _BYTES_PER_CALL = 2**16
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 20 * 2**20
 #: A text that shows whether a tokenizer encodes each word on its own, and a token that shows it does not.
 _SPACING_PROBE = " It's 1 2,  a - b .\tNew\nYork\r\n ( é )\v x\xa0  's of the  "
 _ACROSS_WORDS = re.compile(rb"[!-~] ")
