@@ -20,7 +20,6 @@ def search(spark, rows, k: int, every: int = 1, **options) -> list[tuple]:
 @pytest.mark.parametrize(("largest", "bits"), [(2, 1), (200, 3), (2**29, 8)], ids=["ties", "coarse", "beyond doubles"])
 def test_results_equal_brute_force_when_a_third_are_near_copies(spark, monkeypatch, largest, bits):
     monkeypatch.setattr(va_file, "_QUERIES_PER_BLOCK", 16)
-    monkeypatch.setattr(va_file, "_PAGES_PER_STRIPE", 4)
     chance = np.random.default_rng(8)
     matrix = chance.integers(-largest, largest, (600, 8))
     matrix[::3] = matrix[0] + chance.integers(0, 2, (200, 8))
@@ -33,7 +32,14 @@ def test_reading_stops_once_the_kth_result_is_certain():
     scores, ids = np.array([[9], [8], [7], [1]]), np.arange(100)
     lower_bounds = np.array([-10, -10, -8, -8, *[-7] * 96], float)
     # Only four exact vectors exist, so reading any further would fail.
-    assert va_file._best_on_page(scores, ids, np.array([1]), lower_bounds, np.inf, 1).tolist() == [[0], [9]]
+    best = va_file._best_on_page(scores, ids, np.array([1]), lower_bounds, np.inf, 1, np.empty((2, 0), int))
+    assert best.tolist() == [[0], [9]]
+
+
+def test_a_search_shuffles_no_page(spark):
+    vectors = frame(spark, [(number, [number, 1]) for number in range(50)], VECTORS)
+    found = search_va_file(build_va_file(vectors, page_size=5), vectors.limit(1), 1)
+    assert len(found.inputFiles()) == 1 and rows_of(found) == [(0, 1, 1, 1)]
 
 
 def test_nulls_repeats_and_uneven_lengths(spark):

@@ -1,78 +1,70 @@
 """Exact top-k search by inner product with a vector-approximation file (Weber, Schek and Blott, 1998).
 
-The file is a table of pages. A page holds its vectors twice, in separate columns: exactly, and as the cells of a
+The file is a folder of pages on shared storage. A page holds its vectors twice, apart: exactly, and as the cells of a
 coarse grid. A cell bounds the distance of whatever lies in it, where distance is the inner product negated.
 
-1. Blocks of queries scan only the cells. The k smallest upper bounds show how far a query's kth result can be at
-   most, its *reach*, and the smallest lower bound of a page shows whether anything there can be within it.
-2. A query visits just those pages. It reads their exact vectors in the order of their lower bounds, and stops when
-   the next bound is beyond its kth result, which is then certain.
+A block of queries streams the cells of page after page. The k smallest upper bounds, and the results so far, show how
+far a query's kth result can be at most, its *reach*. Only if a lower bound is within that are exact vectors read, in
+the order of their lower bounds, until the next bound is beyond the kth result, which is then certain.
 
-Only a query's best rows of a page leave a task, so a crowd of near copies gives no flood of candidate pairs.
+Pages are never shuffled, and only a query's k best rows leave a task, however many near copies there are.
 """
 
 from dataclasses import dataclass
+from functools import cache
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillstar.llm import files
 from tillstar.llm.tasks import ship_package
 from tillstar.llm.vectors import VectorTable, matrix
 from tillstar.operators.ranking import top_per_key
-from tillstar.sources.scratch import materialize
+from tillstar.sources.filesystem import qualified
+from tillstar.sources.raw_files import keep
+from tillstar.sources.scratch import scratch_folder
 
-_INTEGERS = pa.list_(pa.int64())
-_PAGES = pa.schema(
-    {
-        "page": pa.int64(),
-        "ids": _INTEGERS,
-        # Per dimension, where the page's grid starts and how wide its cells are.
-        "lows": _INTEGERS,
-        "widths": _INTEGERS,
-        "cells": pa.binary(),
-        "exact": _INTEGERS,
-    }
-)
-#: A row has either the smallest ``lower`` bound of a page, or one of the smallest ``upper`` bounds.
-_BOUNDS = pa.schema({"query_id": pa.int64(), "page": pa.int64(), "lower": pa.float64(), "upper": pa.float64()})
-_SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_QUERIES_PER_BLOCK, _PAGES_PER_STRIPE = 1024, 16
+_QUERIES_PER_BLOCK, _BOUNDS_AT_ONCE = 4096, 2**20
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    pages: DataFrame
+    folder: str
     page_count: int
+    #: The pages that no row was dealt to, which only very small pages make likely.
+    empty_pages: frozenset[int]
     dimensions: int
 
 
-def build_va_file(rows: DataFrame, bits: int = 6, page_size: int = 2048) -> ApproximationFile:
+def build_va_file(rows: DataFrame, bits: int = 6, page_size: int = 8192) -> ApproximationFile:
     """Index (vec_id, vector) rows of integers, with up to ``2 ** bits`` cells per dimension on each page.
 
     The parameters change only the cost of a search. ``VectorTable.of`` says what becomes of nulls, repeated ids and
-    uneven lengths. Zero and empty vectors take part, and no rows give an empty file.
+    uneven lengths. Zero and empty vectors take part, other columns are ignored, and no rows give an empty file.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A cell number has 1 to 8 bits")
-    ship_package(rows.sparkSession)
-    vectors = VectorTable.of(rows)
+    spark = rows.sparkSession
+    ship_package(spark)
+    vectors, folder = VectorTable.of(rows), qualified(spark, scratch_folder(spark))
     page_count = max(1, ceil(vectors.count / page_size))
 
-    def as_page(members: pa.Table) -> pa.Table:
-        exact = matrix(members["vector"], np.int64)
+    def write_page(members: pa.Table) -> pa.Table:
+        page, exact = members["page"][0].as_py(), matrix(members["vector"], np.int64)
+        # Per dimension, where the page's grid starts and how wide its cells are.
         lows = exact.min(axis=0)
         widths = ((exact.max(axis=0) - lows) >> bits) + 1
-        cells = ((exact - lows) // widths).astype(np.uint8).tobytes()
-        page = members["page"][0], members["vec_id"].to_numpy(), lows, widths, cells, exact.ravel()
-        return pa.table([[value] for value in page], schema=_PAGES)
+        cells = ((exact - lows) // widths).astype(np.uint8)
+        _write(f"{folder}/{page}.cells", ids=members["vec_id"].to_numpy(), lows=lows, widths=widths, cells=cells)
+        _write(f"{folder}/{page}.exact", exact=exact)
+        return members.select(["page"])[:1]
 
     by_page = vectors.rows.withColumn("page", _dealt("vec_id", page_count)).groupBy("page")
-    pages = materialize(by_page.applyInArrow(as_page, from_arrow_schema(_PAGES)))
-    return ApproximationFile(pages, page_count, vectors.dimensions)
+    empty = spark.range(page_count).subtract(by_page.applyInArrow(write_page, "page bigint"))
+    return ApproximationFile(folder, page_count, frozenset(page for (page,) in empty.collect()), vectors.dimensions)
 
 
 def search_va_file(file: ApproximationFile, queries: DataFrame, k: int) -> DataFrame:
@@ -82,97 +74,75 @@ def search_va_file(file: ApproximationFile, queries: DataFrame, k: int) -> DataF
     the file's rows. Components so large that a score might not fit in 64 bits fail the job.
     """
     asked = VectorTable.of(queries, file.dimensions)
-    queries = asked.rows.withColumnRenamed("vec_id", "query_id")
-    bounds = materialize(_scan_cells(file, queries, asked.count, k))
+    blocks = max(1, ceil(asked.count / _QUERIES_PER_BLOCK))
+    # While the blocks are too few to keep every core busy, each is searched in several stripes of the pages at once.
+    stripes = min(file.page_count, ceil(2 * queries.sparkSession.sparkContext.defaultParallelism / blocks))
+
+    def search(block: pa.Table) -> pa.Table:
+        query_ids, vectors = block["vec_id"].to_numpy(), matrix(block["vector"], np.int64)
+        best = [np.empty((2, 0), np.int64)] * len(block)
+        for page in range(block["stripe"][0].as_py(), file.page_count, stripes):
+            if page not in file.empty_pages:
+                _search_page(f"{file.folder}/{page}", query_ids, vectors, best, k)
+        owners = np.repeat(query_ids, [found.shape[1] for found in best])
+        return pa.table([owners, *np.hstack(best)], ["query_id", "vec_id", "score"])
+
+    every_stripe = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe")
+    dealt = asked.rows.select("*", _dealt("vec_id", blocks).alias("block"), every_stripe)
+    searches = dealt.repartition(blocks * stripes, "block", "stripe").groupBy("block", "stripe")
+    found = searches.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+
+def _dealt(key: str, groups: int) -> Column:
+    return F.pmod(F.xxhash64(key), groups)
 
-    nearest = top_per_key(bounds.where("upper IS NOT NULL"), ["query_id"], ["upper"], k)
-    reaches = nearest.where(F.col("position") == k).select("query_id", F.col("upper").alias("reach"))
-    reaching = queries.join(reaches, "query_id", "left").withColumn("reach", F.coalesce("reach", F.lit(np.inf)))
-    visits = materialize(bounds.join(reaching, "query_id").where("lower <= reach").drop("lower", "upper"))
 
-    best = top_per_key(_read_exact(file, visits, k), ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+def _write(path: str, **arrays: np.ndarray) -> None:
+    """Store arrays as one row of an Arrow file, which appears only once it is complete."""
+    lists = {name: pa.FixedSizeListArray.from_arrays(array.ravel(), array.size) for name, array in arrays.items()}
+    row, content = pa.record_batch(lists), pa.BufferOutputStream()
+    with pa.ipc.new_file(content, row.schema) as writer:
+        writer.write(row)
+    keep(path, [content.getvalue().to_pybytes()])
 
 
-def _dealt(key: str, groups: int | Column) -> Column:
-    return F.pmod(F.xxhash64(key), groups)
+def _read(path: str) -> list[np.ndarray]:
+    with files.open_seekable(path) as source:
+        return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
 
 
-def _every(groups: int | Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups) - 1))
-
-
-def _scan_cells(file: ApproximationFile, queries: DataFrame, query_count: int, k: int) -> DataFrame:
-    """Every block of queries against every stripe of pages, without their exact vectors."""
-    blocks, stripes = max(1, ceil(query_count / _QUERIES_PER_BLOCK)), ceil(file.page_count / _PAGES_PER_STRIPE)
-
-    def scan(block: pa.Table, stripe: pa.Table) -> pa.Table:
-        if not len(block) or not len(stripe):
-            return _BOUNDS.empty_table()
-        query_ids, vectors = block["query_id"].to_numpy(), matrix(block["vector"])
-        uppers, page_lowers = np.full((len(block), k), np.inf), []
-        for page in stripe.to_struct_array():
-            lower, spread = _distance_bounds(query_ids, vectors, page)
-            page_lowers.append(lower.min(axis=1))
-            uppers = np.partition(np.hstack([uppers, lower + spread]), k - 1, axis=1)[:, :k]
-        lowers = np.column_stack(page_lowers)
-        query, page = np.nonzero(lowers <= uppers.max(axis=1, keepdims=True))
-        of_pages = {"query_id": query_ids[query], "page": stripe["page"].take(page), "lower": lowers[query, page]}
-        of_rows = {"query_id": np.repeat(query_ids, k), "upper": uppers.ravel()}
-        return pa.concat_tables([pa.table(of_pages), pa.table(of_rows)], promote_options="default")
-
-    blocked = queries.select("*", _dealt("query_id", blocks).alias("block"), _every(stripes).alias("stripe"))
-    cells = file.pages.drop("exact")
-    striped = cells.select("*", _every(blocks).alias("block"), (F.col("page") % stripes).alias("stripe"))
-    tiles = blocked.groupBy("block", "stripe").cogroup(striped.groupBy("block", "stripe"))
-    return tiles.applyInArrow(scan, from_arrow_schema(_BOUNDS))
-
-
-def _read_exact(file: ApproximationFile, visits: DataFrame, k: int) -> DataFrame:
-    """Each visiting query's best rows of a page. A page with many visitors is copied, and they are dealt out."""
-
-    def read(visitors: pa.Table, pages: pa.Table) -> pa.Table:
-        if not len(visitors):
-            return _SCORES.empty_table()
-        page, query_ids = pages.to_struct_array()[0], visitors["query_id"].to_numpy()
-        ids, queries = page["ids"].values.to_numpy(), matrix(visitors["vector"], np.int64)
-        exact = page["exact"].values.to_numpy().reshape(len(ids), -1)
-        lowers, _ = _distance_bounds(query_ids, queries.astype(np.float64), page)
-        visitor_rows = zip(queries, lowers, visitors["reach"].to_numpy(), strict=True)
-        found = [_best_on_page(exact, ids, query, lower, reach, k) for query, lower, reach in visitor_rows]
-        return pa.table([np.repeat(query_ids, [best.shape[1] for best in found]), *np.hstack(found)], schema=_SCORES)
-
-    crowds = visits.groupBy("page").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("copies"))
-    visitors = visits.join(crowds, "page").withColumn("copy", _dealt("query_id", F.col("copies")))
-    copies = file.pages.join(crowds, "page").withColumn("copy", _every(F.col("copies"))).drop("copies")
-    tiles = visitors.groupBy("page", "copy").cogroup(copies.groupBy("page", "copy"))
-    return tiles.applyInArrow(read, from_arrow_schema(_SCORES))
-
-
-def _distance_bounds(
-    query_ids: np.ndarray, queries: np.ndarray, page: pa.StructScalar
-) -> tuple[np.ndarray, np.ndarray]:
-    """A lower bound per query and row, infinite for the query's own, and per query how much higher an upper one is."""
-    ids, lows, widths = (page[name].values.to_numpy() for name in ("ids", "lows", "widths"))
-    cells = np.frombuffer(page["cells"].as_buffer(), np.uint8).reshape(len(ids), -1)
+def _search_page(page: str, query_ids: np.ndarray, queries: np.ndarray, best: list[np.ndarray], k: int) -> None:
+    """Improve each query's ``best`` ids and scores by the rows of a page."""
+    ids, lows, widths, cells = _read(f"{page}.cells")
+    exact = cache(lambda: _read(f"{page}.exact")[0].reshape(len(ids), -1))
     half_widths = (widths - 1) / 2
-    centres = cells * widths.astype(np.float64) + lows + half_widths
-    largest = np.abs(queries) @ (np.abs(centres).max(axis=0) + half_widths)
+    centres = cells.reshape(len(ids), -1) * widths.astype(np.float64) + lows + half_widths
+    sizes = np.abs(queries.astype(np.float64))
+    largest = sizes @ (np.abs(centres).max(axis=0) + half_widths)
     if largest.max() >= 2.0**63:
         raise OverflowError("The components are too large for their inner products to fit in 64 bits")
     # The margin covers the rounding of doubles, so the bounds hold for integers of any size.
-    radius = (np.abs(queries) @ half_widths + largest * len(lows) * 2.0**-50)[:, None]
-    lower = -(queries @ centres.T) - radius
-    lower[query_ids[:, None] == ids] = np.inf
-    return lower, 2 * radius
+    radius = sizes @ half_widths + largest * len(lows) * 2.0**-50
+    so_far = np.array([-found[1, -1] if found.shape[1] == k else np.inf for found in best], np.float64)
+
+    for some in np.array_split(np.arange(len(queries)), ceil(len(queries) * len(ids) / _BOUNDS_AT_ONCE)):
+        lowers = -(queries[some] @ centres.T) - radius[some, None]
+        lowers[query_ids[some, None] == ids] = np.inf
+        for row in np.flatnonzero(lowers.min(axis=1) <= so_far[some]):
+            query, lower = some[row], lowers[row]
+            kth_upper = np.partition(lower, k - 1)[k - 1] + 2 * radius[query] if k <= len(ids) else np.inf
+            reach = min(kth_upper, so_far[query])
+            best[query] = _best_on_page(exact(), ids, queries[query], lower, reach, k, best[query])
 
 
 def _best_on_page(
-    exact: np.ndarray, ids: np.ndarray, query: np.ndarray, lower: np.ndarray, reach: float, k: int
+    exact: np.ndarray, ids: np.ndarray, query: np.ndarray, lower: np.ndarray, reach: float, k: int, best: np.ndarray
 ) -> np.ndarray:
-    """The ids and the scores of a query's best rows. Vectors are read in doubling steps, nearest bound first."""
+    """A query's ``best`` ids and scores with those of a page. It is read in doubling steps, nearest bound first."""
     within = np.flatnonzero((lower <= reach) & (lower < np.inf))
-    unread, best, step = within[np.argsort(lower[within])], np.empty((2, 0), np.int64), k
+    unread, step = within[np.argsort(lower[within])], k
     while unread.size and (best.shape[1] < k or lower[unread[0]] <= -best[1, -1]):
         rows, unread, step = unread[:step], unread[step:], 2 * step
         read = np.hstack([best, [ids[rows], exact[rows] @ query]])
