@@ -22,6 +22,8 @@ from tillstar.sources.scratch import materialize
 #: true rows. It holds places, never the secrets themselves.
 _FINDINGS = "array<struct<start: bigint, end: bigint, rule_version: string>>"
 _LEDGER = f"blob string, rule_versions array<string>, findings {_FINDINGS}"
+#: The Bloom filter of the unseen blobs has a 64-bit word for every few of them, up to a size that can be broadcast.
+_BLOBS_PER_WORD, _MAX_FILTER_WORDS, _BITS_PER_BLOB = 4, 2**22, 5
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ GENERIC_RULES = (
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{11,31}-----)?"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,256}+:[^\s/@]{3,256}+@"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
@@ -66,7 +68,8 @@ def scan_for_secrets(
     in order of start and then of ``rules``. Findings of other rule versions stay in the ledger but are not returned.
 
     A null text is the empty blob, which has no findings, and a text of any length is scanned whole. There is a result
-    row for every input row, repeated or with nulls in its path.
+    row for every input row, repeated or with nulls in its path, and an empty table gives none. A path column that is
+    itself called ``blob`` or ``findings`` gets the prefix ``path_``, and columns outside the path are ignored.
     """
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -75,11 +78,13 @@ def scan_for_secrets(
 
     unseen = materialize(unseen_pairs(paths, read_ledger(spark, ledger_dir), rules))
     if not unseen.isEmpty():
-        scanned = _scan(_with_texts(unseen, addressed.drop("path")), rules)
+        scanned = _scan(_with_texts(unseen, addressed.drop("path"), path_exists(spark, ledger_dir)), rules)
         scanned.write.mode("append").parquet(ledger_dir)
 
     found = lookup(paths, _current_findings(read_ledger(spark, ledger_dir), rules), "blob", row_id="path")
-    return found.select("path.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
+    clashing = {name: f"path_{name}" for name in path if name.lower() in ("blob", "findings")}
+    places = (F.col("path")[name].alias(clashing.get(name, name)) for name in path)
+    return found.select(*places, "blob", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -97,11 +102,23 @@ def unseen_pairs(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) ->
     return pairs.select("blob", missing.alias("rule_versions")).where(F.size("rule_versions") > 0)
 
 
-def _with_texts(unseen: DataFrame, contents: DataFrame) -> DataFrame:
-    """One text per unseen blob. Copies collapse before the shuffle, and if little is new only that is shuffled."""
+def _with_texts(unseen: DataFrame, contents: DataFrame, some_are_seen: bool) -> DataFrame:
+    """One text per unseen blob. Copies collapse before the shuffle, and texts that were seen before stay out of it."""
     if is_broadcast_size(unseen):
         return contents.join(F.broadcast(unseen), "blob").dropDuplicates(["blob"])
-    return contents.dropDuplicates(["blob"]).join(unseen, "blob")
+    candidates = probably_among(contents, unseen) if some_are_seen else contents
+    return candidates.dropDuplicates(["blob"]).join(unseen, "blob")
+
+
+def probably_among(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Without a shuffle of ``rows``: all whose ``blob`` is in ``blobs``, and the few others that a Bloom filter passes.
+
+    The filter is a table of words, and each blob sets a few bits of one word (Putze, Sanders and Singler, 2007).
+    """
+    word = F.pmod(F.xxhash64("blob"), min(blobs.count() // _BLOBS_PER_WORD + 1, _MAX_FILTER_WORDS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash(blob, {number}) & 63)" for number in range(_BITS_PER_BLOB)))
+    words = blobs.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "semi")
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
