@@ -68,6 +68,20 @@ class Transducer:
         return Rewritten(re.sub(self.pattern, replace, source, flags=re.ASCII | re.IGNORECASE), edits)
 
 
+class CharacterTransducer(Transducer):
+    """One whose matches are single characters. It asks for each distinct one once, and swaps most in one pass."""
+
+    def __call__(self, source: str) -> Rewritten:
+        alphabet = "".join(set(source))
+        plain = {character: self.replacement(character) for character in re.findall(self.pattern, alphabet)}
+        uneven = "".join(sorted(character for character, twin in plain.items() if len(twin) != 1))
+        swaps = {ord(character): plain.get(character, character) for character in alphabet if character not in uneven}
+        swapped = source.translate(swaps)
+        if not uneven:
+            return Rewritten(swapped, [])
+        return Transducer(f"[{re.escape(uneven)}]", self.replacement, self.cue)(swapped)
+
+
 @lru_cache(maxsize=2**16)
 def _ascii_twin(character: str) -> str:
     if unicodedata.category(character) == "Cf":
@@ -87,7 +101,7 @@ def _sign(disguise: str) -> str:
 
 
 #: Look-alike letters, wide and ornamental forms and foreign digits become ASCII, and invisible characters go.
-HOMOGLYPHS = Transducer(_NOT_LATIN, _ascii_twin, cue=_NOT_LATIN)
+HOMOGLYPHS = CharacterTransducer(_NOT_LATIN, _ascii_twin, cue=_NOT_LATIN)
 #: "one nine two" becomes "192".
 SPELLED_DIGITS = Transducer(rf"{_DIGIT_WORD}(?:[ -](?={_DIGIT_WORD}))?", _digit, cue=_DIGIT_WORD)
 #: "ann [at] example dot org" becomes "ann@example.org".
