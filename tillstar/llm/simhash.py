@@ -8,23 +8,24 @@ its key, and the complete distances to what it finds are verified. No link is mi
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, islice, pairwise, repeat
+from itertools import combinations, pairwise
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tillstar.llm.components import EDGES, connected_components, contract
-from tillstar.llm.tasks import flat, offsets_of, ship_package, spans_of_size
-from tillstar.operators.lookups import join_many_to_many, lookup
+from tillstar.llm.tasks import flat, offsets_of, owners_of, ship_package, spans_of_size
+from tillstar.operators.lookups import lookup
 from tillstar.operators.ranking import top_per_key
 from tillstar.sources.scratch import materialize
 
 _BITS, _SEGMENT_BITS = 64, 32
-_SEED = 42
-_SHINGLES_AT_ONCE = 2**15
+_SHINGLES_AT_ONCE = 2**17
+#: A row for each value of a byte, with its bits.
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 _PAIRS_AT_ONCE = 2**19
 
 
@@ -51,10 +52,10 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     and one of any length is hashed whole. A null or wordless text has the fingerprint 0, which links like any other.
 
     Every input row gets a result row, repeated or not. A row with a null doc_id links others but names no group, so
-    ``component_id`` is null only if a group has no doc_id at all.
+    ``component_id`` is null only if a group has no doc_id at all. Other columns are ignored, and no rows give none.
     """
     ship_package(docs.sparkSession)
-    prints = docs.select("doc_id", _fingerprint("text", simhash).alias("fingerprint"))
+    prints = _fingerprints(docs, F.col("doc_id"), simhash).toDF("doc_id", "fingerprint")
     return _with_group_minimum(prints, "doc_id", simhash).withColumnRenamed("minimum", "component_id")
 
 
@@ -62,11 +63,11 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is that with the smallest doc_id, where null counts as the largest. Ties go by a hash of the text, and of rows
-    that agree in both any one stays.
+    that agree in both any one stays. Columns of any name pass through unchanged, and an empty table stays empty.
     """
     ship_package(docs.sparkSession)
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select(identity.alias("identity"), _fingerprint("text", simhash).alias("fingerprint"))
+    prints = _fingerprints(docs, identity, simhash).toDF("identity", "fingerprint")
     firsts = _with_group_minimum(prints, "identity", simhash).where("identity = minimum")
 
     # With one plain key for both, dropping repeats and joining share a single shuffle of the texts.
@@ -92,8 +93,9 @@ def hamming_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
 
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / simhash.tile_size).alias("tiles"))
+    crowded = materialize(sizes.where("tiles > 1"))
     tiles = materialize(
-        lookup(entries, materialize(sizes.where("tiles > 1")), "bucket", row_id="fingerprint")
+        lookup(entries, crowded, "bucket", row_id="fingerprint")
         .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1))).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
@@ -105,11 +107,12 @@ def hamming_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
         .toDF("own_bucket", "own_tile", "own_members", "flips")
         .withColumn("bucket", F.col("own_bucket").bitwiseXOR(F.col("flips")))
         # Links go both ways, so it is enough that the larger bucket, and within a bucket the larger tile, looks.
-        .where("bucket <= own_bucket")
-    )
-    matches = join_many_to_many(probes, tiles, "bucket", "own_members", "tile").where(
-        "flips != 0 OR tile < own_tile OR (tile = own_tile AND size(members) > 1)"
+        .where("bucket < own_bucket OR (flips = 0 AND (own_tile > 0 OR size(own_members) > 1))")
     )
+    # A probe asks for each tile of a bucket by its number, so the pairs of a crowd are formed in as many tasks.
+    last_tile = F.expr("if(flips = 0, own_tile, coalesce(tiles, 1) - 1)")
+    probes = lookup(probes, crowded, "bucket", row_id="own_members")
+    matches = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), last_tile))).join(tiles, ["bucket", "tile"])
     verify = partial(_verified_links, max_distance=simhash.max_distance)
     return matches.select("own_members", "members").hint("rebalance").mapInArrow(verify, EDGES)
 
@@ -126,24 +129,32 @@ def _with_group_minimum(prints: DataFrame, column: str, simhash: SimHash) -> Dat
     return lookup(prints, labelled, "fingerprint", row_id=column)
 
 
-def _fingerprint(text: str, simhash: SimHash) -> Column:
+def _fingerprints(docs: DataFrame, label: Column, simhash: SimHash) -> DataFrame:
+    """Each row's ``label`` and the fingerprint of its text."""
+
     @F.arrow_udf("bigint")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        encoded = texts.fill_null("").cast(pa.large_binary())
-        return pa.array([_majority_bits(value.as_py(), simhash.shingle_words) for value in encoded], pa.int64())
-
-    return fingerprint(text)
-
-
-def _majority_bits(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED))
-    votes, shingles = np.zeros(_BITS, np.int64), 0
-    while (some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")).size:
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-        shingles += some.size
-    return int(np.packbits(2 * votes > shingles).view("<i8")[0])
+    def majority(hashes: pa.Array) -> pa.Array:
+        return pa.array(_majority_bits(*flat(hashes)))
+
+    plain = F.translate("text", ascii_uppercase + whitespace, ascii_lowercase + " " * len(whitespace))
+    split = docs.select(label.alias("label"), F.array_remove(F.split(plain, " "), "").alias("words"))
+    words = ", ".join(f"get(words, start + {skip})" for skip in range(simhash.shingle_words))
+    starts = f"sequence(0, greatest(size(words) - {simhash.shingle_words}, 0))"
+    hashes = F.when(F.size("words") > 0, F.expr(f"transform({starts}, start -> xxhash64(concat_ws(' ', {words})))"))
+    return split.select("label", majority(hashes))
+
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each list of hashes, the bits that more than half of them set. Votes are tallied a byte at a time."""
+    counts, values = np.diff(offsets), len(_BITS_OF_BYTE)
+    majorities = np.empty((len(counts), _BITS // 8), np.uint8)
+    for start, stop in spans_of_size(counts + values, _SHINGLES_AT_ONCE):
+        of_bytes = hashes[offsets[start] : offsets[stop]].view(np.uint8).reshape(-1, _BITS // 8)
+        floors = owners_of(offsets[start : stop + 1]) * values
+        for place, column in enumerate(of_bytes.T):
+            tallies = np.bincount(floors + column, minlength=(stop - start) * values).reshape(-1, values)
+            majorities[start:stop, place] = np.packbits(2 * (tallies @ _BITS_OF_BYTE) > counts[start:stop, None])
+    return majorities.view(np.int64).ravel()
 
 
 def _ball(bits: int, radius: int) -> np.ndarray:
