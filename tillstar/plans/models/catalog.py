@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.contract import CUSTOMERS, EVENTS, RETAIL, STORES, TRANSACTIONS, Dataset
 from tillstar.functions.times import instant
 from tillstar.operators.layout import AS_IT_COMES, Layout, by_month
+from tillstar.operators.validation import valid_rows
 from tillstar.plans.ingest.staged import Staging
 from tillstar.plans.models import bronze, customer_history, dimensions, facts, marts, silver
 from tillstar.session import map_concurrently
@@ -172,8 +173,20 @@ class Models:
 
     def parent_keys(self, dataset: Dataset, layer: str = "bronze") -> dict[str, DataFrame]:
         """The keys of each of a dataset's parents. Checking against bronze makes rejections cascade."""
-        parents = [RETAIL[field.parent] for field in dataset.foreign_keys]
-        return {parent.name: self[parent.table(layer)].select(parent.key) for parent in parents}
+
+        def keys(parent: Dataset) -> DataFrame:
+            if layer == "bronze" and parent.table(layer) not in self._stored:
+                return self.accepted_keys(parent).distinct()
+            return self[parent.table(layer)].select(parent.key)
+
+        return {field.parent: keys(RETAIL[field.parent]) for field in dataset.foreign_keys}
+
+    def accepted_keys(self, dataset: Dataset) -> DataFrame:
+        """The keys of a bronze table, perhaps repeated. Any valid row will do, which saves sorting out the newest."""
+        name = dataset.table("bronze")
+        if name in self._stored:
+            return self[name].select(dataset.key)
+        return valid_rows(self[dataset.table("staging")], dataset, self.parent_keys(dataset)).select(dataset.key)
 
     def landed_before(self, moment: datetime) -> "Models":
         """The models as a run at ``moment`` would have made them."""

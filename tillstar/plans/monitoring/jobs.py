@@ -31,7 +31,8 @@ def current_release(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def contract_rejections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per dataset how many staged keys never reached bronze."""
     models = Models.for_reporting(spark, data_dir, settings)
-    return layers.contract_rejections(models.layer("staging"), models.layer("bronze"))
+    accepted = {dataset: models.accepted_keys(dataset) for dataset in RETAIL}
+    return layers.contract_rejections(models.layer("staging"), accepted)
 
 
 def dataset_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -26,11 +26,17 @@ COUNTED_TABLES = {
 FACT_DATE_KEYS = {"fact_sales_transaction": "transaction_date_key", "fact_loyalty_event": "event_date_key"}
 
 
-def contract_rejections(staging: Layer, bronze: Layer) -> DataFrame:
-    """Per dataset, the staged keys that never reached bronze. Counting keys keeps resent rows out of the rate."""
-    keys = {dataset: distinct_integers(rows, dataset.key) for dataset, rows in staging.items()}
-    staged = _measure(keys, total("distinct_values").alias("staged_keys"))
-    published = _measure(bronze, F.count("*").alias("published_keys"))
+def contract_rejections(staging: Layer, accepted: Layer) -> DataFrame:
+    """Per dataset, the staged keys that never reached bronze. Counting keys keeps resent rows out of the rate.
+
+    ``accepted`` is bronze, or any rows with the same keys.
+    """
+
+    def count_keys(layer: Layer, name: str) -> DataFrame:
+        keys = {dataset: distinct_integers(rows, dataset.key) for dataset, rows in layer.items()}
+        return _measure(keys, total("distinct_values").alias(name))
+
+    staged, published = count_keys(staging, "staged_keys"), count_keys(accepted, "published_keys")
     return (
         drill_across([staged, published], ["dataset"])
         .withColumn("rejected_keys", F.greatest(F.col("staged_keys") - F.col("published_keys"), F.lit(0)))
