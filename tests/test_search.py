@@ -1,6 +1,8 @@
 """Keyword, semantic and vector search. The findings written out here are made up for the tests."""
 
 import math
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -89,6 +91,34 @@ def test_the_sample_questions_are_answered_within_their_filters(spark, sample_ro
     assert pasted and pasted == pytest.approx([1] * len(pasted))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_questions_get_full_lists_their_pasted_description_and_their_subjects_scanner(spark, sample_root, scale):
+    def terms(text: str | None) -> set[str]:
+        return {word.lower() for word in re.findall(r"[^\W_]+", text or "")}
+
+    findings = {row.finding_id: row for row in read_input(spark, sample_root / scale, "security_findings").collect()}
+    described = [(row, own) for row in findings.values() if (own := terms(row.risk_description))]
+    known, descriptions = set().union(*(own for _, own in described)), {row.risk_description for row, _ in described}
+    scanners = {
+        subject: Counter(row.scanner_name for row, own in described if subject in own).most_common(1)[0][0]
+        for subject in ("mfa", "network", "privileges", "rotated", "masking", "session", "alert")
+    }
+    answers, pasted, on_subject = defaultdict(list), [], []
+    for query_id, _, finding_id, _ in rows_of(jobs.findings_semantic_search(spark, sample_root / scale)):
+        answers[query_id].append(findings[finding_id])
+
+    for asked in read_input(spark, sample_root / scale, "search_questions").collect():
+        filters, found = [name for name in ATTRIBUTES if asked[name] is not None], answers[asked.query_id]
+        candidates = [row.risk_description for row, _ in described if all(row[name] == asked[name] for name in filters)]
+        assert len(set(found)) == (min(5, len(candidates)) if terms(asked.question) & known else 0)
+        subjects = terms(asked.question) & set(scanners)
+        if asked.question in candidates:
+            pasted.append(any(row.risk_description == asked.question for row in found))
+        elif len(subjects) == 1 and not filters and asked.question not in descriptions:
+            on_subject += [row.scanner_name == scanners[min(subjects)] for row in found]
+    assert np.mean(pasted) >= 0.9 and np.mean(on_subject) >= 0.75
+
+
 def test_semantic_search_answers_on_topic(spark, sample_root):
     subjects = {
         "Which users can sign in without MFA?": "MFA",

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
@@ -57,6 +58,7 @@ def _execute(args: argparse.Namespace) -> None:
         raise ValueError("--save-as and --database need --lake")
     spark = SparkSession.getActiveSession() or build_session(args.master)
     settings = Settings(now=args.now or datetime.now(UTC), lake_dir=args.lake, reporting_database=args.database)
+    settings = replace(settings, check_suites=tuple(args.suites))
     result = args.action(spark, args, settings)
     if args.save_as:
         result = Lake(spark, args.lake).publish(args.save_as, result)
@@ -99,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--lake", help="the folder to publish tables to; without it, nothing is kept")
     shared.add_argument("--database", help="a catalog database that gets a view of each governance report")
     shared.add_argument("--now", type=_moment, help="the time of the run, in UTC unless it has an offset")
+    shared.add_argument("--suites", nargs="+", default=Settings.check_suites, help="the check suites that reports show")
     shared.add_argument("--save-as", metavar="TABLE", help="also publish the whole result in the lake")
     shared.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     shared.add_argument("--master", help="the Spark master, if not run by spark-submit")
