@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.functions.times import instant, time_stamp
-from tillstar.sources.extracts import FILE
+from tillstar.sources.extracts import FILE, delivery_paths
 from tillstar.sources.filesystem import qualified
 from tillstar.sources.raw_files import keep, read_chunks
 from tillstar.sources.scratch import materialize
@@ -35,7 +35,7 @@ def archive_delivery(spark: SparkSession, folder: str, batch_id: str, received_a
 
     The files are not parsed, so ``line_count`` counts a quoted line break like any other.
     """
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(delivery_paths(spark, folder))
     files = listed.select(
         "path",
         F.lit(batch_id).alias("batch_id"),

@@ -18,6 +18,7 @@ from tillstar.functions.labels import translate
 from tillstar.functions.times import STAMP_FORMAT, instant
 from tillstar.operators.joins import union_all
 from tillstar.operators.running import with_running_totals
+from tillstar.sources.filesystem import escape_glob, visible_names
 from tillstar.sources.inputs import FILE_STREAM_OPTIONS, has_input, read_input
 from tillstar.sources.scratch import materialize
 
@@ -37,11 +38,17 @@ def read_records(spark: SparkSession, folder: str, batch_id: str, received_at: d
     """
     if has_input(spark, folder, "extract_lines"):
         return read_input(spark, folder, "extract_lines")
-    lines = spark.read.options(**_TEXT_OPTIONS).text(str(folder))
+    lines = spark.read.options(**_TEXT_OPTIONS).text(delivery_paths(spark, folder))
     dataset = F.regexp_replace(_file_name(), r"\.csv\z", "")
     return join_lines(_identify(lines, F.lit(batch_id), instant(received_at), dataset))
 
 
+def delivery_paths(spark: SparkSession, folder: str) -> list[str]:
+    """A folder's CSV files by name, if it has any, so that Spark does not search the folders beside them."""
+    names = [name for name in visible_names(spark, str(folder)) if name.endswith(".csv")]
+    return [escape_glob(f"{folder}/{name}") for name in names] or [str(folder)]
+
+
 def stream_lines(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The lines of each new ``<batch_id>.csv`` in a dataset's folder, for ``join_lines`` to take batch by batch.
 
