@@ -100,7 +100,7 @@ def test_distinct_integers(spark):
     assert sum(count for (count,) in rows_of(partial.dropna())) == len(set(values) - {None})
 
 
-@pytest.mark.parametrize("max_listed", [1, 256], ids=["swept by bits", "listed"])
+@pytest.mark.parametrize("max_listed", [1, 256], ids=["swept by rank", "listed"])
 def test_overlapping_pairs_with_open_empty_and_reversed_versions(spark, monkeypatch, max_listed):
     monkeypatch.setattr("tillstar.operators.intervals._MAX_LISTED", max_listed)
     chance = random.Random(2)

@@ -197,6 +197,12 @@ def test_a_table_that_is_out_of_sight_is_not_taken_for_empty(lake, rows):
     assert rows_of(table.read()) == [(1, "new")]
 
 
+def test_a_publication_that_ends_while_the_lake_is_opened_is_no_error(spark, lake, rows, monkeypatch):
+    lake.table("t").replace(rows((1, "a")))
+    monkeypatch.setattr(publishing, "visible_names", lambda *_: ["listed_but_gone"])
+    assert rows_of(Lake(spark, lake.path).table("t").read()) == [(1, "a")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(lake, rows):
     table = lake.table("t").replace(rows((1, "a")))
     with pytest.raises(Exception, match="lost executor"):

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from threading import Lock
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tillstar.sources.filesystem import make_folder, move_once, path_exists, read_text, visible_names, write_text
@@ -94,7 +95,14 @@ class Publication:
 def finish_interrupted(spark: SparkSession, root: str) -> None:
     with _one_at_a_time:
         for name in visible_names(spark, f"{root}/{_MOVING}"):
-            _carry_out(spark, root, name, *json.loads(read_text(spark, f"{root}/{_MOVING}/{name}")))
+            try:
+                moves = json.loads(read_text(spark, f"{root}/{_MOVING}/{name}"))
+            except Py4JJavaError:
+                # Its writer may be alive in another process, and have finished just now.
+                if path_exists(spark, f"{root}/{_MOVING}/{name}"):
+                    raise
+            else:
+                _carry_out(spark, root, name, *moves)
 
 
 def _carry_out(spark: SparkSession, root: str, name: str, hiding: list[Move], changing: list[Move]) -> None:
