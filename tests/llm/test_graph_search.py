@@ -1,12 +1,14 @@
 import math
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from tests.helpers import frame, rows_of
 from tests.llm.helpers import sample_rows, top_inner_products, with_clashing_columns
-from tillstar.llm import queries
+from tillstar.llm import beam_search, link_pairs, nn_descent, queries
 from tillstar.llm.graph_search import search_graph
+from tillstar.llm.graph_shards import row_products
 from tillstar.llm.nn_descent import build_graph
 
 VECTORS = "vec_id bigint, vector array<double>"
@@ -84,3 +86,62 @@ def test_the_sample_embeddings_reach_the_recall_with_exact_scores(spark, sample_
         [np.dot(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12
     )
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
+
+
+def test_queries_visit_few_of_many_shards_and_a_crowd_is_dealt_over_several(spark):
+    chance = np.random.default_rng(12)
+    matrix = chance.normal(size=(40, 32))[chance.integers(40, size=3000)] + chance.normal(0, 0.3, size=(3000, 32))
+    matrix[:1000] = matrix[0] + chance.normal(0, 1e-3, size=(1000, 32))
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    graph = build_graph(rows, degree=8, max_iterations=1, shard_nodes=400)
+    found = search_graph(graph, rows.where("vec_id % 5 = 0"), 5, beam=48)
+
+    shards = rows_of(graph.shards.table, "cell", "size")
+    assert sum(size for _, size in shards) == 3000 and graph.shards.largest < 500
+    assert len(shards) > len({cell for cell, _ in shards}) > 1
+    results = rows_of(found, *RESULT, "n_scored")
+    assert len(results) == 600 * 5 and recall(results, top_inner_products(vectors, range(0, 3000, 5), 5)) >= 0.9
+    assert np.mean([row[-1] for row in results]) < 1500
+
+
+def test_shards_smaller_than_k_still_fill_every_list_whatever_the_magnitudes(spark):
+    matrix = np.random.default_rng(13).normal(size=(7, 3)) * 10.0 ** np.arange(-90, 91, 30)[:, None]
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    found = rows_of(search_graph(build_graph(rows, shard_nodes=2), rows, 20, audited_queries=1), *RESULT)
+    assert [row[:3] for row in found] == [row[:3] for row in top_inner_products(vectors, vectors, 20)]
+
+
+def test_keys_rank_links_by_falling_score_and_then_by_slot():
+    chance = np.random.default_rng(14)
+    owners, others = chance.choice([0, 1, 40_000, 65_535], 500), chance.integers(65_500, 65_536, 500)
+    scores = (others % 9 - 4) * np.float32(0.3)
+    best = link_pairs.best_keys([link_pairs.keys_of(link_pairs.paired(owners, others), scores)], 25)
+
+    links = sorted(set(zip(owners, -scores, others, strict=True)))
+    expected = [link[::2] for owner in np.unique(owners) for link in [each for each in links if each[0] == owner][:25]]
+    assert list(zip(*link_pairs.ends(link_pairs.pairs_of(best)), strict=True)) == expected
+
+
+def test_two_old_links_are_not_introduced_again():
+    slots, vectors = np.arange(5, dtype=np.uint32), np.ones((5, 2), np.float32)
+    linked = link_pairs.as_rows(link_pairs.paired(slots[0], slots[1:]), slots, 6)
+    bars = np.array([0, 0, 0, 2, 0], np.float32)
+    keys = np.concatenate(list(nn_descent._local_joins(vectors, linked, link_pairs.paired(slots[0], slots[4:]), bars)))
+    expected = [(own, other) for own, other in permutations(range(1, 5), 2) if 4 in (own, other) and own != 3]
+    assert sorted(zip(*link_pairs.ends(link_pairs.pairs_of(keys)), strict=True)) == expected
+
+
+def test_a_walk_climbs_to_the_best_node_and_scores_none_twice(monkeypatch):
+    angles, scored = np.linspace(0, 2 * np.pi, 1000, endpoint=False), []
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+
+    def counting(queries, query_rows, vectors, slots):
+        scored.extend(zip(query_rows, slots, strict=True))
+        return row_products(queries, query_rows, vectors, slots)
+
+    monkeypatch.setattr(beam_search, "row_products", counting)
+    beams, n_scored = beam_search.walk(circle, (np.arange(1000)[:, None] + [-9, -1, 1, 9]) % 1000, circle[[7, 450]], 3)
+    assert np.sort(beams).tolist() == [[6, 7, 8], [449, 450, 451]]
+    assert len(scored) == len(set(scored)) == n_scored.sum() < 200

@@ -1,8 +1,9 @@
 """Files that tasks open themselves, on storage that all executors share: a mount, HDFS, S3 or GCS."""
 
+import numpy as np
 import pyarrow as pa
 
-from tillstar.sources.raw_files import locate
+from tillstar.sources.raw_files import keep, locate
 
 
 def create(path: str) -> pa.NativeFile:
@@ -15,3 +16,18 @@ def open_seekable(path: str) -> pa.NativeFile:
     """A file for random access. On a mounted file system it is mapped into memory, so reading it copies nothing."""
     filesystem, location = locate(path)
     return pa.memory_map(location) if filesystem.type_name == "local" else filesystem.open_input_file(location)
+
+
+def write_arrays(path: str, **arrays: np.ndarray) -> None:
+    """Store arrays as one row of an Arrow file, which appears only once it is complete."""
+    lists = {name: pa.FixedSizeListArray.from_arrays(array.ravel(), array.size) for name, array in arrays.items()}
+    row, content = pa.record_batch(lists), pa.BufferOutputStream()
+    with pa.ipc.new_file(content, row.schema) as writer:
+        writer.write(row)
+    keep(path, [content.getvalue().to_pybytes()])
+
+
+def read_arrays(path: str) -> list[np.ndarray]:
+    """What ``write_arrays`` stored, in the same order and flattened."""
+    with open_seekable(path) as source:
+        return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]

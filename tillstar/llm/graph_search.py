@@ -1,171 +1,163 @@
 """Approximate nearest neighbours by greedy search on a neighbour graph, for a whole table of queries at once.
 
-A query holds a *beam* of the best nodes it has seen. In each hop it scores the links of the nodes that have just
-entered its beam, and it stops when a hop brings nothing into the better part of the beam. A hop is one join for all
-queries: each block of them fetches the nodes it asks for. The graph is never broadcast or collected.
+Each query is sent to the shards of its nearest cells, where a task walks the graph for a party of queries. Only their
+best nodes come back. The graph is never shuffled, broadcast or collected. How many cells a query visits and how wide
+its beam is are settled first, on a sample of the queries whose true neighbours are known from brute force.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillstar.llm.nn_descent import NeighbourGraph, block_count, block_of, cells_of, without_zero_vectors
-from tillstar.llm.tasks import flat, nested, offsets_of, release_memory
-from tillstar.llm.vectors import VectorTable, inner_product, matrix
-from tillstar.operators.joins import union_all
-from tillstar.operators.lookups import lookup
+from tillstar.llm.beam_search import walk
+from tillstar.llm.graph_shards import Shard, Shards, directions, nearest_cells
+from tillstar.llm.nn_descent import NeighbourGraph, without_zero_vectors
+from tillstar.llm.tasks import nested, release_memory
+from tillstar.llm.vectors import VectorTable, matrix
+from tillstar.operators.lookups import join_many_to_many, lookup
 from tillstar.operators.ranking import top_per_key
+from tillstar.operators.vector_blocks import nearest_columns
 from tillstar.sources.scratch import materialize
 
-_SEARCHES = pa.schema(
-    {
-        "query_id": pa.int64(),
-        "query": pa.list_(pa.float64()),
-        "beam": pa.list_(pa.int64()),
-        "scores": pa.list_(pa.float64()),
-        "pending": pa.list_(pa.int64()),
-    }
-)
+_VISITS = "query_id bigint, n_scored bigint, nodes array<bigint>, scores array<double>"
+_QUERIES_PER_PARTY = 4096
+#: The bytes that the queries which walk together may take for what they have seen and for the vectors of their beams.
+_BYTES_AT_ONCE = 2**24
+_BEAM_GROWTH = 1.5
 
 
 def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int,
-    beam: int = 256,
+    beam: int = 128,
     min_recall: float = 0.93,
     audited_queries: int = 200,
 ) -> DataFrame:
     """The ``k`` largest inner products found for each (vec_id, vector) query, among the rows with other ids.
 
-    Returns query_id, ``rank`` from 1, vec_id, the exact ``score``, and ``recall``. That is measured against brute force
-    on ``audited_queries`` of the queries. While it is under ``min_recall``, the search is repeated with twice the beam,
-    until the beam could hold the whole graph.
+    Returns query_id, ``rank`` from 1, vec_id, the exact ``score``, the number of vectors that the query scored as
+    ``n_scored``, and ``recall``. That is measured against brute force on ``audited_queries`` of the queries. The
+    ``beam`` is widened on those until they reach ``min_recall`` or it could hold a whole shard.
 
-    Ties go to the smaller vec_id. Queries are cleaned like the graph's rows, so a null, zero or non-finite one has no
-    result, and neither has any query on an empty graph.
+    Ties go to the smaller vec_id, and other columns are ignored. Queries are cleaned like the graph's rows, so a null,
+    zero or non-finite one has no result, and neither has any query on an empty graph.
     """
-    asked = VectorTable.of(without_zero_vectors(queries), graph.vectors.dimensions)
-    exact = _brute_force(graph.vectors.rows, asked.rows, k, audited_queries)
+    if min(k, audited_queries) < 1 or not 0 <= min_recall <= 1:
+        raise ValueError("A search needs a positive k, a query to audit, and a recall from 0 to 1")
+    asked, shards = VectorTable.of(without_zero_vectors(queries), graph.vectors.dimensions), graph.shards
+    audited = materialize(asked.rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(audited_queries))
+    sample = audited.toArrow().sort_by("vec_id")
+    exact, copies = _brute_force(graph.vectors.rows, sample, k), _copies(graph.vectors.rows, k)
+    # Half of the misses that are allowed go to the choice of cells, and half to the walk.
+    probes = max(_probes_to_cover(shards, sample, exact, (1 + min_recall) / 2), _probes_to_fill(shards, k + 1))
+
     beam = max(beam, 4 * (k + 1))
     while True:
-        found = materialize(_nearest_rows(graph, _walk(graph, asked, beam), k))
-        recall = _recall(found, exact)
-        if recall >= min_recall or beam >= graph.node_count:
-            return found.withColumn("recall", F.lit(recall))
-        beam *= 2
+        found = _nearest_rows(_visit(shards, audited, probes, beam, k + 1), copies, k)
+        recall = _recall(found.toArrow(), exact)
+        if recall >= min_recall or beam >= shards.largest:
+            break
+        beam = ceil(beam * _BEAM_GROWTH)
+    if asked.count > len(sample):
+        found = _nearest_rows(_visit(shards, asked.rows, probes, beam, k + 1), copies, k)
+    return found.withColumn("recall", F.lit(recall))
 
 
-def _walk(graph: NeighbourGraph, asked: VectorTable, beam: int) -> DataFrame:
-    """Every query with its final ``beam``, best first."""
-    blocks = block_count(graph.vectors, asked.count, min(graph.node_count, beam * 2 * graph.degree))
-    nodes = graph.nodes.select("node", "vector", "links")
+def _visit(shards: Shards, queries: DataFrame, probes: int, beam: int, count: int) -> DataFrame:
+    """The best ``count`` nodes of each shard that a query visits. A shard's visitors come in parties."""
+    folder, cores = shards.folder, queries.sparkSession.sparkContext.defaultParallelism
 
-    def hop(searches: pa.Table, fetched: pa.Table) -> pa.Table:
-        states = _hop(searches, fetched.sort_by("node"), beam)
+    def search(party: pa.Table) -> pa.Table:
         release_memory()
-        return states
-
-    searching, finished = materialize(_starts(graph, asked.rows)), []
-    while True:
-        wanted = searching.select(block_of("query_id", blocks), F.explode("pending").alias("node")).distinct()
-        by_block = searching.select("*", block_of("query_id", blocks)).groupBy("block")
-        hopped = by_block.cogroup(wanted.join(nodes, "node").groupBy("block"))
-        states = materialize(hopped.applyInArrow(hop, from_arrow_schema(_SEARCHES)))
-        finished.append(states.where("pending IS NULL"))
-        searching = states.where("pending IS NOT NULL")
-        if searching.isEmpty():
-            return union_all(finished)
-
-
-def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """A search starts at the entrances of the query's cells, and at the node of the same vector if there is one."""
-    celled = queries.withColumn("cell", F.explode(cells_of("vector", graph.hyperplanes)))
-    hashed = queries.withColumn("vector_hash", F.xxhash64("vector"))
-    twins = graph.nodes.select(F.xxhash64("vector").alias("vector_hash"), "node")
-    by_cell = lookup(celled, graph.entrances, "cell", row_id="vec_id")
-    entered = union_all([by_cell, lookup(hashed, twins, "vector_hash", row_id="vec_id")]).where("node IS NOT NULL")
-    return entered.groupBy(F.col("vec_id").alias("query_id")).agg(
-        F.first("vector").cast("array<double>").alias("query"),
-        F.array().cast("array<bigint>").alias("beam"),
-        F.array().cast("array<double>").alias("scores"),
-        F.sort_array(F.collect_set("node")).alias("pending"),
-    )
-
-
-def _hop(searches: pa.Table, fetched: pa.Table, width: int) -> pa.Table:
-    ids, vectors, links = fetched["node"].to_numpy(), matrix(fetched["vector"]), fetched["links"].combine_chunks()
-    columns = (_split(searches[name]) for name in ("query", "beam", "scores", "pending"))
-    states = []
-    for query, beam, beam_scores, pending in zip(*columns, strict=True):
-        rows = np.searchsorted(ids, pending)
-        seen, scores = np.concatenate([beam, pending]), np.concatenate([beam_scores, vectors[rows] @ query])
-        contenders = np.flatnonzero(scores >= np.sort(scores)[-width:][0])
-        best = contenders[np.lexsort((seen[contenders], -scores[contenders]))][:width]
-        is_new = best >= len(beam)
-        onward = pending[:0]
-        if is_new[: width // 4].any():
-            reached = np.sort(links.take(rows[best[is_new] - len(beam)]).flatten().to_numpy())
-            onward = np.setdiff1d(np.delete(reached, np.flatnonzero(reached[1:] == reached[:-1])), seen, True)
-        states.append((seen[best], scores[best], onward))
-    beams, scores, pending = (_join(arrays) for arrays in zip(*states, strict=True))
-    is_done = pa.array(np.diff(pending.offsets) == 0)
-    unless_done = pa.ListArray.from_arrays(pending.offsets, pending.values, mask=is_done)
-    return pa.table([searches["query_id"], searches["query"], beams, scores, unless_done], schema=_SEARCHES)
-
-
-def _split(lists: pa.ChunkedArray) -> list[np.ndarray]:
-    elements, offsets = flat(lists)
-    return np.split(elements, offsets[1:-1])
-
-
-def _join(arrays: tuple[np.ndarray, ...]) -> pa.ListArray:
-    return nested(np.concatenate(arrays), offsets_of(list(map(len, arrays))))
-
-
-def _nearest_rows(graph: NeighbourGraph, searches: DataFrame, k: int) -> DataFrame:
-    """From nodes to rows. No query can return more than the first k + 1 ids of a node, one of them being its own."""
-    firsts = top_per_key(graph.vectors.rows, ["vector"], ["vec_id"], k + 1)
+        return _search_shard(Shard(folder, party["shard"][0].as_py()), party, beam, count)
+
+    routed = materialize(queries.withColumn("cells", nearest_cells("vector", shards.centres, probes)))
+    celled = routed.select("vec_id", "vector", F.explode("cells").alias("cell"))
+    # While the shards are too few to keep every core busy, the parties are smaller.
+    parties = F.greatest(F.ceil(F.count("*") / _QUERIES_PER_PARTY), F.lit(ceil(cores / max(shards.count, 1))))
+    hosts = materialize(shards.table.join(celled.groupBy("cell").agg(parties.alias("parties")), "cell"))
+    visits = join_many_to_many(celled, hosts, "cell", "vec_id", "shard")
+    dealt = visits.select("shard", F.pmod(F.xxhash64("vec_id"), "parties").alias("party"), "vec_id", "vector")
+    spread = dealt.repartition(hosts.agg(F.sum("parties")).first()[0] or 1, "shard", "party")
+    return materialize(spread.groupBy("shard", "party").applyInArrow(search, _VISITS))
+
+
+def _search_shard(shard: Shard, party: pa.Table, beam: int, count: int) -> pa.Table:
+    """Walk on the rough vectors, then score the final beams exactly, summing from the first component to the last."""
+    links, found = shard.read_links(), []
+    step = ceil(_BYTES_AT_ONCE / (len(shard.nodes) + 8 * shard.exact[:beam].size))
+    for some in party.combine_chunks().to_batches(step):
+        queries = matrix(some["vector"])
+        beams, n_scored = walk(shard.rough, links, directions(queries), beam)
+        scores = np.cumsum(shard.exact[beams] * queries[:, None, :], axis=2)[:, :, -1]
+        best = np.lexsort((beams, -scores))[:, :count]
+        offsets = np.arange(len(some) + 1) * best.shape[1]
+        lists = (nested(np.take_along_axis(held, best, 1).ravel(), offsets) for held in (shard.nodes[beams], scores))
+        found.append(pa.table([some["vec_id"], n_scored, *lists], ["query_id", "n_scored", "nodes", "scores"]))
+    return pa.concat_tables(found)
+
+
+def _copies(vectors: DataFrame, k: int) -> DataFrame:
+    """The ``ids`` of each ``node`` that has several. No query can return more than the first k + 1, less its own."""
+    firsts = top_per_key(vectors, ["vector"], ["vec_id"], k + 1)
     nodes = firsts.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids"))
-    # Twice as many as needed are scored again, as the order of summing can swap near ties.
-    best = searches.select("query_id", "query", F.explode(F.slice("beam", 1, 2 * (k + 1))).alias("node"))
-    scored = lookup(best, nodes, "node", row_id="query_id").withColumn("score", inner_product("query", "vector"))
-    return _ranked(scored.select("query_id", "score", F.explode("ids").alias("vec_id")), k)
+    return materialize(nodes.where(F.size("ids") > 1).drop("vector"))
+
+
+def _nearest_rows(visits: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    nodes = visits.select("query_id", F.inline(F.arrays_zip("nodes", "scores"))).toDF("query_id", "node", "score")
+    ids = F.explode(F.coalesce("ids", F.array("node"))).alias("vec_id")
+    ranked = _ranked(lookup(nodes, copies, "node", row_id="query_id").select("query_id", "score", ids), k)
+    return ranked.join(visits.groupBy("query_id").agg(F.sum("n_scored").alias("n_scored")), "query_id")
 
 
-def _ranked(scored: DataFrame, k: int) -> DataFrame:
+def _ranked(scored: DataFrame, k: int, *also: str) -> DataFrame:
     best = top_per_key(scored.where("vec_id != query_id"), ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score", *also)
 
 
-def _brute_force(vectors: DataFrame, queries: DataFrame, k: int, sample_size: int) -> DataFrame:
-    """The true neighbours of a sample of the queries, from one pass over all vectors."""
-    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
+def _brute_force(vectors: DataFrame, sample: pa.Table, k: int) -> pa.Table:
+    """The ``k`` true neighbours of each query of the ``sample``, with their vectors, from one pass over all."""
     shared = vectors.sparkSession.sparkContext.broadcast(sample)
 
     def best_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch) and len(shared.value):
                 scores = matrix(shared.value["vector"]) @ matrix(batch["vector"]).T
-                best = np.argsort(-scores, axis=1)[:, : k + 1]
-                yield pa.record_batch(
-                    {
-                        "query_id": np.repeat(shared.value["vec_id"].to_numpy(), best.shape[1]),
-                        "vec_id": batch["vec_id"].to_numpy()[best].ravel(),
-                        "score": np.take_along_axis(scores, best, 1).ravel(),
-                    }
-                )
+                best = np.argpartition(-scores, min(k, len(batch) - 1))[:, : k + 1]
+                owners = pa.array(np.repeat(shared.value["vec_id"].to_numpy(), best.shape[1]))
+                rows = batch.take(best.ravel()).append_column("query_id", owners)
+                yield rows.append_column("score", pa.array(np.take_along_axis(scores, best, 1).ravel()))
+
+    scored = vectors.mapInArrow(best_of_batches, f"{vectors.schema.toDDL()}, query_id bigint, score double")
+    return _ranked(scored, k, "vector").toArrow()
+
+
+def _probes_to_cover(shards: Shards, sample: pa.Table, exact: pa.Table, share: float) -> int:
+    """How many of its nearest cells a query must visit, so that they hold this ``share`` of the true neighbours."""
+    if not len(exact):
+        return 1
+    order = nearest_columns(directions(matrix(sample["vector"])), shards.centres, len(shards.centres))
+    cells = nearest_columns(directions(matrix(exact["vector"])), shards.centres, 1)[:, 0]
+    queries = sample["vec_id"].to_numpy().searchsorted(exact["query_id"].to_numpy())
+    return int(np.quantile(np.argsort(order)[queries, cells], share, method="higher")) + 1
+
 
-    return materialize(_ranked(vectors.mapInArrow(best_of_batches, "query_id bigint, vec_id bigint, score double"), k))
+def _probes_to_fill(shards: Shards, count: int) -> int:
+    """How many cells are sure to hold ``count`` nodes, even the smallest. Those without any node count too."""
+    sizes = shards.table.groupBy("cell").agg(F.sum("size").alias("size")).toArrow()["size"].to_numpy()
+    empty = len(shards.centres) - len(sizes)
+    return min(empty + int(np.sort(sizes).cumsum().searchsorted(count)) + 1, len(shards.centres))
 
 
-def _recall(found: DataFrame, exact: DataFrame) -> float:
+def _recall(found: pa.Table, exact: pa.Table) -> float:
     """The share of true neighbours that were found. One that ties with the last true neighbour is as good."""
-    bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
-    good = F.count_if(F.col("score") >= F.col("bar") - 1e-12 * F.abs("bar")).alias("good")
-    per_query = bars.join(found, "query_id", "left").groupBy("query_id", "wanted").agg(good)
-    return per_query.agg(F.coalesce(F.sum("good") / F.sum("wanted"), F.lit(1.0))).first()[0]
+    lowest = exact.group_by("query_id").aggregate([("score", "min")])
+    held = found.select(["query_id", "score"]).join(lowest, "query_id")
+    scores, bars = held["score"].to_numpy(), held["score_min"].to_numpy()
+    return float(np.count_nonzero(scores >= bars - 1e-12 * np.abs(bars)) / len(exact)) if len(exact) else 1.0

@@ -1,30 +1,36 @@
 """A nearest-neighbour graph under the inner product, by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. In each iteration every node introduces those it is linked
-with to each other: the links are joined to their vectors, block by block, the pairs are scored, and a pair that beats
-a node's worst neighbour is sent to that node. The first neighbours come from random hyperplane cells.
+A neighbour of a neighbour is likely to be a neighbour. An iteration is two joins. The first brings each node's links
+together with those that point to it, and the node introduces their other ends to each other, unless both links were
+there the iteration before. The second brings the pairs that beat a node's worst neighbour to that node's list. The
+first lists come from the leaves of random projection trees.
+
+Links stay within their shard, so a task reads one file of vectors, and the joins carry four bytes for each link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil, log2
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.tasks import flat, nested, offsets_of, release_memory, ship_package
-from tillstar.llm.vectors import VectorTable, matrix
-from tillstar.operators.lookups import lookup
+from tillstar.llm import link_pairs
+from tillstar.llm.graph_shards import MAX_SHARD_NODES, Shard, Shards, write_shards
+from tillstar.llm.link_pairs import NO_PAIRS, are_among, as_rows, best_pairs, distinct, ends, paired, turned
+from tillstar.llm.tasks import nested, offsets_of, release_memory, ship_package
+from tillstar.llm.vectors import VectorTable
 from tillstar.sources.scratch import materialize
 
-_LISTS = "node bigint, neighbours array<bigint>, scores array<double>"
-#: The ids or vector components that one task holds at a time.
-_VALUES_PER_BLOCK = 2**23
-_PAIRS_AT_ONCE = 2**20
-_CELL_SIZE, _CELL_TABLES = 256, 4
-_LOW_HALF = 2**32 - 1
+#: Links travel in packets, to the block of their owners. A shard's slots are dealt over this many blocks.
+_PACKETS, _BLOCKS = "shard bigint, block bigint, role string, pairs binary", 4
+#: A link is old or new. Every block also gets the last link of each full list, which a proposal has to beat.
+_OLD, _NEW, _WORST, _PROPOSED = "old", "new", "worst", "proposed"
+_PAIRS_PER_PACKET, _PAIRS_AT_ONCE, _PAIRS_WAITING = 2**14, 2**18, 2**21
+_LEAF_SIZE, _TREES = 384, 4
 
 
 @dataclass(frozen=True)
@@ -32,180 +38,174 @@ class NeighbourGraph:
     """Equal vectors share a node, which has the smallest of their ids, so copies do not fill each other's lists."""
 
     vectors: VectorTable
-    #: node, vector, its nearest ``neighbours`` with their ``scores``, and ``links``: those and the reverse ones.
-    nodes: DataFrame
-    node_count: int
-    degree: int
-    hyperplanes: np.ndarray
-    #: A ``node`` of each ``cell``, for searches to start from.
-    entrances: DataFrame
-
-
-def build_graph(rows: DataFrame, degree: int = 32, max_iterations: int = 8, min_gain: float = 0.02) -> NeighbourGraph:
-    """Link each of the (vec_id, vector) ``rows`` with ``degree`` near others.
-
-    It stops once an iteration raises the scores by less than the share ``min_gain``. Zero and empty vectors take no
-    part; ``VectorTable.of`` says what becomes of nulls, repeated ids and uneven lengths. No rows give an empty graph.
+    shards: Shards
+    #: The share of the links that each iteration replaced.
+    gains: tuple[float, ...]
+
+    @property
+    def nodes(self) -> DataFrame:
+        """Every ``node`` with its ``neighbours``, nearest first, and its ``links``: those and the reverse ones."""
+        folder = self.shards.folder
+
+        def read(listed: pa.Table) -> pa.Table:
+            shard = Shard(folder, listed["shard"][0].as_py())
+            links, columns = shard.read_links(), {"node": shard.nodes}
+            for name, rows in (("neighbours", np.hsplit(links, 2)[0]), ("links", links)):
+                is_real = rows != shard.slots[:, None]
+                columns[name] = nested(shard.nodes[rows[is_real]], offsets_of(is_real.sum(axis=1)))
+            return pa.table(columns)
+
+        schema = "node bigint, neighbours array<bigint>, links array<bigint>"
+        return self.shards.table.groupBy("shard").applyInArrow(read, schema)
+
+
+def build_graph(
+    rows: DataFrame,
+    degree: int = 32,
+    max_iterations: int = 8,
+    min_gain: float = 0.02,
+    shard_nodes: int = MAX_SHARD_NODES,
+) -> NeighbourGraph:
+    """Link each of the (vec_id, vector) ``rows`` with ``degree`` near others, in shards of about ``shard_nodes``.
+
+    It stops once an iteration replaces no more than the share ``min_gain`` of the links. Ties go to the smaller id.
+    Zero and empty vectors take no part; ``VectorTable.of`` says what becomes of nulls, repeated ids and uneven lengths.
+    Other columns are ignored, and no rows give an empty graph.
     """
+    if degree < 1:
+        raise ValueError("A node needs at least one neighbour")
     ship_package(rows.sparkSession)
     vectors = VectorTable.of(without_zero_vectors(rows))
-    nodes = materialize(vectors.rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
-    count = nodes.count()
-    blocks = block_count(vectors, count, 2 * degree)
-    bits = max(0, ceil(log2(max(count, 1) / _CELL_SIZE)))
-    hyperplanes = np.random.default_rng(0).standard_normal((_CELL_TABLES - 1, vectors.dimensions, bits))
-
-    celled = materialize(nodes.withColumn("cell", F.explode(cells_of("vector", hyperplanes))))
-    cells = materialize(celled.groupBy("cell").agg(F.count("*").alias("size"), F.min("node").alias("node")))
-    graph = _link(nodes, _first_proposals(celled, cells, degree), degree, blocks)
-    total, magnitude = _total_score(graph)
-    for _ in range(max_iterations):
-        known = graph.select("node", "neighbours", "scores")
-        graph = _link(nodes, known.unionByName(_introductions(graph, degree, blocks)), degree, blocks)
-        before, (total, magnitude) = total, _total_score(graph)
-        if total - before <= min_gain * magnitude:
-            break
-    return NeighbourGraph(vectors, graph, count, degree, hyperplanes, cells.select("cell", "node"))
-
-
-def without_zero_vectors(rows: DataFrame) -> DataFrame:
-    return rows.where(F.exists("vector", lambda x: x != 0))
-
-
-def cells_of(vector: str, hyperplanes: np.ndarray) -> Column:
-    """A vector's cell in each table, by the sides of the hyperplanes it lies on, and the cell that holds them all."""
-    tables, _, bits = hyperplanes.shape
-
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        sides = (matrix(vectors) @ hyperplanes > 0) @ (1 << np.arange(bits))
-        numbers = np.column_stack([sides.T * tables + np.arange(tables), np.full(len(vectors), -1)])
-        return nested(numbers.ravel(), np.arange(len(vectors) + 1) * (tables + 1))
+    shards = write_shards(vectors, shard_nodes)
+    descent, gains = _Descent(shards.folder, degree), []
 
-    return cells(vector)
+    blocks = shards.table.select("shard", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))).alias("block"))
+    # These rows are tiny, and adaptive execution would give them all to one task.
+    spread = blocks.repartitionByRange(max(1, shards.count * _BLOCKS), "shard", "block")
+    links = materialize(spread.groupBy("shard", "block").applyInArrow(lambda block: descent.start(block), _PACKETS))
+    while len(gains) < max_iterations and min(gains, default=1) > min_gain:
+        proposals = _join_blocks(links, links.mapInArrow(_point_back, _PACKETS), descent.introduce)
+        links = materialize(_join_blocks(links, proposals, descent.merge))
+        gains.append(_share_of_new(links))
 
+    links.groupBy("shard").applyInArrow(lambda packets: descent.store(packets), "shard bigint").count()
+    return NeighbourGraph(vectors, shards, tuple(gains))
 
-def block_count(vectors: VectorTable, owners: int, nodes_each: int) -> int:
-    """The blocks into which ``owners`` must be dealt, so that the nodes that a block refers to fit in a task."""
-    all_fit = vectors.count * vectors.dimensions <= _VALUES_PER_BLOCK
-    values = owners * nodes_each * (1 if all_fit else vectors.dimensions)
-    return max(vectors.rows.sparkSession.sparkContext.defaultParallelism, ceil(values / _VALUES_PER_BLOCK))
-
-
-def block_of(key: str, blocks: int | Column) -> Column:
-    return F.pmod(F.xxhash64(key), blocks).alias("block")
-
-
-def _first_proposals(celled: DataFrame, cells: DataFrame, degree: int) -> DataFrame:
-    """Each node's best neighbours within its cells. A crowded cell is split at random."""
-
-    def best_in_cell(members: pa.Table) -> pa.Table:
-        vectors = matrix(members["vector"])
-        scores = vectors @ vectors.T
-        np.fill_diagonal(scores, -np.inf)
-        best = np.argsort(-scores, axis=1)[:, : min(degree, len(vectors) - 1)]
-        pairs = np.arange(len(vectors))[:, None] << 32 | best
-        return _as_lists(members["node"].to_numpy(), pairs.ravel(), np.take_along_axis(scores, best, 1).ravel())
-
-    sized = lookup(celled, cells.select("cell", "size"), "cell", row_id="node")
-    part = F.pmod(F.xxhash64("node", "cell"), F.ceil(F.col("size") / (2 * _CELL_SIZE)))
-    return sized.withColumn("part", part).groupBy("cell", "part").applyInArrow(best_in_cell, _LISTS)
 
+def without_zero_vectors(rows: DataFrame) -> DataFrame:
+    return rows.where(F.exists("vector", lambda x: x != 0))
 
-def _introductions(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """For each node, the neighbours of its neighbours that beat its worst one: a list from each block at most."""
-    pivots = graph.select(block_of("node", blocks), "links")
-    bar = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("bar")
-    wanted = graph.select(block_of("node", blocks), F.explode("links").alias("member")).distinct()
-    members = wanted.join(graph.select(F.col("node").alias("member"), "vector", bar), "member")
 
-    def introduce(pivots: pa.Table, members: pa.Table) -> pa.Table:
+def _join_blocks(links: DataFrame, arriving: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    def run(own: pa.Table, arrived: pa.Table) -> pa.Table:
         release_memory()
-        members = members.sort_by("member")
-        return _as_lists(members["member"].to_numpy(), *_local_join(pivots["links"], members, degree))
-
-    return pivots.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(introduce, _LISTS)
+        return step(own, arrived)
 
+    return links.groupBy("shard", "block").cogroup(arriving.groupBy("shard", "block")).applyInArrow(run, _PACKETS)
 
-def _link(nodes: DataFrame, proposals: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """The graph of each node's best proposals. A hub links back only to the nearest of those that point to it."""
 
-    def point_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, pairs, scores in map(_as_pairs, batches):
-            turned = (pairs & _LOW_HALF) << 32 | pairs >> 32
-            yield from _as_lists(ids, *_best_pairs(turned, scores, degree)).to_batches()
+def _share_of_new(links: DataFrame) -> float:
+    size = F.length("pairs")
+    share = F.try_divide(F.sum(F.when(F.col("role") == _NEW, size)), F.sum(size))
+    return links.where(F.col("role") != _WORST).agg(F.zeroifnull(share)).first()[0]
 
-    lists = materialize(_best_lists(proposals, degree, blocks))
-    back = _best_lists(lists.mapInArrow(point_back, _LISTS), degree, blocks)
-    reverse = back.select("node", F.col("neighbours").alias("reverse"))
-    links = F.array_union(F.coalesce("neighbours", F.array()), F.coalesce("reverse", F.array()))
-    graph = nodes.join(lists, "node", "left").join(reverse, "node", "left")
-    return materialize(graph.select("node", "vector", "neighbours", "scores", links.alias("links")))
 
+@dataclass(frozen=True)
+class _Descent:
+    """What a task does with the packets of a block."""
 
-def _best_lists(proposals: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One list for each node: the best of all the lists that are proposed to it."""
+    folder: str
+    degree: int
 
-    def merge(lists: pa.Table) -> pa.Table:
-        release_memory()
-        ids, pairs, scores = _as_pairs(lists)
-        return _as_lists(ids, *_best_pairs(pairs, scores, degree))
-
-    # A node gets a list from every block that holds one of its links, so these blocks must be smaller.
-    return proposals.select("*", block_of("node", 8 * blocks)).groupBy("block").applyInArrow(merge, _LISTS)
-
-
-def _total_score(graph: DataFrame) -> tuple[float, float]:
-    scores = graph.select(F.explode("scores").alias("score"))
-    return scores.agg(F.zeroifnull(F.sum("score")), F.zeroifnull(F.sum(F.abs("score")))).first()
-
-
-def _local_join(links: pa.ChunkedArray, members: pa.Table, degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """Score the links of each pivot against each other. A pair is two rows of ``members``, in the halves of an int."""
-    found, waiting = [(np.empty(0, np.int64), np.empty(0))], 0
-    if not len(members):
-        return found[0]
-    vectors, bars, (linked, offsets) = matrix(members["vector"]), members["bar"].to_numpy(), flat(links)
-    filled = np.arange(2 * degree) < np.diff(offsets)[:, None]
-    slots = np.zeros(filled.shape, np.int64)
-    slots[filled] = np.searchsorted(members["member"].to_numpy(), linked)
-    apart = ~np.eye(2 * degree, dtype=bool)
-
-    step = ceil(_PAIRS_AT_ONCE / (2 * degree * max(2 * degree, vectors.shape[1])))
-    for first in range(0, len(slots), step):
-        rows, real = slots[first : first + step], filled[first : first + step]
-        gathered = vectors[rows]
-        scores = gathered @ gathered.transpose(0, 2, 1)
-        better = (scores > np.where(real, bars[rows], np.inf)[:, :, None]) & real[:, None, :] & apart
-        pivot, own, other = np.unravel_index(np.flatnonzero(better), better.shape)
-        found.append((rows[pivot, own] << 32 | rows[pivot, other], scores[pivot, own, other]))
-        waiting += len(pivot)
-        if waiting >= _PAIRS_AT_ONCE or first + step >= len(slots):
-            found, waiting = [_best_pairs(*map(np.concatenate, zip(*found, strict=True)), degree)], 0
-    return found[0]
-
-
-def _best_pairs(pairs: np.ndarray, scores: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best distinct pairs of each owner, the upper half of a pair, in order of owner and falling score."""
-    order = np.argsort(pairs)
-    distinct = order[np.diff(pairs[order], prepend=-1) != 0]
-    by_score = distinct[np.argsort(-scores[distinct])]
-    ranked = np.sort(pairs[by_score] & ~_LOW_HALF | np.arange(len(by_score)))
-    owners = ranked >> 32
-    within_degree = owners != np.concatenate([np.full(degree, -1), owners])[: len(owners)]
-    best = by_score[ranked[within_degree] & _LOW_HALF]
-    return pairs[best], scores[best]
-
-
-def _as_pairs(lists: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inverse of ``_as_lists``: the ids that occur, each link as a pair of places among them, and its score."""
-    (neighbours, offsets), (scores, _) = flat(lists["neighbours"]), flat(lists["scores"])
-    ids, places = np.unique(np.concatenate([lists["node"].to_numpy(), neighbours]), return_inverse=True)
-    return ids, np.repeat(places[: len(lists)], np.diff(offsets)) << 32 | places[len(lists) :], scores
-
-
-def _as_lists(ids: np.ndarray, pairs: np.ndarray, scores: np.ndarray) -> pa.Table:
-    owners, counts = np.unique(pairs >> 32, return_counts=True)
-    offsets = offsets_of(counts)
-    neighbours = nested(ids[pairs & _LOW_HALF], offsets)
-    return pa.table({"node": ids[owners], "neighbours": neighbours, "scores": nested(scores, offsets)})
+    def start(self, block: pa.Table) -> pa.Table:
+        """The first lists of a block's nodes: the best of those that share a leaf with them."""
+        shard, chance, found = self._open(block), np.random.default_rng(0), []
+        for _ in range(_TREES):
+            for leaf in _leaves(shard.rough, shard.slots, chance):
+                own = leaf[leaf % _BLOCKS == block["block"][0].as_py(), None]
+                scores = np.where(own == leaf, -np.inf, shard.rough[own.ravel()] @ shard.rough[leaf].T)
+                best = np.argsort(-scores, axis=1)[:, : min(self.degree, len(leaf) - 1)]
+                found.append(paired(own, leaf[best]).ravel())
+        return self._keep_best(shard, NO_PAIRS, np.concatenate(found))
+
+    def introduce(self, links: pa.Table, reverse: pa.Table) -> pa.Table:
+        """What a block's nodes propose to those they are linked with. A hub links back only to its nearest."""
+        shard = self._open(links)
+        back = best_pairs(_unpack(reverse, _OLD, _NEW), shard.rough, self.degree)
+        linked = as_rows(distinct(_unpack(links, _OLD, _NEW), back), shard.slots, 2 * self.degree)
+        worst, bars = _unpack(links, _WORST), np.full(len(shard.slots), -np.inf, np.float32)
+        bars[ends(worst)[0]] = link_pairs.scores_of(worst, shard.rough)
+        new = distinct(_unpack(links, _NEW), _unpack(reverse, _NEW))
+
+        found, waiting = [np.empty(0, np.uint64)], 0
+        for keys in _local_joins(shard.rough, linked, new, bars):
+            found, waiting = [*found, keys], waiting + len(keys)
+            if waiting >= _PAIRS_WAITING:
+                found, waiting = [link_pairs.best_keys(found, self.degree)], 0
+        return _pack(shard.number, _PROPOSED, link_pairs.pairs_of(link_pairs.best_keys(found, self.degree)))
+
+    def merge(self, links: pa.Table, proposals: pa.Table) -> pa.Table:
+        return self._keep_best(self._open(links), _unpack(links, _OLD, _NEW), _unpack(proposals, _PROPOSED))
+
+    def store(self, links: pa.Table) -> pa.Table:
+        """Write all links of a shard beside its vectors."""
+        shard, known = self._open(links), np.sort(_unpack(links, _OLD, _NEW))
+        forward, back = (best_pairs(pairs, shard.rough, self.degree) for pairs in (known, turned(known)))
+        halves = forward, back[~are_among(back, known)]
+        shard.write_links(np.hstack([as_rows(pairs, shard.slots, self.degree) for pairs in halves]))
+        return links.select(["shard"])[:1]
+
+    def _open(self, rows: pa.Table) -> Shard:
+        return Shard(self.folder, rows["shard"][0].as_py())
+
+    def _keep_best(self, shard: Shard, known: np.ndarray, proposed: np.ndarray) -> pa.Table:
+        best = best_pairs(distinct(known, proposed), shard.rough, self.degree)
+        is_old = are_among(best, np.sort(known))
+        roles = {_OLD: is_old, _NEW: ~is_old, _WORST: link_pairs.places(best) == self.degree - 1}
+        return pa.concat_tables(_pack(shard.number, role, best[has_role]) for role, has_role in roles.items())
+
+
+def _leaves(vectors: np.ndarray, slots: np.ndarray, chance: np.random.Generator) -> Iterator[np.ndarray]:
+    """Halve ``slots`` along the line between two of them until they are few, however close together they lie."""
+    if len(slots) <= _LEAF_SIZE:
+        yield slots
+        return
+    one, other = vectors[chance.choice(slots, 2, replace=False)]
+    for half in np.array_split(slots[np.argsort(vectors[slots] @ (one - other))], 2):
+        yield from _leaves(vectors, half, chance)
+
+
+def _local_joins(vectors: np.ndarray, linked: np.ndarray, new: np.ndarray, bars: np.ndarray) -> Iterator[np.ndarray]:
+    """As keys, the pairs within a row of ``linked`` that beat their owner's bar and have a ``new`` link between."""
+    pivots, width = distinct(ends(new)[0]), linked.shape[1]
+    step, apart = ceil(_PAIRS_AT_ONCE / (width * max(width, vectors.shape[1]))), ~np.eye(width, dtype=bool)
+    for start in range(0, len(pivots), step):
+        some = pivots[start : start + step]
+        rows = linked[some]
+        is_real, is_new = rows != some[:, None], are_among(paired(some[:, None], rows), new)
+        gathered = vectors.take(rows, 0)
+        scores = gathered @ gathered.transpose(0, 2, 1).copy()
+        is_better = scores > np.where(is_real, bars[rows], np.inf)[:, :, None]
+        better = np.flatnonzero(is_better & is_real[:, None, :] & (is_new[:, :, None] | is_new[:, None, :]) & apart)
+        yield link_pairs.keys_of(paired(rows[:, :, None], rows[:, None, :]).take(better), scores.take(better))
+
+
+def _point_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packet in batch.filter(pc.field("role") != _WORST).to_pylist():
+            pairs = turned(np.frombuffer(packet["pairs"], np.uint32))
+            yield from _pack(packet["shard"], packet["role"], pairs).to_batches()
+
+
+def _pack(shard: int, role: str, pairs: np.ndarray) -> pa.Table:
+    """Every block gets a packet, if only an empty one, so that a node without links still takes part."""
+    blocks, packets = ends(pairs)[0] % _BLOCKS, []
+    for block in range(_BLOCKS):
+        own = pairs if role == _WORST else pairs[blocks == block]
+        parts = np.array_split(own, max(1, ceil(len(own) / _PAIRS_PER_PACKET)))
+        packets += [{"shard": shard, "block": block, "role": role, "pairs": part.tobytes()} for part in parts]
+    return pa.Table.from_pylist(packets)
+
+
+def _unpack(packets: pa.Table, *roles: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packets.filter(pc.field("role").isin(roles))["pairs"].to_pylist()), np.uint32)

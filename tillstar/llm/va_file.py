@@ -24,7 +24,6 @@ from tillstar.llm.tasks import ship_package
 from tillstar.llm.vectors import VectorTable, matrix
 from tillstar.operators.ranking import top_per_key
 from tillstar.sources.filesystem import qualified
-from tillstar.sources.raw_files import keep
 from tillstar.sources.scratch import scratch_folder
 
 _QUERIES_PER_BLOCK, _BOUNDS_AT_ONCE = 4096, 2**20
@@ -58,8 +57,9 @@ def build_va_file(rows: DataFrame, bits: int = 6, page_size: int = 8192) -> Appr
         lows = exact.min(axis=0)
         widths = ((exact.max(axis=0) - lows) >> bits) + 1
         cells = ((exact - lows) // widths).astype(np.uint8)
-        _write(f"{folder}/{page}.cells", ids=members["vec_id"].to_numpy(), lows=lows, widths=widths, cells=cells)
-        _write(f"{folder}/{page}.exact", exact=exact)
+        ids = members["vec_id"].to_numpy()
+        files.write_arrays(f"{folder}/{page}.cells", ids=ids, lows=lows, widths=widths, cells=cells)
+        files.write_arrays(f"{folder}/{page}.exact", exact=exact)
         return members.select(["page"])[:1]
 
     by_page = vectors.rows.withColumn("page", _dealt("vec_id", page_count)).groupBy("page")
@@ -99,24 +99,10 @@ def _dealt(key: str, groups: int) -> Column:
     return F.pmod(F.xxhash64(key), groups)
 
 
-def _write(path: str, **arrays: np.ndarray) -> None:
-    """Store arrays as one row of an Arrow file, which appears only once it is complete."""
-    lists = {name: pa.FixedSizeListArray.from_arrays(array.ravel(), array.size) for name, array in arrays.items()}
-    row, content = pa.record_batch(lists), pa.BufferOutputStream()
-    with pa.ipc.new_file(content, row.schema) as writer:
-        writer.write(row)
-    keep(path, [content.getvalue().to_pybytes()])
-
-
-def _read(path: str) -> list[np.ndarray]:
-    with files.open_seekable(path) as source:
-        return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
-
-
 def _search_page(page: str, query_ids: np.ndarray, queries: np.ndarray, best: list[np.ndarray], k: int) -> None:
     """Improve each query's ``best`` ids and scores by the rows of a page."""
-    ids, lows, widths, cells = _read(f"{page}.cells")
-    exact = cache(lambda: _read(f"{page}.exact")[0].reshape(len(ids), -1))
+    ids, lows, widths, cells = files.read_arrays(f"{page}.cells")
+    exact = cache(lambda: files.read_arrays(f"{page}.exact")[0].reshape(len(ids), -1))
     half_widths = (widths - 1) / 2
     centres = cells.reshape(len(ids), -1) * widths.astype(np.float64) + lows + half_widths
     sizes = np.abs(queries.astype(np.float64))

@@ -42,12 +42,6 @@ def is_finite(vector: str) -> Column:
     return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
 
 
-def inner_product(left: str, right: str) -> Column:
-    """In double precision, summed from the first component to the last."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A column of at least one vector, with a row for each."""
     return pc.list_flatten(vectors).to_numpy().astype(dtype, copy=False).reshape(len(vectors), -1)
