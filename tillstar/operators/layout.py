@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -54,6 +55,11 @@ class Layout:
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         return f"{columns}, {self.partition} {self.partition_type}" if self.partition else columns
 
+    def in_full_files(self, rows: DataFrame, count: int) -> DataFrame:
+        """``count`` rows in a task for each file that they fill, however many splits or cores there are."""
+        files = ceil(count / ROWS_PER_FILE)
+        return rows.repartitionByRange(files, *self.order) if self.order else rows.repartition(files)
+
     def writer(self, rows: DataFrame, carried: DataFrame | None, key: Sequence[str]) -> DataFrameWriter:
         """A writer of ``rows``. Those ``carried`` over from the table's own files are not shuffled, and stay apart."""
         rows = self.regroup(self.with_partition(self.without_stamp(rows)))

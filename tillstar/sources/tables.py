@@ -25,6 +25,8 @@ from tillstar.sources.inputs import literal_rows
 from tillstar.sources.publishing import Publication, finish_interrupted
 from tillstar.sources.scratch import materialize, scratch_folder
 
+MIN_FILES_TO_COMPACT = 16
+
 
 class Lake:
     """A folder of stored tables. Without a ``path`` it is a new scratch folder."""
@@ -179,15 +181,20 @@ class Table:
         changed = [value for (value,) in differing_groups(*sides, layout.partition).collect()]
         return self._patch(derive(source.read(changed)), self._partition_folders(changed))
 
-    def compact(self, min_files: int = 16) -> "Table":
+    def compact(self, min_files: int = MIN_FILES_TO_COMPACT) -> "Table":
         """Merge small files where a folder has ``min_files`` of about one size, so no row is copied often."""
+        if min_files < 2:
+            raise ValueError("It takes two files or more to merge")
         if not self._is_patchable():
             return self
         sizes = self._open().groupBy(self._file_name().alias("file")).count().where(F.col("count") < ROWS_PER_FILE / 2)
         alike = F.regexp_replace("file", "[^/]*$", ""), F.floor(F.log(float(min_files), "count"))
-        crowds = sizes.groupBy(*alike).agg(F.collect_list("file").alias("files")).where(F.size("files") >= min_files)
-        files = [file for crowd in crowds.collect() for file in crowd.files]
-        return self._patch(self._open(files).drop(*self.layout.partition_columns), files) if files else self
+        groups = sizes.groupBy(*alike).agg(F.collect_list("file").alias("files"), F.sum("count").alias("rows"))
+        if not (crowds := groups.where(F.size("files") >= min_files).collect()):
+            return self
+        files = [file for crowd in crowds for file in crowd.files]
+        merged = self.layout.in_full_files(self._open(files), sum(crowd.rows for crowd in crowds))
+        return self._patch(merged.drop(*self.layout.partition_columns).limit(0), files, carried=merged)
 
     def note(self, name: str) -> str | None:
         """What the table's writer last noted under ``name``, to carry on from. Replacing the table clears its notes."""
