@@ -1,4 +1,4 @@
-"""Run a job, ask for named metrics, search the security findings, or watch a folder for CSV files."""
+"""Run a job, ask for named metrics, search the security findings, watch a folder for CSV files, or compact a lake."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.contract import RETAIL
 from tillstar.plans.cost.budgets import cost_metrics
+from tillstar.plans.daily.upkeep import compact_lake
 from tillstar.plans.loyalty.metric_model import loyalty_metrics
 from tillstar.plans.models.catalog import Models
 from tillstar.plans.search import requests
@@ -19,7 +20,7 @@ from tillstar.registry import JOBS
 from tillstar.session import build_session
 from tillstar.settings import Settings
 from tillstar.sources.inputs import literal_rows, read_input
-from tillstar.sources.tables import Lake
+from tillstar.sources.tables import MIN_FILES_TO_COMPACT, Lake
 from tillstar.streaming.landing import land_new_files
 
 
@@ -95,9 +96,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return land_new_files(spark, args.data, RETAIL[args.dataset], settings, args.every)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    return compact_lake(spark, settings, args.min_files)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="the folder of input tables or CSV files")
     shared.add_argument("--lake", help="the folder to publish tables to; without it, nothing is kept")
     shared.add_argument("--database", help="a catalog database that gets a view of each governance report")
     shared.add_argument("--now", type=_moment, help="the time of the run, in UTC unless it has an offset")
@@ -105,14 +109,16 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--save-as", metavar="TABLE", help="also publish the whole result in the lake")
     shared.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     shared.add_argument("--master", help="the Spark master, if not run by spark-submit")
-    filtered = argparse.ArgumentParser(add_help=False, parents=[shared])
+    reading = argparse.ArgumentParser(add_help=False, parents=[shared])
+    reading.add_argument("--data", required=True, help="the folder of input tables or CSV files")
+    filtered = argparse.ArgumentParser(add_help=False, parents=[reading])
     filtered.add_argument("--where", nargs="+", type=_assignment, default=[], metavar="NAME=VALUE")
 
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[shared], help="run a job")
+    run = commands.add_parser("run", parents=[reading], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--batch-id", help="the batch that a folder of CSV files belongs to")
     run.set_defaults(action=_run)
@@ -128,10 +134,14 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--by-meaning", action="store_true", help="rank by topic rather than by shared words")
     search.set_defaults(action=_search)
 
-    watch = commands.add_parser("watch", parents=[shared], help="land each new CSV file of one dataset's folder")
+    watch = commands.add_parser("watch", parents=[reading], help="land each new CSV file of one dataset's folder")
     watch.add_argument("dataset", choices=[dataset.name for dataset in RETAIL])
     watch.add_argument("--every", metavar="INTERVAL", help="keep watching, for example every '1 minute'")
     watch.set_defaults(action=_watch)
+
+    compact = commands.add_parser("compact", parents=[shared], help="merge the small files that daily runs leave")
+    compact.add_argument("--min-files", type=int, default=MIN_FILES_TO_COMPACT, help="the fewest files worth merging")
+    compact.set_defaults(action=_compact)
     return parser
 
 
