@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at, frame, rows_of
 from tests.rows import customer, sale, store
 from tests.test_plans import joins_on, plan_of
+from tillstar.operators import checks
 from tillstar.operators.layout import by_month
 from tillstar.plans.models.catalog import Models, table_of
 from tillstar.sources.scratch import materialize
@@ -66,3 +67,14 @@ def test_rows_of_many_months_are_still_gathered_by_month(spark, spark_conf):
     for months, fills_files in ((3, True), (100, False)):
         day = F.add_months(F.lit(at("2020-01-15").date()), (F.col("id") % months).cast("int"))
         assert by_month("day").fills_files(materialize(spark.range(50_000).withColumn("day", day))) == fills_files
+
+
+def test_a_search_for_repeats_gets_more_tasks_as_its_rows_grow(spark, spark_conf, monkeypatch):
+    spark_conf(SMALL_LIMITS)
+    monkeypatch.setattr(checks, "_VALUES_PER_TASK", 100, raising=False)
+    n = F.col("id")
+    rows = spark.range(15_000).select(F.when(n % 3 > 0, n % 14_994).alias("a"), F.lit(None).cast("int").alias("b"))
+    found = checks.unique_combination("a", "b").violations(rows)
+    assert re.search(r"hashpartitioning\(a#\w+, [^)]*, 150\), REPARTITION_BY_NUM", plan_of(found))
+    assert rows_of(found) == [(None, None, 5000), *((value, None, 2) for value in (1, 2, 4, 5))]
+    assert rows_of(checks.unique("a").violations(rows)) == [(value, 2) for value in (1, 2, 4, 5)]

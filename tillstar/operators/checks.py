@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,14 @@ from tillstar.functions.numbers import MONEY, total
 from tillstar.operators.counting import distinct_integers
 from tillstar.operators.intervals import overlapping_pairs
 from tillstar.operators.joins import drill_across, union_all
+from tillstar.operators.layout import is_broadcast_size
+from tillstar.operators.lookups import frequent_values
 
 MAX_MESSAGE_CHARS = 500
 
+#: About the most different values that one task counts in a search for repeats.
+_VALUES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -195,4 +201,16 @@ def _counted(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
 
 
 def _repeated(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-    return _counted(rows, columns, name).where(F.col(name) > 1)
+    """Nearly every value is expected once, so a task that counts them needs memory for each row that it gets.
+
+    A large table is therefore dealt out by its number of rows, not by its compressed size. Only its hot values, which
+    would crowd a task, are counted where they lie.
+    """
+    values = rows.select(*columns)
+    tasks = 1 if is_broadcast_size(values) else ceil(values.count() / _VALUES_PER_TASK)
+    if tasks <= 1:
+        return _counted(values, columns, name).where(F.col(name) > 1)
+    hashed = F.xxhash64(*columns)
+    is_hot = hashed.isin(frequent_values(values.select(hashed.alias("hash")), "hash"))
+    dealt = values.where(~is_hot).repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *columns)
+    return union_all(_counted(some, columns, name) for some in (dealt, values.where(is_hot))).where(F.col(name) > 1)
