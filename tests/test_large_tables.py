@@ -1,6 +1,7 @@
 """What large tables are spared, shown on small ones under lowered limits. All rows are made up."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,6 +14,7 @@ from tillstar.operators import checks
 from tillstar.operators.layout import by_month
 from tillstar.plans.models.catalog import Models, table_of
 from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import Table
 
 SMALL_LIMITS = {"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
 
@@ -78,3 +80,13 @@ def test_a_search_for_repeats_gets_more_tasks_as_its_rows_grow(spark, spark_conf
     assert re.search(r"hashpartitioning\(a#\w+, [^)]*, 150\), REPARTITION_BY_NUM", plan_of(found))
     assert rows_of(found) == [(None, None, 5000), *((value, None, 2) for value in (1, 2, 4, 5))]
     assert rows_of(checks.unique("a").violations(rows)) == [(value, 2) for value in (1, 2, 4, 5)]
+
+
+def test_a_lookback_compares_only_the_rows_that_it_reads_again(models_of, lake, monkeypatch):
+    compared, matching = [], Table.matching
+    monkeypatch.setattr(Table, "matching", lambda table, rows: compared.append(rows) or matching(table, rows))
+    models = models_of(transactions=[sale(1), sale(2), sale(2, landed="2026-03-13"), sale(3, landed="2026-03-13")])
+    models.landed_before(at("2026-03-12")).merge_transactions(lake)
+    merge = models.merge_transactions(lake, timedelta(days=3))
+    assert [rows_of(rows, "transaction_id") for rows in compared] == [[(1,)]]
+    assert (merge.inserted, merge.updated, models["bronze_transactions"].count()) == (1, 1, 3)

@@ -63,7 +63,10 @@ def merge_new_rows(
         if target.exists():
             rows = materialize(rows)
             if lookback:
-                rows = materialize(rows.subtract(draft.matching(rows)))
+                # Only what landed by the cursor can be stored already.
+                is_new = F.col("ingested_at") > instant(cursor)
+                again = materialize(rows.where(~is_new))
+                rows = rows.where(is_new).union(materialize(again.subtract(draft.matching(again))))
             updated = draft.suited_to(rows).merge(rows)
         else:
             rows = draft.suited_to(taken).replace(rows).read()
