@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import at, frame, rows_of
+from tests.helpers import at, frame, rows_of, write_inputs
 from tests.rows import customer, sale, store
 from tests.test_plans import joins_on, plan_of
 from tillstar.operators import checks
 from tillstar.operators.layout import by_month
 from tillstar.plans.models.catalog import Models, table_of
+from tillstar.plans.quality.jobs import reconcile_layers
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Table
 
@@ -90,3 +91,11 @@ def test_a_lookback_compares_only_the_rows_that_it_reads_again(models_of, lake,
     merge = models.merge_transactions(lake, timedelta(days=3))
     assert [rows_of(rows, "transaction_id") for rows in compared] == [[(1,)]]
     assert (merge.inserted, merge.updated, models["bronze_transactions"].count()) == (1, 1, 3)
+
+
+def test_reconciling_looks_up_the_customer_versions_once_per_fact(spark, tmp_path, written_plans):
+    staged = {"staging_stores": [store(1)], "staging_customers": [customer(1)], "staging_transactions": [sale(1)]}
+    compared = reconcile_layers(spark, write_inputs(tmp_path, **staged))
+    assert "valid_from" not in plan_of(compared)
+    assert sum(len(re.findall(r"Join .*valid_from", plan)) for plan in written_plans) == 2
+    assert rows_of(compared, "left_count", "right_count", "passed") == [(0, 0, True), (1, 1, True), (1, 1, True)]

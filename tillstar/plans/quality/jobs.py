@@ -95,6 +95,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str, settings: Settings = DE
     """
     models = Models.for_reporting(spark, data_dir, settings)
     models.pin("bronze_stores", "bronze_transactions", "bronze_loyalty_events", "dim_customer_scd")
+    models.pin("fact_sales_transaction", "fact_loyalty_event")
     return union_labelled("check_name", assertions.reconciliations(models))
 
 
