@@ -99,3 +99,11 @@ def test_reconciling_looks_up_the_customer_versions_once_per_fact(spark, tmp_pat
     assert "valid_from" not in plan_of(compared)
     assert sum(len(re.findall(r"Join .*valid_from", plan)) for plan in written_plans) == 2
     assert rows_of(compared, "left_count", "right_count", "passed") == [(0, 0, True), (1, 1, True), (1, 1, True)]
+
+
+def test_a_large_merge_with_few_corrections_shuffles_no_stored_row(spark, spark_conf, lake, written_plans):
+    spark_conf(SMALL_LIMITS)
+    table = lake.table("numbers", ["id"]).replace(spark.range(20_000).withColumn("version", F.lit(1)))
+    assert table.merge(spark.range(19_998, 40_000).withColumn("version", F.lit(2))) == 2
+    assert re.search("BroadcastHashJoin .*LeftAnti", written_plans[-1]) and "SortMergeJoin" not in written_plans[-1]
+    assert rows_of(table.read()) == [(n, 1 if n < 19_998 else 2) for n in range(40_000)]

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.times import instant
 from tillstar.operators.counting import differing_groups
 from tillstar.operators.joins import merge_upsert
-from tillstar.operators.layout import AS_IT_COMES, ROWS_PER_FILE, Layout, key_filter
+from tillstar.operators.layout import AS_IT_COMES, ROWS_PER_FILE, Layout, is_broadcast_size, key_filter
 from tillstar.session import map_concurrently
 from tillstar.sources.filesystem import has_entry, path_exists, qualified, read_text, visible_names
 from tillstar.sources.inputs import literal_rows
@@ -170,9 +170,13 @@ class Table:
             self.replace(merge_upsert(stored, rows, self.key))
             return replaced
         rows = rows if self.layout.partition else materialize(rows)
-        holders = dict(self._matches(rows).groupBy("_file").count().collect())
+        matches, outdated = self._matches(rows), rows
+        if not is_broadcast_size(rows.select(*self.key)):
+            # Most keys of a large batch are new. Without them, the rows that stay need no shuffle to be told apart.
+            matches = outdated = materialize(matches.select(*self.key, "_file"))
+        holders = dict(matches.groupBy("_file").count().collect())
         if holders:
-            others = self._open(holders).join(rows.select(*self.key), self.key, "left_anti")
+            others = self._open(holders).join(outdated.select(*self.key), self.key, "left_anti")
             self._patch(rows, holders, others)
         elif self.layout.partition or not rows.isEmpty():
             self._patch(rows)
