@@ -3,15 +3,18 @@
 import re
 from datetime import timedelta
 
+import numpy as np
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, GroupedData
 from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, rows_of, write_inputs
 from tests.rows import customer, sale, store
 from tests.test_plans import joins_on, plan_of
+from tests.test_search import corpus_of, cosines
 from tillstar.operators import checks
 from tillstar.operators.layout import by_month
+from tillstar.operators.vector_cells import CellIndex
 from tillstar.plans.models.catalog import Models, table_of
 from tillstar.plans.quality.jobs import reconcile_layers
 from tillstar.sources.scratch import materialize
@@ -107,3 +110,20 @@ def test_a_large_merge_with_few_corrections_shuffles_no_stored_row(spark, spark_
     assert table.merge(spark.range(19_998, 40_000).withColumn("version", F.lit(2))) == 2
     assert re.search("BroadcastHashJoin .*LeftAnti", written_plans[-1]) and "SortMergeJoin" not in written_plans[-1]
     assert rows_of(table.read()) == [(n, 1 if n < 19_998 else 2) for n in range(40_000)]
+
+
+def test_a_query_travels_once_to_a_group_of_cells_and_searches_only_its_own(spark, monkeypatch):
+    sent, cogroup = [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda left, right: sent.append(left._df) or cogroup(left, right))
+    vectors = np.random.default_rng(7).normal(size=(600, 32))
+    index = CellIndex(corpus_of(spark, vectors), block_rows=64)
+    found = rows_of(index.neighbours(), "query_id", "position", "id")
+    assert index.chosen.probes > 10 and sent[-1].count() <= 2 * len(vectors)
+
+    homes = np.array([cell for _, cell in rows_of(index._members, "id", "_cell")])
+    probed = np.array(rows_of(index._cells.nearest(index._corpus, index.chosen.probes), "id", "_cell"))
+    expected = []
+    for query, scores in enumerate(cosines(vectors, vectors)):
+        allowed = np.setdiff1d(np.flatnonzero(np.isin(homes, probed[probed[:, 0] == query, 1])), query)
+        expected += [(query, place, near) for place, near in enumerate(allowed[np.argsort(-scores[allowed])][:5], 1)]
+    assert found == expected

@@ -88,6 +88,61 @@ def best_matches(
     )
 
 
+def best_in_cells(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """Like ``best_matches``, among the other ``members`` whose ``_home`` is one of the cells a query has ``_probed``."""
+    ranks = np.full((len(queries), count), -np.inf)
+    chosen, similarities = np.zeros(ranks.shape, int), np.zeros(ranks.shape)
+    if queries.num_rows and members.num_rows:
+        members = members.take(pc.sort_indices(members["id"]))
+        left, right = unit_rows(queries), unit_rows(members)
+        own_row, cells = _rows_in(queries["query_id"], members["id"]), pc.unique(members["_home"])
+        probed = queries["_probed"].combine_chunks()
+        visitor = pc.list_parent_indices(probed).to_numpy()
+        for visits, allowed in zip(*(_rows_of(cells, of) for of in (probed.flatten(), members["_home"])), strict=True):
+            targets = right[allowed].T
+            for rows in (visitor[visits[some]] for some in _slices(len(visits), len(allowed))):
+                scores = left[rows] @ targets
+                scores[own_row[rows, None] == allowed] = -np.inf
+                may_gain = np.rint(scores.max(axis=1) * _RANK_SCALE) >= ranks[rows, -1]
+                rows, scores = rows[may_gain], scores[may_gain]
+                row, column = _top_cells(scores, count)
+                kept = np.repeat(np.arange(len(rows)), count)
+                owner, member = np.r_[kept, row], np.r_[chosen[rows].ravel(), allowed[column]]
+                similarity = np.r_[similarities[rows].ravel(), scores[row, column]]
+                rank = np.r_[ranks[rows].ravel(), np.rint(scores[row, column] * _RANK_SCALE)]
+                order = np.lexsort((member, -rank, owner))
+                best = order[np.searchsorted(owner[order], np.arange(len(rows)))[:, None] + np.arange(count)]
+                ranks[rows], chosen[rows], similarities[rows] = rank[best], member[best], similarity[best]
+    found = np.nonzero(np.isfinite(ranks))
+    return pa.table(
+        {
+            "query_id": queries["query_id"].take(found[0]),
+            "id": members["id"].take(chosen[found]),
+            "similarity": similarities[found],
+            "rank_score": ranks[found],
+        }
+    )
+
+
+def split_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query once for each of the ``_groups`` that its ``_cells`` are in, with only the cells of that group."""
+    for batch in batches:
+        cells, groups = batch["_cells"].flatten(), batch["_groups"].flatten()
+        query, present = pc.list_parent_indices(batch["_cells"]).to_numpy(), pc.unique(groups)
+        for group, visits in zip(present.to_pylist(), _rows_of(present, groups), strict=True):
+            rows, starts = np.unique(query[visits], return_index=True)
+            probed = pa.ListArray.from_arrays(np.r_[starts, len(visits)].astype(np.int32), cells.take(visits))
+            sent = batch.select(["query_id", "vector"]).take(rows).append_column("_probed", probed)
+            yield sent.append_column("_cell", pa.array(np.full(len(rows), group, np.int64)))
+
+
+def _rows_of(distinct: pa.Array, values: pa.Array) -> list[np.ndarray]:
+    """For each of the ``distinct`` values, where it is in ``values``, in ascending order."""
+    numbers = _rows_in(values, distinct)
+    order = np.argsort(numbers, kind="stable")
+    return np.split(order, np.searchsorted(numbers[order], np.arange(len(distinct))))[1:]
+
+
 def _top_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of the ``count`` best finite scores in each row. Ties go to the leftmost."""
     remaining = np.rint(scores * _RANK_SCALE)

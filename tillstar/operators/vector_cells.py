@@ -3,6 +3,8 @@
 K-means divides the vectors into cells, twice the square root of their number, and each vector searches its nearest few
 cells. Every vector is a candidate in one cell. A crowd of copies gets centres in proportion to its size, and a tiny
 jitter deals it evenly among them.
+
+Cells are searched in groups that fill a task. A query travels once to a group, however many of its cells it searches.
 """
 
 import logging
@@ -13,12 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.ranking import top_per_key
-from tillstar.operators.vector_blocks import as_lists, nearest_columns, unit_rows
-from tillstar.operators.vectors import BLOCK_ROWS, exact_neighbours, search_cells
+from tillstar.operators.vector_blocks import as_lists, best_in_cells, nearest_columns, split_by_group, unit_rows
+from tillstar.operators.vectors import BLOCK_ROWS, exact_neighbours, search_tiles
 from tillstar.session import map_concurrently
 from tillstar.sources.scratch import materialize
 
@@ -26,6 +28,8 @@ log = logging.getLogger(__name__)
 
 #: The centres of the cells are broadcast while they fill no more blocks than this.
 _BROADCAST_CENTRE_BLOCKS = 8
+#: A task searches this many blocks of vectors at most. Groups of cells fill it only so far, as their sizes vary.
+_BLOCKS_PER_TILE, _GROUP_FILL = 8, 0.8
 #: The centres are trained on about this many vectors each, before a last step over all vectors.
 _TRAINING_VECTORS_PER_CELL, _TRAINING_STEPS = 64, 2
 #: Recall is measured on this many vectors, and has to reach its target by this many standard errors.
@@ -56,7 +60,7 @@ class CellIndex:
     def __init__(self, corpus: DataFrame, count: int = 5, recall: float = 0.9, block_rows: int = BLOCK_ROWS):
         self._corpus, self._count, self._block_rows = corpus.select("id", "vector"), count, block_rows
         size, dimensions = corpus.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-        self.cell_count = max(count + 1, 2 * math.isqrt(size))
+        self._size, self.cell_count = size, max(count + 1, 2 * math.isqrt(size))
 
         seeds = self._corpus.orderBy(F.xxhash64("id")).limit(self.cell_count)
         cells = _Cells(_jittered(seeds), self.cell_count, block_rows)
@@ -78,9 +82,23 @@ class CellIndex:
 
     def neighbours(self) -> DataFrame:
         # No cell is empty, so searching count + 1 cells always fills a query's list.
-        probes = max(self._count + 1, self.chosen.probes)
-        visits = self._cells.nearest(self._corpus, probes, is_read_twice=True).withColumnRenamed("id", "query_id")
-        found = search_cells(self._members, visits, self._count, [], True, self._block_rows)
+        count, tile_rows = self._count, _BLOCKS_PER_TILE * self._block_rows
+        probed = materialize(self._cells.listed(self._corpus, max(count + 1, self.chosen.probes)))
+        groups = max(1, math.ceil(self._size / (_GROUP_FILL * tile_rows)))
+
+        def group_of(cell: Column) -> Column:
+            return F.pmod(F.xxhash64(cell), groups)
+
+        def search(queries: pa.Table, members: pa.Table) -> pa.Table:
+            return best_in_cells(queries, members, count)
+
+        asking = probed.toDF("query_id", "vector", "_cells")
+        schema = f"{probed.toDF('query_id', 'vector', '_probed').schema.toDDL()}, _cell bigint"
+        visits = asking.withColumn("_groups", F.transform("_cells", group_of)).mapInArrow(split_by_group, schema)
+        homes = self._members.select("id", "vector", F.col("_cell").alias("_home"))
+        members = homes.withColumn("_cell", group_of(F.col("_home")))
+        per_core = math.ceil(self._size * groups / probed.sparkSession.sparkContext.defaultParallelism)
+        found = search_tiles(members, visits, search, count, tile_rows, min(tile_rows, max(1, per_core)))
         return top_per_key(found, ["query_id"], [F.desc("similarity"), "id"], self._count)
 
     def _true_neighbours(self, sample: DataFrame) -> DataFrame:
@@ -126,13 +144,20 @@ class _Cells:
         self._centres = centres if fits else materialize(centres)
         self._shared = centres.sparkSession.sparkContext.broadcast(centres.toArrow()) if fits else None
 
-    def nearest(self, vectors: DataFrame, count: int, is_read_twice: bool = False) -> DataFrame:
+    def nearest(self, vectors: DataFrame, count: int) -> DataFrame:
         """Each vector once for each of its ``count`` nearest cells, with the ``_cell`` and its ``_place`` from 1."""
+        listed = self.listed(vectors, count)
+        exploded = listed.select("id", "vector", F.posexplode("_cells")).toDF("id", "vector", "_place", "_cell")
+        return exploded.withColumn("_place", F.col("_place") + 1)
+
+    def listed(self, vectors: DataFrame, count: int) -> DataFrame:
+        """Each vector with the list of its ``count`` nearest ``_cells``, nearest first."""
         shared = self._shared
         if shared is None:
             asking = _jittered(vectors).toDF("query_id", "vector")
             found = exact_neighbours(self._centres, asking, count, block_rows=self._block_rows)
-            return vectors.join(materialize(found.drop("similarity").toDF("id", "_place", "_cell")), "id")
+            lists = found.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("position", "id")))["id"])
+            return vectors.join(materialize(lists.toDF("id", "_cells")), "id")
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -144,9 +169,7 @@ class _Cells:
         kept = vectors.select("id", F.col("vector").alias("_original"))
         schema = f"{kept.schema.toDDL()}, _cells array<{dict(vectors.dtypes)['id']}>"
         assigned = _jittered(kept.withColumn("vector", F.col("_original"))).mapInArrow(assign, schema)
-        assigned = materialize(assigned) if is_read_twice else assigned
-        exploded = assigned.select("id", "_original", F.posexplode("_cells")).toDF("id", "vector", "_place", "_cell")
-        return exploded.withColumn("_place", F.col("_place") + 1)
+        return assigned.withColumnRenamed("_original", "vector")
 
     def around(self, members: DataFrame, dimensions: int) -> "_Cells":
         """The cells that have ``members``, each moved to their mean direction: a step of Lloyd's algorithm."""

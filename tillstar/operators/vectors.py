@@ -5,7 +5,7 @@ A corpus has the columns ``id`` and ``vector``, and a query table ``query_id`` a
 only each block's best matches, so pairs of vectors never become rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -70,23 +70,38 @@ def search_cells(
 ) -> DataFrame:
     """Search within each ``_cell``. A crowded one is cut into tiles of about ``block_rows`` a side."""
 
-    def shards(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(f"_{side}_shards"))
+    def search(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
+        return best_matches(query_block, corpus_block, count, filters, skip_self)
+
+    corpus = corpus.select("_cell", "id", "vector", *filters)
+    queries = queries.select("_cell", "query_id", "vector", *filters)
+    return search_tiles(corpus, queries, search, count, block_rows, block_rows)
+
+
+def search_tiles(
+    corpus: DataFrame,
+    queries: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    count: int,
+    corpus_rows: int,
+    query_rows: int,
+) -> DataFrame:
+    """Rank what ``search`` finds in each ``_cell``, in tiles of about ``query_rows`` by ``corpus_rows`` at most."""
+
+    def shards(rows: DataFrame, side: str, size: int) -> DataFrame:
+        return rows.groupBy("_cell").agg(F.ceil(F.count("*") / size).cast("int").alias(f"_{side}_shards"))
 
-    grids = materialize(shards(corpus, "corpus").join(shards(queries, "query"), "_cell"))
+    grids = materialize(shards(corpus, "corpus", corpus_rows).join(shards(queries, "query", query_rows), "_cell"))
 
     def tiles(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         return (
             rows.join(grids, "_cell")
             .withColumn(f"_{own}_shard", F.pmod(F.xxhash64(key), f"_{own}_shards").cast("int"))
             .withColumn(f"_{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_shards") - 1)))
-            .select("_cell", "_query_shard", "_corpus_shard", key, "vector", *filters)
+            .select("_cell", "_query_shard", "_corpus_shard", *rows.drop("_cell").columns)
             .groupBy("_cell", "_query_shard", "_corpus_shard")
         )
 
-    def search(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
-        return best_matches(query_block, corpus_block, count, filters, skip_self)
-
     paired = tiles(queries, "query_id", "query", "corpus").cogroup(tiles(corpus, "id", "corpus", "query"))
     return _ranked(paired.applyInArrow(search, _match_schema(corpus, queries)), count)
 
