@@ -127,3 +127,10 @@ def test_a_query_travels_once_to_a_group_of_cells_and_searches_only_its_own(spar
         allowed = np.setdiff1d(np.flatnonzero(np.isin(homes, probed[probed[:, 0] == query, 1])), query)
         expected += [(query, place, near) for place, near in enumerate(allowed[np.argsort(-scores[allowed])][:5], 1)]
     assert found == expected
+
+
+def test_the_store_mart_counts_customers_by_their_packed_keys(models_of):
+    sales = [sale(n, customer_id=buyer) for n, buyer in enumerate([1, 1, 2, None])]
+    mart = models_of(customers=[customer(1), customer(2)], transactions=sales)["store_daily_performance"]
+    assert "unhex(customer_key" in plan_of(mart)
+    assert rows_of(mart, "total_transactions", "distinct_loyalty_customers") == [(4, 2)]
